@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline.functions.values import all_present
 from touchline.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, BORROWED, cut_into_blocks, split_by_group_size
@@ -60,18 +60,19 @@ def _apply_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """A parallel prefix scan: summarise each block, accumulate the summaries, then run each block."""
     block_keys = [*keys, BLOCK]
     blocks = cut_into_blocks(rows, keys, order).drop(BORROWED)
-    schema = StructType([*blocks.select(*block_keys).schema, StructField("_summary", BinaryType())])
+    schema = blocks.select(*keys, F.col(BLOCK).alias("_stretch"), F.lit(None).cast("binary").alias("_summary")).schema
 
     def summarise(block: pd.DataFrame) -> pd.DataFrame:
         summary = calculation.summarise(block.drop(columns=BLOCK))
-        return block[block_keys].head(1).assign(_summary=[pickle.dumps(summary)])
+        return block[list(keys)].head(1).assign(_stretch=block[BLOCK].iloc[0], _summary=[pickle.dumps(summary)])
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        return calculation.run(block.drop(columns=[BLOCK, "_summary"]), pickle.loads(block["_summary"].iloc[0]))
+        return calculation.run(block.drop(columns=[BLOCK, "_earlier"]), pickle.loads(block["_earlier"].iloc[0]))
 
     summaries = materialize(_map_groups(blocks, block_keys, order, summarise, schema), "summaries")
-    earlier = apply_in_order(summaries, keys, [BLOCK], _accumulation(calculation.combine, schema))
-    return _map_groups(blocks.join(earlier, block_keys), block_keys, order, run, calculation.schema)
+    earlier = apply_in_order(summaries, keys, ["_stretch"], _accumulation(calculation.combine, schema))
+    blocks = blocks.join(earlier.toDF(*block_keys, "_earlier"), block_keys)
+    return _map_groups(blocks, block_keys, order, run, calculation.schema)
 
 
 def _accumulation(combine: Callable[[Any, Any], Any], schema: StructType) -> Calculation:

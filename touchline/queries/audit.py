@@ -25,7 +25,7 @@ MATCH_LOG_PROFILE_SQL = " union all ".join(
     select '{name}' as column_name, {position} as column_pos, '{data_type}' as data_type, count(*) as row_count,
         {len(_LOG_TYPES)} as column_count, count(*) - count(cell) as missing_values,
         count(distinct cell) as distinct_values
-    from (select nullif({name}, {"'NaN'" if data_type == "double" else "null"}) as cell from match_log)
+    from (select {f"if(isnan({name}), null, {name})" if data_type == "double" else name} as cell from match_log)
     """
     for position, (name, data_type) in enumerate(_LOG_TYPES.items())
 )

@@ -75,7 +75,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _BLANKS_AS_NULL = ", ".join(
-    [f"nullif({name}, 'NaN'::double) as {name}" for name in STATS]
+    [f"if(isnan({name}), null, {name}) as {name}" for name in STATS]
     + [f"nullif({name}, '') as {name}" for name in "time comp round venue result opponent notes team".split()]
 )
 EXPORT_MATCH_CSV_SQL = f"select * exclude (row_id) replace ({_BLANKS_AS_NULL}) from match_log"

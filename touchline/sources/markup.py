@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
+from itertools import product
 
 Grid = list[list[str | None]]
 
@@ -177,21 +178,20 @@ class _Table:
 
 def _fill_spans(rows: list[_Row]) -> Iterator[list[str | None]]:
     """Each row's cell texts by position, with a spanning cell at every position that it covers."""
-    from_above: dict[int, tuple[str | None, int]] = {}
-    for row in rows:
+    placed: list[dict[int, str | None]] = [{} for _ in rows]
+    for number, (row, taken) in enumerate(zip(rows, placed)):
         texts = _clean(row.texts)
-        if not (row.spans or from_above):
+        if not (row.spans or taken):
             yield texts
             continue
-        placed, position = from_above, 0
+        position = 0
         for index, text in enumerate(texts):
-            while position in placed:
+            while position in taken:
                 position += 1
             width, height = row.spans.get(index, (1, 1))
-            for covered in range(position, position + width):
-                placed.setdefault(covered, (text, height))
-        yield [placed[position][0] if position in placed else None for position in range(max(placed) + 1)]
-        from_above = {position: (text, height - 1) for position, (text, height) in placed.items() if height > 1}
+            for covered_row, covered in product(placed[number : number + height], range(position, position + width)):
+                covered_row.setdefault(covered, text)
+        yield [taken.get(position) for position in range(max(taken) + 1)]
 
 
 def _clean(texts: list[str]) -> list[str | None]:

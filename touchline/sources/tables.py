@@ -66,13 +66,21 @@ class Table:
             self._commit(rows, state, batch_id, gather=True)
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+        moving_key: str | None = None,
     ) -> None:
         """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes.
 
-        The changes are read twice, so cache them if they are costly.
+        If a key can move between partitions, name it as `moving_key`; the partitions that hold it now are then
+        touched too. The changes are read more than once, so cache them if they are costly.
         """
-        touched = self.partitions_of(changes)
+        involved = changes
+        if moving_key:
+            involved = changes.unionByName(self.read().join(changes, moving_key, "left_semi"))
+        touched = self.partitions_of(involved)
         if touched:
             self.replace(combine(self.read(touched).unionByName(changes)), touched, batch_id)
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import quarter_number
-from touchline.functions.values import all_present, hash_bucket
+from touchline.functions.dates import quarter_number, utc_week_start
+from touchline.functions.values import all_present
 from touchline.operators.layout import spread
 from touchline.plans import match_files
 from touchline.plans.page_tables import typed_cell
@@ -20,8 +20,8 @@ class PageIngest(StreamJob):
     """Keeps the fixtures on each URL's current page.
 
     The table has one row per URL, with the fixtures as an array, so a newer page replaces them all, and a page
-    without fixtures still keeps older fetches out. It is divided into `buckets` by URL, and a batch rewrites only
-    the buckets that it touches; choose their number for the size of the site before the first run.
+    without fixtures still keeps older fetches out. It is partitioned by the week of the fetch, so a batch
+    rewrites only its own weeks and those of the pages that it replaces, never the archive.
     """
 
     source = "site_pages"
@@ -31,10 +31,10 @@ class PageIngest(StreamJob):
         "venue: string, opponent: string, result: string, gf: double, ga: double>>"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, site: Site = Site(), buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, site: Site = Site()):
         super().__init__(spark, folder)
         self.site = site
-        self.pages = Table(spark, f"{folder}/pages", self._SCHEMA, hash_bucket(F.col("url"), buckets))
+        self.pages = Table(spark, f"{folder}/pages", self._SCHEMA, F.unix_date(utc_week_start(F.col("fetched_at"))))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def fixture(cells: Column) -> Column:
@@ -48,7 +48,7 @@ class PageIngest(StreamJob):
             "url", "fetched_at", "page_id", F.transform("table.rows", fixture).alias("fixtures")
         )
         with cached(pages):
-            self.pages.merge(pages, newest_fetches, batch_id)
+            self.pages.merge(pages, newest_fetches, batch_id, moving_key="url")
 
     def result(self) -> DataFrame:
         rows = self.pages.read().select("url", F.posexplode("fixtures").alias("row_pos", "fixture"), "page_id")
