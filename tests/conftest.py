@@ -20,7 +20,8 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     for fixture, default in DEFAULT_TABLES.items():
         if fixture in metafunc.fixturenames:
-            metafunc.parametrize(fixture, (metafunc.config.getoption("tables", None) or default).split(","), indirect=True)
+            names = metafunc.config.getoption("tables", None) or default
+            metafunc.parametrize(fixture, names.split(","), indirect=True)
 
 
 @pytest.fixture(scope="session")

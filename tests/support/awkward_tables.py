@@ -21,8 +21,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-# The last two names sort in one order by code point and in the other by UTF-16 unit.
-_CLUBS = ["Alpha United", "Alpha Utd", "Beta", "beta", "Beta ", "", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", chr(0xFF21), chr(0x1F981)]
+_CLUBS = ["Alpha United", "Alpha Utd", "Beta", "beta", "Beta ", "", "Café", "Cafe\N{COMBINING ACUTE ACCENT}"]
+# These two sort in one order by code point and in the other by UTF-16 unit.
+_CLUBS += [chr(0xFF21), chr(0x1F981)]
 _TIMES = ["15:00", "09:05", " 7:30", "20:00 (21:00)", "8", "25:10", "16:", "19.45", "TBC", "", "123:00", "12\n", "1:\n"]
 _NOTES = ['late, "wet" pitch', "back\\slash\\", " padded ", "", "a\nb", "a\r\nb", "a\rb", '"', "#1", "x" * 20_000]
 
@@ -82,7 +83,8 @@ def _match(chance: random.Random) -> dict:
     }
     odd_values = [None, nan, inf, -inf, -1.0, -0.0, 2e7]
     stats = {stat: chance.choice(odd_values) if chance.random() < 0.02 else chance.randrange(3) * 1.0 for stat in STATS}
-    return {name: _or_null(chance, value) for name, value in row.items()} | stats | {"season": chance.randint(2021, 2022)}
+    row = {name: _or_null(chance, value) for name, value in row.items()}
+    return row | stats | {"season": chance.randint(2021, 2022)}
 
 
 def _unaliased_matches(chance: random.Random) -> list[dict]:
@@ -98,7 +100,7 @@ def _unaliased_matches(chance: random.Random) -> list[dict]:
 
 def _aliases() -> list[dict]:
     pairs = [("Alpha United", "Alpha Utd"), ("Alpha Utd", "Alpha"), ("Beta", "Beta"), ("beta", "Beta")]
-    pairs += [("Tail", "Ring 0"), ("Ring 0", "Ring 1"), ("Ring 1", "Ring 2"), ("Ring 2", "Ring 3"), ("Ring 3", "Ring 0")]
+    pairs += [("Tail", "Ring 0"), *((f"Ring {step}", f"Ring {(step + 1) % 4}") for step in range(4))]
     pairs += [(f"Old {step}", f"Old {step + 1}") for step in range(19)]
     return [{"team": team, "short_name": short_name} for team, short_name in pairs]
 
@@ -123,8 +125,8 @@ def _staged(chance: random.Random) -> dict[str, list[dict]]:
             place = {"batch_id": batch, "row_pos": position}
             if batch != 1:
                 cells = {name: chance.choice(numbers) for name in ("gf", "ga", "attendance")}
-                date = None if batch == 2 else chance.choice(dates)
-                fixtures.append(_match(chance) | place | cells | {"league_id": batch % 3 + 90 * (batch == 5), "date": date})
+                cells["date"] = None if batch == 2 else chance.choice(dates)
+                fixtures.append(_match(chance) | place | cells | {"league_id": 99 if batch == 5 else batch % 3})
             if batch != 3:
                 cells = {name: chance.choice(numbers) for name in SHOOTING_STATS}
                 shooting.append(place | cells | {"date": None if batch == 4 else chance.choice(dates)})
@@ -139,7 +141,8 @@ def _csv_texts() -> list[str | None]:
         "\N{BYTE ORDER MARK}",
         ",date,gf,team\n",
         ",date,gf,team\n0,2022-01-08,2.0,Alpha\n1,2022-02-30,1,Alpha\n2,,,\n,date,gf,team\n3,2022-01-09\n4,,1,a,b",
-        '\N{BYTE ORDER MARK}\r\n,TEAM,Notes,Season,poss\r\n\r\n7," Beta ","a, ""b""\r\nc\n\nd\\",2022,55\r\n8,"",,2022.0,x\r\n',
+        '\N{BYTE ORDER MARK}\r\n,TEAM,Notes,Season,poss\r\n\r\n'
+        '7," Beta ","a, ""b""\r\nc\n\nd\\",2022,55\r\n8,"",,2022.0,x\r\n',
         'team,"date",dist,sh\n5,"2021-12-31",-1.50,3\nx,,,\n6,,1e3,\n7,, 1,\n8,,"1,234",\n9,,NaN,\n10,,.5,\n \n""\n',
         ",season,season,time,notes\n1,2021,x,16:30,say \"hi\" there\n2,99999999999,,,\n-3,-5,,TBC,\"a\"b\n",
         ",date,gf,team\n0,2022-01-08,2.0,Alpha\n0,2022-01-08,2.0,Alpha\n",
@@ -163,8 +166,9 @@ def _site(chance: random.Random) -> tuple[list[dict], list[dict]]:
     fetches = []
     for path, html in bodies.items():
         history = [(0, 200, "<a href=/stale>"), (1, 200, "<a href=/tied>"), (1, 200, html)][chance.randrange(3) :]
-        history += chance.choice([[], [], [(2, 503, "<a href=/busy>")], [(2, 200, None)], [(0, 200, "<p>"), (3, None, None)]])
-        fetches += [(ORIGIN + path, START + datetime.timedelta(days=day), status, body) for day, status, body in history]
+        not_current = [(2, 503, "<a href=/busy>"), (2, 200, None), (0, 200, "<p>"), (3, None, None)]
+        history += chance.sample(not_current, chance.randrange(3))
+        fetches += [(ORIGIN + path, START + datetime.timedelta(day), status, body) for day, status, body in history]
     fetches.append((f"{ORIGIN}/comps/1/lost", START, 429, "<h1>Slow down</h1>"))
     pages = [dict(zip(("page_id", "url", "fetched_at", "status", "html"), (i, *row))) for i, row in enumerate(fetches)]
 
@@ -201,7 +205,8 @@ def _club_pages(chance: random.Random, path: str, fault: str) -> dict[str, str]:
     cells["Notes"] = ["wet,<br>&quot;windy&quot;", "&nbsp;", '<span style="display: none">0</span> a\n b']
     fixtures = [[d if h == "Date" else chance.choice(cells.get(h, "0123")) for h in headings] for d in dates]
     team_page = _table("scores &amp; fixtures", [["Date"]], [["decoy"]])
-    team_page += "" if fault == "no table" else _table("Scores &amp; <b>Fixtures</b>", [headings], [*fixtures, headings])
+    if fault != "no table":
+        team_page += _table("Scores &amp; <b>Fixtures</b>", [headings], [*fixtures, headings])
     team_page += "" if fault == "no link" else f'<a href="{log_path}"></a><a href="/all_comps/shooting/other"></a>'
 
     headings = ["Sh", "Date", "SoT", "Dist", "Free" if fault == "no fk" else "FK", "PK", "PKatt"]

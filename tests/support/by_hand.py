@@ -75,7 +75,9 @@ def page_links(data_dir):
 
 
 def standings_team_links(data_dir):
-    return [(f["page_id"], i, url, _team(url)) for f in _fetches(data_dir) for i, url in enumerate(_team_urls(f["tree"]))]
+    for fetch in _fetches(data_dir):
+        for position, url in enumerate(_team_urls(fetch["tree"])):
+            yield fetch["page_id"], position, url, _team(url)
 
 
 def page_navigation_links(data_dir):
@@ -160,7 +162,7 @@ def _batch(pages: dict, url: str) -> tuple[str, list[dict], list[dict]]:
         return "no_team_page", [], []
     fixtures, link = first_grid(pages[url]["tree"], FIXTURES), _shooting_url(pages[url]["tree"])
     shooting = first_grid(pages[link]["tree"], SHOOTING) if link in pages else None
-    needs = {"fixtures_table": fixtures, "shooting_link": link, "shooting_page": link in pages, "shooting_table": shooting}
+    needs = dict(fixtures_table=fixtures, shooting_link=link, shooting_page=link in pages, shooting_table=shooting)
     for name, found in needs.items():
         if not found:
             return f"no_{name}", [], []
@@ -229,18 +231,18 @@ def _typed_record(header: list[str], record: list[str]) -> list | None:
     return values
 
 
-def _judged_files(data_dir):
+def _checked_files(data_dir):
     for file in table(data_dir, "match_files"):
         header, records = _records(file)
         yield file, [_typed_record(header, record) for record in records]
 
 
 def load_match_csv(data_dir):
-    return [(file["file_id"], *row) for file, rows in _judged_files(data_dir) for row in rows if row]
+    return [(file["file_id"], *row) for file, rows in _checked_files(data_dir) for row in rows if row]
 
 
 def stream_csv_ingest(data_dir):
-    for file, rows in _judged_files(data_dir):
+    for file, rows in _checked_files(data_dir):
         yield file["file_id"], file["file_name"], len(rows) - rows.count(None), rows.count(None)
 
 

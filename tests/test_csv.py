@@ -67,5 +67,9 @@ def test_a_folder_is_loaded_file_by_file_and_bad_records_say_why(spark, tmp_path
     assert_same_rows(load.matches.select("src_index", "team", "gf"), [(0, "Alpha", 2.0), (0, "Beta, B", 1.0)])
     assert_same_rows(
         load.quarantine.select(F.substring_index("file_name", "/", -1), "record_no", "record", "reason"),
-        [("a.csv", 2, "1,Alpha,two", "bad_gf"), ("a.csv", 3, "2,Alpha", "field_count"), ("b.csv", 2, "1,1,TBD,Beta", "bad_date")],
+        [
+            ("a.csv", 2, "1,Alpha,two", "bad_gf"),
+            ("a.csv", 3, "2,Alpha", "field_count"),
+            ("b.csv", 2, "1,1,TBD,Beta", "bad_date"),
+        ],
     )

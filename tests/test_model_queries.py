@@ -1,5 +1,7 @@
 """The queries that train forests: exactly the right rows, consistent scores, and skill on held-out matches."""
 
+from collections import defaultdict
+
 import pandas as pd
 import pytest
 
@@ -48,7 +50,7 @@ def test_baseline_backtest(spark, model_dir, tmp_path):
     accuracy = float((frame["actual"] == frame["predicted"]).mean()) if len(frame) else None
     scores = Table(spark, f"{tmp_path}/scores").read().select("accuracy", "win_precision")
     assert_same_rows(scores, [(accuracy, float(called["actual"].mean()) if len(called) else 0.0)])
-    cells = [(actual, int((1 - calls).sum()), int(calls.sum())) for actual, calls in frame.groupby("actual")["predicted"]]
+    cells = [(actual, sum(1 - calls), sum(calls)) for actual, calls in frame.groupby("actual")["predicted"]]
     assert_same_rows(Table(spark, f"{tmp_path}/confusion").read(), cells)
 
 
@@ -139,14 +141,36 @@ def test_predictor_importance(spark, model_dir):
     assert train_rows < 10_000 or ranks["sh_rolling"] < ranks["pk_rolling"]
 
 
-def test_score_upcoming_fixtures(spark, model_dir):
-    found = models.score_upcoming_fixtures(spark, model_dir)
+def test_win_chance_calibration(spark, model_dir, tmp_path):
+    found = models.win_chance_calibration(spark, model_dir, str(tmp_path))
+    frame = Table(spark, f"{tmp_path}/predictions").read().toPandas()
+    bands = frame.groupby((frame["win_chance"] * 10).astype(int).clip(upper=9) * 10)
+    assert_same_rows(found, [(pct, len(b), b["win_chance"].mean(), b["actual"].mean()) for pct, b in bands])
+    assert all(rows < ENOUGH_ROWS or abs(chance - won) < 0.05 for _, rows, chance, won in tuples(found))
+
+
+def test_score_upcoming_fixtures_and_their_agreed_winners(spark, model_dir, tmp_path):
+    winners = models.upcoming_agreed_winners(spark, model_dir, str(tmp_path))
+    found = Table(spark, f"{tmp_path}/predictions").read()
     expected = run_sql(model_dir, f"select fixture_id, gf_rolling is not null from ({UPCOMING_FIXTURE_FORM_SQL})")
     assert_same_rows(found.select("fixture_id", "has_form"), expected)
     assert set(tuples(found.where("not has_form").select("predicted", "win_chance"))) <= {(None, None)}
     fixtures = read_table(spark, model_dir, "upcoming_fixtures")
     assert_home_is_favoured(assert_sound_scores(found.where("has_form").join(fixtures, "fixture_id")))
 
+    short_names = dict(tuples(read_table(spark, model_dir, "team_aliases")))
+    sides = found.join(fixtures, "fixture_id").collect()
+    losing = defaultdict(list)
+    for y in sides:
+        losing[y.date, y.opponent] += [y] if y.predicted == 0 else []
+    expected = [
+        (x.fixture_id, y.fixture_id, x.date, x.team, y.team, x.win_chance)
+        for x in sides
+        for y in losing[x.date, short_names.get(x.team, x.team)]
+        if x.predicted == 1
+    ]
+    assert_same_rows(winners, expected)
+
 
 def test_stream_fixture_scoring(spark, model_dir):
     found = streams.stream_fixture_scoring(spark, model_dir)

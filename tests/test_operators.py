@@ -32,7 +32,7 @@ def test_positions_have_no_gaps_across_many_ranges(spark, configure):
 
 def test_a_gap_blanks_the_next_three_means_but_not_its_own(spark):
     values = [1.0, 2.0, 3.0, 4.0, None, 6.0, 7.0, 8.0, nan, 10.0]
-    rows = spark.createDataFrame([("a", day, value) for day, value in enumerate(values)], "key string, day int, v double")
+    rows = spark.createDataFrame([("a", *row) for row in enumerate(values)], "key string, day int, v double")
     means = with_trailing_means(rows, ["key"], ["day"], {"mean": ("v", 3)}).dropna(subset="mean")
     assert_same_rows(means.select("day", "mean"), [(3, 2.0), (4, 3.0), (8, 7.0)])
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
-from touchline.sources.commits import Commits, published_folder, publishing
+from touchline.sources.commits import Commits, published_folder, publishing, superseded_folders
 from touchline.sources.scratch import materialize, shared_folder
 from touchline.sources.tables import Table
 
@@ -34,14 +34,18 @@ def test_replacing_keeps_earlier_reads_and_foreign_files(spark, tmp_path, tens):
     tens.replace(spark.range(20, 22))
     assert ids(tens.read()) == [20, 21] and ids(earlier) == list(range(15))
     assert (tmp_path / "notes.txt").exists()
+    [superseded] = superseded_folders(spark, str(tmp_path))
+    assert all(superseded in file for file in earlier.inputFiles())
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tens):
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, tens):
     tens.replace(spark.range(5, 25))
     untouched = sorted(tens.read([0, 1]).inputFiles())
-    tens.merge(spark.range(23, 32), lambda rows: rows.distinct())
+    changes = spark.range(23, 32)
+    tens.merge(changes, lambda rows: rows.distinct(), tens.partitions_of(changes))
     assert ids(tens.read()) == list(range(5, 32))
     assert sorted(tens.read([0, 1]).inputFiles()) == untouched
+    assert superseded_folders(spark, str(tmp_path)) == []
 
 
 def test_a_partition_can_be_committed_without_rows(spark, tens):
@@ -52,8 +56,8 @@ def test_a_partition_can_be_committed_without_rows(spark, tens):
 
 def test_a_failed_write_is_never_seen(spark, tmp_path, tens):
     tens.replace(spark.range(3))
-    with pytest.raises(Exception, match="stopped"):
-        tens.replace(spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stopped")).alias("id")), [0])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        tens.replace(spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) as id"), [0])
     assert ids(Table(spark, str(tmp_path)).read()) == [0, 1, 2]
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from touchline.functions.values import UNKNOWN
 
 # One or two digits, then either nothing or a colon and more text.
-_HOUR = r"(?s)\A *([0-9]{1,2})(?::.+)?\z"
+_HOUR = r"(?s)\A *[0-9]{1,2}(?=:.|\z)"
 _SECONDS_PER_DAY = 86_400
 
 
 def hour_from_text(time: Column) -> Column:
     """The hour of `09:05` or `20:00 (21:00)`; -1 for null and for texts such as `TBC`, `16:` or `19.45`."""
-    return F.when(time.rlike(_HOUR), F.regexp_extract(time, _HOUR, 1).cast("int")).otherwise(UNKNOWN)
+    return F.coalesce(F.regexp_substr(time, F.lit(_HOUR)).cast("int"), F.lit(UNKNOWN))
 
 
 def day_of_week(date: Column) -> Column:

@@ -10,10 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.sources.scratch import cached
+
 # Training partitions hold between these numbers of rows; see `_training_partitions`.
 _MIN_PARTITION_ROWS = 2_500
 _MAX_PARTITION_ROWS = 250_000
 _PARTITION_STEP = 8
+_LEVELS_PER_CHECKPOINT = 15
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,10 @@ def fit_forest(train: DataFrame, predictors: Sequence[str], settings: ForestSett
         featureSubsetStrategy=str(isqrt(len(predictors))),
         seed=settings.seed,
         cacheNodeIds=True,
+        checkpointInterval=_LEVELS_PER_CHECKPOINT,
     )
-    return Forest(tuple(predictors), train_rows, learner.fit(assemble_features(laid_out, predictors)))
+    with cached(laid_out):
+        return Forest(tuple(predictors), train_rows, learner.fit(assemble_features(laid_out, predictors)))
 
 
 def _training_partitions(rows: int) -> int:

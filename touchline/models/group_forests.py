@@ -54,10 +54,14 @@ def score_by_group(
         scored = forest.score(group.where(~F.col("trains")))
         return scored.select(*columns, F.when(F.lit(forest.train_rows > 0), F.col("win_chance")).alias("win_chance"))
 
-    spark = rows.sparkSession
     large_keys = materialize(oversized_groups(rows, [key]), "large-groups")
-    large_scores = Table(spark, scratch_folder(spark, "large-group-scores"), schema.toNullable().toDDL())
+    scores = rows.join(large_keys, key, "left_anti").groupBy(key).applyInPandas(score_small, schema)
+    if large_keys.isEmpty():
+        return with_prediction(scores)
+
+    # Sorted by key, so that reading one group skips the files of the others.
+    large = materialize(rows.join(large_keys, key, "left_semi").orderBy(key, "row_id"), "large-groups")
+    large_scores = Table(rows.sparkSession, scratch_folder(rows.sparkSession, "large-group-scores"))
     for (value,) in large_keys.toLocalIterator():
-        large_scores.append(score_large(materialize(rows.where(F.col(key) == value), "large-group")))
-    small_scores = rows.join(large_keys, key, "left_anti").groupBy(key).applyInPandas(score_small, schema)
-    return with_prediction(small_scores.unionByName(large_scores.read()))
+        large_scores.append(score_large(large.where(F.col(key) == value)))
+    return with_prediction(scores.unionByName(large_scores.read()))

@@ -17,10 +17,11 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     """Join rows to an aggregate that was grouped by the same keys. Null keys match nothing.
 
     A plain join would reuse the aggregate's partitioning, and adaptive execution cannot split a hot key in such
-    a join. Joining on the keys packed into one value gives each side a shuffle that it can split.
+    a join. Joining on the keys packed into one value gives each side a shuffle that it can split. Neither side
+    is broadcast, because Spark's estimate of an aggregate's size can be far too low.
     """
     packed = totals.where(all_present(keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
-    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
+    return rows.join(packed.hint("merge"), F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
 def join_sides(x: DataFrame, y: DataFrame, shared: Sequence[str], x_key: str, y_key: str) -> DataFrame:

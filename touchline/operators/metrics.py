@@ -57,6 +57,14 @@ def threshold_sweep(scored: DataFrame, keys: Sequence[str], chance: str, percent
     )
 
 
+def calibration(scored: DataFrame, chance: str, band_pct: int = 10) -> DataFrame:
+    """Per band of `chance` that starts at `from_pct`: its `test_rows`, their `mean_chance` and their `win_share`."""
+    band = F.least(F.floor(F.col(chance) * 100), F.lit(99))
+    return scored.groupBy((band - band % band_pct).cast("int").alias("from_pct")).agg(
+        F.count("*").alias("test_rows"), F.avg(chance).alias("mean_chance"), F.avg("actual").alias("win_share")
+    )
+
+
 def roc_area(scored: DataFrame, chance: str) -> float | None:
     """The exact area under the ROC curve of `chance`; None unless there are both wins and non-wins."""
     if scored.select("actual").distinct().count() < 2:

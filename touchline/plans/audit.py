@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,16 +106,12 @@ def _problems() -> dict[str, Column]:
     """The test for each problem. A test that cannot be decided is null and finds nothing."""
     stats = {name: finite(F.col(name)) for name in STATS}
     result = F.col("result")
-    known_result = result.isin("W", "D", "L")
-    by_goals = F.when(stats["gf"] > stats["ga"], "W").when(stats["gf"] == stats["ga"], "D")
-    by_goals = by_goals.when(stats["gf"] < stats["ga"], "L")
+    expected_lead = F.when(result == "W", 1.0).when(result == "D", 0.0).when(result == "L", -1.0)
     return {
         "missing_key": ~all_present(MATCH_KEY),
         "bad_time": ~hour_from_text(F.col("time")).isin(list(range(24))),
-        "bad_result": result.isNull() | ~known_result,
-        "result_conflict": known_result & (result != by_goals),
-        "missing_stat": reduce(or_, (value.isNull() for value in stats.values())),
-        "impossible_stat": (
-            (F.least(*stats.values()) < 0) | (stats["sot"] > stats["sh"]) | (stats["pk"] > stats["pkatt"])
-        ),
+        "bad_result": expected_lead.isNull(),
+        "result_conflict": F.signum(stats["gf"] - stats["ga"]) != expected_lead,
+        "missing_stat": reduce(add, stats.values()).isNull(),
+        "impossible_stat": F.least(*stats.values(), stats["sh"] - stats["sot"], stats["pkatt"] - stats["pk"]) < 0,
     }

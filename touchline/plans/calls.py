@@ -1,4 +1,4 @@
-"""Judging predictions that need no model: tipsters' published calls, and simple rules."""
+"""Scoring predictions that need no model: tipsters' published calls, and simple rules."""
 
 import datetime
 from collections.abc import Sequence

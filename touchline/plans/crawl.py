@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.urls import name_from_url
@@ -20,8 +20,8 @@ from touchline.plans.site import Site, current_crawl_links
 from touchline.plans.site_graph import previous_season_edges
 from touchline.plans.staged import INGESTED, Ingest, ingested, join_shooting, report_ingest
 from touchline.sources.catalog import MATCH_COLUMNS, MATCH_SCHEMA
-from touchline.sources.csv_folder import publish_csv
-from touchline.sources.html import column_position, headings, table_rows, with_first_tables
+from touchline.sources.csv_folder import publish_csv, read_published_csv
+from touchline.sources.html import column_position, heading_positions, headings, table_rows, with_first_tables
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Table, store
 
@@ -52,7 +52,7 @@ class Crawl:
 def crawl_site(
     leagues: DataFrame, fetches: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS, site: Site = Site()
 ) -> Crawl:
-    """Follow the links for the given seasons and judge every batch. Nothing missing or broken stops the crawl."""
+    """Follow the links for the given seasons and check every batch. Nothing missing or broken stops the crawl."""
     return _crawl(leagues, fetches, materialize(current_crawl_links(fetches, site), "links"), seasons, site)
 
 
@@ -74,7 +74,13 @@ def build_log(
     aliases = {f"further_{index}": cell for index, cell in enumerate(further.values())}
     matches = _match_rows(crawl, aliases)
     publish_csv(matches.select(*CSV_COLUMNS, *aliases).toDF(*CSV_COLUMNS, *further), f"{output_dir}/matches")
-    return report_ingest(matches.select("league_id", *MATCH_COLUMNS), crawl.batches.select(*REPORT_COLUMNS))
+    published = read_log_csv(leagues.sparkSession, f"{output_dir}/matches")
+    return report_ingest(published.select("league_id", *MATCH_COLUMNS), crawl.batches.select(*REPORT_COLUMNS))
+
+
+def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV that `build_log` last published. A team's name can be empty but is never null."""
+    return read_published_csv(spark, path, CSV_SCHEMA).withColumn("team", F.coalesce("team", F.lit("")))
 
 
 def build_log_by_season(
@@ -118,8 +124,8 @@ def _crawl(leagues: DataFrame, fetches: DataFrame, links: DataFrame, seasons: Se
 
     batches = batches.join(_by_page(tables, "team_page_id", "fixtures_check"), "team_page_id", "left")
     batches = batches.join(_by_page(tables, "shooting_page_id", "shooting_check"), "shooting_page_id", "left")
-    judged = batches.withColumn("outcome", _outcome())
-    return Crawl(judged.select(*REPORT_COLUMNS, "league_comp", "team", "team_page_id", "shooting_page_id"), tables)
+    checked = batches.withColumn("outcome", _outcome())
+    return Crawl(checked.select(*REPORT_COLUMNS, "league_comp", "team", "team_page_id", "shooting_page_id"), tables)
 
 
 def _linked_batches(leagues: DataFrame, links: DataFrame, seasons: Sequence[int], site: Site) -> DataFrame:
@@ -169,20 +175,20 @@ def _ingested_tables(crawl: Crawl, id_name: str, column: str) -> DataFrame:
     return ingested(crawl.batches).hint("shuffle_hash").join(_by_page(crawl.tables, id_name, column), id_name)
 
 
-def _lower_headings(table: Column) -> Column:
-    return F.transform(headings(table), lambda heading: F.lower(heading))
+def _lower_headings() -> Column:
+    return F.transform(headings(F.col("fixtures")), lambda heading: F.lower(heading))
 
 
 def _match_rows(crawl: Crawl, further: dict[str, Column]) -> DataFrame:
     """The typed league matches of the ingested batches. `further` columns may use a row's `names` and `cells`."""
     fixtures = _ingested_tables(crawl, "team_page_id", "fixtures")
-    fixtures = fixtures.withColumn("names", _lower_headings(F.col("fixtures")))
-    positions = {name: column_position(F.col("names"), name) for name in _OPTIONAL_FIXTURE_COLUMNS}
-    positions |= {name.lower(): column_position(headings(F.col("fixtures")), name) for name in NEEDED_FIXTURE_HEADINGS}
+    fixtures = fixtures.select(*BATCH_KEY, "league_comp", "team", "fixtures", _lower_headings().alias("names"))
+    positions = heading_positions(F.col("fixtures"), NEEDED_FIXTURE_HEADINGS)
+    positions |= {name: column_position(F.col("names"), name) for name in _OPTIONAL_FIXTURE_COLUMNS}
     fixtures = table_rows(fixtures, "fixtures", positions).where(F.col("comp") == F.col("league_comp"))
 
-    positions = {name.lower(): column_position(headings(F.col("shooting")), name) for name in SHOOTING_HEADINGS}
-    shooting = table_rows(_ingested_tables(crawl, "shooting_page_id", "shooting"), "shooting", positions)
+    shooting = _ingested_tables(crawl, "shooting_page_id", "shooting").select(*BATCH_KEY, "shooting")
+    shooting = table_rows(shooting, "shooting", heading_positions(F.col("shooting"), SHOOTING_HEADINGS))
     return join_shooting(fixtures.withColumns(further).drop("names", "cells"), shooting, BATCH_KEY)
 
 
@@ -190,7 +196,7 @@ def _further_cells(crawl: Crawl) -> dict[str, Column]:
     """By CSV column name, the cells of the ingested fixtures tables that the log has no column for."""
     taken = [*CSV_COLUMNS, OVERFLOW_COLUMN]
     tables = _by_page(crawl.tables, "team_page_id", "fixtures")
-    names = tables.select("team_page_id", F.array_except(_lower_headings(F.col("fixtures")), F.lit(taken)).alias("names"))
+    names = tables.select("team_page_id", F.array_except(_lower_headings(), F.lit(taken)).alias("names"))
     names = names.join(ingested(crawl.batches), "team_page_id", "left_semi").select(F.explode("names").alias("name"))
     commonest = names.dropna().groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_FURTHER_COLUMNS + 1)
 

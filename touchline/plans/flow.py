@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from touchline.operators.numbering import with_position
 from touchline.plans.backtest import backtest, compare_sides
-from touchline.plans.crawl import CSV_COLUMNS, CSV_SCHEMA, DEFAULT_SEASONS, build_log
+from touchline.plans.crawl import CSV_COLUMNS, DEFAULT_SEASONS, build_log, read_log_csv
 from touchline.plans.features import CUTOFF
 from touchline.plans.site import Site
-from touchline.sources.csv_folder import read_published_csv
 
 
 def pages_to_outcomes(
@@ -30,7 +29,7 @@ def pages_to_outcomes(
 
 def read_crawled_log(spark: SparkSession, csv_path: str) -> DataFrame:
     """The log that a crawl published, with a `row_id` in crawl order."""
-    rows = read_published_csv(spark, csv_path, CSV_SCHEMA).select(*CSV_COLUMNS)
+    rows = read_log_csv(spark, csv_path).select(*CSV_COLUMNS)
     return with_position(rows, ["league_id", F.desc("season"), "link_pos", "fixture_pos", "shooting_pos"], "row_id")
 
 

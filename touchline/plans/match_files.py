@@ -47,12 +47,12 @@ def load_files(spark: SparkSession, files: DataFrame | str, output_dir: str) ->
     """
     if isinstance(files, str):
         files = read_csv_texts(spark, files)
-    with cached(judged_records(files)) as records:
+    with cached(checked_records(files)) as records:
         matches = store(good_records(records), f"{output_dir}/matches")
         return Load(matches, store(bad_records(records), f"{output_dir}/quarantine"))
 
 
-def judged_records(files: DataFrame) -> DataFrame:
+def checked_records(files: DataFrame) -> DataFrame:
     """Every record, typed by its own file's header. A bad one keeps its text in `record` and has a `reason`.
 
     `record_no` counts a file's records from 1. A file without records gives one row in which it is null.
@@ -88,12 +88,12 @@ def judged_records(files: DataFrame) -> DataFrame:
 
 
 def good_records(records: DataFrame) -> DataFrame:
-    """The judged records that belong in the match table."""
+    """The checked records that belong in the match table."""
     return records.where(F.isnotnull("record_no") & F.isnull("reason")).select("file_id", *FIELD_TYPES)
 
 
 def bad_records(records: DataFrame) -> DataFrame:
-    """The judged records that belong in quarantine."""
+    """The checked records that belong in quarantine."""
     return records.where(F.isnotnull("reason")).select("file_id", "file_name", "record_no", "record", "reason")
 
 

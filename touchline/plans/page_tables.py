@@ -9,7 +9,7 @@ from touchline.functions.cells import read_date, read_number
 from touchline.operators.layout import spread
 from touchline.plans.site import Site
 from touchline.sources.catalog import STATS
-from touchline.sources.html import column_position, headings, table_rows, with_first_tables
+from touchline.sources.html import heading_positions, headings, table_rows, with_first_tables
 
 # The headings that the site gives these tables' columns. Our column names are the same in lower case.
 FIXTURE_HEADINGS = ("Date", "Time", "Comp", "Round", "Venue", "Result", "GF", "GA", "Opponent", "Attendance", "Notes")
@@ -28,7 +28,8 @@ def typed_cell(name: str, text: Column) -> Column:
 
 def with_typed_cells(rows: DataFrame) -> DataFrame:
     """Read the date and the numbers among the text columns."""
-    return rows.select(*(typed_cell(name, F.col(name)).alias(name) for name in rows.columns))
+    typed = [name for name in rows.columns if name in ("date", *_NUMBER_COLUMNS)]
+    return rows.withColumns({name: typed_cell(name, F.col(name)) for name in typed})
 
 
 def has_headings(table: Column, needed: Sequence[str]) -> Column:
@@ -39,8 +40,7 @@ def has_headings(table: Column, needed: Sequence[str]) -> Column:
 def typed_table_rows(fetches: DataFrame, pattern: str, wanted: Sequence[str]) -> DataFrame:
     """The data rows of each fetch's first table that matches the pattern, whatever its column order."""
     tables = with_first_tables(spread(fetches.select("page_id", "html"), "page_id"), {"table": pattern})
-    positions = {heading.lower(): column_position(headings(F.col("table")), heading) for heading in wanted}
-    return with_typed_cells(table_rows(tables, "table", positions).drop("cells"))
+    return with_typed_cells(table_rows(tables, "table", heading_positions(F.col("table"), wanted)).drop("cells"))
 
 
 def fixture_rows(fetches: DataFrame, site: Site = Site()) -> DataFrame:

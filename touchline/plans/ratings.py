@@ -2,38 +2,46 @@
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import join_totals
 from touchline.plans.names import with_short_names
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import checkpointed, materialize
 
 POINTS = {"W": 1.0, "D": 0.5, "L": 0.0}
-UNKNOWN_RATING = 1.0
-STEPS_PER_PASS = 6
+UNRATED = 1.0
+# A rating is an id and a double, so this many take 32 MB.
+MAX_BROADCAST_TEAMS = 2_000_000
 
 
 def team_ratings(log: DataFrame, aliases: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Per short name: `match_rows` and `rating`, the mean of its points plus half its opponents' ratings.
 
     Ratings lie between 0 and 2 and start at 1, and each step at least halves their error, which fixes the number
-    of steps for a `tolerance`. The steps run over one row per pair of opponents, not over the log.
+    of steps for a `tolerance`. The steps run over one numeric row per pair of opponents, not over the log.
     """
+    meetings = materialize(_meetings(log, aliases), "meetings")
+    teams = meetings.groupBy("new_team").agg(F.sum("rows").alias("match_rows"))
+    teams = materialize(teams.withColumn("id", F.monotonically_increasing_id()), "teams")
+    terms = (
+        meetings.join(teams.select("new_team", "id").toDF("opponent", "opponent_id"), "opponent", "left")
+        .join(teams, "new_team")
+        .select("id", "opponent_id", *((F.col(name) / F.col("match_rows")).alias(name) for name in ("points", "rows")))
+    )
+    terms = materialize(terms.hint("rebalance", "id"), "terms")
+    few_teams = teams.count() <= MAX_BROADCAST_TEAMS
+
+    rating = F.sum(F.col("points") + F.col("rows") * F.coalesce("rating", F.lit(UNRATED)) / 2).alias("rating")
+    ratings = terms.withColumn("rating", F.lit(UNRATED)).groupBy("id").agg(rating)
+    for _ in range(1, ceil(-log2(tolerance))):
+        opponents = checkpointed(ratings).toDF("opponent_id", "rating")
+        opponents = F.broadcast(opponents) if few_teams else opponents
+        ratings = terms.join(opponents, "opponent_id", "left").groupBy("id").agg(rating)
+    return teams.join(ratings, "id").drop("id")
+
+
+def _meetings(log: DataFrame, aliases: DataFrame) -> DataFrame:
     points = F.coalesce(*(F.when(F.col("result") == result, worth) for result, worth in POINTS.items()))
     played = log.select("team", "opponent", points.alias("points")).dropna()
     meetings = played.groupBy("team", "opponent").agg(F.count("*").alias("rows"), F.sum("points").alias("points"))
-    meetings = materialize(with_short_names(meetings, aliases).drop("team"), "meetings")
-
-    ratings = _rate(meetings, F.lit(UNKNOWN_RATING))
-    for step in range(1, ceil(-log2(tolerance))):
-        if step % STEPS_PER_PASS == 0:
-            ratings = materialize(ratings, "ratings")
-        opponents = ratings.select(F.col("new_team").alias("opponent"), "rating")
-        ratings = _rate(join_totals(meetings, opponents, ["opponent"]), F.coalesce("rating", F.lit(UNKNOWN_RATING)))
-    return ratings
-
-
-def _rate(meetings: DataFrame, opponent_rating: Column) -> DataFrame:
-    earned = F.sum(F.col("points") + F.col("rows") * opponent_rating / 2)
-    return meetings.groupBy("new_team").agg(F.sum("rows").alias("match_rows"), (earned / F.sum("rows")).alias("rating"))
+    return with_short_names(meetings, aliases).drop("team")

@@ -43,9 +43,9 @@ def join_shooting(fixtures: DataFrame, shooting: DataFrame, batch_key: Sequence[
 
     The two `row_pos` columns become `fixture_pos` and `shooting_pos`.
     """
-    same_day = F.struct("date").alias("_day")
-    fixtures = fixtures.select("*", same_day).withColumnRenamed("row_pos", "fixture_pos")
-    shooting = shooting.select(*batch_key, same_day, F.col("row_pos").alias("shooting_pos"), *SHOOTING_STATS)
+    fixtures = _with_day_key(fixtures).withColumnRenamed("row_pos", "fixture_pos")
+    shooting = _with_day_key(shooting).withColumnRenamed("row_pos", "shooting_pos")
+    shooting = shooting.select(*batch_key, "_day", "shooting_pos", *SHOOTING_STATS)
     return with_typed_cells(fixtures.join(shooting, [*batch_key, "_day"]).drop("_day"))
 
 
@@ -55,19 +55,29 @@ def ingest_staged_rows(fixtures: DataFrame, shooting: DataFrame, leagues: DataFr
     A batch is skipped unless both of its tables have a date; `<output_dir>/batches` records every outcome.
     """
     batches = store(_staged_outcomes(fixtures, shooting), f"{output_dir}/batches")
-    league_fixtures = (
-        fixtures.join(leagues, ["league_id", "comp"], "left_semi")
-        .join(ingested(batches), "batch_id", "left_semi")
-        .distinct()
-    )
-    matches = join_shooting(league_fixtures, shooting.distinct(), ["batch_id"])
+    league_fixtures = fixtures.distinct().join(leagues, ["league_id", "comp"], "left_semi")
+    accepted_shooting = shooting.distinct().join(ingested(batches), "batch_id", "left_semi")
+    matches = join_shooting(league_fixtures, accepted_shooting, ["batch_id"])
     columns = ["batch_id", "fixture_pos", "shooting_pos", "league_id", *MATCH_COLUMNS, "attendance"]
     return report_ingest(matches.select(*columns), batches)
 
 
+def unmatched_fixtures(fixtures: DataFrame, shooting: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The staged league matches with a result that the join drops, because no shooting row has their date text."""
+    played = fixtures.where(F.col("result").isin("W", "D", "L")).distinct()
+    played = played.join(leagues, ["league_id", "comp"], "left_semi")
+    lost = _with_day_key(played).join(_with_day_key(shooting), ["batch_id", "_day"], "left_anti")
+    return lost.select("batch_id", "row_pos", "season", "team", F.col("date").alias("date_text"), "opponent", "result")
+
+
+def _with_day_key(rows: DataFrame) -> DataFrame:
+    """Packed into a struct, a blank date equals a blank date."""
+    return rows.withColumn("_day", F.struct("date"))
+
+
 def _staged_outcomes(fixtures: DataFrame, shooting: DataFrame) -> DataFrame:
     dated = F.col("date").isNotNull()
-    rows = stack([fixtures.select("batch_id", dated.alias("fixture")), shooting.select("batch_id", dated.alias("shot"))])
+    rows = stack([fixtures.withColumn("fixture", dated), shooting.withColumn("shot", dated)])
     outcome = (
         F.when(F.count("fixture") == 0, "no_fixtures_table")
         .when(F.count("shot") == 0, "no_shooting_table")

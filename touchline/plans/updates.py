@@ -57,7 +57,8 @@ class MatchStore:
         versions = update_versions(updates)
         keyless = versions.where(~all_present(MATCH_KEY)).distinct()
         self.quarantine.append(keyless.join(self.quarantine.read(), ["origin", "origin_id"], "left_anti"))
-        self.matches.merge(versions.where(all_present(MATCH_KEY)), current_matches)
+        keyed = versions.where(all_present(MATCH_KEY))
+        self.matches.merge(keyed, current_matches, self.matches.partitions_of(keyed))
 
 
 def _tagged(rows: DataFrame, origin: str, id_column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that judge the tipsters' published calls."""
+"""Queries that score the tipsters' published calls."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,11 +59,11 @@ with stated as (
     select tipster, confidence, {WIN} as actual, unnest(range(5, 100, 5))::int as threshold_pct
     from tipster_calls join match_log using (row_id) where confidence between 0 and 1
 ),
-judged as (select *, (confidence >= threshold_pct::double / 100)::int as predicted from stated)
+checked as (select *, (confidence >= threshold_pct::double / 100)::int as predicted from stated)
 select tipster, threshold_pct, sum(predicted)::bigint as called_wins, sum(predicted * actual)::bigint as true_wins,
     coalesce(avg(actual) filter (predicted = 1), 0) as win_precision,
     coalesce(avg(predicted) filter (actual = 1), 0) as win_recall
-from judged group by tipster, threshold_pct
+from checked group by tipster, threshold_pct
 """
 
 

@@ -103,7 +103,8 @@ with versions as (
 ),
 matches as (
     select * from versions where {HAS_MATCH_KEY}
-    qualify row_number() over (partition by state, team, date, opponent order by scraped_at desc nulls last, id desc) = 1
+    window newest as (partition by state, team, date, opponent order by scraped_at desc nulls last, id desc)
+    qualify row_number() over newest = 1
 ),
 form as (
     select state, team, date, opponent, {TRAILING_MEANS} from matches

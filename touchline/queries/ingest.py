@@ -63,6 +63,19 @@ def join_fixtures_shooting(spark: SparkSession, data_dir: str, output_dir: str |
     return staged.ingest_staged_rows(*tables, output_dir or scratch_folder(spark, "staged")).matches
 
 
+LOST_FIXTURE_ROWS_SQL = """
+select distinct batch_id, row_pos, season, team, date as date_text, opponent, result
+from fixture_rows f join leagues using (league_id, comp)
+where result in ('W', 'D', 'L')
+    and not exists (from shooting_rows s where s.batch_id = f.batch_id and s.date is not distinct from f.date)
+"""
+
+
+def lost_fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the played league matches that never reach the log because their shooting row is missing."""
+    return staged.unmatched_fixtures(*read_tables(spark, data_dir, "fixture_rows", "shooting_rows", "leagues"))
+
+
 def load_match_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load other crawls' CSV files into a typed table, and quarantine the records that don't fit."""
     files = read_table(spark, data_dir, "match_files")

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.metrics import calibration
 from touchline.plans import backtest, calls, flow, forecast, model_study
 from touchline.plans.features import ALL_PREDICTORS, BASE_PREDICTORS, CUTOFF
 from touchline.queries.sql_parts import FORM, SCORES, WIN
@@ -87,9 +88,22 @@ def predictor_importance(spark: SparkSession, data_dir: str, cutoff: datetime.da
     return model_study.rank_predictors(read_table(spark, data_dir, "match_log"), cutoff)
 
 
+def win_chance_calibration(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+) -> DataFrame:
+    """Compare the form backtest's win chances with how often such rows won, to see if they can be taken as odds."""
+    return calibration(form_backtest(spark, data_dir, output_dir, cutoff), "win_chance")
+
+
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the whole log, save the model, and predict the unplayed fixtures from the saved copy."""
     log, fixtures = read_tables(spark, data_dir, "match_log", "upcoming_fixtures")
     output_dir = output_dir or scratch_folder(spark, "forecast")
     forecast.train_model(log, f"{output_dir}/model")
     return forecast.score_fixtures(fixtures, log, f"{output_dir}/model", f"{output_dir}/predictions")
+
+
+def upcoming_agreed_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Name the winners of the unplayed matches on which the predictions for both sides agree."""
+    fixtures, aliases = read_tables(spark, data_dir, "upcoming_fixtures", "team_aliases")
+    return forecast.agreed_fixture_winners(fixtures, score_upcoming_fixtures(spark, data_dir, output_dir), aliases)

@@ -14,9 +14,12 @@ from pyspark.sql import SparkSession
 
 from touchline.sources.folders import Folder
 
+# The only partition of an output that is not divided.
+WHOLE = "0"
+
 
 class Commits:
-    """The numbered records of one output."""
+    """The numbered records of one output. In each, `folders` lists the current data folders by partition."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, f"{path}/_commits")
@@ -48,7 +51,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a folder to write to; it replaces what `path` published before if the block succeeds."""
     commits, folder = Commits(spark, path), new_data_folder()
     yield f"{path}/{folder}"
-    commits.add({"folder": folder})
+    commits.add({"folders": {WHOLE: [folder]}})
 
 
 def published_folder(spark: SparkSession, path: str) -> str:
@@ -56,7 +59,19 @@ def published_folder(spark: SparkSession, path: str) -> str:
     record = Commits(spark, path).latest()
     if record is None:
         raise FileNotFoundError(f"nothing is published at {path}")
-    return f"{path}/{record['folder']}"
+    return f"{path}/{record['folders'][WHOLE][0]}"
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that the output at `path` no longer uses, for a retention job to remove.
+
+    That is safe once their readers have finished and while no write is under way.
+    """
+    record = Commits(spark, path).latest()
+    if record is None:
+        raise FileNotFoundError(f"nothing is committed at {path}")
+    in_use = {folder.split("/")[1] for folders in record["folders"].values() for folder in folders}
+    return [f"{path}/data/{name}" for name in Folder(spark, f"{path}/data").names() if name not in in_use]
 
 
 def _record_name(number: int) -> str:

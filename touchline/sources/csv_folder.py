@@ -33,8 +33,9 @@ def publish_csv(rows: DataFrame, path: str) -> str:
         raise ValueError(f"column names collide in lower case: {repeated}")
     by_position = rows.toDF(*(f"_{position}" for position in range(len(names))))
     fields = by_position.select(*(_blank_as_null(F.col(name), kind) for name, kind in by_position.dtypes))
+    writer = fields.toDF(*names).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
     with publishing(rows.sparkSession, path) as folder:
-        fields.toDF(*names).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE).csv(folder)
+        writer.csv(folder)
     return folder
 
 

@@ -80,6 +80,12 @@ def column_position(names: Column, heading: str) -> Column:
     return (F.array_position(names, heading) - 1).cast("int")
 
 
+def heading_positions(table: Column, wanted: Sequence[str]) -> dict[str, Column]:
+    """The `column_position` of each wanted heading, under the heading in lower case."""
+    names = headings(table)
+    return {heading.lower(): column_position(names, heading) for heading in wanted}
+
+
 def table_rows(tables: DataFrame, table: str, positions: Mapping[str, Column]) -> DataFrame:
     """One row per data row of the column `table`: the other columns, `row_pos`, all its `cells`, and the text at
     each entry `name: position`. Positions are worked out once per table.
@@ -87,8 +93,8 @@ def table_rows(tables: DataFrame, table: str, positions: Mapping[str, Column]) -
     others = [name for name in tables.columns if name != table]
     located = tables.withColumn("_positions", F.array(*positions.values()))
     rows = located.select(*others, "_positions", F.posexplode(F.col(table)["rows"]).alias("row_pos", "cells"))
-    texts = [F.get("cells", F.col("_positions")[index]).alias(name) for index, name in enumerate(positions)]
-    return rows.select(*others, "row_pos", "cells", *texts)
+    texts = {name: F.expr(f"get(cells, _positions[{index}])") for index, name in enumerate(positions)}
+    return rows.withColumns(texts).drop("_positions")
 
 
 def table_cells(pages: DataFrame) -> DataFrame:

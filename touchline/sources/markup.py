@@ -15,11 +15,15 @@ _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _NAME = r"[a-z][^\s/>]*+"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _END = r"(?:>|\Z)"
-_UNREAD = rf"!--(?:-?>|.*?(?:-->|\Z))|(script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+{_END}|\Z)|[!?][^>]*+{_END}"
-# Most of a page is runs of cells without attributes or inner tags; taking each run whole is several times faster.
-_PLAIN_CELLS = r"(?:<td>[^<]*+</td>\s*+)++"
-_TOKEN = re.compile(rf"<(?:{_UNREAD})|({_PLAIN_CELLS})|<(/?)({_NAME})({_ATTRIBUTES}){_END}|([^<]++|<)", _FLAGS)
-_PLAIN_TEXT = re.compile(r">([^<]*+)</")
+_RAW_TEXT = "|".join(rf"{tag}(?=[\s/>]).*?(?:</{tag}(?=[\s/>])[^>]*+{_END}|\Z)" for tag in ("script", "style"))
+_UNREAD = rf"!--(?:-?>|.*?(?:-->|\Z))|{_RAW_TEXT}|[!?][^>]*+{_END}"
+# Most of a page is rows with no spans, no styles and no inner tags but links. Each is taken as a single token.
+_HARMLESS = r"""(?:\s++(?!style|colspan|rowspan)[a-z-]++=(?:"[^"<>]*+"|'[^'<>]*+'))*+"""
+_PLAIN_CELL = rf"<t[dh](?:>|{_HARMLESS}>)[^<]*+(?:</?a{_HARMLESS}>[^<]*+)*+(?:</t[dh]>\s*+)?+"
+_PLAIN_ROW = rf"<tr{_HARMLESS}>\s*+(?:{_PLAIN_CELL})++(?:</tr>\s*+|(?=<tr[\s>]))"
+_PLAIN_TEXT = re.compile(r"<t[dh][^>]*+>([^<]*+)", _FLAGS)
+_LINK_TAG = re.compile(r"</?a[^>]*+>", _FLAGS)
+_TOKEN = re.compile(rf"({_PLAIN_ROW})|<(?:{_UNREAD}|(/?)({_NAME})({_ATTRIBUTES}){_END})|([^<]++|<)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
 _ENTITY = re.compile(r"&(#?[a-z0-9]++[;=]?)", _FLAGS)
 
@@ -39,9 +43,10 @@ def elements(html: str, tag: str, scope: str | None = None) -> Iterator[tuple[di
     """
     scope_tag, _, scope_class = (scope or "").partition(".")
     names = "|".join(re.escape(name) for name in (tag, scope_tag) if name)
-    wanted = rf"<(?:{_UNREAD}|(/?)({names})(?=[\s/>])({_ATTRIBUTES})>|{_NAME}\s{_ATTRIBUTES}{_END})"
+    other_tag = rf"{_NAME}\s{_ATTRIBUTES}{_END}"
+    wanted = rf"<(?!/?t[dhr]>)(?:{_UNREAD}|(/?)({names})(?=[\s/>])({_ATTRIBUTES})>|{other_tag})"
     depth, scope_found = 0, False
-    for _, closing, name, attribute_text in re.findall(wanted, html, _FLAGS):
+    for closing, name, attribute_text in re.findall(wanted, html, _FLAGS):
         if not name:
             continue
         name = name.lower()
@@ -63,7 +68,7 @@ def tables(html: str) -> Iterator[tuple[str, Grid, Grid]]:
     """
     found: list[_Table] = []
     unclosed: list[_Table] = []
-    for _, plain_cells, closing, name, attribute_text, text in _TOKEN.findall(html):
+    for plain_row, closing, name, attribute_text, text in _TOKEN.findall(html):
         name = name.lower()
         if name == "table" and closing:
             del unclosed[-1:]
@@ -74,8 +79,8 @@ def tables(html: str) -> Iterator[tuple[str, Grid, Grid]]:
                 found.append(table)
         elif not unclosed:
             continue
-        elif plain_cells:
-            unclosed[-1].add_plain_cells(_PLAIN_TEXT.findall(plain_cells))
+        elif plain_row:
+            unclosed[-1].add_plain_row(plain_row)
         elif closing:
             unclosed[-1].close(name)
         elif name:
@@ -86,10 +91,10 @@ def tables(html: str) -> Iterator[tuple[str, Grid, Grid]]:
 
 
 class _Row:
-    def __init__(self, in_thead: bool):
+    def __init__(self, in_thead: bool, texts: list[str], has_td: bool):
         self.in_thead = in_thead
-        self.has_td = False
-        self.texts: list[str] = []
+        self.texts = texts
+        self.has_td = has_td
         self.spans: dict[int, tuple[int, int]] = {}
 
 
@@ -105,10 +110,10 @@ class _Table:
 
     def open(self, name: str, attributes: dict[str, str]) -> None:
         level = _LEVELS.get(name, _INLINE)
-        if level == _CELL:
-            self._prepare_cell()
-        elif level < _CELL:
+        if level <= _CELL:
             self._close_level(level)
+        if level == _CELL and not self._in_row:
+            self.open("tr", {})
         hidden = self.hidden or _is_hidden(attributes)
         if name in _VOID:
             self.add_text(" " if name == "br" and not hidden else "")
@@ -118,7 +123,7 @@ class _Table:
         if level == _ROW:
             self._in_row = True
             if not hidden:
-                self._rows.append(_Row(in_thead=self._open[0][0] == "thead"))
+                self._rows.append(_Row(self._in_thead(), [], has_td=False))
         elif level == _CELL and not hidden:
             self._in_cell = True
             row = self._rows[-1]
@@ -135,11 +140,11 @@ class _Table:
                     self._close_innermost()
                 return
 
-    def add_plain_cells(self, texts: list[str]) -> None:
-        self._prepare_cell()
+    def add_plain_row(self, html: str) -> None:
+        self._close_level(_ROW)
         if not self.hidden:
-            self._rows[-1].texts += texts
-            self._rows[-1].has_td = True
+            texts = _PLAIN_TEXT.findall(_LINK_TAG.sub("", html))
+            self._rows.append(_Row(self._in_thead(), texts, has_td="<td" in html.lower()))
 
     def add_text(self, text: str) -> None:
         if self.hidden:
@@ -159,10 +164,8 @@ class _Table:
         lines = ["\n".join(filter(None, cells)) for cells in header + body]
         return "\n".join([_clean([self._other_text])[0] or "", *lines]), header, body
 
-    def _prepare_cell(self) -> None:
-        self._close_level(_CELL)
-        if not self._in_row:
-            self.open("tr", {})
+    def _in_thead(self) -> bool:
+        return bool(self._open) and self._open[0][0] == "thead"
 
     def _close_level(self, level: int) -> None:
         while self._open and self._open[-1][1] >= level:

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.session import concurrently
-from touchline.sources.commits import Commits, new_data_folder
+from touchline.sources.commits import WHOLE, Commits, new_data_folder
 from touchline.sources.folders import Folder
 
 _PART = "part"
-_WHOLE_TABLE = "0"
 
 
 class Table:
@@ -26,7 +25,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None, partition: Column | None = None):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if schema else None
         self._partition = partition
         self._commits = Commits(spark, path)
 
@@ -50,63 +49,48 @@ class Table:
             return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*folders)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[int] | None = None, batch_id: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch_id: int | None = None) -> None:
         """Make the rows the content of the table, or of the given partitions, to which they must belong."""
         state = self._state()
-        if not _holds(state, batch_id):
-            kept = {} if partitions is None else state["folders"] | {str(part): [] for part in partitions}
-            self._commit(rows, state | {"folders": kept}, batch_id, gather=partitions is None or len(partitions) > 1)
+        kept = {} if partitions is None else state["folders"] | {str(part): [] for part in partitions}
+        self._commit(rows, state | {"folders": kept}, batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add the rows to the table."""
-        state = self._state()
-        if not _holds(state, batch_id):
-            self._commit(rows, state, batch_id, gather=True)
+        self._commit(rows, self._state(), batch_id)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
+        partitions: Collection[int],
         batch_id: int | None = None,
-        moving_key: str | None = None,
     ) -> None:
-        """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes.
-
-        If a key can move between partitions, name it as `moving_key`; the partitions that hold it now are then
-        touched too. The changes are read more than once, so cache them if they are costly.
-        """
-        involved = changes
-        if moving_key:
-            involved = changes.unionByName(self.read().join(changes, moving_key, "left_semi"))
-        touched = self.partitions_of(involved)
-        if touched:
-            self.replace(combine(self.read(touched).unionByName(changes)), touched, batch_id)
+        """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes."""
+        if partitions:
+            self.replace(combine(self.read(partitions).unionByName(changes)), partitions, batch_id)
 
     def _state(self) -> dict:
-        return self._commits.latest() or {"schema": None, "batch_id": None, "folders": {}}
+        return self._commits.latest() or {"schema": None, "batch_id": -1, "folders": {}}
 
-    def _commit(self, rows: DataFrame, state: dict, batch_id: int | None, gather: bool) -> None:
-        if self._schema:
-            rows = rows.to(StructType.fromDDL(self._schema))
-        for part, folder in self._write(rows, gather).items():
-            state["folders"].setdefault(part, []).append(folder)
+    def _commit(self, rows: DataFrame, state: dict, batch_id: int | None) -> None:
         if batch_id is not None:
+            if batch_id <= state["batch_id"]:
+                return
             state["batch_id"] = batch_id
+        if self._schema:
+            rows = rows.to(self._schema)
+        for part, folder in self._write(rows).items():
+            state["folders"].setdefault(part, []).append(folder)
         self._commits.add(state | {"schema": rows.schema.jsonValue()})
 
-    def _write(self, rows: DataFrame, gather: bool) -> dict[str, str]:
+    def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = new_data_folder()
         path = f"{self._path}/{folder}"
         if self._partition is None:
             rows.write.parquet(path)
-            return {_WHOLE_TABLE: folder}
-        divided = rows.withColumn(_PART, self._partition)
-        if gather:
-            # Saves every task from writing a sliver of every partition, yet splits the large partitions.
-            divided = divided.hint("rebalance", _PART)
-        divided.write.partitionBy(_PART).parquet(path)
+            return {WHOLE: folder}
+        rows.withColumn(_PART, self._partition).write.partitionBy(_PART).parquet(path)
         names = [name for name in Folder(self._spark, path).names() if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
@@ -122,7 +106,3 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     """`store` each entry `name: rows` at `<folder>/<name>`, side by side."""
     spark = next(iter(tables.values())).sparkSession
     return dict(zip(tables, concurrently(spark, lambda name: store(tables[name], f"{folder}/{name}"), tables)))
-
-
-def _holds(state: dict, batch_id: int | None) -> bool:
-    return batch_id is not None and state["batch_id"] is not None and batch_id <= state["batch_id"]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.values import hash_bucket
+from touchline.operators.joins import stack
 from touchline.operators.latest import latest_rows
 from touchline.plans.form import FORM_MATCHES, HISTORY_COLUMNS, MATCH_ORDER, form_of
 from touchline.sources.catalog import STATS
-from touchline.sources.scratch import cached
 from touchline.sources.tables import Table
 from touchline.streaming.job import StreamJob
 
@@ -34,8 +34,7 @@ class CurrentForm(StreamJob):
         counts = batch.groupBy("team").agg(F.count("*").alias("matches_seen"))
         latest = latest_rows(batch, ["team"], MATCH_ORDER, FORM_MATCHES)
         latest = latest.select("team", F.array(F.struct(*MATCH_ORDER, *STATS)).alias("latest"))
-        with cached(counts.unionByName(latest, allowMissingColumns=True)) as changes:
-            self.teams.merge(changes, _one_row_per_team, batch_id)
+        self.teams.merge(stack([counts, latest]), _one_row_per_team, self.teams.partitions_of(batch), batch_id)
 
     def result(self) -> DataFrame:
         latest = F.col("latest")

@@ -10,7 +10,7 @@ from touchline.plans import match_files
 from touchline.plans.page_tables import typed_cell
 from touchline.plans.site import Site, is_usable, newest_fetches
 from touchline.sources.catalog import MATCH_KEY, SCHEMAS
-from touchline.sources.html import column_position, headings, with_first_tables
+from touchline.sources.html import heading_positions, with_first_tables
 from touchline.sources.scratch import cached
 from touchline.sources.tables import Table
 from touchline.streaming.job import StreamJob
@@ -43,12 +43,13 @@ class PageIngest(StreamJob):
 
         usable = spread(batch, "page_id").where(is_usable())
         tables = with_first_tables(usable, {"table": self.site.fixtures_pattern})
-        positions = (column_position(headings(F.col("table")), name).alias(name.lower()) for name in self._HEADINGS)
+        positions = (at.alias(name) for name, at in heading_positions(F.col("table"), self._HEADINGS).items())
         pages = tables.withColumn("at", F.struct(*positions)).select(
             "url", "fetched_at", "page_id", F.transform("table.rows", fixture).alias("fixtures")
         )
-        with cached(pages):
-            self.pages.merge(pages, newest_fetches, batch_id, moving_key="url")
+        replaced = self.pages.read().join(batch, "url", "left_semi")
+        weeks = self.pages.partitions_of(batch.select("fetched_at").union(replaced.select("fetched_at")))
+        self.pages.merge(pages, newest_fetches, weeks, batch_id)
 
     def result(self) -> DataFrame:
         rows = self.pages.read().select("url", F.posexplode("fixtures").alias("row_pos", "fixture"), "page_id")
@@ -68,7 +69,7 @@ class CsvIngest(StreamJob):
         self.receipts = Table(spark, f"{folder}/receipts", self._RECEIPT_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(match_files.judged_records(batch)) as records:
+        with cached(match_files.checked_records(batch)) as records:
             self.matches.append(match_files.good_records(records), batch_id)
             self.quarantine.append(match_files.bad_records(records), batch_id)
             # Last, so that a receipt proves that the file's records are stored.
@@ -97,11 +98,11 @@ class MatchUpsert(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.where(~all_present(MATCH_KEY)), batch_id)
         keyed = batch.where(all_present(MATCH_KEY))
-        counted = self.counted.read(self.counted.partitions_of(keyed))
-        with cached(keyed.distinct().join(counted, "update_id", "left_anti")) as new:
-            # In this order, a batch that stopped between the two commits still finds its ids uncounted.
-            self.matches.merge(new.withColumn("versions", F.lit(1)), _newest_with_versions, batch_id)
-            self.counted.append(new, batch_id)
+        quarters = self.matches.partitions_of(keyed)
+        new = keyed.distinct().join(self.counted.read(quarters), "update_id", "left_anti")
+        # In this order, a batch that stopped between the two commits still finds its ids uncounted.
+        self.matches.merge(new.withColumn("versions", F.lit(1)), _newest_with_versions, quarters, batch_id)
+        self.counted.append(keyed, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
