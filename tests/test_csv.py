@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from touchline.plans.match_files import load_files
 from touchline.sources.csv_folder import publish_csv, read_csv, read_published_csv
-from touchline.sources.csv_text import read_csv_texts, split_fields, with_records
+from touchline.sources.csv_text import csv_records, read_csv_texts
 
 SCHEMA = "label bigint, first string, last string"
 
@@ -27,8 +27,8 @@ def test_any_text_survives_for_our_readers_and_for_others(spark, tmp_path):
     assert_same_rows(read_published_csv(spark, str(tmp_path), SCHEMA), rows)
 
     as_text = [(str(label), *texts) for label, *texts in rows]
-    records = with_records(read_csv_texts(spark, folder)).select(F.explode("records").alias("record"))
-    assert_same_rows([fields for (fields,) in records.select(split_fields(F.col("record"))).collect()], as_text)
+    records = csv_records(read_csv_texts(spark, folder), {}).dropna(subset="record")
+    assert_same_rows([record.fields for record in records.collect()], as_text)
 
     read_by_python = []
     for file in Path(folder).glob("*.csv"):

@@ -47,8 +47,7 @@ class Forest:
         """Add `win_chance` and the 0/1 `predicted`. Needs no shuffle, and works on streams."""
         if self.model is None:
             return with_prediction(rows.withColumn("win_chance", F.lit(0.0)))
-        only_probability = {self.model.predictionCol: "", self.model.rawPredictionCol: ""}
-        scored = self.model.transform(assemble_features(rows, self.predictors), only_probability)
+        scored = self.model.transform(assemble_features(rows, self.predictors))
         return with_prediction(scored.select(*rows.columns, vector_to_array("probability")[1].alias("win_chance")))
 
     def importances(self) -> dict[str, float]:

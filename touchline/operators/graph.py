@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import stack
 from touchline.session import concurrently
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import checkpointed, materialize
 
 LEVELS_PER_PASS = 4
 
@@ -83,27 +83,26 @@ def link_depths(starts: DataFrame, edges: DataFrame) -> DataFrame:
     A pass covers several levels in one job and then drops the edges that lead to visited nodes, so the long
     thin tail of a search works on a table that has shrunk to almost nothing.
     """
-    spark = starts.sparkSession
     frontier = starts.select("node").distinct().withColumn("depth", F.lit(0))
     passes, depth = [], 0
     while True:
         reached = frontier
         for level in range(depth, depth + LEVELS_PER_PASS):
             reached = _expand(reached, edges, level)
-        reached = materialize(reached, "reached")
+        reached = checkpointed(reached)
         depth += LEVELS_PER_PASS
         passes.append(reached.where(F.col("depth") < depth))
         frontier = reached.where(F.col("depth") == depth)
         if frontier.isEmpty():
-            break
-        edges = materialize(edges.join(reached, F.col("target") == F.col("node"), "left_anti"), "edges")
-    return stack(passes)
+            return stack(passes)
+        edges = checkpointed(edges.join(reached, F.col("target") == F.col("node"), "left_anti"))
 
 
 def _expand(reached: DataFrame, edges: DataFrame, level: int) -> DataFrame:
-    """Add the nodes that one edge leads to from the nodes at `level`."""
-    leaving = reached.join(edges, (F.col("node") == F.col("source")) & (F.col("depth") == level), "left")
-    both_ends = F.array(
-        F.struct("node", "depth"), F.struct(F.col("target").alias("node"), F.lit(level + 1).alias("depth"))
-    )
-    return leaving.select(F.inline(both_ends)).dropna().groupBy("node").agg(F.min("depth").alias("depth"))
+    """Add the nodes that one edge leads to from the nodes at `level`.
+
+    Hashing the nodes lets all levels of a pass stream the same shuffle of the edges, without sorting it.
+    """
+    leaving = reached.hint("shuffle_hash").join(edges, F.expr(f"node = source and depth = {level}"), "left")
+    both_ends = leaving.selectExpr("stack(2, node, depth, target, depth + 1) as (node, depth)")
+    return both_ends.dropna().groupBy("node").agg(F.min("depth").alias("depth"))

@@ -1,9 +1,14 @@
-"""Using all cores when the input is small on disk but costly per row."""
+"""Sharing out rows that are small on disk but costly to process. The input is a scan, without any shuffle."""
 
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, id_column: str) -> DataFrame:
+def task_count(scan: DataFrame) -> int:
+    """The scan's number of splits, or the number of cores if those are more."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame, id_column: str) -> DataFrame:
     """Deal a scan with fewer splits than cores out over all cores. A larger scan is left as it is, unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, id_column) if rows.rdd.getNumPartitions() < cores else rows
+    tasks = task_count(scan)
+    return scan if scan.rdd.getNumPartitions() == tasks else scan.repartition(tasks, id_column)

@@ -10,18 +10,20 @@ from touchline.functions.values import share
 
 
 def score_columns(won: Column, called: Column, count_name: str = "test_rows") -> list[Column]:
-    """Aggregates: the row count, `real_wins`, `called_wins`, `true_wins`, `accuracy` and `win_precision`.
-
-    Precision is 0 where no win is called; accuracy is null where there are no rows.
-    """
-    return [
-        F.count("*").alias(count_name),
-        F.count_if(won).alias("real_wins"),
-        F.count_if(called).alias("called_wins"),
-        F.count_if(won & called).alias("true_wins"),
-        F.try_divide(F.count_if(won == called), F.count("*")).alias("accuracy"),
-        share(F.count_if(won & called), F.count_if(called)).alias("win_precision"),
-    ]
+    """Aggregates: the row count, `real_wins`, `called_wins`, `true_wins`, and the `rate_columns` of these."""
+    counts = {
+        count_name: F.count("*"),
+        "real_wins": F.count_if(won),
+        "called_wins": F.count_if(called),
+        "true_wins": F.count_if(won & called),
+    }
+    return [*(count.alias(name) for name, count in counts.items()), *rate_columns(*counts.values())]
+
+
+def rate_columns(rows: Column, real_wins: Column, called_wins: Column, true_wins: Column) -> list[Column]:
+    """`accuracy`, which is null without rows, and `win_precision`, which is 0 where no win is called."""
+    wrong = real_wins + called_wins - 2 * true_wins
+    return [F.try_divide(rows - wrong, rows).alias("accuracy"), share(true_wins, called_wins).alias("win_precision")]
 
 
 def prediction_scores(scored: DataFrame, keys: Sequence[str] = (), count_name: str = "test_rows") -> DataFrame:

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.cells import DECIMAL, INTEGER, read_field, spelled_as
 from touchline.operators.layout import spread
 from touchline.sources.catalog import MATCH_SCHEMA, MATCH_TYPES
 from touchline.sources.csv_folder import publish_csv, read_published_csv
-from touchline.sources.csv_text import read_csv_texts, split_fields, with_records
+from touchline.sources.csv_text import csv_records, read_csv_texts
 from touchline.sources.scratch import cached
 from touchline.sources.tables import store
 
@@ -55,36 +55,24 @@ def load_files(spark: SparkSession, files: DataFrame | str, output_dir: str) ->
 def checked_records(files: DataFrame) -> DataFrame:
     """Every record, typed by its own file's header. A bad one keeps its text in `record` and has a `reason`.
 
-    `record_no` counts a file's records from 1. A file without records gives one row in which it is null.
+    A file without records gives one row whose `record_no` is null.
     """
-    named = F.slice("header", 2, F.array_size("header"))
-    positions = [F.lit(0), *(F.nullif(F.array_position(named, name), F.lit(0)).cast("int") for name in MATCH_TYPES)]
-    headed = with_records(spread(files, "file_id")).withColumns(
-        {"positions": F.array(*positions), "width": F.array_size("header")}
-    )
-    records = headed.select(
-        "file_id", "file_name", "positions", "width", F.posexplode_outer("records").alias("record_pos", "record")
-    ).withColumn("fields", split_fields(F.col("record")))
-
-    def text(index: int) -> Column:
-        return F.nullif(F.get("fields", F.col("positions")[index]), F.lit(""))
-
-    records = records.withColumns({f"{name}_text": text(index) for index, name in enumerate(FIELD_TYPES)})
-    records = records.withColumns({name: read_field(F.col(f"{name}_text"), kind) for name, kind in FIELD_TYPES.items()})
-    misfits = [
-        F.when(F.isnull(name) & F.isnotnull(f"{name}_text"), f"bad_{name}")
-        for name, kind in FIELD_TYPES.items()
-        if kind != "string"
-    ]
-    wrong_width = F.when(F.array_size("fields") != F.col("width"), "field_count")
-    return records.withColumn("reason", F.coalesce(wrong_width, *misfits)).select(
-        "file_id",
-        "file_name",
-        (F.col("record_pos") + 1).alias("record_no"),
-        F.when(F.isnotnull("reason"), F.col("record")).alias("record"),
-        "reason",
-        *FIELD_TYPES,
-    )
+    # The first column is the row label whatever its name; the others are looked for among the remaining names.
+    width = F.array_size("header")
+    named = F.slice("header", 2, width)
+    positions = F.transform(F.lit(list(MATCH_TYPES)), lambda name: F.nullifzero(F.array_position(named, name)))
+    records = csv_records(files, {"width": width, "positions": F.array_prepend(positions.cast("array<int>"), 0)})
+    records = records.withColumn("texts", F.transform("positions", lambda at: F.nullif(F.get("fields", at), F.lit(""))))
+
+    values, faults = {}, [F.when(F.array_size("fields") != F.col("width"), "field_count")]
+    for index, (name, kind) in enumerate(FIELD_TYPES.items()):
+        text = F.expr(f"get(texts, {index})")
+        values[name] = read_field(text, kind)
+        if kind != "string":
+            faults.append(F.when(F.isnotnull(text) & F.isnull(name), f"bad_{name}"))
+    checked = records.withColumns(values).withColumn("reason", F.coalesce(*faults))
+    bad_text = F.when(F.isnotnull("reason"), F.col("record")).alias("record")
+    return checked.select("file_id", "file_name", "record_no", bad_text, "reason", *FIELD_TYPES)
 
 
 def good_records(records: DataFrame) -> DataFrame:
@@ -109,10 +97,7 @@ def inferred_column_types(files: DataFrame) -> DataFrame:
 
     Records whose field count differs from their header's are ignored.
     """
-    headed = with_records(spread(files.select("file_id", "csv_text"), "file_id"))
-    # The added null record stands for the header, so that columns without any field are still listed.
-    records = headed.select("file_id", "header", F.explode(F.array_append("records", None)).alias("record"))
-    records = records.withColumn("fields", split_fields(F.col("record")))
+    records = csv_records(files, {"header": F.col("header")})
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = records.select("file_id", "header", fitting.alias("fields"))
     cells = cells.select("file_id", "fields", F.posexplode("header").alias("pos", "column_name"))

@@ -5,9 +5,14 @@ Spark's CSV reader applies one schema by position to a whole folder. Here every
 ordinary text.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.layout import spread, task_count
+
+_RECORDS_PER_RUN = 1_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -25,23 +30,28 @@ def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.xxhash64(path).alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text"))
 
 
-def with_records(files: DataFrame) -> DataFrame:
-    """Replace `csv_text` with `header`, the first record's lower-cased fields, and `records`, the later records.
+def csv_records(files: DataFrame, from_header: Mapping[str, Column]) -> DataFrame:
+    """One row per record after the header: `file_id`, `file_name`, `record_no` from 1, `record` and its `fields`.
 
-    A leading byte order mark and empty lines are ignored. A file without any record has a null header.
+    The last three are null in the one row that a file without records gives. The `from_header` columns are
+    computed once per file, from the lower-cased names in `header`. A leading byte order mark and empty lines are
+    ignored. Records are dealt out in runs before they are split, so a huge file is shared among many tasks.
     """
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = files.withColumn("_lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
-    return lines.withColumns(
-        {
-            "header": split_fields(F.lower(F.get("_lines", 0))),
-            "records": F.slice("_lines", 2, F.array_size("_lines")),
-        }
-    ).drop("csv_text", "_lines")
-
-
-def split_fields(record: Column) -> Column:
+    later_lines = F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("record_no", "record")
+    return (
+        spread(files, "file_id")
+        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
+        .withColumn("header", _split_fields(F.lower(F.get("lines", 0))))
+        .withColumns(dict(from_header))
+        .select("file_id", "file_name", *from_header, later_lines)
+        .repartition(task_count(files), "file_id", F.expr(f"record_no div {_RECORDS_PER_RUN}"))
+        .withColumns({"record_no": F.col("record_no") + 1, "fields": _split_fields(F.col("record"))})
+    )
+
+
+def _split_fields(record: Column) -> Column:
     """The fields of one record, unquoted and untrimmed."""
     ended = F.concat(record, F.lit(","))
     quoted, unquoted = (F.regexp_extract_all(ended, F.lit(_FIELD_PARTS), group) for group in (1, 2))

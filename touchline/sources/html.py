@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 from touchline.sources import markup
 
 _TABLE_TYPE = "struct<header: array<array<string>>, rows: array<array<string>>>"
+# Parsed pages are far larger as Python objects than as Arrow data, so only this many are held at a time.
+_PAGES_AT_ONCE = 64
 
 
 def with_elements(
@@ -128,8 +130,10 @@ def _read_pages(pages: DataFrame, read: Callable[[str], object], name: str, data
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([read(html.as_py()) for html in batch["html"]], arrow_type)
-            yield batch.append_column(name, values).drop_columns("html")
+            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+                piece = batch.slice(start, _PAGES_AT_ONCE)
+                values = pa.array([read(html.as_py()) for html in piece["html"]], arrow_type)
+                yield piece.append_column(name, values).drop_columns("html")
 
     schema = StructType([*pages.drop("html").schema, field])
     return pages.where(F.col("html").isNotNull()).mapInArrow(read_batches, schema)
