@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from tests.support import by_hand
 from tests.support.compare import tuples
+from touchline.operators import sketches
 from touchline.queries import audit
 from touchline.sources.catalog import STATS
 
@@ -45,3 +46,18 @@ def test_frequent_values_are_complete_and_close(spark, data_dir):
     for key, estimate in found.items():
         assert key[1] is not None and counts[key] >= 0.005 * len(log)
         assert abs(estimate - counts[key]) <= 0.005 * len(log)
+
+
+def test_sketches_stay_accurate_when_they_overflow_and_many_are_merged(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 50})
+    size = 400_000
+    label = "case when id % 99 = 0 then 'common' when id % 220 = 1 then 'rare' else string(id) end as label"
+    ids = spark.range(size, numPartitions=40)
+    rows = ids.selectExpr("0 as part", "double(id) as value", "double(null) as gap", label)
+
+    for _, row_count, estimate in tuples(sketches.estimate_distinct(rows, "part", {"values": ["value"]}, "all")):
+        assert row_count == size and abs(estimate - size) < 0.05 * size
+    for _, pct, value_count, estimate in tuples(sketches.estimate_quantiles(rows, [], ["value", "gap"], [5, 50, 95])):
+        assert value_count == size and abs(100 * estimate / size - pct) < 1
+    [(_, label, estimate)] = tuples(sketches.estimate_frequent(rows, ["label"], 0.01))
+    assert label == "common" and abs(estimate - size / 99) < 0.005 * size

@@ -16,6 +16,7 @@ from touchline.queries import streams
 from touchline.queries.sql_parts import HAS_MATCH_KEY
 from touchline.sources.catalog import read_table, read_tables
 from touchline.sources.commits import Commits
+from touchline.sources.tables import Table
 from touchline.streaming.form import CurrentForm
 from touchline.streaming.ingest import CsvIngest, MatchUpsert, PageIngest
 from touchline.streaming.job import read_inbox
@@ -25,7 +26,7 @@ from touchline.streaming.replay import replay
 
 @pytest.fixture
 def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
-    """Deliver a job's table back half first, and kill the job right after its first commit for the front half."""
+    """Deliver a job's table back half first, and kill the job after every single commit of the front half."""
 
     def run(job_type, *arguments):
         rows = pq.read_table(f"{awkward_dir}/{job_type.source}.parquet")
@@ -43,11 +44,12 @@ def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
             raise InterruptedError("killed")
 
         pq.write_table(rows[len(rows) // 2 + 1 :], next(files))
-        start()
+        job = start()
         pq.write_table(rows[: len(rows) // 2 + 1], next(files))
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
-            patch.setattr(Commits, "add", commit_and_die)
-            start()
+        for _ in range(sum(isinstance(member, Table) for member in vars(job).values())):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
+                patch.setattr(Commits, "add", commit_and_die)
+                start()
         pq.write_table(rows[:0], next(files))
         return start()
 

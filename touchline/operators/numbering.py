@@ -32,5 +32,5 @@ def with_position(rows: DataFrame, order: Order, name: str, start: int = 0) -> D
     for index, first_slot, size in extents:
         shifts[index] = position - first_slot
         position += size
-    shift = F.lit(shifts).cast("array<bigint>")[F.col("_range")]
+    shift = F.split(F.lit(",".join(map(str, shifts))), ",").cast("array<bigint>")[F.col("_range")]
     return ranges.withColumn(name, F.col("_slot") + shift).drop("_range", "_slot")

@@ -32,7 +32,10 @@ MATCH_LOG_PROFILE_SQL = " union all ".join(
 
 
 def match_log_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the log's shape, and each column's type and numbers of missing and distinct values."""
+    """Give the log's shape, and each column's type and numbers of missing and distinct values.
+
+    One row per column. Null and NaN are missing; empty text is not. The counts are exact.
+    """
     return profile.column_profile(read_table(spark, data_dir, "match_log"))
 
 
@@ -45,7 +48,10 @@ where label is not null group by column_name, label
 
 
 def team_and_round_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the log's rows per team and per matchweek label."""
+    """Count and rank the log's rows per team and per matchweek label.
+
+    One row per column and non-null value. Teams with too few rows point to gaps, and too many to a shared name.
+    """
     return profile.ranked_value_counts(read_table(spark, data_dir, "match_log"), ["team", "round"])
 
 
@@ -78,7 +84,11 @@ from sized group by league_id, season, squads
 
 
 def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each league season's rows with the number that its clubs should have played."""
+    """Compare each league season's rows with the number that its clubs should have played.
+
+    One row per league and season with any rows. `missing_rows` is negative for a surplus, and an unfinished season
+    gets no allowance.
+    """
     return audit.completeness(*read_tables(spark, data_dir, "match_log", "leagues"))
 
 
@@ -96,7 +106,11 @@ union all select row_id, 'impossible_stat' from checked where least({", ".join(S
 
 
 def validate_match_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Separate the clean rows from those that would mislead a model, and list the problems of the latter."""
+    """Separate the clean rows from those that would mislead a model, and list the problems of the latter.
+
+    One row per log row and `problem`: 'missing_key', 'bad_time', 'bad_result', 'result_conflict' (the goals say
+    otherwise), 'missing_stat' or 'impossible_stat' (negative, or more hits than attempts).
+    """
     log = read_table(spark, data_dir, "match_log")
     validation = audit.validate_log(log, output_dir or scratch_folder(spark, "validation"))
     return validation.quarantine.select("row_id", F.explode("problems").alias("problem"))
@@ -110,7 +124,10 @@ from match_log where team is not null and date is not null group by team, date h
 
 
 def repeated_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where team and date don't identify a row, telling double loads from clubs that share a name."""
+    """Find where team and date don't identify a row, telling double loads from clubs that share a name.
+
+    One row per team and date with two or more rows, with the number of different `opponents` among them.
+    """
     return audit.repeated_keys(read_table(spark, data_dir, "match_log"))
 
 
@@ -125,24 +142,37 @@ where x.team is not null and x.date is not null group by x.row_id, x.new_team
 
 
 def match_side_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each row has the other side's row, and that the two report the same score."""
+    """Check that each row has the other side's row, and that the two report the same score.
+
+    One row per log row with a team and a date. The `verdict` is 'alone' without partners, 'confirmed' if all of
+    them mirror its score, and otherwise 'unconfirmed'.
+    """
     return audit.side_check(*read_tables(spark, data_dir, "match_log", "team_aliases"))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the numbers of teams, opponents and team match days, per season and overall."""
+    """Estimate the numbers of teams, opponents and team match days, per season and overall.
+
+    One row per season and one labelled 'all'. `row_count` is exact; the others are within five percent.
+    """
     counts = {"teams": ["team"], "opponents": ["opponent"], "team_dates": ["team", "date"]}
     estimates = sketches.estimate_distinct(read_table(spark, data_dir, "match_log"), "season", counts, "all")
     return estimates.withColumnRenamed("label", "season_label")
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of each statistic per season, which shows drift between training and test periods."""
+    """Estimate the spread of each statistic per season, which shows drift between training and test periods.
+
+    One row per season, statistic and percentile. An estimate's rank is off by less than one percent.
+    """
     log = read_table(spark, data_dir, "match_log")
     return sketches.estimate_quantiles(log, ["season"], STATS, percents=[5, 25, 50, 75, 95])
 
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the names, matchweek labels and kick-off times that hold a percent of the log or more."""
+    """Find the names, matchweek labels and kick-off times that hold a percent of the log or more.
+
+    One row per column and value. These are the hot keys that other jobs have to cope with.
+    """
     log = read_table(spark, data_dir, "match_log")
     return sketches.estimate_frequent(log, ["team", "opponent", "round", "time"], min_share=0.01)

@@ -13,7 +13,10 @@ with {COUNTED_CALLS} select call_id, tipster, row_id, actual, predicted, date, t
 
 
 def calls_with_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each call beside the real outcome and the match that it is about."""
+    """Put each call beside the real outcome and the match that it is about.
+
+    One row per call whose pick is 0 or 1 and whose row is in the log. Repeated calls all count.
+    """
     context = ["date", "team", "opponent", "result"]
     counted = calls.counted_calls(*read_tables(spark, data_dir, "tipster_calls", "match_log"), context)
     return counted.select("call_id", "tipster", "row_id", "actual", "predicted", *context)
@@ -27,7 +30,10 @@ from counted group by tipster, actual
 
 
 def call_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate real against called wins for each tipster."""
+    """Cross-tabulate real against called wins for each tipster.
+
+    One row per tipster and real outcome, with a column for each pick.
+    """
     counted = calls.counted_calls(*read_tables(spark, data_dir, "tipster_calls", "match_log"))
     return confusion_matrix(counted, ["tipster"])
 
@@ -38,7 +44,10 @@ with {COUNTED_CALLS} select tipster, count(*) as calls, {SCORES} from counted gr
 
 
 def call_accuracy_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each tipster by accuracy and by precision for wins."""
+    """Score each tipster by accuracy and by precision for wins.
+
+    One row per tipster. Precision is 0 for one who never calls a win.
+    """
     return calls.tipster_scores(calls.counted_calls(*read_tables(spark, data_dir, "tipster_calls", "match_log")))
 
 
@@ -50,7 +59,10 @@ from counted where comp is not null and date is not null group by tipster, comp,
 
 
 def call_precision_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which competitions and months each tipster's calls hold up."""
+    """Show in which competitions and months each tipster's calls hold up.
+
+    One row per tipster, competition and month of the match.
+    """
     return calls.monthly_scores(*read_tables(spark, data_dir, "tipster_calls", "match_log"))
 
 
@@ -68,7 +80,10 @@ from checked group by tipster, threshold_pct
 
 
 def precision_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how precision and recall trade off as more confidence is needed to call a win."""
+    """Show how precision and recall trade off as more confidence is needed to call a win.
+
+    One row per tipster and threshold from 5 to 95 percent. The pick is ignored, as are confidences outside 0 to 1.
+    """
     return calls.scores_by_confidence(*read_tables(spark, data_dir, "tipster_calls", "match_log"))
 
 
@@ -84,7 +99,10 @@ from {CALL_PAIRS}
 
 
 def paired_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each call beside the same tipster's call for the other side of the match."""
+    """Put each call beside the same tipster's call for the other side of the match.
+
+    One row per ordered pair, so a match called on both sides gives two, and repeated calls multiply.
+    """
     return calls.call_pairs(*read_tables(spark, data_dir, "tipster_calls", "match_log", "team_aliases"))
 
 
@@ -97,5 +115,9 @@ from {CALL_PAIRS} where x.predicted = 1 and y.predicted = 0 group by x.tipster,
 
 
 def agreement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count real wins and non-wins where a tipster's calls for both sides agree on the winner."""
+    """Count real wins and non-wins where a tipster's calls for both sides agree on the winner.
+
+    One row per tipster and real outcome, with its number of `pairs` and their share of the tipster's agreeing
+    pairs.
+    """
     return calls.agreed_call_outcomes(*read_tables(spark, data_dir, "tipster_calls", "match_log", "team_aliases"))

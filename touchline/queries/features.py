@@ -19,7 +19,11 @@ with {CODES} select row_id, {WIN} as target, {BASE_PREDICTOR_LIST} from match_lo
 
 
 def encode_match_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log with its win label and the four base predictors."""
+    """Store the log with its win label and the four base predictors.
+
+    One row per log row. Venue and opponent are coded by their place in sorted order, and -1 stands for anything
+    missing or unreadable.
+    """
     encoded = features.encoded_log(read_table(spark, data_dir, "match_log"))
     return store(encoded, output_dir or scratch_folder(spark, "encoded")).select("row_id", "target", *BASE_PREDICTORS)
 
@@ -30,7 +34,10 @@ with {CODES} select fixture_id, {BASE_PREDICTOR_LIST} from upcoming_fixtures {JO
 
 
 def encode_upcoming_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save the log's category codes, and encode the unplayed fixtures from the saved copy."""
+    """Save the log's category codes, and encode the unplayed fixtures from the saved copy.
+
+    One row per fixture. A name that the log has never seen gets -1, so a trained model's codes never shift.
+    """
     log, fixtures = read_tables(spark, data_dir, "match_log", "upcoming_fixtures")
     output_dir = output_dir or scratch_folder(spark, "codes")
     forecast.save_codes(log, output_dir)
@@ -47,7 +54,10 @@ from match_log where date <> '2022-01-01'
 def time_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Store the labelled rows before the cutoff day as the table `train`, and those after it as `test`."""
+    """Store the labelled rows before the cutoff day as the table `train`, and those after it as `test`.
+
+    Returns the rows of both, marked by `split_name`. The cutoff day and undated rows are in neither.
+    """
     train, test = features.split_at(features.with_target(read_table(spark, data_dir, "match_log")), cutoff)
     stored = store_all({"train": train, "test": test}, output_dir or scratch_folder(spark, "split"))
     return stack(
@@ -65,6 +75,9 @@ from form {JOIN_CODES}
 
 
 def form_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the numbered training matrix: the label and all twelve predictors, also as one vector."""
+    """Store the numbered training matrix: the label and all twelve predictors, also as one vector.
+
+    One row per log row with form. `row_no` counts them from 0 by team and date.
+    """
     matrix = features.feature_matrix(read_table(spark, data_dir, "match_log"))
     return store(matrix, output_dir or scratch_folder(spark, "matrix")).drop("features")

@@ -14,7 +14,11 @@ TEAM_FORM_SQL = f"with {FORM} select row_id, team, date, {FORM_COLUMN_LIST} from
 
 
 def team_form(spark: SparkSession, data_dir: str, matches: int = form.FORM_MATCHES) -> DataFrame:
-    """Give each team's form going into each match: its mean statistics over the previous three."""
+    """Give each team's form going into each match: its mean statistics over the previous three.
+
+    One row per log row whose three predecessors have all eight statistics. A team's first rows drop out, as do
+    those after a gap. A row's own statistics never enter its means.
+    """
     rows = form.rows_with_form(read_table(spark, data_dir, "match_log").select(*form.HISTORY_COLUMNS), matches=matches)
     return rows.select("row_id", "team", "date", *form.FORM_COLUMNS)
 
@@ -35,7 +39,10 @@ FORM_WINDOW_LENGTHS_SQL = "select row_id, {means} from match_log where team is n
 
 
 def form_window_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put form over 3, 5 and 10 matches side by side, to help choose its length."""
+    """Put form over 3, 5 and 10 matches side by side, to help choose its length.
+
+    One row per log row with a team. A mean is null unless all its matches have that statistic.
+    """
     return form.form_by_length(read_table(spark, data_dir, "match_log"))
 
 
@@ -55,7 +62,10 @@ VENUE_AND_RIVAL_FORM_SQL = "select row_id, {means} from match_log where team is
 
 
 def venue_and_rival_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team's goal form at the same kind of venue, and against the same opponent."""
+    """Give each team's goal form at the same kind of venue, and against the same opponent.
+
+    One row per log row with a team. A mean is null without three such earlier matches that have the goals.
+    """
     return form.form_by_venue_and_rival(read_table(spark, data_dir, "match_log"))
 
 
@@ -69,7 +79,10 @@ join form y on x.date = y.date and coalesce(short_name, x.team) = y.opponent
 
 
 def form_against_opponent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put both sides' form going into the same match on one row."""
+    """Put both sides' form going into the same match on one row.
+
+    One row per ordered pair of rows with form, so a match appears once from each side whose name resolves.
+    """
     return form.form_beside_opponent(*read_tables(spark, data_dir, "match_log", "team_aliases"))
 
 
@@ -86,13 +99,21 @@ from history group by fixture_id
 
 
 def upcoming_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each unplayed fixture its team's form as of the fixture's date."""
+    """Give each unplayed fixture its team's form as of the fixture's date.
+
+    One row per fixture. Only log rows of earlier days count, and the means are null unless there are three with all
+    statistics.
+    """
     fixtures = form.with_form_as_of(*read_tables(spark, data_dir, "upcoming_fixtures", "match_log"))
     return fixtures.select("fixture_id", "matches_used", "last_played", *form.FORM_COLUMNS)
 
 
 def custom_team_form(spark: SparkSession, data_dir: str, calculation: Calculation = MOMENTUM) -> DataFrame:
-    """Run a calculation of your own along each team's history; by default, fading goal averages and win streaks."""
+    """Run a calculation of your own along each team's history; by default, fading goal averages and win streaks.
+
+    By default, one row per log row with a team, showing the state before it. Each match moves a level halfway to
+    its goals.
+    """
     return apply_in_order(read_table(spark, data_dir, "match_log"), ["team"], form.MATCH_ORDER, calculation)
 
 
@@ -121,7 +142,11 @@ where was.state is null or now.state is null
 
 
 def refresh_team_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log's form table, bring it up to date with the nightly scrapes, and list what changed."""
+    """Store the log's form table, bring it up to date with the nightly scrapes, and list what changed.
+
+    One row per match whose form was 'added', 'changed' or 'removed'. A late match changes the form of the matches
+    after it too.
+    """
     log, scrapes = read_tables(spark, data_dir, "match_log", "match_updates")
     logged = updates.log_versions(log)
     store = FormStore(spark, output_dir or scratch_folder(spark, "form"))

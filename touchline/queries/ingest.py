@@ -10,19 +10,31 @@ from touchline.sources.scratch import scratch_folder
 
 
 def build_match_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the stored site into two seasons of every league's match log, and publish it as CSV."""
+    """Turn the stored site into two seasons of every league's match log, and publish it as CSV.
+
+    One row per league match of a club, pairing its fixtures row and shooting row by date. Club seasons with a
+    missing page, table or column are recorded under `batches` and skipped.
+    """
     leagues, fetches = read_tables(spark, data_dir, "leagues", "site_pages")
     return crawl.build_log(leagues, fetches, output_dir or scratch_folder(spark, "crawl")).matches
 
 
 def crawl_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every club season that the crawl meets whether it is ingested, or why it is skipped."""
+    """Say of every club season that the crawl meets whether it is ingested, or why it is skipped.
+
+    One row per club link of a season's standings. `outcome` is 'ingested' or the first thing that is missing:
+    'no_team_page', 'no_fixtures_table', 'no_shooting_link', 'no_shooting_page', 'no_shooting_table',
+    'missing_column' or 'no_dates'.
+    """
     leagues, fetches = read_tables(spark, data_dir, "leagues", "site_pages")
     return crawl.crawl_site(leagues, fetches).batches.select(*crawl.REPORT_COLUMNS)
 
 
 def resume_match_log_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the log as a table in two runs, the first stopping after one season, and total it per club season."""
+    """Build the log as a table in two runs, the first stopping after one season, and total it per club season.
+
+    The totals are read from the stored table. Seasons that `output_dir` already holds are not built again.
+    """
     leagues, fetches = read_tables(spark, data_dir, "leagues", "site_pages")
     output_dir = output_dir or scratch_folder(spark, "crawl")
     crawl.build_log_by_season(leagues, fetches, output_dir, stop_after=1)
@@ -58,7 +70,10 @@ select batch_id, fixture_pos, shooting_pos, league_id, {MATCH_COLUMN_LIST}, atte
 
 
 def join_fixtures_shooting(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the shooting statistics to the staged fixtures of each club season, and keep the league matches."""
+    """Add the shooting statistics to the staged fixtures of each club season, and keep the league matches.
+
+    One row per pair of staged rows with the same batch and date text, so a repeated date multiplies.
+    """
     tables = read_tables(spark, data_dir, "fixture_rows", "shooting_rows", "leagues")
     return staged.ingest_staged_rows(*tables, output_dir or scratch_folder(spark, "staged")).matches
 
@@ -72,18 +87,28 @@ where result in ('W', 'D', 'L')
 
 
 def lost_fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the played league matches that never reach the log because their shooting row is missing."""
+    """List the played league matches that never reach the log because their shooting row is missing.
+
+    One row per staged fixtures row. These gaps also shift form, so their pages are worth fetching again.
+    """
     return staged.unmatched_fixtures(*read_tables(spark, data_dir, "fixture_rows", "shooting_rows", "leagues"))
 
 
 def load_match_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load other crawls' CSV files into a typed table, and quarantine the records that don't fit."""
+    """Load other crawls' CSV files into a typed table, and quarantine the records that don't fit.
+
+    One row per good record. Columns are found by each file's own header. A record is bad if its field count is
+    wrong or a field is not a date, integer or plain decimal where one is due.
+    """
     files = read_table(spark, data_dir, "match_files")
     return match_files.load_files(spark, files, output_dir or scratch_folder(spark, "load")).matches
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each CSV file's column types; a name with several rows is one on which the files disagree."""
+    """Infer each CSV file's column types; a name with several rows is one on which the files disagree.
+
+    `inferred_type` is the narrowest of 'empty', 'integer', 'decimal' and 'text' that fits all of a file's fields.
+    """
     return match_files.inferred_column_types(read_table(spark, data_dir, "match_files"))
 
 
@@ -95,7 +120,11 @@ EXPORT_MATCH_CSV_SQL = f"select * exclude (row_id) replace ({_BLANKS_AS_NULL}) f
 
 
 def export_match_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the match log as CSV, and return it as read back from the files."""
+    """Publish the match log as CSV, and return it as read back from the files.
+
+    `src_index` is the unnamed first column, and `row_id` is left out. NaN and empty text come back as null;
+    everything else survives.
+    """
     output_dir = output_dir or scratch_folder(spark, "export")
     match_files.export_log(read_table(spark, data_dir, "match_log"), output_dir)
     return match_files.read_exported_log(spark, output_dir)
@@ -112,7 +141,11 @@ qualify row_number() over (partition by team, date, opponent order by origin des
 
 
 def upsert_match_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the log with one row per team and match, then merge the nightly scrapes into it."""
+    """Store the log with one row per team and match, then merge the nightly scrapes into it.
+
+    One row per team, date and opponent. The latest scrape wins, or else the last log row; `origin` and `origin_id`
+    say which. Rows with a null in the key are quarantined.
+    """
     store = updates.MatchStore(spark, output_dir or scratch_folder(spark, "matches"))
     store.load(read_table(spark, data_dir, "match_log"))
     store.merge(read_table(spark, data_dir, "match_updates"))
@@ -129,5 +162,8 @@ select origin, origin_id, src_index, scraped_at, {MATCH_COLUMN_LIST} from (
 
 
 def match_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack played, rescraped and upcoming matches into one calendar."""
+    """Stack played, rescraped and upcoming matches into one calendar.
+
+    Every row of the three tables stays, with 'log', 'update' or 'upcoming' as its `origin`.
+    """
     return updates.calendar(*read_tables(spark, data_dir, "match_log", "match_updates", "upcoming_fixtures"))

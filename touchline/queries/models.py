@@ -21,14 +21,22 @@ FORM_RULE_BACKTEST_SQL = f"with {FORM} " + " union all ".join(
 
 
 def form_rule_backtest(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Score three simple rules on the forest's test rows, as the yardsticks that it must beat."""
+    """Score three simple rules on the forest's test rows, as the yardsticks that it must beat.
+
+    One row per rule: 'never' calls no win, 'home' backs the home side, and 'goal_form' backs a team that lately
+    scored more than it conceded.
+    """
     return calls.rule_scores(read_table(spark, data_dir, "match_log"), cutoff)
 
 
 def baseline_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Learn from venue, opponent, hour and weekday before the cutoff, and predict the matches after it."""
+    """Learn from venue, opponent, hour and weekday before the cutoff, and predict the matches after it.
+
+    One row per later log row, `predicted` to win if its `win_chance` exceeds one half. Accuracy and precision are
+    stored under `scores`, and the counts by actual and predicted under `confusion`.
+    """
     log = read_table(spark, data_dir, "match_log")
     result = backtest.backtest(log, output_dir or scratch_folder(spark, "backtest"), BASE_PREDICTORS, cutoff)
     return result.predictions.drop("team", "opponent", "result")
@@ -37,7 +45,10 @@ def baseline_backtest(
 def form_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Run the backtest with each team's form added to the predictors."""
+    """Run the backtest with each team's form added to the predictors.
+
+    One row per later log row that has form. The reports are stored as for the baseline.
+    """
     log = read_table(spark, data_dir, "match_log")
     return backtest.backtest(log, output_dir or scratch_folder(spark, "backtest"), ALL_PREDICTORS, cutoff).predictions
 
@@ -45,7 +56,11 @@ def form_backtest(
 def agreed_winners_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Pair the forest's predictions for the two sides of each match, and mark where they agree on a winner."""
+    """Pair the forest's predictions for the two sides of each match, and mark where they agree on a winner.
+
+    One row per ordered pair of sides; it is `agreed` if x is to win and y is not. How often x then won is stored
+    under `outcomes`.
+    """
     output_dir = output_dir or scratch_folder(spark, "backtest")
     predictions = form_backtest(spark, data_dir, output_dir, cutoff)
     return backtest.compare_sides(predictions, read_table(spark, data_dir, "team_aliases"), output_dir).pairs
@@ -54,13 +69,19 @@ def agreed_winners_backtest(
 def pages_to_agreed_winners(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Run everything, from the stored pages through CSV, form and forest to the outcomes of agreed predictions."""
+    """Run everything, from the stored pages through CSV, form and forest to the outcomes of agreed predictions.
+
+    Returns one row with the counts at each step. Every step's output is stored under `output_dir`.
+    """
     tables = read_tables(spark, data_dir, "leagues", "site_pages", "team_aliases")
     return flow.pages_to_outcomes(*tables, output_dir or scratch_folder(spark, "flow"), cutoff=cutoff)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Retrain on the first of each month and predict that month, as one would through a season."""
+    """Retrain on the first of each month and predict that month, as one would through a season.
+
+    One row per log row with form in January to April 2022, first days aside, with the `cutoff` of its forest.
+    """
     log = read_table(spark, data_dir, "match_log")
     return backtest.walk_forward(log, output_dir or scratch_folder(spark, "backtest")).predictions
 
@@ -68,35 +89,53 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str |
 def per_competition_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Run the form backtest with a separate forest for every competition."""
+    """Run the form backtest with a separate forest for every competition.
+
+    One row per later log row with form and a competition. A competition without a past has no model and no scores.
+    """
     log = read_table(spark, data_dir, "match_log")
     return backtest.backtest_per_competition(log, output_dir or scratch_folder(spark, "backtest"), cutoff).predictions
 
 
 def predictor_set_comparison(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Measure what form adds, by testing forests with and without it on the same rows."""
+    """Measure what form adds, by testing forests with and without it on the same rows.
+
+    One row each for 'base' and 'with_form', with accuracy, precision for wins and the area under the ROC curve.
+    """
     return model_study.compare_predictor_sets(read_table(spark, data_dir, "match_log"), cutoff=cutoff)
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's size and depth by precision on a validation period before the cutoff."""
+    """Choose the forest's size and depth by precision on a validation period before the cutoff.
+
+    One row per combination tried, of which one is `chosen`.
+    """
     return model_study.tune_forest(read_table(spark, data_dir, "match_log"))
 
 
 def predictor_importance(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """Rank the twelve predictors by how much the trained forest relies on them."""
+    """Rank the twelve predictors by how much the trained forest relies on them.
+
+    One row per predictor. The importances are shares of the impurity decrease and add up to 1.
+    """
     return model_study.rank_predictors(read_table(spark, data_dir, "match_log"), cutoff)
 
 
 def win_chance_calibration(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
 ) -> DataFrame:
-    """Compare the form backtest's win chances with how often such rows won, to see if they can be taken as odds."""
+    """Compare the form backtest's win chances with how often such rows won, to see if they can be taken as odds.
+
+    One row per band of ten points. In a well calibrated band, `win_share` is close to `mean_chance`.
+    """
     return calibration(form_backtest(spark, data_dir, output_dir, cutoff), "win_chance")
 
 
 def score_upcoming_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on the whole log, save the model, and predict the unplayed fixtures from the saved copy."""
+    """Train on the whole log, save the model, and predict the unplayed fixtures from the saved copy.
+
+    One row per fixture. Without form as of its date, it gets no scores.
+    """
     log, fixtures = read_tables(spark, data_dir, "match_log", "upcoming_fixtures")
     output_dir = output_dir or scratch_folder(spark, "forecast")
     forecast.train_model(log, f"{output_dir}/model")
@@ -104,6 +143,9 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def upcoming_agreed_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Name the winners of the unplayed matches on which the predictions for both sides agree."""
+    """Name the winners of the unplayed matches on which the predictions for both sides agree.
+
+    One row per pair of fixtures in which x is predicted to win and y is not, with x's `win_chance`.
+    """
     fixtures, aliases = read_tables(spark, data_dir, "upcoming_fixtures", "team_aliases")
     return forecast.agreed_fixture_winners(fixtures, score_upcoming_fixtures(spark, data_dir, output_dir), aliases)

@@ -15,7 +15,10 @@ from named_log where team is not null group by team, new_team, has_alias
 
 
 def team_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each long name to its short name, and show which teams will never find their opponents' rows."""
+    """Map each long name to its short name, and show which teams will never find their opponents' rows.
+
+    One row per team. `opponent_rows` counts the rows that name it as their opponent; 0 calls for an alias.
+    """
     return names.name_coverage(*read_tables(spark, data_dir, "match_log", "team_aliases"))
 
 
@@ -31,7 +34,10 @@ group by comp, season, opponent
 
 
 def missing_team_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the clubs that others played in a league season but that have no rows under that name."""
+    """Name the clubs that others played in a league season but that have no rows under that name.
+
+    One row per competition, season and opponent. A name used once or twice is usually a misspelling.
+    """
     return names.absent_opponents(*read_tables(spark, data_dir, "match_log", "team_aliases"))
 
 
@@ -49,7 +55,10 @@ select * from tally where 2 * votes > all_votes and short_name <> team
 
 
 def infer_team_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the dictionary's missing entries from what each team's opponents call it."""
+    """Propose the dictionary's missing entries from what each team's opponents call it.
+
+    One row per team without an entry for which another name has more than half of `all_votes`.
+    """
     return names.proposed_aliases(*read_tables(spark, data_dir, "match_log", "team_aliases"))
 
 
@@ -68,10 +77,16 @@ from team_aliases left join ends using (team)
 
 
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the dictionary, so that one lookup takes any older name to the present short name."""
+    """Flatten the dictionary, so that one lookup takes any older name to the present short name.
+
+    One row per entry, with the `hops` to its `final_name`. Both are null if the names run in a circle.
+    """
     return names.flattened_aliases(read_table(spark, data_dir, "team_aliases"))
 
 
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate every team by its results and by the strength of its opponents."""
+    """Rate every team by its results and by the strength of its opponents.
+
+    One row per short name. A win is worth 1 and a draw 0.5, and an opponent without rows of its own rates 1.
+    """
     return ratings.team_ratings(*read_tables(spark, data_dir, "match_log", "team_aliases"))

@@ -20,56 +20,95 @@ from urls left join current_pages using (url)
 
 
 def page_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every known URL to its latest successful fetch; a miss has no `page_id`."""
+    """Resolve every known URL to its latest successful fetch; a miss has no `page_id`.
+
+    One row per URL that was fetched or is a start page. `fetches` counts all attempts. A fetch is successful if it
+    has status 200 and a body; of two at the same time, the higher `page_id` counts.
+    """
     return site.page_directory(*read_tables(spark, data_dir, "leagues", "site_pages"))
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the anchors of every fetch in document order."""
+    """List the anchors of every fetch in document order.
+
+    One row per `a` element of every fetch with a body, whatever its status. Entities in `href` are decoded.
+    """
     return site.anchors(read_table(spark, data_dir, "site_pages"))
 
 
 def standings_team_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the clubs in each fetch's standings table, with their URLs and long names."""
+    """List the clubs in each fetch's standings table, with their URLs and long names.
+
+    One row per club link, repeats included, numbered by `link_pos`. Only a page's first standings table counts,
+    because later ones repeat the same clubs.
+    """
     return site.team_links(read_table(spark, data_dir, "site_pages"))
 
 
 def page_navigation_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each fetch's links to the previous season and to the shooting log."""
+    """Find each fetch's links to the previous season and to the shooting log.
+
+    One row per fetch with a body. Each URL comes from the first such link, and is null if there is none.
+    """
     links = site.crawl_links(read_table(spark, data_dir, "site_pages"))
     return links.select("page_id", "url", "previous_url", "shooting_url")
 
 
 def fixtures_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every fetch's fixtures table into typed rows."""
+    """Read every fetch's fixtures table into typed rows.
+
+    One row per data row, cup ties, unplayed matches and repeated headings included. Cells are found by heading;
+    blank, absent and unreadable ones are null.
+    """
     return page_tables.fixture_rows(read_table(spark, data_dir, "site_pages"))
 
 
 def shooting_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every fetch's shooting table into typed rows, named by its lower header row."""
+    """Read every fetch's shooting table into typed rows, named by its lower header row.
+
+    One row per data row, including the totals row, which has no date. Unreadable cells are null.
+    """
     return page_tables.shooting_rows(read_table(spark, data_dir, "site_pages"))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack all tables into cells with their headings, so that other statistics need no new parsing."""
+    """Unpack all tables into cells with their headings, so that other statistics need no new parsing.
+
+    One row per position of a non-blank data cell. A spanning cell appears wherever it reaches, and hidden elements
+    don't count.
+    """
     return table_cells(spread(read_table(spark, data_dir, "site_pages").select("page_id", "html"), "page_id"))
 
 
 def fixtures_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the column layouts of the fixtures tables, which shows when the site changed."""
+    """List the column layouts of the fixtures tables, which shows when the site changed.
+
+    One row per `layout`, the headings joined by `|`. It is `usable` if it has both Date and Comp.
+    """
     return page_tables.fixture_layouts(read_table(spark, data_dir, "site_pages"))
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the URLs to fetch next: those that the crawl needs and that have no usable page."""
+    """List the URLs to fetch next: those that the crawl needs and that have no usable page.
+
+    `wanted_by` counts the current pages that link there, and `failed_fetches` the attempts so far; a crawler can
+    rank by the one and back off by the other.
+    """
     return site_graph.frontier(*read_tables(spark, data_dir, "leagues", "site_pages"))
 
 
 def season_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every season's standings page by following each league's previous-season links to their end."""
+    """Find every season's standings page by following each league's previous-season links to their end.
+
+    One row per league and season. A URL without a stored page has no `page_id` and ends the chain, and a chain
+    stops just before it would loop.
+    """
     return site_graph.season_pages(*read_tables(spark, data_dir, "leagues", "site_pages"))
 
 
 def page_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the links between the start pages and each stored page; null marks pages that no crawl reaches."""
+    """Count the links between the start pages and each stored page; null marks pages that no crawl reaches.
+
+    One row per URL with a current page. Only hrefs that start with `/` count as links.
+    """
     return site_graph.page_depths(*read_tables(spark, data_dir, "leagues", "site_pages"))

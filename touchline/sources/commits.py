@@ -23,8 +23,8 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, f"{path}/_commits")
-        numbers = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
-        self._number = max(numbers, default=0)
+        self._number = 0
+        self._catch_up()
 
     def latest(self) -> dict | None:
         """The newest record, or None if nothing was ever committed."""
@@ -37,8 +37,14 @@ class Commits:
         self._number += 1
 
     def _catch_up(self) -> None:
-        while self._folder.holds(_record_name(self._number + 1)):
-            self._number += 1
+        """Find the newest record by doubling and halving a step, since a stream may have written very many."""
+        step = 1
+        while step:
+            if self._folder.holds(_record_name(self._number + step)):
+                self._number += step
+                step *= 2
+            else:
+                step //= 2
 
 
 def new_data_folder() -> str:

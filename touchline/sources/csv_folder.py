@@ -50,7 +50,9 @@ def read_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     if found[1 : len(declared)] != declared.names[1:]:
         raise ValueError(f"{folder} has the columns {found}, which don't start with {declared.names}")
     further = [StructField(name, StringType()) for name in found[len(declared) :]]
-    return reader.schema(StructType([*declared, *further])).csv(folder)
+    label, *named = declared
+    as_in_files = StructType([StructField("", label.dataType), *named, *further])
+    return reader.schema(as_in_files).csv(folder, enforceSchema=False).withColumnRenamed("", label.name)
 
 
 def read_published_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Reading the tags and tables of one page. This runs inside tasks; `touchline.sources.html` is the Spark side.
 
-Tag and attribute names ignore case. Comments, scripts and styles hold neither elements nor text.
+Tag and attribute names ignore case. Comments, scripts and styles hold neither elements nor text. Tags are found
+with regular expressions, because the standard `html.parser` takes five to twenty times as long for the same pages.
 """
 
 import re
@@ -43,6 +44,7 @@ def elements(html: str, tag: str, scope: str | None = None) -> Iterator[tuple[di
     """
     scope_tag, _, scope_class = (scope or "").partition(".")
     names = "|".join(re.escape(name) for name in (tag, scope_tag) if name)
+    # Other tags are matched only to step over their attributes; the lookahead dismisses the commonest ones early.
     other_tag = rf"{_NAME}\s{_ATTRIBUTES}{_END}"
     wanted = rf"<(?!/?t[dhr]>)(?:{_UNREAD}|(/?)({names})(?=[\s/>])({_ATTRIBUTES})>|{other_tag})"
     depth, scope_found = 0, False
@@ -103,6 +105,7 @@ class _Table:
 
     def __init__(self, hidden: bool):
         self.hidden = hidden
+        # The open elements: name, level, and whether things were hidden before it opened.
         self._open: list[tuple[str, int, bool]] = []
         self._rows: list[_Row] = []
         self._other_text = ""

@@ -17,7 +17,8 @@ _MATCH_TYPE = "struct<date: date, row_id: bigint, " + ", ".join(f"{stat}: double
 class CurrentForm(StreamJob):
     """Keeps a count and the latest three matches per team, which is all that form needs however late rows come.
 
-    A batch is reduced to that same shape before it meets the table, so a hot team costs no more than another.
+    A batch is reduced to that same shape before it meets the table, so a hot team costs no more than another. Only
+    the `buckets` of the batch's teams are rewritten; their number must not change after the first run.
     """
 
     source = "match_log"
