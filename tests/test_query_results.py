@@ -1,11 +1,14 @@
 """Every query with an exact result, against its SQL or against a brute-force version."""
 
+import datetime
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
 from tests.support import by_hand
+from tests.support.awkward_tables import write_tables
 from tests.support.compare import assert_same_rows, run_sql
 from touchline.queries.registry import QUERIES, stated_sql
 
@@ -22,6 +25,26 @@ def test_query_equals_brute_force(spark, data_dir, name):
     assert_same_rows(QUERIES[name](spark, data_dir), getattr(by_hand, name)(data_dir))
 
 
+@pytest.mark.parametrize("name", ["infer_team_aliases", "match_side_check", "agreement_outcomes"])
+def test_counting_without_pairs_equals_counting_pairs(spark, tmp_path, name):
+    """Thousands of tiny made-up leagues of three names, in which ties and rows that name themselves abound."""
+    chance = random.Random(5)
+    log = [
+        {"team": f"{league}{chance.choice('abc')}", "opponent": f"{league}{chance.choice('abc')}"}
+        | {"date": datetime.date(2022, 1, chance.choice([1, 1, 2])), "result": chance.choice("WL")}
+        | {"gf": chance.randrange(2), "ga": chance.randrange(2)}
+        for league in range(3000)
+        for _ in range(chance.randint(2, 9))
+    ]
+    tables = {
+        "match_log": [row | {"row_id": row_id} for row_id, row in enumerate(log)],
+        "team_aliases": [{"team": f"{league}a", "short_name": f"{league}b"} for league in range(500)],
+        "tipster_calls": [{"tipster": "ada", "row_id": id_, "pick": chance.randrange(2)} for id_ in range(len(log))],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, stated_sql(name)))
+
+
 def test_ratings_solve_their_equations(spark, data_dir):
     short_names = {alias["team"]: alias["short_name"] for alias in by_hand.table(data_dir, "team_aliases")}
     points = {"W": 1, "D": 0.5, "L": 0}

@@ -62,9 +62,11 @@ def test_a_failed_write_is_never_seen(spark, tmp_path, tens):
 
 
 def test_a_batch_is_appended_once(spark, tens):
-    for batch_id in (0, 0, 1, 1, 0):
+    for batch_id in (0, 0, 1, 1):
         tens.append(spark.range(batch_id, batch_id + 1), batch_id)
     assert ids(tens.read()) == [0, 1]
+    with pytest.raises(ValueError, match="checkpoint"):
+        tens.append(spark.range(1), batch_id=0)
 
 
 def test_the_slower_of_two_writers_fails(spark, tmp_path):

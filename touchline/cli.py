@@ -10,22 +10,33 @@ from touchline.queries.registry import QUERIES
 from touchline.session import build_session
 
 # How to read the query parameters that can be given as text, by their annotation.
-_OPTION_READERS = {str: str, str | None: str, int: int, datetime.date: datetime.date.fromisoformat}
+_OPTION_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    datetime.date: datetime.date.fromisoformat,
+    Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query, and show its first rows or write all of them."""
     options = vars(_parser().parse_args(arguments))
-    query, master, result, shown = (options.pop(name) for name in ("query", "master", "result", "show"))
+    query, master, settings, result, shown = map(options.pop, ("query", "master", "conf", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    rows = QUERIES[query](build_session(master), **options)
+    rows = QUERIES[query](build_session(master, dict(settings)), **options)
     if result:
         rows.write.parquet(result)
     else:
         rows.show(shown, truncate=40)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Run a query on a folder of input tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
@@ -33,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
         command.add_argument("--result", help="a new folder to write the returned rows to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many rows to print without --result")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:

@@ -103,11 +103,11 @@ def inferred_column_types(files: DataFrame) -> DataFrame:
     cells = cells.select("file_id", "fields", F.posexplode("header").alias("pos", "column_name"))
 
     field = F.get("fields", "pos")
-    width = F.when(spelled_as(field, INTEGER), 1).when(spelled_as(field, DECIMAL), 2).when(field != "", 3).otherwise(0)
+    rank = F.when(spelled_as(field, INTEGER), 1).when(spelled_as(field, DECIMAL), 2).when(field != "", 3).otherwise(0)
     columns = (
         cells.where(F.col("column_name") != "")
         .groupBy("file_id", "pos", "column_name")
-        .agg(F.lit(_INFERRED_TYPES)[F.max(width)].alias("inferred_type"))
+        .agg(F.lit(_INFERRED_TYPES)[F.max(rank)].alias("inferred_type"))
     )
     return columns.groupBy("column_name", "inferred_type").agg(
         F.count_distinct("file_id").alias("file_count"), F.min("file_id").alias("first_file_id")

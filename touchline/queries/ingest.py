@@ -1,5 +1,7 @@
 """Queries that build, load, publish and update the match log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +11,19 @@ from touchline.sources.catalog import STATS, read_table, read_tables
 from touchline.sources.scratch import scratch_folder
 
 
-def build_match_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the stored site into two seasons of every league's match log, and publish it as CSV.
+def build_match_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons: Sequence[int] = crawl.DEFAULT_SEASONS
+) -> DataFrame:
+    """Turn the stored site into every league's match log for the given seasons, and publish it as CSV.
 
     One row per league match of a club, pairing its fixtures row and shooting row by date. Club seasons with a
     missing page, table or column are recorded under `batches` and skipped.
     """
     leagues, fetches = read_tables(spark, data_dir, "leagues", "site_pages")
-    return crawl.build_log(leagues, fetches, output_dir or scratch_folder(spark, "crawl")).matches
+    return crawl.build_log(leagues, fetches, output_dir or scratch_folder(spark, "crawl"), seasons).matches
 
 
-def crawl_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawl_batch_report(spark: SparkSession, data_dir: str, seasons: Sequence[int] = crawl.DEFAULT_SEASONS) -> DataFrame:
     """Say of every club season that the crawl meets whether it is ingested, or why it is skipped.
 
     One row per club link of a season's standings. `outcome` is 'ingested' or the first thing that is missing:
@@ -27,7 +31,7 @@ def crawl_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     'missing_column' or 'no_dates'.
     """
     leagues, fetches = read_tables(spark, data_dir, "leagues", "site_pages")
-    return crawl.crawl_site(leagues, fetches).batches.select(*crawl.REPORT_COLUMNS)
+    return crawl.crawl_site(leagues, fetches, seasons).batches.select(*crawl.REPORT_COLUMNS)
 
 
 def resume_match_log_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -94,13 +98,16 @@ def lost_fixture_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.unmatched_fixtures(*read_tables(spark, data_dir, "fixture_rows", "shooting_rows", "leagues"))
 
 
-def load_match_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_match_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Load other crawls' CSV files into a typed table, and quarantine the records that don't fit.
 
     One row per good record. Columns are found by each file's own header. A record is bad if its field count is
-    wrong or a field is not a date, integer or plain decimal where one is due.
+    wrong or a field is not a date, integer or plain decimal where one is due. The files
+    come from the table `match_files`, or from the folder `csv_dir` if one is given.
     """
-    files = read_table(spark, data_dir, "match_files")
+    files = csv_dir or read_table(spark, data_dir, "match_files")
     return match_files.load_files(spark, files, output_dir or scratch_folder(spark, "load")).matches
 
 

@@ -75,8 +75,10 @@ class Table:
 
     def _commit(self, rows: DataFrame, state: dict, batch_id: int | None) -> None:
         if batch_id is not None:
-            if batch_id <= state["batch_id"]:
+            if batch_id == state["batch_id"]:
                 return
+            if batch_id < state["batch_id"]:
+                raise ValueError(f"{self._path} is past batch {batch_id}; was the stream's checkpoint lost?")
             state["batch_id"] = batch_id
         if self._schema:
             rows = rows.to(self._schema)
