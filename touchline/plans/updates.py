@@ -58,7 +58,8 @@ class MatchStore:
         keyless = versions.where(~all_present(MATCH_KEY)).distinct()
         self.quarantine.append(keyless.join(self.quarantine.read(), ["origin", "origin_id"], "left_anti"))
         keyed = versions.where(all_present(MATCH_KEY))
-        self.matches.merge(keyed, current_matches, self.matches.partitions_of(keyed))
+        quarters = self.matches.partitions_of(keyed)
+        self.matches.merge(keyed, current_matches, quarters, changed_keys=keyed.select(*MATCH_KEY).distinct())
 
 
 def _tagged(rows: DataFrame, origin: str, id_column: str) -> DataFrame:

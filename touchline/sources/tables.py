@@ -65,10 +65,23 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         partitions: Collection[int],
         batch_id: int | None = None,
+        changed_keys: DataFrame | None = None,
     ) -> None:
-        """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes."""
-        if partitions:
-            self.replace(combine(self.read(partitions).unionByName(changes)), partitions, batch_id)
+        """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes.
+
+        Given the `changed_keys`, stored rows with other keys bypass `combine`. When the keys are few enough to
+        broadcast, those rows are then copied without being shuffled.
+        """
+        if not partitions:
+            return
+        stored = self.read(partitions)
+        if changed_keys is None:
+            merged = combine(stored.unionByName(changes))
+        else:
+            contested = stored.join(changed_keys, changed_keys.columns, "left_semi")
+            unchanged = stored.join(changed_keys, changed_keys.columns, "left_anti")
+            merged = unchanged.unionByName(combine(contested.unionByName(changes)))
+        self.replace(merged, partitions, batch_id)
 
     def _state(self) -> dict:
         return self._commits.latest() or {"schema": None, "batch_id": -1, "folders": {}}

@@ -47,9 +47,10 @@ class PageIngest(StreamJob):
         pages = tables.withColumn("at", F.struct(*positions)).select(
             "url", "fetched_at", "page_id", F.transform("table.rows", fixture).alias("fixtures")
         )
-        replaced = self.pages.read().join(batch, "url", "left_semi")
+        urls = batch.select("url").distinct()
+        replaced = self.pages.read().join(urls, "url", "left_semi")
         weeks = self.pages.partitions_of(batch.select("fetched_at").union(replaced.select("fetched_at")))
-        self.pages.merge(pages, newest_fetches, weeks, batch_id)
+        self.pages.merge(pages, newest_fetches, weeks, batch_id, changed_keys=urls)
 
     def result(self) -> DataFrame:
         rows = self.pages.read().select("url", F.posexplode("fixtures").alias("row_pos", "fixture"), "page_id")
@@ -100,9 +101,10 @@ class MatchUpsert(StreamJob):
         keyed = batch.where(all_present(MATCH_KEY))
         quarters = self.matches.partitions_of(keyed)
         new = keyed.distinct().join(self.counted.read(quarters), "update_id", "left_anti")
+        keys = keyed.select(*MATCH_KEY).distinct()
         # In this order, a batch that stopped between the two commits still finds its ids uncounted.
-        self.matches.merge(new.withColumn("versions", F.lit(1)), _newest_with_versions, quarters, batch_id)
-        self.counted.append(keyed, batch_id)
+        self.matches.merge(new.withColumn("versions", F.lit(1)), _newest_with_versions, quarters, batch_id, keys)
+        self.counted.append(keyed.select("update_id", "date").distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()
