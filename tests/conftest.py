@@ -11,6 +11,13 @@ from touchline.session import build_session
 
 # The sets of tables that each fixture stands for. Forests need more rows before their skill shows.
 DEFAULT_TABLES = {"data_dir": "sf0.001,awkward", "model_dir": "sf0.01"}
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs spend their time compiling, so compile quickly and keep the results.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 
 
 def pytest_addoption(parser):
@@ -26,7 +33,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
