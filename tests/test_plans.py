@@ -1,12 +1,11 @@
 """The physical plans keep the properties that the jobs rely on at scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.plans import final_plan_of, plan_of, steps_of
 from touchline.operators.joins import join_totals
 from touchline.plans import audit, calls
 from touchline.queries.registry import QUERIES
@@ -22,17 +21,6 @@ EAGER_SKEW_HANDLING = NO_BROADCASTS | {
 }
 
 
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
-def final_plan_of(rows) -> str:
-    rows.toArrow()
-    return plan_of(rows).partition("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def hot_log(spark):
     """Most rows belong to one team on one day."""
@@ -63,7 +51,7 @@ def test_scans_read_only_the_columns_needed(spark, awkward_dir, name, columns):
 
 
 def test_all_form_lengths_share_one_shuffle_and_stay_in_the_jvm(spark, awkward_dir):
-    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan_of(QUERIES["form_window_lengths"](spark, awkward_dir)))
+    steps = steps_of(QUERIES["form_window_lengths"](spark, awkward_dir))
     assert [steps.count(step) for step in ("Exchange", "Sort", "Window")] == [1, 1, 1]
     assert not any(re.search("Python|Pandas|Arrow", step) for step in steps)
 
