@@ -50,7 +50,7 @@ class NgramModel:
     """A trained model, held in stored tables.
 
     `shards` has the filters as (`order`, `shard`, `bits`), `shard_count` per order. `vocabulary` has the exact `count`
-    of every token's `key`. `stored_tokens` is the number of training tokens by their quantised counts.
+    of every token's `key`. `stored_tokens` is the number of training tokens by their quantised counts, rounded.
     """
 
     order: int
@@ -122,7 +122,7 @@ def _tally(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     return [order[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)]
 
 
-def by_shard(keys: np.ndarray, shard_count: int, **columns: np.ndarray) -> dict[str, pa.Array]:
+def by_shard(keys: np.ndarray, shard_count: int, /, **columns: np.ndarray) -> dict[str, pa.Array]:
     """Columns that follow the sorted keys, as one row of lists per `shard`."""
     shards = scale_hash(keys.view(np.uint64), shard_count)
     starts = run_starts(shards)
