@@ -8,7 +8,9 @@ from touchline.operators.joins import join_totals
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From a stored table of two integer columns: each linked `node` and its `component`, the least node it reaches.
+    """From a stored table of two integer columns: each `node` and its `component`, the least node that it reaches.
+
+    That least node has no row of its own, just like a node without links.
 
     Each pass hooks every node to its least neighbour, shortcuts that edge by a step, and moves the node's other edges
     up to the parents of their ends (Liu and Tarjan, 2019). Paths halve in every pass and edges never multiply. No

@@ -112,8 +112,10 @@ def _closest_template(passage: Column, templates: Column, threshold: float) -> C
                 ),
             )
 
-        fitting = F.filter(templates, lambda each: dice(F.least(F.size(own), F.size(each["bigrams"])), each) >= threshold)
-        return F.array_max(F.transform(fitting, compared))
+        def fits(template: Column) -> Column:
+            return dice(F.least(F.size(own), F.size(template["bigrams"])), template) >= threshold
+
+        return F.array_max(F.transform(F.filter(templates, fits), compared))
 
     def reordered(best: Column) -> Column:
         return F.struct(*(best[name].alias(name) for name in ("shared", "dice", "licence")), passage.alias("passage"))
