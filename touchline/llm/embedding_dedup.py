@@ -2,7 +2,8 @@
 
 Unit vectors are rotated onto their principal axes, so that the leading dimensions carry most of every dot product.
 A tile accumulates those first. What the remaining dimensions can still add is at most the product of the two suffix
-norms, and a pair is dropped as soon as that cannot lift it to the threshold. The bound loses no pair.
+norms, and a pair is dropped as soon as that cannot lift it to the threshold. Pairs that lie too far apart along
+the first axis are never even started. Neither bound loses a pair.
 
 Every pair of blocks meets, so the work grows with the square of the number of distinct vectors.
 """
@@ -25,9 +26,11 @@ MAX_ROTATED_DIMENSIONS = 4096
 _CHECKPOINTS = (0.375, 0.625, 1.0)
 # Bounds are taken in single precision. Pairs within this margin of the threshold are decided in double precision.
 _MARGIN = 1e-3
-_STRIP_ROWS = 128
+_BLOCK_VALUES = 1 << 22
+# A tile is worked through in patches that fit in the processor's cache.
+_PATCH_ROWS, _PATCH_COLUMNS = 128, 2048
 _GATHERED_VALUES = 1 << 21
-# While more than this share of a strip's pairs survive, a matrix product is cheaper than picking them out.
+# While more than this share of a patch's pairs survive, a matrix product is cheaper than picking them out.
 _DENSE_SHARE = 0.02
 
 
@@ -38,14 +41,15 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, block_vecto
     `vec_id`, and the rows with that id are kept. Vectors that are null, empty or zero, or hold a null or non-finite
     value, link with nothing; vectors of different lengths never link. Repeated rows are copies, which link with each
     other. A null id names no component. Other columns are ignored, and an empty table gives no rows.
-    `block_vectors` sizes the tiles and has no effect on the result.
+    `block_vectors` sizes the smallest tiles and has no effect on the result.
     """
+    spark = vectors.sparkSession
     exact = F.col("embedding").cast("array<double>")
     usable = F.forall(exact, lambda value: F.abs(value) < float("inf")) & F.exists(exact, lambda value: value != 0)
     rows = vectors.select(
         F.col("vec_id").cast("bigint").alias("id"),
         F.xxhash64("vec_id", "embedding").alias("key"),
-        F.when(usable, F.unhex(F.md5(F.col("embedding").cast("string")))).alias("digest"),
+        F.when(usable, F.array(*(F.xxhash64(F.lit(seed), "embedding") for seed in range(2)))).alias("digest"),
         F.array_size("embedding").alias("group"),
         "embedding",
     )
@@ -53,9 +57,10 @@ def embedding_components(vectors: DataFrame, threshold: float = 0.9, block_vecto
     lengths = stage(nodes.groupBy("group").count(), "lengths")
     usual = lengths.where(F.col("group") <= MAX_ROTATED_DIMENSIONS).orderBy(F.desc("count"), "group").first()
     axes = {usual["group"]: _principal_axes(nodes, usual["group"])} if usual else {}
-    shared_axes = vectors.sparkSession.sparkContext.broadcast(axes)
+    shared_axes = spark.sparkContext.broadcast(axes)
 
-    blocks = lengths.select("group", block_count(F.col("count"), block_vectors).alias("blocks"))
+    loads = F.col("count") * F.col("group") / _BLOCK_VALUES
+    blocks = lengths.select("group", block_count(spark, F.col("count"), block_vectors, loads).alias("blocks"))
     members = nodes.select("node", "copies", "group", "embedding").join(broadcast_if_small(blocks), "group")
     links = link_in_tiles(members, lambda tile, *sides: _close_pairs(tile, *sides, shared_axes.value, threshold))
     return with_classes(rows, nodes, links).select(
@@ -100,35 +105,48 @@ def _close_pairs(
     rotated = units.astype(np.float32) @ axes[length] if length in axes else units.astype(np.float32)
     stops = sorted({int(np.ceil(share * length)) for share in _CHECKPOINTS})
     steps = [
-        (rotated[:, start:stop], rotated[right, start:stop], np.linalg.norm(rotated[:, stop:], axis=1))
+        (np.ascontiguousarray(rotated[:, start:stop]), np.linalg.norm(rotated[:, stop:], axis=1))
         for start, stop in zip([0, *stops], stops)
     ]
-    for first in range(0, len(left), _STRIP_ROWS):
-        strip = left[first : first + _STRIP_ROWS]
-        ones, others, cosines = _survivors(strip, right, steps, threshold - _MARGIN)
+    needed, same_block = threshold - _MARGIN, np.array_equal(left, right)
+    for rows, columns in _patches(left, right, rotated[:, 0], reach=np.sqrt(2 - 2 * needed)):
+        ones, others, cosines = _survivors(rows, columns, steps, needed)
         linked = cosines >= threshold + _MARGIN
         linked[~linked] = _paired_products(units, ones[~linked], others[~linked]) >= threshold
-        if np.array_equal(left, right):
+        if same_block:
             linked &= ones < others
         yield ones[linked], others[linked]
 
 
+def _patches(left: np.ndarray, right: np.ndarray, lead: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of both blocks that together cover all pairs whose `lead` coordinates are within `reach` of each other."""
+    left, right = (side[np.argsort(lead[side])] for side in (left, right))
+    right_lead = lead[right].astype(np.float64)
+    for first in range(0, len(left), _PATCH_ROWS):
+        rows = left[first : first + _PATCH_ROWS]
+        near = right[slice(*np.searchsorted(right_lead, [lead[rows[0]] - reach, lead[rows[-1]] + reach]))]
+        for start in range(0, len(near), _PATCH_COLUMNS):
+            yield rows, near[start : start + _PATCH_COLUMNS]
+
+
 def _survivors(
-    strip: np.ndarray, right: np.ndarray, steps: list[tuple[np.ndarray, ...]], needed: float
+    rows: np.ndarray, columns: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]], needed: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs that no bound rules out, with their cosines.
+    """The pairs of a patch that no bound rules out, with their cosines.
 
-    A step holds the next dimensions of all vectors, the same of the right block, and the norms of what follows.
+    A step holds the next dimensions of all vectors, and the norms of the dimensions after those.
     """
-    (leading, right_leading, suffix), *later = steps
-    products = leading[strip] @ right_leading.T
-    cells = np.flatnonzero(products + np.outer(suffix[strip], suffix[right]) >= needed)
-    ones, others, sums = strip[cells // len(right)], right[cells % len(right)], products.ravel()[cells]
-    for values, right_values, suffix in later:
+    (leading, suffix), *later = steps
+    # With the suffix norm as one more coordinate, a single matrix product gives the first bound.
+    bounds = np.column_stack([leading[rows], suffix[rows]]) @ np.column_stack([leading[columns], suffix[columns]]).T
+    cells = np.flatnonzero(bounds >= needed)
+    ones, others = rows[cells // len(columns)], columns[cells % len(columns)]
+    sums = bounds.ravel()[cells] - suffix[ones] * suffix[others]
+    for values, suffix in later:
         if not len(cells):
             break
-        if len(cells) > _DENSE_SHARE * products.size:
-            sums += (values[strip] @ right_values.T).ravel()[cells]
+        if len(cells) > _DENSE_SHARE * bounds.size:
+            sums += (values[rows] @ values[columns].T).ravel()[cells]
         else:
             sums += _paired_products(values, ones, others)
         hopeful = sums + suffix[ones] * suffix[others] >= needed

@@ -98,8 +98,8 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     signed = stage(signed, "signatures")
     nodes = distinct_nodes(signed, "bytes", "buckets")
     candidates = _candidates(nodes)
-    by_count, by_bytes = block_count(F.count("*"), settings.block_texts), block_count(F.sum("bytes"), _BLOCK_TEXT_BYTES)
-    groups = candidates.groupBy("group").agg(F.greatest(by_count, by_bytes).alias("blocks"))
+    blocks = block_count(docs.sparkSession, F.count("*"), settings.block_texts, F.sum("bytes") / _BLOCK_TEXT_BYTES)
+    groups = candidates.groupBy("group").agg(blocks.alias("blocks"))
     candidate_texts = _once(texts.drop("id"), candidates.select("key"))
     members = join_totals(candidates, groups, ["group"]).join(candidate_texts.hint("merge"), "key").drop("key", "bytes")
     links = link_in_tiles(members, lambda tile, left, right: _similar_pairs(tile, left, right, bands, settings))

@@ -5,10 +5,11 @@ group of near copies never turns into a table of all its pairs.
 """
 
 from collections.abc import Callable, Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.components import connected_components
@@ -19,6 +20,8 @@ from touchline.operators.joins import join_totals
 # linked pairs as two arrays of positions, each pair once.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
+_TILES_PER_PARTITION = 4
+
 
 def distinct_nodes(rows: DataFrame, *payload: str) -> DataFrame:
     """One stored row per non-null `digest` of the rows: a `node` number, its `copies` and the `payload` columns.
@@ -76,9 +79,14 @@ def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFra
     )
 
 
-def block_count(total: Column, per_block: int) -> Column:
-    """How many blocks keep each near `per_block`."""
-    return F.ceil(total / per_block).cast("int")
+def block_count(spark: SparkSession, members: Column, per_block: int, loads: Column) -> Column:
+    """Into how many blocks to cut a group whose members come to that many `loads` of the memory allowed per block.
+
+    Every member is copied once per block. So blocks have `per_block` members only until there are enough tiles to keep
+    the cluster busy, and beyond that they grow until they are a full load.
+    """
+    enough = isqrt(2 * _TILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return F.greatest(F.ceil(loads), F.least(F.ceil(members / per_block), F.lit(enough))).cast("int")
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
