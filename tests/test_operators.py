@@ -70,12 +70,13 @@ def test_a_calculation_sees_each_whole_history_in_order(history, configure, bloc
     assert_same_rows(apply_in_order(history, ["key"], ["id"], RUNNING_TOTAL), expected)
 
 
-def test_a_calculation_that_cannot_summarise_refuses_an_oversized_group(history, configure):
-    last_row = Calculation(history.schema, lambda rows, _: rows.tail(1))
-    assert apply_in_order(history, ["key"], ["id"], last_row).count() == 21
-    configure({BLOCK_ROWS_SETTING: 100})
-    with pytest.raises(ValueError, match="summarise"):
-        apply_in_order(history, ["key"], ["id"], last_row)
+def test_a_plain_calculation_sees_a_whole_group_larger_than_a_block(history, configure):
+    configure({BLOCK_ROWS_SETTING: 100, "spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    middle_row = Calculation(history.schema, lambda rows, _: rows.iloc[[len(rows) // 2]])
+    groups = history.dropna().toPandas().sort_values("id").groupby("key")
+    expected = [tuple(rows.iloc[len(rows) // 2]) for _, rows in groups]
+    found = apply_in_order(history, ["key"], ["id"], middle_row)
+    assert_same_rows(found, [(key, int(id_), float(value)) for key, id_, value in expected])
 
 
 def test_saved_codes_give_unseen_values_minus_one(spark, tmp_path):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.functions.values import all_present
-from touchline.operators.blocks import BLOCK, BLOCK_ROWS_SETTING, BORROWED, cut_into_blocks, split_by_group_size
+from touchline.operators.blocks import BLOCK, BORROWED, cut_into_blocks, split_by_group_size
 from touchline.operators.numbering import sort_columns
 from touchline.sources.scratch import materialize
 
@@ -23,13 +23,13 @@ from touchline.sources.scratch import materialize
 class Calculation:
     """A table-to-table calculation on one group's rows, in order.
 
-    `run(rows, earlier)` returns a table with the columns of `schema`. For a group that fits in one block, `rows`
-    is its whole history and `earlier` is None. Naming the columns that it `reads` keeps all others but the keys
-    and the order out of the shuffle.
+    `run(rows, earlier)` returns a table with the columns of `schema`. A plain calculation gets each group's whole
+    history as `rows`, at any size, and None as `earlier`; the largest group must then fit in a Python worker's memory
+    about twice over. Naming the columns that it `reads` keeps all others but the keys and the order out of the shuffle.
 
-    A larger group arrives in consecutive stretches that run in parallel, and `earlier` then sums up all rows
-    before the stretch. For that the calculation supplies `summarise(rows)`, which returns a small plain Python
-    value, and `combine(first, second)`, which joins the summaries of two neighbouring stretches.
+    A calculation that also has `summarise(rows)`, which returns a small plain Python value, and `combine(first,
+    second)`, which joins the summaries of neighbouring stretches, needs no such memory. A large group then arrives in
+    consecutive stretches that run in parallel, and `earlier` sums up all rows before the stretch.
     """
 
     schema: str | StructType
@@ -42,18 +42,15 @@ class Calculation:
 def apply_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], calculation: Calculation) -> DataFrame:
     """Run the calculation on each group and stack the results. Rows with a null key are left out.
 
-    No task ever holds more than a block of one group. If a group is larger and the calculation has no way to
-    summarise, this raises at once and not after a task has run out of memory.
+    If the calculation can summarise, no task ever holds more than a block of one group.
     """
     if calculation.reads is not None:
         rows = rows.select(*dict.fromkeys([*keys, *order, *calculation.reads]))
-    ordinary, oversized = split_by_group_size(rows.where(all_present(keys)), keys)
-    result = _map_groups(ordinary, keys, order, lambda group: calculation.run(group, None), calculation.schema)
-    if oversized is None:
-        return result
-    if calculation.summarise is None or calculation.combine is None:
-        raise ValueError(f"a group exceeds {BLOCK_ROWS_SETTING}; the calculation needs summarise and combine")
-    return result.unionByName(_apply_in_blocks(oversized, keys, order, calculation))
+    whole, oversized = rows.where(all_present(keys)), None
+    if calculation.summarise and calculation.combine:
+        whole, oversized = split_by_group_size(whole, keys)
+    result = _map_groups(whole, keys, order, lambda group: calculation.run(group, None), calculation.schema)
+    return result if oversized is None else result.unionByName(_apply_in_blocks(oversized, keys, order, calculation))
 
 
 def _apply_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], calculation: Calculation) -> DataFrame:
@@ -108,15 +105,15 @@ def _map_groups(
         return pd.concat([function(groups.iloc[start:stop].reset_index(drop=True)) for start, stop in bounds])
 
     def map_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unfinished = None
+        unfinished: list[pd.DataFrame] = []
         for batch in batches:
-            pending = pd.concat([unfinished, batch])
-            last_start = np.flatnonzero(pending["_opens_group"])[-1]
-            if last_start:
-                yield apply_to_each(pending.iloc[:last_start])
-            unfinished = pending.iloc[last_start:]
-        if unfinished is not None:
-            yield apply_to_each(unfinished)
+            starts = np.flatnonzero(batch["_opens_group"])
+            if len(starts) and (unfinished or starts[-1]):
+                yield apply_to_each(pd.concat([*unfinished, batch.iloc[: starts[-1]]]))
+                unfinished, batch = [], batch.iloc[starts[-1] :]
+            unfinished.append(batch)
+        if unfinished:
+            yield apply_to_each(pd.concat(unfinished))
 
     marked = rows.withColumn("_opens_group", opens_group).sortWithinPartitions(*keys, *columns)
     return marked.mapInPandas(map_batches, schema)
