@@ -205,6 +205,7 @@ def _club_pages(chance: random.Random, path: str, fault: str) -> dict[str, str]:
     cells["Notes"] = ["wet,<br>&quot;windy&quot;", "&nbsp;", '<span style="display: none">0</span> a\n b']
     fixtures = [[d if h == "Date" else chance.choice(cells.get(h, "0123")) for h in headings] for d in dates]
     team_page = _table("scores &amp; fixtures", [["Date"]], [["decoy"]])
+    team_page += _hidden_decoy("Scores &amp; Fixtures", headings)
     if fault != "no table":
         team_page += _table("Scores &amp; <b>Fixtures</b>", [headings], [*fixtures, headings])
     team_page += "" if fault == "no link" else f'<a href="{log_path}"></a><a href="/all_comps/shooting/other"></a>'
@@ -212,12 +213,18 @@ def _club_pages(chance: random.Random, path: str, fault: str) -> dict[str, str]:
     headings = ["Sh", "Date", "SoT", "Dist", "Free" if fault == "no fk" else "FK", "PK", "PKatt"]
     logged = [""] if fault == "no dates" else dates[1:]
     shots = [[date if heading == "Date" else chance.choice("0123") for heading in headings] for date in logged]
-    log_page = "<h1>Shooting</h1>" + ("" if fault == "no log table" else _table("Shooting", [["For"], headings], shots))
+    log_page = "<h1>Shooting</h1>" + _hidden_decoy("Shooting", headings)
+    log_page += "" if fault == "no log table" else _table("Shooting", [["For"], headings], shots)
     pages = {path: team_page, log_path: log_page}
     pages.pop({"no page": path, "no log": log_path}.get(fault), None)
     return pages
 
 
+def _hidden_decoy(caption: str, headings: list[str]) -> str:
+    decoy = _table(caption, [headings], [["99"] * len(headings)])
+    return f'<div><div style="display: none"><div>Old<br></div><p>{decoy}</div><img style="display:none">'
+
+
 def _table(caption: str, header: list[list[str]], rows: list[list[str]]) -> str:
     head = "".join("<tr>" + "".join(f"<th>{cell}</th>" for cell in row) + "</tr>" for row in header)
     body = "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row) for row in rows)

@@ -65,6 +65,15 @@ def test_hidden_tables_are_skipped_and_inner_tables_stand_alone():
     assert grids(html) == [([], [["a", "c"]]), ([], [["b"]])]
 
 
+def test_a_table_is_hidden_for_as_long_as_a_hidden_ancestor_is_open():
+    html = '<main><div style="display:none"><div></div><table><td>x</table></main></table><table><td>a</table>'
+    assert grids(html) == [([], [["a"]])]
+
+
+def test_a_span_stops_at_the_limit_of_html():
+    assert grids("<table><td colspan=999999999>a<td>b") == [([], [["a"] * 1000 + ["b"]])]
+
+
 def test_table_text_includes_the_caption_but_nothing_hidden():
     [(text, _, _)] = markup.tables('<table><caption>Scores &amp; <b>Fixtures</b></caption><td style="display:none">x')
     assert "Scores & Fixtures" in text and "x" not in text.replace("Fixtures", "")

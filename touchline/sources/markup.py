@@ -26,6 +26,7 @@ _PLAIN_TEXT = re.compile(r"<t[dh][^>]*+>([^<]*+)", _FLAGS)
 _LINK_TAG = re.compile(r"</?a[^>]*+>", _FLAGS)
 _TOKEN = re.compile(rf"({_PLAIN_ROW})|<(?:{_UNREAD}|(/?)({_NAME})({_ATTRIBUTES}){_END})|([^<]++|<)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
+_LAYOUT = re.compile("style|span", _FLAGS)
 _ENTITY = re.compile(r"&(#?[a-z0-9]++[;=]?)", _FLAGS)
 
 # How deep each part of a table lies. Opening a part ends any open part at the same or a deeper level.
@@ -66,27 +67,29 @@ def elements(html: str, tag: str, scope: str | None = None) -> Iterator[tuple[di
 def tables(html: str) -> Iterator[tuple[str, Grid, Grid]]:
     """Each visible table in document order: its text, its header rows and its data rows. Blank cells are None.
 
-    A table inside another is a table of its own and adds nothing to the outer one.
+    A table inside a hidden element is hidden. One inside another table is a table of its own and adds nothing to the
+    outer one. As in HTML, a cell spans at most 1,000 columns and 65,534 rows.
     """
     found: list[_Table] = []
-    unclosed: list[_Table] = []
+    # The page around the tables is tracked like an outermost table, for the sake of its hidden elements.
+    unclosed = [_Table(hidden=False)]
     for plain_row, closing, name, attribute_text, text in _TOKEN.findall(html):
         name = name.lower()
         if name == "table" and closing:
-            del unclosed[-1:]
+            del unclosed[max(len(unclosed) - 1, 1) :]
         elif name == "table":
-            table = _Table(_is_hidden(_attributes(attribute_text)) or bool(unclosed and unclosed[-1].hidden))
+            table = _Table(_is_hidden(_attributes(attribute_text)) or unclosed[-1].hidden)
             unclosed.append(table)
             if not table.hidden:
                 found.append(table)
-        elif not unclosed:
+        elif len(unclosed) == 1 and (not name or name in _LEVELS):
             continue
         elif plain_row:
             unclosed[-1].add_plain_row(plain_row)
         elif closing:
             unclosed[-1].close(name)
         elif name:
-            unclosed[-1].open(name, _attributes(attribute_text) if attribute_text else {})
+            unclosed[-1].open(name, _attributes(attribute_text) if _LAYOUT.search(attribute_text) else {})
         else:
             unclosed[-1].add_text(text)
     return (table.finish() for table in found)
