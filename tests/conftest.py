@@ -3,9 +3,10 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support import awkward_tables
+from tests.support.plans import plan_of
 from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.session import build_session
 
@@ -57,6 +58,19 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every Parquet table that is written during the test."""
+    plans = []
+
+    def record(writer, path, write=DataFrameWriter.parquet):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

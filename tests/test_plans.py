@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import final_plan_of, plan_of, steps_of
-from touchline.operators.joins import join_totals
-from touchline.plans import audit, calls
+from touchline.operators.blocks import BLOCK_ROWS_SETTING, hot_values
+from touchline.operators.joins import join_totals, salted_join
+from touchline.plans import audit, calls, names
 from touchline.queries.registry import QUERIES
 from touchline.sources.catalog import read_table
+from touchline.sources.scratch import materialize
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 # Makes a few kilobytes count as a skewed partition.
@@ -82,6 +85,23 @@ def test_the_side_check_splits_a_hot_team_in_all_its_joins(spark, configure, hot
     assert plan.count("skew=true") == plan.count("SortMergeJoin") == 3
 
 
+def test_salting_spreads_a_hot_team_without_adaptive_execution(spark, configure, hot_log):
+    configure({"spark.sql.adaptive.enabled": False, BLOCK_ROWS_SETTING: 1000})
+    aliases = spark.createDataFrame([("Reserves", "II"), ("4", "Four")], "team string, short_name string")
+    joined = salted_join(hot_log, aliases, "team", hot_values(hot_log, "team"), "left")
+    assert max(rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())) < 0.25 * 20_000
+    assert_same_rows(joined, hot_log.join(aliases, "team", "left"))
+
+
+def test_alias_inference_never_shuffles_log_rows_by_team_alone(spark, configure, hot_log, awkward_dir, written_plans):
+    configure(NO_BROADCASTS | {BLOCK_ROWS_SETTING: 1000})
+    log = materialize(hot_log, "log")
+    proposed = names.proposed_aliases(log, read_table(spark, awkward_dir, "team_aliases"))
+    plans = "".join([*written_plans, plan_of(proposed)])
+    by_team = re.findall(r"Input.*\[(.*)\]\nArguments: hashpartitioning\(team#\d+, \d+\)", plans)
+    assert by_team and not any("date" in columns for columns in by_team)
+
+
 def test_calls_on_one_popular_match_are_split(configure, hot_log):
     configure(EAGER_SKEW_HANDLING)
     row_id = F.when(F.col("team") == "Reserves", 7).otherwise(F.col("row_id"))

@@ -45,6 +45,13 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame
     return rows.join(listed, same_group, "left_anti"), rows.join(listed, same_group, "left_semi")
 
 
+def hot_values(rows: DataFrame, key: str) -> list:
+    """The values of `key` whose groups don't fit in one block: at most `MAX_LISTED_GROUPS`, the largest first."""
+    sizes = rows.dropna(subset=key).groupBy(key).agg(F.count("*").alias("_rows"))
+    hot = sizes.where(F.col("_rows") > block_rows(rows.sparkSession)).orderBy(F.desc("_rows"))
+    return [row[key] for row in hot.take(MAX_LISTED_GROUPS)]
+
+
 def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Order, overlap: int = 0) -> DataFrame:
     """Add `BLOCK`, which rises along each group's order and is shared by at most `block_rows` rows.
 

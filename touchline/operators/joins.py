@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.values import all_present
 
+_SALTS_PER_PARTITION = 8
+
 
 def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to an aggregate that was grouped by the same keys. Null keys match nothing.
@@ -24,6 +26,20 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return rows.join(packed.hint("merge"), F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+    """An inner or left join on `key`, in which the rows of the `hot` values are dealt out over all partitions.
+
+    Their lookup rows are copied to each. This needs no adaptive execution, and the list affects only the plan.
+    """
+    if not hot:
+        return rows.join(lookup, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(list(hot)), _SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+
+
 def join_sides(x: DataFrame, y: DataFrame, shared: Sequence[str], x_key: str, y_key: str) -> DataFrame:
     """Pair rows that agree in the `shared` columns and where x's `x_key` equals y's `y_key`. Nulls never pair.
 
