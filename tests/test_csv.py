@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
-from touchline.plans.match_files import load_files
+from tests.support.plans import plan_of, shuffled_columns
+from touchline.plans.match_files import checked_records, inferred_column_types, load_files
+from touchline.sources import csv_text
+from touchline.sources.catalog import read_table
 from touchline.sources.csv_folder import publish_csv, read_csv, read_published_csv
 from touchline.sources.csv_text import csv_records, read_csv_texts
 
@@ -39,6 +42,20 @@ def test_any_text_survives_for_our_readers_and_for_others(spark, tmp_path):
     assert_same_rows(read_by_python, as_text)
 
 
+def test_only_the_records_of_oversized_files_are_shuffled(spark, awkward_dir, monkeypatch):
+    files = read_table(spark, awkward_dir, "match_files")
+    in_place = checked_records(files)
+    monkeypatch.setattr(csv_text, "MAX_UNSHARED_FILE_BYTES", 80)
+    dealt_out = checked_records(files)
+    assert "record" in shuffled_columns(plan_of(dealt_out)) - shuffled_columns(plan_of(in_place))
+    assert_same_rows(dealt_out, in_place)
+
+
+def test_type_inference_splits_each_file_once(spark, awkward_dir):
+    plan = plan_of(inferred_column_types(read_table(spark, awkward_dir, "match_files")))
+    assert plan.count("regexp_extract_all(CASE WHEN StartsWith(csv_text") == 1
+
+
 def test_publishing_again_replaces_the_rows(spark, tmp_path):
     for rows in ([(1, "a", "b"), (2, "c", "d")], [(3, None, "e")], []):
         publish_csv(spark.createDataFrame(rows, "label bigint, First string, LAST string"), str(tmp_path))

@@ -42,7 +42,7 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path, t
     tens.replace(spark.range(5, 25))
     untouched = sorted(tens.read([0, 1]).inputFiles())
     changes = spark.range(23, 32)
-    tens.merge(changes, lambda rows: rows.distinct(), tens.partitions_of(changes))
+    tens.merge(changes, ["id"], lambda rows: rows.distinct())
     assert ids(tens.read()) == list(range(5, 32))
     assert sorted(tens.read([0, 1]).inputFiles()) == untouched
     assert superseded_folders(spark, str(tmp_path)) == []

@@ -10,16 +10,18 @@ from pyspark.errors import StreamingQueryException
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows, run_sql
 from touchline.models.forest import ForestSettings
+from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.plans.features import BASE_PREDICTORS
 from touchline.plans.forecast import WinModel, train_model
 from touchline.queries import streams
 from touchline.queries.sql_parts import HAS_MATCH_KEY
 from touchline.sources.catalog import read_table, read_tables
 from touchline.sources.commits import Commits
-from touchline.sources.tables import Table
+from touchline.streaming import journal
 from touchline.streaming.form import CurrentForm
 from touchline.streaming.ingest import CsvIngest, MatchUpsert, PageIngest
 from touchline.streaming.job import read_inbox
+from touchline.streaming.journal import Journal
 from touchline.streaming.predictions import AgreedWinners, FixtureScoring, Scoreboard
 from touchline.streaming.replay import replay
 
@@ -46,7 +48,7 @@ def run_with_crash(spark, awkward_dir, tmp_path, monkeypatch):
         pq.write_table(rows[len(rows) // 2 + 1 :], next(files))
         job = start()
         pq.write_table(rows[: len(rows) // 2 + 1], next(files))
-        for _ in range(sum(isinstance(member, Table) for member in vars(job).values())):
+        for _ in range(sum(isinstance(member, Journal) for member in vars(job).values())):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="killed"):
                 patch.setattr(Commits, "add", commit_and_die)
                 start()
@@ -63,14 +65,18 @@ def test_page_ingest(run_with_crash, awkward_dir):
 def test_csv_ingest(run_with_crash, awkward_dir):
     job, receipts = run_with_crash(CsvIngest), list(by_hand.stream_csv_ingest(awkward_dir))
     assert_same_rows(job.result(), receipts)
-    assert_same_rows(job.matches.read(), by_hand.load_match_csv(awkward_dir))
+    assert_same_rows(job.matches.read().drop("file_name", "record_no"), by_hand.load_match_csv(awkward_dir))
     assert job.quarantine.read().count() == sum(bad for *_, bad in receipts)
 
 
-def test_match_upsert(run_with_crash, awkward_dir):
+def test_match_upsert_and_a_repeated_delivery(spark, run_with_crash, awkward_dir):
     job = run_with_crash(MatchUpsert)
-    assert_same_rows(job.result(), run_sql(awkward_dir, streams.STREAM_MATCH_UPSERT_SQL))
-    assert_same_rows(job.quarantine.read(), run_sql(awkward_dir, f"from match_updates where not ({HAS_MATCH_KEY})"))
+    before = job.result(), job.quarantine.read()
+    job.apply(read_table(spark, awkward_dir, "match_updates"), batch_id=3)
+    keyless = run_sql(awkward_dir, f"select distinct * from match_updates where not ({HAS_MATCH_KEY})")
+    for matches, quarantine in (before, (job.result(), job.quarantine.read())):
+        assert_same_rows(matches, run_sql(awkward_dir, streams.STREAM_MATCH_UPSERT_SQL))
+        assert_same_rows(quarantine, keyless)
 
 
 def test_current_form(run_with_crash, awkward_dir):
@@ -94,6 +100,42 @@ def test_fixture_scoring_equals_batch_scoring(spark, run_with_crash, awkward_dir
     assert_same_rows(streamed, WinModel.load(spark, f"{tmp_path}/model").score(fixtures).select(*streamed.columns))
 
 
+def rows_on_disk(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job_type", [CurrentForm, MatchUpsert])
+def test_a_small_batch_writes_little_however_large_the_state(spark, data_root, tmp_path, job_type):
+    job, rows = job_type(spark, str(tmp_path)), read_table(spark, str(data_root / "sf0.1"), job_type.source)
+    job.apply(job.transform(rows), 0)
+    state = rows_on_disk(tmp_path)
+    job.apply(job.transform(rows.limit(40)), 1)
+    assert state > 4000 and 0 < rows_on_disk(tmp_path) - state <= 2 * 40
+
+
+def test_a_journal_keeps_few_folders_and_rewrites_rows_rarely(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "COMPACTION_FAN", 3)
+    numbers, folders = Journal(spark, str(tmp_path), "id bigint", order=["id"]), []
+    for batch_id in range(20):
+        for _ in range(2):
+            numbers.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        folders.append(len({Path(file).parent for file in numbers.read().inputFiles()}))
+    assert_same_rows(numbers.read(), [(batch_id,) for batch_id in range(20)])
+    assert (folders[8], max(folders)) == (1, 5) and rows_on_disk(tmp_path) < 3 * 20
+
+
+def test_calls_read_only_their_ranges_of_a_log_that_is_stored_once(spark, configure, data_root, tmp_path):
+    configure({BLOCK_ROWS_SETTING: 100})
+    folder = str(data_root / "sf0.001")
+    calls, log = read_tables(spark, folder, "tipster_calls", "match_log")
+    assert 0 < Scoreboard(spark, str(tmp_path), log).log.rows_for(log.limit(1)).count() <= 200
+    configure({BLOCK_ROWS_SETTING: 1000})
+    restarted = Scoreboard(spark, str(tmp_path), log)
+    assert rows_on_disk(tmp_path) == log.count()
+    restarted.apply(calls, 0)
+    assert_same_rows(restarted.result(), run_sql(folder, streams.STREAM_CALL_SCOREBOARD_SQL))
+
+
 def test_a_job_that_has_run_is_not_replayed(spark, awkward_dir, tmp_path):
     Path(tmp_path, "checkpoint").mkdir()
     with pytest.raises(FileExistsError):

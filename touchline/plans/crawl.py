@@ -1,8 +1,8 @@
 """From stored pages to the match log.
 
 The crawl goes from a league's start page to each season's standings, to each club's page, to its shooting page.
-Every step is a join for all leagues at once, over a narrow table of links. Tables are then parsed only on the
-pages that were reached, once per page however many links lead there. A batch is one club link of one season.
+Each usable fetch is parsed once, where it is read, for its links and both tables. Every step is then a join on what
+was parsed, for all leagues at once, so no HTML is shuffled. A batch is one club link of one season.
 """
 
 import logging
@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from touchline.functions.urls import name_from_url
 from touchline.operators.graph import follow_steps
-from touchline.operators.layout import spread
 from touchline.plans.page_tables import NEEDED_FIXTURE_HEADINGS, SHOOTING_HEADINGS, has_headings
-from touchline.plans.site import Site, current_crawl_links
+from touchline.plans.site import FETCH_RECENCY, Site, crawl_links, is_usable, newest_fetches
 from touchline.plans.site_graph import previous_season_edges
 from touchline.plans.staged import INGESTED, Ingest, ingested, join_shooting, report_ingest
 from touchline.sources.catalog import MATCH_COLUMNS, MATCH_SCHEMA
 from touchline.sources.csv_folder import publish_csv, read_published_csv
-from touchline.sources.html import column_position, heading_positions, headings, table_rows, with_first_tables
+from touchline.sources.html import column_position, first_tables, heading_positions, headings, table_rows
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Table, store
 
@@ -34,9 +33,6 @@ REPORT_COLUMNS = (*BATCH_KEY, "team_url", "outcome")
 # The published CSV. Its row label is the fixtures row's position, and the last three columns complete crawl order.
 CSV_SCHEMA = f"fixture_pos int, {MATCH_SCHEMA}, league_id bigint, link_pos int, shooting_pos int"
 CSV_COLUMNS = ("fixture_pos", *MATCH_COLUMNS, "league_id", "link_pos", "shooting_pos")
-# The commonest further fixtures columns get CSV columns of their own; any beyond these go into one JSON column.
-MAX_FURTHER_COLUMNS = 200
-OVERFLOW_COLUMN = "other_cells"
 
 _OPTIONAL_FIXTURE_COLUMNS = ("time", "round", "venue", "result", "gf", "ga", "opponent", "notes")
 
@@ -53,7 +49,7 @@ def crawl_site(
     leagues: DataFrame, fetches: DataFrame, seasons: Sequence[int] = DEFAULT_SEASONS, site: Site = Site()
 ) -> Crawl:
     """Follow the links for the given seasons and check every batch. Nothing missing or broken stops the crawl."""
-    return _crawl(leagues, fetches, materialize(current_crawl_links(fetches, site), "links"), seasons, site)
+    return _crawl(leagues, materialize(parse_site(fetches, site), "pages"), seasons, site)
 
 
 def build_log(
@@ -94,34 +90,37 @@ def build_log_by_season(
     """Build the match log into the table `<output_dir>/match_log`, one season per commit, and return the table.
 
     A season is complete once it is committed, and is never built again; one that was half written is built anew.
-    `stop_after` ends the run after that many seasons, to spread a long backfill over several runs.
+    `stop_after` ends the run after that many seasons, to spread a long backfill over several runs. The first run keeps
+    the parsed site at `<output_dir>/pages`. Later ones build from that, so they parse nothing and see the same site.
     """
     spark = leagues.sparkSession
     log = Table(spark, f"{output_dir}/match_log", f"league_id bigint, {MATCH_SCHEMA}", F.col("season"))
     report = Table(spark, f"{output_dir}/season_batches", partition=F.col("season"))
     complete = log.partitions()
-    pending = [season for season in dict.fromkeys(seasons) if season not in complete][:stop_after]
-    if pending:
-        links = materialize(current_crawl_links(fetches, site), "links")
-        for season in pending:
-            crawl = _crawl(leagues, fetches, links, [season], site)
-            report.replace(crawl.batches, [season])
-            log.replace(_match_rows(Crawl(report.read([season]), crawl.tables), {}), [season])
-            logger.info("season %d is complete", season)
+    pages = Table(spark, f"{output_dir}/pages")
+    for season in [season for season in dict.fromkeys(seasons) if season not in complete][:stop_after]:
+        if not pages.partitions():
+            pages.replace(parse_site(fetches, site))
+        crawl = _crawl(leagues, pages.read(), [season], site)
+        report.replace(crawl.batches, [season])
+        log.replace(_match_rows(Crawl(report.read([season]), crawl.tables), {}), [season])
+        logger.info("season %d is complete", season)
     return log.read()
 
 
-def _crawl(leagues: DataFrame, fetches: DataFrame, links: DataFrame, seasons: Sequence[int], site: Site) -> Crawl:
-    batches = materialize(_linked_batches(leagues, links, seasons, site), "batches")
-    reached = batches.select(F.explode(F.array("team_page_id", "shooting_page_id")).alias("page_id"))
-    pages = spread(fetches.select("page_id", "html"), "page_id").join(reached.distinct(), "page_id", "left_semi")
-    tables = with_first_tables(pages, {"fixtures": site.fixtures_pattern, "shooting": site.shooting_pattern})
+def parse_site(fetches: DataFrame, site: Site = Site()) -> DataFrame:
+    """Every usable fetch's `crawl_links`, its `fixtures` and `shooting` tables, and a check of each table."""
+    tables = first_tables({"fixtures": site.fixtures_pattern, "shooting": site.shooting_pattern})
     checks = {
         "fixtures_check": _check(F.col("fixtures"), NEEDED_FIXTURE_HEADINGS),
         "shooting_check": _check(F.col("shooting"), SHOOTING_HEADINGS),
     }
-    tables = materialize(tables.withColumns(checks), "tables")
+    return crawl_links(fetches.where(is_usable()), site, tables).withColumns(checks)
 
+
+def _crawl(leagues: DataFrame, tables: DataFrame, seasons: Sequence[int], site: Site) -> Crawl:
+    links = newest_fetches(tables.select("url", *FETCH_RECENCY, "team_urls", "previous_url", "shooting_url"))
+    batches = _linked_batches(leagues, materialize(links, "links"), seasons, site)
     batches = batches.join(_by_page(tables, "team_page_id", "fixtures_check"), "team_page_id", "left")
     batches = batches.join(_by_page(tables, "shooting_page_id", "shooting_check"), "shooting_page_id", "left")
     checked = batches.withColumn("outcome", _outcome())
@@ -194,16 +193,9 @@ def _match_rows(crawl: Crawl, further: dict[str, Column]) -> DataFrame:
 
 def _further_cells(crawl: Crawl) -> dict[str, Column]:
     """By CSV column name, the cells of the ingested fixtures tables that the log has no column for."""
-    taken = [*CSV_COLUMNS, OVERFLOW_COLUMN]
     tables = _by_page(crawl.tables, "team_page_id", "fixtures")
-    names = tables.select("team_page_id", F.array_except(_lower_headings(), F.lit(taken)).alias("names"))
-    names = names.join(ingested(crawl.batches), "team_page_id", "left_semi").select(F.explode("names").alias("name"))
-    commonest = names.dropna().groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_FURTHER_COLUMNS + 1)
-
-    own_columns = sorted(row["name"] for row in commonest[:MAX_FURTHER_COLUMNS])
-    further = {name: F.get("cells", column_position(F.col("names"), name)) for name in own_columns}
-    if len(commonest) > MAX_FURTHER_COLUMNS:
-        cells = F.arrays_zip(F.col("names").alias("heading"), F.col("cells").alias("text"))
-        rest = F.filter(cells, lambda cell: cell["text"].isNotNull() & ~cell["heading"].isin(taken + own_columns))
-        further[OVERFLOW_COLUMN] = F.to_json(rest)
-    return further
+    names = tables.select("team_page_id", F.array_except(_lower_headings(), F.lit(list(CSV_COLUMNS))).alias("names"))
+    names = names.join(ingested(crawl.batches), "team_page_id", "left_semi").select(F.explode("names"))
+    # The distinct headings are the CSV's schema, which the driver has to know.
+    further = sorted(name for (name,) in names.dropna().distinct().collect())
+    return {name: F.get("cells", column_position(F.col("names"), name)) for name in further}

@@ -15,7 +15,7 @@ from touchline.sources.tables import store
 
 FIELD_TYPES = {"src_index": "bigint", **MATCH_TYPES}
 CSV_SCHEMA = f"src_index bigint, {MATCH_SCHEMA}"
-LOADED_SCHEMA = f"file_id bigint, {CSV_SCHEMA}"
+LOADED_SCHEMA = f"file_id bigint, file_name string, record_no int, {CSV_SCHEMA}"
 QUARANTINE_SCHEMA = "file_id bigint, file_name string, record_no int, record string, reason string"
 
 # From narrowest to widest: a column has the widest type among its fields.
@@ -76,8 +76,8 @@ def checked_records(files: DataFrame) -> DataFrame:
 
 
 def good_records(records: DataFrame) -> DataFrame:
-    """The checked records that belong in the match table."""
-    return records.where(F.isnotnull("record_no") & F.isnull("reason")).select("file_id", *FIELD_TYPES)
+    """The checked records that belong in the match table, with their file and their number in it."""
+    return records.where(F.isnotnull("record_no") & F.isnull("reason")).drop("record", "reason")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
@@ -100,7 +100,8 @@ def inferred_column_types(files: DataFrame) -> DataFrame:
     records = csv_records(files, {"header": F.col("header")})
     fitting = F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
     cells = records.select("file_id", "header", fitting.alias("fields"))
-    cells = cells.select("file_id", "fields", F.posexplode("header").alias("pos", "column_name"))
+    # An inner explode would make Catalyst infer a filter that splits every file several times more.
+    cells = cells.select("file_id", "fields", F.posexplode_outer("header").alias("pos", "column_name"))
 
     field = F.get("fields", "pos")
     rank = F.when(spelled_as(field, INTEGER), 1).when(spelled_as(field, DECIMAL), 2).when(field != "", 3).otherwise(0)

@@ -9,7 +9,7 @@ from touchline.functions.cells import read_date, read_number
 from touchline.operators.layout import spread
 from touchline.plans.site import Site
 from touchline.sources.catalog import STATS
-from touchline.sources.html import heading_positions, headings, table_rows, with_first_tables
+from touchline.sources.html import first_tables, heading_positions, headings, read_pages, table_rows
 
 # The headings that the site gives these tables' columns. Our column names are the same in lower case.
 FIXTURE_HEADINGS = ("Date", "Time", "Comp", "Round", "Venue", "Result", "GF", "GA", "Opponent", "Attendance", "Notes")
@@ -39,7 +39,7 @@ def has_headings(table: Column, needed: Sequence[str]) -> Column:
 
 def typed_table_rows(fetches: DataFrame, pattern: str, wanted: Sequence[str]) -> DataFrame:
     """The data rows of each fetch's first table that matches the pattern, whatever its column order."""
-    tables = with_first_tables(spread(fetches.select("page_id", "html"), "page_id"), {"table": pattern})
+    tables = read_pages(spread(fetches.select("page_id", "html"), "page_id"), first_tables({"table": pattern}))
     return with_typed_cells(table_rows(tables, "table", heading_positions(F.col("table"), wanted)).drop("cells"))
 
 
@@ -57,7 +57,7 @@ def fixture_layouts(fetches: DataFrame, site: Site = Site()) -> DataFrame:
     """Each column layout of the fixtures tables: how often and when it was seen, and whether a crawl can use it."""
     table = F.col("table")
     pages = spread(fetches, "page_id").select("url", "fetched_at", "html")
-    tables = with_first_tables(pages, {"table": site.fixtures_pattern}).where(table.isNotNull())
+    tables = read_pages(pages, first_tables({"table": site.fixtures_pattern})).where(table.isNotNull())
     return tables.groupBy(F.array_join(headings(table), "|", "").alias("layout")).agg(
         F.count("*").alias("fetches"),
         F.count_distinct("url").alias("urls"),

@@ -9,7 +9,7 @@ from touchline.functions.urls import absolute_url, name_from_url
 from touchline.operators.joins import stack
 from touchline.operators.latest import latest_rows
 from touchline.operators.layout import spread
-from touchline.sources.html import first_of_class, hrefs_containing, with_elements
+from touchline.sources.html import Reader, first_of_class, hrefs_containing, read_pages, tag_elements
 
 FETCH_RECENCY = ("fetched_at", "page_id")
 
@@ -54,18 +54,18 @@ def page_directory(leagues: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def anchors(fetches: DataFrame) -> DataFrame:
     """Every anchor of every fetch as `page_id`, `pos` and `href`, which is null if the anchor has none."""
-    pages = with_elements(spread(fetches.select("page_id", "html"), "page_id"))
+    pages = read_pages(spread(fetches.select("page_id", "html"), "page_id"), tag_elements())
     return pages.select("page_id", F.posexplode("elements.href").alias("pos", "href"))
 
 
-def crawl_links(fetches: DataFrame, site: Site = Site()) -> DataFrame:
+def crawl_links(fetches: DataFrame, site: Site = Site(), *further: Reader) -> DataFrame:
     """For each fetch with a body, the links that a crawl follows from it.
 
-    `team_urls` are the club links in its first standings table, `previous_url` is its first link to the season
-    before, and `shooting_url` is its first link to a shooting log.
+    `team_urls` are the club links in its first standings table, `previous_url` is its first link to the season before,
+    and `shooting_url` is its first link to a shooting log. `further` readers add their columns in the same pass.
     """
     pages = spread(fetches.select("page_id", "url", "fetched_at", "html"), "page_id")
-    pages = with_elements(pages, "a", ("href", "class"), site.standings_table)
+    pages = read_pages(pages, tag_elements("a", ("href", "class"), site.standings_table), *further)
     links = F.col("elements")
     team_hrefs = hrefs_containing(F.filter(links, lambda link: link["in_scope"]), site.team_path)
     return pages.withColumns(

@@ -8,7 +8,7 @@ from touchline.operators.graph import follow_chains, link_depths
 from touchline.operators.joins import stack
 from touchline.operators.layout import spread
 from touchline.plans.site import Site, current_crawl_links, is_usable, newest_fetches, start_urls
-from touchline.sources.html import with_elements
+from touchline.sources.html import read_pages, tag_elements
 from touchline.sources.scratch import materialize
 
 
@@ -55,7 +55,8 @@ def page_depths(leagues: DataFrame, fetches: DataFrame, site: Site = Site()) ->
     """Each current page with the fewest site-relative links that lead to it from a start page; null if none do."""
     usable = spread(fetches.where(is_usable()).drop("status"), "page_id")
     hrefs = F.array_distinct(F.filter("elements.href", lambda href: href.startswith("/")))
-    pages = materialize(newest_fetches(with_elements(usable).withColumn("hrefs", hrefs).drop("elements")), "pages")
+    pages = read_pages(usable, tag_elements()).withColumn("hrefs", hrefs).drop("elements")
+    pages = materialize(newest_fetches(pages), "pages")
     edges = pages.select("url", F.explode("hrefs").alias("href"))
     edges = edges.select(F.col("url").alias("source"), absolute_url(site.origin, F.col("href")).alias("target"))
     depths = link_depths(start_urls(leagues).toDF("node"), edges).withColumnRenamed("node", "url")

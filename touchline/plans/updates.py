@@ -57,9 +57,7 @@ class MatchStore:
         versions = update_versions(updates)
         keyless = versions.where(~all_present(MATCH_KEY)).distinct()
         self.quarantine.append(keyless.join(self.quarantine.read(), ["origin", "origin_id"], "left_anti"))
-        keyed = versions.where(all_present(MATCH_KEY))
-        quarters = self.matches.partitions_of(keyed)
-        self.matches.merge(keyed, current_matches, quarters, changed_keys=keyed.select(*MATCH_KEY).distinct())
+        self.matches.merge(versions.where(all_present(MATCH_KEY)), MATCH_KEY, current_matches)
 
 
 def _tagged(rows: DataFrame, origin: str, id_column: str) -> DataFrame:

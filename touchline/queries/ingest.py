@@ -108,7 +108,8 @@ def load_match_csv(
     come from the table `match_files`, or from the folder `csv_dir` if one is given.
     """
     files = csv_dir or read_table(spark, data_dir, "match_files")
-    return match_files.load_files(spark, files, output_dir or scratch_folder(spark, "load")).matches
+    load = match_files.load_files(spark, files, output_dir or scratch_folder(spark, "load"))
+    return load.matches.drop("file_name", "record_no")
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def export_match_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish the match log as CSV, and return it as read back from the files.
 
     `src_index` is the unnamed first column, and `row_id` is left out. NaN and empty text come back as null;
-    everything else survives.
+    everything else survives. The folder that holds the new files is logged.
     """
     output_dir = output_dir or scratch_folder(spark, "export")
     match_files.export_log(read_table(spark, data_dir, "match_log"), output_dir)

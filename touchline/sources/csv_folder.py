@@ -1,5 +1,6 @@
 """Folders of headed CSV files with one layout, whose first column is an unnamed row label."""
 
+import logging
 from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.sources.commits import published_folder, publishing
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting with LF line ends; nothing is trimmed.
 _DIALECT = {
     "header": True,
@@ -36,6 +39,7 @@ def publish_csv(rows: DataFrame, path: str) -> str:
     writer = fields.toDF(*names).write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
     with publishing(rows.sparkSession, path) as folder:
         writer.csv(folder)
+    logger.info("the current CSV files are in %s", folder)
     return folder
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.layout import spread, task_count
+from touchline.sources.commits import Commits, published_folder
+
+MAX_UNSHARED_FILE_BYTES = 8 << 20
 
 _RECORDS_PER_RUN = 1_000
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -24,7 +27,12 @@ _FIELD_PARTS = rf'(?:"({_INSIDE_QUOTES})")?+([^,]*+),'
 
 
 def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `*.csv` file under a folder as `file_id`, `file_name` and `csv_text`. The id is a hash of the path."""
+    """Every `*.csv` file under a folder as `file_id`, `file_name` and `csv_text`. The id is a hash of the path.
+
+    Of a folder that this library published to, only the current files are read.
+    """
+    if Commits(spark, folder).latest():
+        folder = published_folder(spark, folder)
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.col("_metadata.file_path")
     return files.select(F.xxhash64(path).alias("file_id"), path.alias("file_name"), F.col("value").alias("csv_text"))
@@ -35,19 +43,26 @@ def csv_records(files: DataFrame, from_header: Mapping[str, Column]) -> DataFram
 
     The last three are null in the one row that a file without records gives. The `from_header` columns are
     computed once per file, from the lower-cased names in `header`. A leading byte order mark and empty lines are
-    ignored. Records are dealt out in runs before they are split, so a huge file is shared among many tasks.
+    ignored. A file is parsed where it is read; only the records of an oversized one are dealt out among many tasks.
     """
+    oversized = F.zeroifnull(F.octet_length("csv_text")) > MAX_UNSHARED_FILE_BYTES
+    records = _records(spread(files, "file_id").where(~oversized), from_header)
+    if not files.where(oversized).isEmpty():
+        run = F.expr(f"record_no div {_RECORDS_PER_RUN}")
+        shared = _records(files.where(oversized), from_header).repartition(task_count(files), "file_id", run)
+        records = records.unionByName(shared)
+    return records.withColumns({"record_no": F.col("record_no") + 1, "fields": _split_fields(F.col("record"))})
+
+
+def _records(files: DataFrame, from_header: Mapping[str, Column]) -> DataFrame:
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     later_lines = F.posexplode_outer(F.slice("lines", 2, F.array_size("lines"))).alias("record_no", "record")
     return (
-        spread(files, "file_id")
-        .withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
+        files.withColumn("lines", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
         .withColumn("header", _split_fields(F.lower(F.get("lines", 0))))
         .withColumns(dict(from_header))
         .select("file_id", "file_name", *from_header, later_lines)
-        .repartition(task_count(files), "file_id", F.expr(f"record_no div {_RECORDS_PER_RUN}"))
-        .withColumns({"record_no": F.col("record_no") + 1, "fields": _split_fields(F.col("record"))})
     )
 
 

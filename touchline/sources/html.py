@@ -6,12 +6,13 @@ columns and typing cells are Spark expressions. Rows with null `html` are left o
 
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from touchline.sources import markup
 
@@ -20,20 +21,47 @@ _TABLE_TYPE = "struct<header: array<array<string>>, rows: array<array<string>>>"
 _PAGES_AT_ONCE = 64
 
 
-def with_elements(
-    pages: DataFrame, tag: str = "a", attributes: Sequence[str] = ("href",), scope: str | None = None
-) -> DataFrame:
-    """Replace `html` with `elements`: the page's `tag` elements in document order, hidden ones included.
+class Reader(NamedTuple):
+    """The `columns` that `read` makes of one page's markup, as a schema and as values by name."""
+
+    columns: str
+    read: Callable[[str], dict]
+
+
+def read_pages(pages: DataFrame, *readers: Reader) -> DataFrame:
+    """Replace `html` with the columns of all the readers, in one pass through Python."""
+    added = StructType.fromDDL(", ".join(reader.columns for reader in readers))
+    arrow_type = to_arrow_type(added)
+
+    def read(html: str) -> dict:
+        return {name: value for reader in readers for name, value in reader.read(html).items()}
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+                piece = batch.slice(start, _PAGES_AT_ONCE)
+                values = pa.array([read(html.as_py()) for html in piece["html"]], arrow_type)
+                for field, column in zip(arrow_type, values.flatten()):
+                    piece = piece.append_column(field, column)
+                yield piece.drop_columns("html")
+
+    schema = StructType([*pages.drop("html").schema, *added])
+    return pages.where(F.col("html").isNotNull()).mapInArrow(read_batches, schema)
+
+
+def tag_elements(tag: str = "a", attributes: Sequence[str] = ("href",), scope: str | None = None) -> Reader:
+    """Reads `elements`: the page's `tag` elements in document order, hidden ones included.
 
     Each has the requested attributes (null where absent) and `in_scope`, which says whether it lies inside the
     first element that matches `scope`, a selector of the form `tag` or `tag.class`.
     """
 
-    def read(html: str) -> list[tuple]:
-        return [(*map(found.get, attributes), in_scope) for found, in_scope in markup.elements(html, tag, scope)]
+    def read(html: str) -> dict:
+        found = markup.elements(html, tag, scope)
+        return {"elements": [(*map(values.get, attributes), in_scope) for values, in_scope in found]}
 
     fields = "".join(f"`{name}`: string, " for name in attributes)
-    return _read_pages(pages, read, "elements", f"array<struct<{fields}in_scope: boolean>>")
+    return Reader(f"elements array<struct<{fields}in_scope: boolean>>", read)
 
 
 def first_of_class(elements: Column, css_class: str) -> Column:
@@ -46,17 +74,17 @@ def hrefs_containing(elements: Column, text: str) -> Column:
     return F.filter(elements["href"], lambda href: href.contains(text))
 
 
-def with_all_tables(pages: DataFrame) -> DataFrame:
-    """Replace `html` with `tables`: every visible table, as its `header` rows and its data `rows`."""
+def all_tables() -> Reader:
+    """Reads `tables`: every visible table, as its `header` rows and its data `rows`."""
 
-    def read(html: str) -> list[tuple]:
-        return [(header, rows) for _, header, rows in markup.tables(html)]
+    def read(html: str) -> dict:
+        return {"tables": [(header, rows) for _, header, rows in markup.tables(html)]}
 
-    return _read_pages(pages, read, "tables", f"array<{_TABLE_TYPE}>")
+    return Reader(f"tables array<{_TABLE_TYPE}>", read)
 
 
-def with_first_tables(pages: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Replace `html` with one column per entry `name: pattern`: the first table whose text matches, or null."""
+def first_tables(patterns: Mapping[str, str]) -> Reader:
+    """Reads one column per entry `name: pattern`: the first visible table whose text matches, or null."""
 
     def read(html: str) -> dict[str, tuple]:
         found: dict[str, tuple] = {}
@@ -68,8 +96,7 @@ def with_first_tables(pages: DataFrame, patterns: Mapping[str, str]) -> DataFram
                 break
         return found
 
-    fields = ", ".join(f"`{name}`: {_TABLE_TYPE}" for name in patterns)
-    return _read_pages(pages, read, "_tables", f"struct<{fields}>").select("*", "_tables.*").drop("_tables")
+    return Reader(", ".join(f"`{name}` {_TABLE_TYPE}" for name in patterns), read)
 
 
 def headings(table: Column) -> Column:
@@ -105,7 +132,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     """
     place = [*(name for name in pages.columns if name != "html"), "table_pos"]
     table = F.col("table")
-    tables = with_all_tables(pages).select("*", F.posexplode("tables").alias("table_pos", "table"))
+    tables = read_pages(pages, all_tables()).select("*", F.posexplode("tables").alias("table_pos", "table"))
     titled = tables.select(
         *place,
         F.when(F.size(table["header"]) > 1, table["header"][0]).alias("outer"),
@@ -122,18 +149,3 @@ def table_cells(pages: DataFrame) -> DataFrame:
         F.get("inner", "col_pos").alias("heading"),
         "cell_text",
     )
-
-
-def _read_pages(pages: DataFrame, read: Callable[[str], object], name: str, data_type: str) -> DataFrame:
-    field = StructField(name, DataType.fromDDL(data_type))
-    arrow_type = to_arrow_type(field.dataType)
-
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
-                piece = batch.slice(start, _PAGES_AT_ONCE)
-                values = pa.array([read(html.as_py()) for html in piece["html"]], arrow_type)
-                yield piece.append_column(name, values).drop_columns("html")
-
-    schema = StructType([*pages.drop("html").schema, field])
-    return pages.where(F.col("html").isNotNull()).mapInArrow(read_batches, schema)

@@ -1,6 +1,6 @@
 """Stored Parquet tables whose every change is one commit."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +18,7 @@ class Table:
     `partition` computes a non-null integer with few distinct values from a row: a season, a quarter, a bucket.
     With a declared `schema`, a table that was never written reads as empty.
 
-    A write that carries the `batch_id` of a micro-batch is skipped if the table already holds that batch. This
+    An append that carries the `batch_id` of a micro-batch is skipped if the table already holds that batch. This
     is what makes the streaming jobs exactly-once when a batch is run again after a stop.
     """
 
@@ -37,51 +37,39 @@ class Table:
         """The partitions that these rows belong in."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as committed now. Later commits don't change the result."""
+    def read(self, partitions: Collection[int] | None = None, newest: int | None = None) -> DataFrame:
+        """The table as committed now, or some of its partitions, or only its `newest` appends."""
         state = self._state()
         schema = StructType.fromJson(state["schema"]) if state["schema"] else self._schema
         if schema is None:
             raise FileNotFoundError(f"no table is stored at {self._path}")
         parts = state["folders"] if partitions is None else map(str, partitions)
-        folders = [f"{self._path}/{folder}" for part in parts for folder in state["folders"].get(part, [])]
+        folders = [folder for part in parts for folder in state["folders"].get(part, [])[:newest]]
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*folders)
+        return self._spark.read.schema(schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
         """Make the rows the content of the table, or of the given partitions, to which they must belong."""
         state = self._state()
         kept = {} if partitions is None else state["folders"] | {str(part): [] for part in partitions}
+        self._commit(rows, state | {"folders": kept}, None)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, absorbed: int = 0) -> None:
+        """Add the rows to the table, in place of that many of the newest appends if they have `absorbed` those."""
+        state = self._state()
+        kept = {part: folders[absorbed:] for part, folders in state["folders"].items()}
         self._commit(rows, state | {"folders": kept}, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add the rows to the table."""
-        self._commit(rows, self._state(), batch_id)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: Collection[int],
-        batch_id: int | None = None,
-        changed_keys: DataFrame | None = None,
-    ) -> None:
-        """Rewrite only the partitions that the changes touch, as `combine` of their rows and the changes.
-
-        Given the `changed_keys`, stored rows with other keys bypass `combine`. When the keys are few enough to
-        broadcast, those rows are then copied without being shuffled.
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that the changes touch, with `combine` of the changes and their keys' rows.
+
+        When the changed keys are few enough to broadcast, all other rows are copied without being shuffled.
         """
-        if not partitions:
-            return
-        stored = self.read(partitions)
-        if changed_keys is None:
-            merged = combine(stored.unionByName(changes))
-        else:
-            contested = stored.join(changed_keys, changed_keys.columns, "left_semi")
-            unchanged = stored.join(changed_keys, changed_keys.columns, "left_anti")
-            merged = unchanged.unionByName(combine(contested.unionByName(changes)))
-        self.replace(merged, partitions, batch_id)
+        if partitions := self.partitions_of(changes):
+            stored, changed = self.read(partitions), changes.select(*keys).distinct()
+            contested = stored.join(changed, list(keys), "left_semi").unionByName(changes)
+            self.replace(stored.join(changed, list(keys), "left_anti").unionByName(combine(contested)), partitions)
 
     def _state(self) -> dict:
         return self._commits.latest() or {"schema": None, "batch_id": -1, "folders": {}}
@@ -96,7 +84,7 @@ class Table:
         if self._schema:
             rows = rows.to(self._schema)
         for part, folder in self._write(rows).items():
-            state["folders"].setdefault(part, []).append(folder)
+            state["folders"].setdefault(part, []).insert(0, folder)
         self._commits.add(state | {"schema": rows.schema.jsonValue()})
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

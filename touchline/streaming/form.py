@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.values import hash_bucket
 from touchline.operators.joins import stack
 from touchline.operators.latest import latest_rows
 from touchline.plans.form import FORM_MATCHES, HISTORY_COLUMNS, MATCH_ORDER, form_of
 from touchline.sources.catalog import STATS
-from touchline.sources.tables import Table
 from touchline.streaming.job import StreamJob
+from touchline.streaming.journal import Journal
 
 _MATCH_TYPE = "struct<date: date, row_id: bigint, " + ", ".join(f"{stat}: double" for stat in STATS) + ">"
 
@@ -17,16 +16,15 @@ _MATCH_TYPE = "struct<date: date, row_id: bigint, " + ", ".join(f"{stat}: double
 class CurrentForm(StreamJob):
     """Keeps a count and the latest three matches per team, which is all that form needs however late rows come.
 
-    A batch is reduced to that same shape before it meets the table, so a hot team costs no more than another. Only
-    the `buckets` of the batch's teams are rewritten; their number must not change after the first run.
+    A batch is reduced to that same shape before it is stored, so a hot team costs no more than another.
     """
 
     source = "match_log"
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"team string, matches_seen bigint, latest array<{_MATCH_TYPE}>"
-        self.teams = Table(spark, f"{folder}/teams", schema, hash_bucket(F.col("team"), buckets))
+        self.teams = Journal(spark, f"{folder}/teams", schema, _one_row_per_team)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(*HISTORY_COLUMNS).dropna(subset=["team", "date"])
@@ -35,7 +33,7 @@ class CurrentForm(StreamJob):
         counts = batch.groupBy("team").agg(F.count("*").alias("matches_seen"))
         latest = latest_rows(batch, ["team"], MATCH_ORDER, FORM_MATCHES)
         latest = latest.select("team", F.array(F.struct(*MATCH_ORDER, *STATS)).alias("latest"))
-        self.teams.merge(stack([counts, latest]), _one_row_per_team, self.teams.partitions_of(batch), batch_id)
+        self.teams.append(stack([counts, latest]), batch_id)
 
     def result(self) -> DataFrame:
         latest = F.col("latest")
@@ -44,7 +42,7 @@ class CurrentForm(StreamJob):
 
 
 def _one_row_per_team(parts: DataFrame) -> DataFrame:
-    """A team has at most three stored and three new matches here, so the collected list is bounded."""
+    """A team has at most three matches in each folder of the journal, so the collected list is bounded."""
     newest_first = F.sort_array(F.flatten(F.collect_list("latest")), asc=False)
     return parts.groupBy("team").agg(
         F.sum("matches_seen").alias("matches_seen"), F.slice(newest_first, 1, FORM_MATCHES).alias("latest")

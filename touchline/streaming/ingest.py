@@ -3,25 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import quarter_number, utc_week_start
 from touchline.functions.values import all_present
+from touchline.operators.latest import latest_rows
 from touchline.operators.layout import spread
 from touchline.plans import match_files
 from touchline.plans.page_tables import typed_cell
 from touchline.plans.site import Site, is_usable, newest_fetches
 from touchline.sources.catalog import MATCH_KEY, SCHEMAS
-from touchline.sources.html import heading_positions, with_first_tables
+from touchline.sources.html import first_tables, heading_positions, read_pages
 from touchline.sources.scratch import cached
-from touchline.sources.tables import Table
 from touchline.streaming.job import StreamJob
+from touchline.streaming.journal import Journal
 
 
 class PageIngest(StreamJob):
     """Keeps the fixtures on each URL's current page.
 
     The table has one row per URL, with the fixtures as an array, so a newer page replaces them all, and a page
-    without fixtures still keeps older fetches out. It is partitioned by the week of the fetch, so a batch
-    rewrites only its own weeks and those of the pages that it replaces, never the archive.
+    without fixtures still keeps older fetches out.
     """
 
     source = "site_pages"
@@ -34,7 +33,7 @@ class PageIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, site: Site = Site()):
         super().__init__(spark, folder)
         self.site = site
-        self.pages = Table(spark, f"{folder}/pages", self._SCHEMA, F.unix_date(utc_week_start(F.col("fetched_at"))))
+        self.pages = Journal(spark, f"{folder}/pages", self._SCHEMA, newest_fetches)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def fixture(cells: Column) -> Column:
@@ -42,15 +41,12 @@ class PageIngest(StreamJob):
             return F.struct(*(typed_cell(name, F.get(cells, F.col("at")[name])).alias(name) for name in names))
 
         usable = spread(batch, "page_id").where(is_usable())
-        tables = with_first_tables(usable, {"table": self.site.fixtures_pattern})
+        tables = read_pages(usable, first_tables({"table": self.site.fixtures_pattern}))
         positions = (at.alias(name) for name, at in heading_positions(F.col("table"), self._HEADINGS).items())
         pages = tables.withColumn("at", F.struct(*positions)).select(
             "url", "fetched_at", "page_id", F.transform("table.rows", fixture).alias("fixtures")
         )
-        urls = batch.select("url").distinct()
-        replaced = self.pages.read().join(urls, "url", "left_semi")
-        weeks = self.pages.partitions_of(batch.select("fetched_at").union(replaced.select("fetched_at")))
-        self.pages.merge(pages, newest_fetches, weeks, batch_id, changed_keys=urls)
+        self.pages.append(pages, batch_id)
 
     def result(self) -> DataFrame:
         rows = self.pages.read().select("url", F.posexplode("fixtures").alias("row_pos", "fixture"), "page_id")
@@ -65,9 +61,9 @@ class CsvIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.matches = Table(spark, f"{folder}/matches", match_files.LOADED_SCHEMA)
-        self.quarantine = Table(spark, f"{folder}/quarantine", match_files.QUARANTINE_SCHEMA)
-        self.receipts = Table(spark, f"{folder}/receipts", self._RECEIPT_SCHEMA)
+        self.matches = Journal(spark, f"{folder}/matches", match_files.LOADED_SCHEMA)
+        self.quarantine = Journal(spark, f"{folder}/quarantine", match_files.QUARANTINE_SCHEMA)
+        self.receipts = Journal(spark, f"{folder}/receipts", self._RECEIPT_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(match_files.checked_records(batch)) as records:
@@ -83,34 +79,34 @@ class CsvIngest(StreamJob):
 class MatchUpsert(StreamJob):
     """Keeps the newest version of every match and counts its distinct versions.
 
-    The ids already counted are kept in a table beside the matches, partitioned by the same quarters, so a batch
-    reads and rewrites only the quarters of its own matches. Rows with a null key go to quarantine.
+    The ids of all versions are kept beside the matches, and rows with a null key go to quarantine. All three tables
+    fold repeats away, so a batch never has to read them, and a repeated delivery changes nothing.
     """
 
     source = "match_updates"
+    _VERSION_SCHEMA = "team string, date date, opponent string, update_id bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        quarter = quarter_number(F.col("date"))
-        self.matches = Table(spark, f"{folder}/matches", f"{SCHEMAS[self.source]}, versions bigint", quarter)
-        self.counted = Table(spark, f"{folder}/counted", "update_id bigint, date date", quarter)
-        self.quarantine = Table(spark, f"{folder}/quarantine", SCHEMAS[self.source])
+        self.matches = Journal(spark, f"{folder}/matches", SCHEMAS[self.source], _newest_versions)
+        self.versions = Journal(spark, f"{folder}/versions", self._VERSION_SCHEMA, lambda ids: ids.distinct())
+        self.quarantine = Journal(spark, f"{folder}/quarantine", SCHEMAS[self.source], _one_per_delivery)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantine.append(batch.where(~all_present(MATCH_KEY)), batch_id)
-        keyed = batch.where(all_present(MATCH_KEY))
-        quarters = self.matches.partitions_of(keyed)
-        new = keyed.distinct().join(self.counted.read(quarters), "update_id", "left_anti")
-        keys = keyed.select(*MATCH_KEY).distinct()
-        # In this order, a batch that stopped between the two commits still finds its ids uncounted.
-        self.matches.merge(new.withColumn("versions", F.lit(1)), _newest_with_versions, quarters, batch_id, keys)
-        self.counted.append(keyed.select("update_id", "date").distinct(), batch_id)
+        keyed = all_present(MATCH_KEY)
+        self.quarantine.append(batch.where(~keyed), batch_id)
+        self.versions.append(batch.where(keyed), batch_id)
+        self.matches.append(batch.where(keyed), batch_id)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        matches = self.matches.read()
+        counts = self.versions.read().groupBy(*MATCH_KEY).agg(F.count("*").alias("versions"))
+        return matches.join(counts, list(MATCH_KEY)).select(*matches.columns, "versions")
 
 
-def _newest_with_versions(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*rows.drop("versions").columns), F.struct("scraped_at", "update_id"))
-    matches = rows.groupBy(*MATCH_KEY).agg(newest.alias("newest"), F.sum("versions").alias("versions"))
-    return matches.select("newest.*", "versions")
+def _newest_versions(updates: DataFrame) -> DataFrame:
+    return latest_rows(updates, MATCH_KEY, ["scraped_at", "update_id"])
+
+
+def _one_per_delivery(updates: DataFrame) -> DataFrame:
+    return latest_rows(updates, ["update_id"], ["scraped_at"])
