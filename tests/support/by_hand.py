@@ -187,15 +187,31 @@ def crawl_batch_report(data_dir):
     return [(league["league_id"], *batch[:4]) for league, *batch in _batches(data_dir)]
 
 
-def build_match_log(data_dir):
-    """In crawl order within each league."""
+def _crawled(data_dir):
+    """Each log row with its fixtures cells, in crawl order within each league."""
     for league, season, _, url, _, fixtures, shooting in _batches(data_dir):
         for fixture in fixtures:
             cells = {heading.lower(): text for heading, text in fixture.items() if heading}
             for shots in shooting:
                 if fixture["Date"] == shots["Date"] and fixture["Comp"] == league["comp"]:
                     own = [_typed(name, cells.get(name)) for name in FROM_FIXTURES]
-                    yield league["league_id"], *own, *(_typed(name, shots[name]) for name in SHOTS), season, _team(url)
+                    own += [_typed(name, shots[name]) for name in SHOTS]
+                    yield (league["league_id"], *own, season, _team(url)), cells
+
+
+def build_match_log(data_dir):
+    return [row for row, _ in _crawled(data_dir)]
+
+
+def chosen_stats_form(data_dir, further=("poss", "attendance")):
+    numbered = enumerate(sorted(_crawled(data_dir), key=lambda match: match[0][0]))
+    histories = defaultdict(list)
+    for row_id, (row, cells) in sorted(numbered, key=lambda match: match[1][0][1] or datetime.date.max):
+        league_id, date, *_, sot, _, _, _, _, season, team = row
+        previous = histories[team][-3:]
+        if len(previous) == 3 and all(None not in values for values in previous):
+            yield row_id, league_id, season, team, date, *(sum(values) / 3 for values in zip(*previous))
+        histories[team].append([sot, *(_typed("attendance", cells.get(name)) for name in further)])
 
 
 def resume_match_log_build(data_dir):

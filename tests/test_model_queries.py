@@ -1,22 +1,28 @@
 """The queries that train forests: exactly the right rows, consistent scores, and skill on held-out matches."""
 
-from collections import defaultdict
+import datetime
+from collections import Counter, defaultdict
+from operator import itemgetter
 
 import pandas as pd
 import pytest
 
 from tests.support import awkward_tables, by_hand
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from touchline.models.forest import ForestSettings
+from touchline.plans.backtest import MONTHLY_CUTOFFS, compare_sides, count_agreements, report
 from touchline.plans.features import ALL_PREDICTORS
 from touchline.plans.flow import csv_to_outcomes
 from touchline.queries import models, streams
 from touchline.queries.form import FORM_AGAINST_OPPONENT_SQL, UPCOMING_FIXTURE_FORM_SQL
-from touchline.queries.sql_parts import FORM, WIN
+from touchline.queries.ingest import export_match_csv
+from touchline.queries.sql_parts import FORM, NAMED_LOG, WIN
 from touchline.sources.catalog import MATCH_COLUMNS, read_table
 from touchline.sources.tables import Table
 
 # Fewer rows than this say too little about a model's skill.
 ENOUGH_ROWS = 2000
+SMALL = ForestSettings(trees=5, max_depth=4)
 PAST, FUTURE = "date < '2022-01-01'", "date > '2022-01-01'"
 
 
@@ -34,6 +40,24 @@ def assert_sound_scores(scored, least_area: float | None = None) -> pd.DataFrame
     return frame
 
 
+def precision_of(frame: pd.DataFrame) -> float:
+    called = frame.loc[frame["predicted"] == 1, "actual"]
+    return float(called.mean()) if len(called) else 0.0
+
+
+def assert_scores_per(key: str, frame: pd.DataFrame, scores: Table) -> None:
+    expected = [(value, len(rows), precision_of(rows)) for value, rows in frame.groupby(key)]
+    assert_same_rows(scores.read().select(key, "test_rows", "win_precision"), expected)
+
+
+def pairs_of(predictions, folder: str) -> list[tuple]:
+    short_names = {alias["team"]: alias["short_name"] for alias in by_hand.table(folder, "team_aliases")}
+    sides, naming = predictions.collect(), defaultdict(list)
+    for y in sides:
+        naming[y.date, y.opponent].append(y)
+    return [(x, y) for x in sides for y in naming[x.date, short_names.get(x.team, x.team)]]
+
+
 def assert_home_is_favoured(frame: pd.DataFrame) -> None:
     if len(frame) >= 500:
         chances = frame.groupby("venue")["win_chance"].mean()
@@ -85,18 +109,92 @@ def test_pages_to_agreed_winners(spark, model_dir, tmp_path):
 
     [totals] = found.collect()
     assert totals[:4] == (len(log), *split, *pairs)
-    assert totals.agreed_wins + totals.agreed_non_wins <= totals.pairs and 0 <= totals.win_precision <= 1
+    predictions = Table(spark, f"{tmp_path}/flow/predictions").read()
+    outcomes = Counter(x.actual for x, y in pairs_of(predictions, model_dir) if x.predicted > y.predicted)
+    assert totals[4:] == (outcomes[1], outcomes[0], pytest.approx(precision_of(predictions.toPandas())))
     aliases = read_table(spark, model_dir, "team_aliases")
     assert_same_rows(csv_to_outcomes(f"{tmp_path}/flow/matches", aliases, f"{tmp_path}/again"), [totals])
 
 
+def test_pairs_and_outcomes_of_a_hand_worked_case(spark, tmp_path):
+    """Delta Town lacks its alias, and the last row lacks its other side."""
+    matches = [(8, "Alpha United", "Beta", 1, 1), (8, "Beta", "Alpha Utd", 0, 0), (15, "Beta", "Gamma", 0, 1)]
+    matches += [(15, "Gamma", "Beta", 0, 0), (22, "Delta Town", "Gamma", 1, 1), (22, "Gamma", "Delta", 0, 0)]
+    matches += [(29, "Alpha United", "Gamma", 1, 0)]
+    scored = spark.createDataFrame(
+        [(row_id, datetime.date(2022, 1, day), *rest) for row_id, (day, *rest) in enumerate(matches)],
+        "row_id bigint, date date, team string, opponent string, actual int, predicted int",
+    )
+    aliases = spark.createDataFrame([("Alpha United", "Alpha Utd")], "team string, short_name string")
+    result = report(scored, [], str(tmp_path))
+    assert_same_rows(result.confusion, [(0, 3, 1), (1, 1, 2)])
+    assert_same_rows(result.scores.select("accuracy", "win_precision"), [(5 / 7, 2 / 3)])
+    paired, counted = (way(result.predictions, aliases, str(tmp_path)) for way in (compare_sides, count_agreements))
+    assert_same_rows(paired.pairs.select("row_id_x", "row_id_y"), [(0, 1), (1, 0), (2, 3), (3, 2), (5, 4)])
+    assert_same_rows(counted.pairs.select("row_id", "pairs"), enumerate([1, 1, 1, 1, 0, 1, 0]))
+    for agreement in (paired, counted):
+        assert_same_rows(agreement.outcomes, [(0, 1), (1, 1)])
+
+
+def test_opponent_form_backtest(spark, model_dir):
+    found = models.opponent_form_backtest(spark, model_dir)
+    rivals = f"""with {NAMED_LOG} select x.row_id, min(y.row_id) as rival_row_id
+        from named_log x join named_log y on x.date = y.date and x.opponent = y.new_team group by all"""
+    rival_form = "select row_id as rival_row_id, sh_rolling as shots from form"
+    joined = f"form join ({rivals}) using (row_id) join ({rival_form}) using (rival_row_id)"
+    expected = on_form(model_dir, f"select row_id, rival_row_id, {WIN}, shots from {joined} where {FUTURE}")
+    assert_same_rows(found.drop("predicted", "win_chance"), [row[:3] for row in expected])
+    frame = assert_sound_scores(found, 0.6)
+    shots = frame["row_id"].map({row[0]: row[3] for row in expected})
+    assert len(frame) < ENOUGH_ROWS or frame["win_chance"].corr(shots) < -0.2
+
+
+def test_csv_to_agreed_winners(spark, model_dir, tmp_path):
+    found = models.csv_to_agreed_winners(spark, model_dir, f"{tmp_path}/flow")
+    loaded = sorted(by_hand.load_match_csv(model_dir), key=lambda row: row[0])
+    log = [dict(zip(MATCH_COLUMNS, row[2:]), row_id=row_id, src_index=row[0]) for row_id, row in enumerate(loaded)]
+    select = f"select row_id, src_index, date, team, opponent, {WIN} from form where {FUTURE}"
+    expected = on_form(awkward_tables.write_tables(tmp_path, {"match_log": log}), select)
+    assert_same_rows(found.select(found.columns[:6]), expected)
+    assert_sound_scores(found, 0.58)
+
+    pairs = pairs_of(found, model_dir)
+    agreed = [x for x, y in pairs if x.predicted > y.predicted]
+    assert Counter(dict(tuples(found.select("row_id", "pairs")))) == Counter(x.row_id for x, _ in pairs)
+    assert Counter(dict(tuples(found.select("row_id", "agreed_pairs")))) == Counter(x.row_id for x in agreed)
+    assert_same_rows(Table(spark, f"{tmp_path}/flow/outcomes").read(), Counter(x.actual for x in agreed).items())
+
+
+def test_an_export_predicts_the_matches_of_its_log(spark, data_root, tmp_path):
+    """With one row per team and day, form does not depend on the order in which the files hold the rows."""
+    folder = str(data_root / "sf0.001")
+    log = run_sql(folder, "from match_log where team != '' qualify count(*) over (partition by team, date) = 1")
+    tables = {"match_log": log.to_pylist(), "team_aliases": by_hand.table(folder, "team_aliases")}
+    folder = awkward_tables.write_tables(tmp_path, tables)
+    for _ in range(2):
+        export_match_csv(spark, folder, f"{tmp_path}/export")
+    found = models.csv_to_agreed_winners(spark, folder, settings=SMALL, csv_dir=f"{tmp_path}/export")
+    pairs = f"(select count(*) from ({FORM_AGAINST_OPPONENT_SQL}) where row_id_x = row_id)"
+    expected = on_form(folder, f"select date, team, {WIN}, {pairs} from form where {FUTURE}")
+    assert len(expected) > 100
+    assert_same_rows(found.select("date", "team", "actual", "pairs"), expected)
+
+
 def test_walk_forward_backtest(spark, model_dir, tmp_path):
     found = models.walk_forward_backtest(spark, model_dir, str(tmp_path))
     months = f"{FUTURE} and date < '2022-05-01' and day(date) > 1"
     expected = on_form(model_dir, f"select row_id, date_trunc('month', date)::date, {WIN} from form where {months}")
     assert_same_rows(found.select("row_id", "cutoff", "actual"), expected)
-    sizes = assert_sound_scores(found, 0.58)["cutoff"].value_counts().to_dict()
-    assert dict(tuples(Table(spark, f"{tmp_path}/scores").read().select("cutoff", "test_rows"))) == sizes
+    assert_scores_per("cutoff", assert_sound_scores(found, 0.58), Table(spark, f"{tmp_path}/scores"))
+
+
+def test_each_month_of_a_walk_has_the_forest_of_its_own_cutoff(spark, data_root):
+    folder, (first, *_, last) = str(data_root / "sf0.001"), MONTHLY_CUTOFFS
+    walk = models.walk_forward_backtest(spark, folder, settings=SMALL)
+    for cutoff in (first, last):
+        month = dict(tuples(walk.where(walk["cutoff"] == cutoff).select("row_id", "win_chance")))
+        alone = models.form_backtest(spark, folder, cutoff=cutoff, settings=SMALL).select("row_id", "win_chance")
+        assert month and month.items() <= set(tuples(alone))
 
 
 def test_per_competition_backtest(spark, model_dir, tmp_path):
@@ -105,8 +203,7 @@ def test_per_competition_backtest(spark, model_dir, tmp_path):
     select = f"select row_id, comp, {WIN}, {has_past} from form where comp is not null qualify {FUTURE}"
     assert_same_rows(found.drop("predicted", "win_chance"), on_form(model_dir, select))
     assert set(tuples(found.where("not has_model").select("predicted", "win_chance"))) <= {(None, None)}
-    sizes = assert_sound_scores(found.where("has_model"), 0.58)["comp"].value_counts().to_dict()
-    assert dict(tuples(Table(spark, f"{tmp_path}/scores").read().select("comp", "test_rows"))) == sizes
+    assert_scores_per("comp", assert_sound_scores(found.where("has_model"), 0.58), Table(spark, f"{tmp_path}/scores"))
 
 
 def test_predictor_set_comparison(spark, model_dir):
@@ -172,6 +269,24 @@ def test_score_upcoming_fixtures_and_their_agreed_winners(spark, model_dir, tmp_
     assert_same_rows(winners, expected)
 
 
+def test_stored_predictions_are_settled_by_the_latest_scrape(spark, data_dir, tmp_path):
+    scored = models.score_upcoming_fixtures(spark, data_dir, str(tmp_path), SMALL)
+    scores = {fixture_id: rest for fixture_id, *rest in tuples(scored)}
+    updates = sorted(by_hand.table(data_dir, "match_updates"), key=itemgetter("scraped_at", "update_id"))
+    match = itemgetter("team", "date", "opponent")
+    latest, expected = {match(update): update for update in updates if None not in match(update)}, []
+    for fixture in by_hand.table(data_dir, "upcoming_fixtures"):
+        update, (has_form, predicted, chance) = latest.get(match(fixture), {}), scores[fixture["fixture_id"]]
+        actual = None if update.get("result") is None else int(update["result"] == "W")
+        status = "unscored" if not has_form else "pending" if actual is None else "settled"
+        correct = predicted == actual if status == "settled" else None
+        expected.append((fixture["fixture_id"], update.get("update_id"), status, actual, predicted, chance, correct))
+    assert_same_rows(models.settle_fixture_predictions(spark, data_dir, str(tmp_path)), expected)
+    settled = [row[-1] for row in expected if row[2] == "settled"]
+    reported = Table(spark, f"{tmp_path}/settlement/scores").read().select("test_rows", "accuracy")
+    assert_same_rows(reported, [(len(settled), sum(settled) / len(settled) if settled else None)])
+
+
 def test_stream_fixture_scoring(spark, model_dir):
     found = streams.stream_fixture_scoring(spark, model_dir)
     expected = run_sql(model_dir, "select fixture_id, team, venue from upcoming_fixtures")

@@ -1,5 +1,7 @@
 """The forests themselves, on rows with a known answer."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,11 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, tuples
 from touchline.models.forest import ForestSettings, fit_forest
 from touchline.models.group_forests import score_by_group
-from touchline.models.small_forest import win_chances
+from touchline.models.small_forest import grow_trees, win_chances
 from touchline.operators.blocks import BLOCK_ROWS_SETTING
-from touchline.plans.backtest import backtest
+from touchline.plans.backtest import backtest, backtest_both_sides, backtest_features
 from touchline.plans.features import ALL_PREDICTORS, CUTOFF, feature_matrix
-from touchline.sources.catalog import read_table
+from touchline.sources.catalog import read_table, read_tables
 
 SMALL = ForestSettings(trees=10, max_depth=4)
 GROWTH = {"trees": 50, "max_depth": 10, "min_leaf_rows": 5, "bins": 32, "seed": 1}
@@ -43,14 +45,15 @@ def test_a_forest_copes_with_no_rows_or_one_class(rows, kept, chance):
 def test_the_small_forest_learns_an_interaction():
     points = np.random.default_rng(0).random((2000, 4))
     wins = (points[:, 0] > 0.5) ^ (points[:, 1] > 0.3)
-    chances = win_chances(points[:1500], wins[:1500], points[1500:], **GROWTH)
+    trees = grow_trees(points[:1500], wins[:1500], **GROWTH)
+    chances = win_chances(trees, points[1500:])
     assert ((chances > 0.5) == wins[1500:]).mean() > 0.95 and 0 <= chances.min() and chances.max() <= 1
-    assert (win_chances(points[:1500], wins[:1500], points[1500:1510], **GROWTH) == chances[:10]).all()
+    assert (win_chances(trees, points[1500:1510]) == chances[:10]).all()
 
 
 def test_the_small_forest_leaves_nodes_under_ten_rows_unsplit():
     points = np.arange(9.0).reshape(-1, 1)
-    assert len(set(win_chances(points, points[:, 0] > 4, points, **GROWTH))) == 1
+    assert len(set(win_chances(grow_trees(points, points[:, 0] > 4, **GROWTH), points))) == 1
 
 
 def test_each_group_learns_from_its_own_rows_whatever_its_size(rows, configure):
@@ -66,15 +69,35 @@ def test_each_group_learns_from_its_own_rows_whatever_its_size(rows, configure):
     assert_same_rows(scored.groupBy("league").agg(F.count("*"), right), expected)
 
 
-def test_a_match_never_informs_its_own_prediction(spark, awkward_dir, tmp_path):
-    log = read_table(spark, awkward_dir, "match_log")
+@pytest.mark.parametrize("max_train_rows", [10_000, 500])
+def test_group_scores_depend_on_neither_the_block_size_nor_the_test_rows(rows, configure, max_train_rows):
+    luck = F.pmod(F.xxhash64("row_id"), F.lit(10))
+    noisy = rows.withColumns({"league": F.col("row_id") % 7 > 0, "target": (F.col("signal") > luck).cast("int")})
+
+    def scores(test_rows: str) -> list[tuple]:
+        train, test = noisy.where("row_id < 2000"), noisy.where(test_rows)
+        scored = score_by_group(train, test, "league", ["signal", "noise"], SMALL, max_train_rows)
+        return tuples(scored.where("row_id >= 2700"))
+
+    roomy = scores("row_id >= 2700")
+    configure({BLOCK_ROWS_SETTING: 50})
+    assert len(roomy) == 300 and len({row[3] for row in roomy}) > 30
+    assert_same_rows(scores("row_id >= 2000"), roomy, tolerance=0)
+
+
+@pytest.mark.parametrize("both_sides", [False, True])
+def test_a_match_never_informs_its_own_prediction(spark, data_root, tmp_path, both_sides):
+    """Every team's last match is changed, on both of its rows where it is the last for both."""
+    log, aliases = read_tables(spark, str(data_root / "sf0.001"), "match_log", "team_aliases")
+    run = partial(backtest_both_sides, aliases=aliases) if both_sides else backtest
     last_of_team = F.expr("row_number() over (partition by team order by date desc nulls last, row_id desc) = 1")
     hidden = last_of_team & (F.col("date") > CUTOFF)
     changes = {"result": F.when(~hidden, F.col("result")), "gf": F.when(hidden, 9.0).otherwise(F.col("gf"))}
     before, after = (
-        backtest(version, str(tmp_path), settings=SMALL).predictions.select("row_id", "win_chance")
+        run(version, output_dir=str(tmp_path), settings=SMALL).predictions.select("row_id", "win_chance")
         for version in (log, log.withColumns(changes))
     )
+    assert before.count() > 100
     assert_same_rows(before, after, tolerance=0)
 
 
@@ -83,6 +106,20 @@ def test_the_feature_vector_follows_the_columns(spark, awkward_dir):
     assert matrix and all(list(row.features.toArray()) == [row[name] for name in ALL_PREDICTORS] for row in matrix)
 
 
-def test_unknown_predictors_are_refused(spark, awkward_dir, tmp_path):
+def test_any_numeric_column_and_its_form_can_predict(spark, awkward_dir, tmp_path):
+    won = F.col("result").eqNullSafe("W").cast("double")
+    log = read_table(spark, awkward_dir, "match_log").withColumn("tip", F.when(F.col("row_id") % 20 != 0, won))
+    predictions = backtest(log, str(tmp_path), ["tip", "tip_rolling", "season", "hour"], settings=SMALL).predictions
+    assert predictions.count() > 100 and predictions.where("predicted != actual or row_id % 20 = 0").isEmpty()
+
+
+def test_a_feature_table_is_backtested_as_it_stands(rows, tmp_path):
+    features = rows.withColumn("date", F.date_add(F.lit(CUTOFF), (F.col("row_id") - 2899).cast("int")))
+    scores = backtest_features(features, str(tmp_path), ["signal"], settings=SMALL).scores
+    assert tuples(scores.select("train_rows", "test_rows", "accuracy")) == [(2899, 100, 1.0)]
+
+
+@pytest.mark.parametrize("name", ["venue", "luck", "venue_rolling"])
+def test_unknown_predictors_are_refused(spark, awkward_dir, tmp_path, name):
     with pytest.raises(ValueError, match="unknown predictors"):
-        backtest(read_table(spark, awkward_dir, "match_log"), str(tmp_path), ["hour", "gf"])
+        backtest(read_table(spark, awkward_dir, "match_log"), str(tmp_path), ["hour", name])

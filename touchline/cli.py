@@ -1,11 +1,13 @@
 """The command line: `python -m touchline <query> <data_dir> [options]`."""
 
 import argparse
+import dataclasses
 import datetime
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+from touchline.models.forest import ForestSettings
 from touchline.queries.registry import QUERIES
 from touchline.session import build_session
 
@@ -16,16 +18,20 @@ _OPTION_READERS = {
     int: int,
     datetime.date: datetime.date.fromisoformat,
     Sequence[int]: lambda text: [int(number) for number in text.split(",")],
+    Sequence[str]: lambda text: text.split(","),
 }
+_FOREST_DEFAULTS = dataclasses.asdict(ForestSettings())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query, and show its first rows or write all of them."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] = QUERIES) -> None:
+    """Run one of the queries, and show its first rows or write all of them."""
+    options = vars(_parser(queries).parse_args(arguments))
     query, master, settings, result, shown = map(options.pop, ("query", "master", "conf", "result", "show"))
+    if forest := {name: options.pop(name) for name in _FOREST_DEFAULTS if name in options}:
+        options["settings"] = ForestSettings(**forest)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
-    rows = QUERIES[query](build_session(master, dict(settings)), **options)
+    rows = queries[query](build_session(master, dict(settings)), **options)
     if result:
         rows.write.parquet(result)
     else:
@@ -37,10 +43,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Run a query on a folder of input tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in QUERIES.items():
+    for name, query in queries.items():
         command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
@@ -48,11 +54,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="a new folder to write the returned rows to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="how many rows to print without --result")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            if parameter.annotation in _OPTION_READERS:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=_OPTION_READERS[parameter.annotation],
-                    default=parameter.default,
-                    help=f"default: {parameter.default or 'scratch space, removed on exit'}",
-                )
+            if parameter.annotation is ForestSettings:
+                for field, default in _FOREST_DEFAULTS.items():
+                    _add_option(command, field, int, default)
+            elif parameter.annotation in _OPTION_READERS:
+                _add_option(command, parameter.name, _OPTION_READERS[parameter.annotation], parameter.default)
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, read: Callable[[str], object], default: object) -> None:
+    shown = "scratch space, removed on exit" if name == "output_dir" else default
+    command.add_argument("--" + name.replace("_", "-"), type=read, default=default, help=f"default: {shown}")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from touchline.llm.columns import bind
 
-_ANCHOR_CHARS = 12
-_MIN_PIECE_CHARS = 40
+_ANCHOR_BYTES = 12
+_MIN_PIECE_BYTES = 32
 _ROUNDING = 1e-9
+# In UTF-8, the bytes between these two continue a character, so no piece may start with one.
+_FIRST_CONTINUATION_BYTE, _FIRST_LEAD_BYTE = b"\x80", b"\xc0"
 
 
 def edit_similar(a: Column, b: Column, similarity: float) -> Column:
@@ -16,29 +18,48 @@ def edit_similar(a: Column, b: Column, similarity: float) -> Column:
     The distance itself takes quadratic time, so it is computed only where neither the difference in length rules the
     pair out nor a piecewise alignment already proves it close enough.
     """
-    allowed = F.floor((1 - similarity + _ROUNDING) * F.greatest(F.length(a), F.length(b))).cast("int")
-    return (
-        F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
-        .when(_piecewise_distance(a, b) <= allowed, True)
-        .otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
-    )
 
+    def within(allowed: Column) -> Column:
+        return (
+            F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
+            .when(_piecewise_distance(a.cast("binary"), b.cast("binary"), allowed) <= allowed, True)
+            .otherwise(_distance(a, b, allowed) <= allowed)
+        )
 
-def _piecewise_distance(a: Column, b: Column) -> Column:
-    """An upper bound: both texts are cut where a short anchor of `a` recurs in `b`, and the pieces are compared."""
+    return bind(F.floor((1 - similarity + _ROUNDING) * F.greatest(F.length(a), F.length(b))).cast("int"), within)
+
+
+def _distance(a: Column, b: Column, allowed: Column) -> Column:
+    """The Levenshtein distance, or one more than is allowed as soon as it is sure to exceed that."""
+    limited = F.call_function("levenshtein", a.cast("string"), b.cast("string"), allowed)
+    return bind(limited, lambda edits: F.when(edits >= 0, edits).otherwise(allowed + 1))
+
+
+def _piecewise_distance(a: Column, b: Column, allowed: Column) -> Column:
+    """An upper bound: both texts are cut where a short anchor of `a` recurs in `b`, and the pieces are compared.
+
+    The texts are UTF-8 bytes, which can be cut without counting characters from the start.
+    """
 
     def cut_at(done: Column, in_a: Column, in_b: Column) -> Column:
         piece_a, piece_b = F.substr(a, done["a"], in_a - done["a"]), F.substr(b, done["b"], in_b - done["b"])
-        edits = F.when(piece_a == piece_b, 0).otherwise(F.levenshtein(piece_a, piece_b))
+        left = allowed - done["edits"]
+        edits = F.when((piece_a == piece_b) | (left < 0), 0).otherwise(_distance(piece_a, piece_b, left))
         return F.struct(in_a.alias("a"), in_b.alias("b"), (done["edits"] + edits).alias("edits"))
 
     def advance(done: Column, in_a: Column) -> Column:
-        anchor, in_step = F.substr(a, in_a, F.lit(_ANCHOR_CHARS)), done["b"] + in_a - done["a"]
-        found = F.when(F.substr(b, in_step, F.lit(_ANCHOR_CHARS)) == anchor, in_step)
-        found = found.otherwise(F.position(anchor, b, done["b"]))
-        return bind(found, lambda in_b: F.when(in_b >= done["b"], cut_at(done, in_a, in_b)).otherwise(done))
+        anchor, pending = F.substr(a, in_a, F.lit(_ANCHOR_BYTES)), in_a - done["a"]
+        # Looking only nearby keeps a repetitive text from skipping a whole period.
+        nearby = F.substr(b, done["b"], 2 * pending + _ANCHOR_BYTES).cast("string")
+        skipped = F.octet_length(F.call_function("substring_index", nearby, anchor.cast("string"), F.lit(1)))
+        found = (
+            F.when((anchor >= F.lit(_FIRST_CONTINUATION_BYTE)) & (anchor < F.lit(_FIRST_LEAD_BYTE)), None)
+            .when(F.substr(b, done["b"] + pending, F.lit(_ANCHOR_BYTES)) == anchor, pending)
+            .when(nearby.contains(anchor.cast("string")), skipped)
+        )
+        return bind(found, lambda size: F.when(size.isNull(), done).otherwise(cut_at(done, in_a, done["b"] + size)))
 
-    step = F.greatest(F.lit(_MIN_PIECE_CHARS), (2 * F.sqrt(F.length(a))).cast("int"))
-    cuts = F.sequence(F.lit(1), F.greatest(F.length(a) - _ANCHOR_CHARS, F.lit(1)), step)
+    step = F.greatest(F.lit(_MIN_PIECE_BYTES), (F.sqrt(F.length(a)) / 2).cast("int"))
+    cuts = F.sequence(F.lit(1), F.greatest(F.length(a) - _ANCHOR_BYTES, F.lit(1)), step)
     start = F.struct(F.lit(1).alias("a"), F.lit(1).alias("b"), F.lit(0).alias("edits"))
     return F.aggregate(cuts, start, advance, lambda done: cut_at(done, F.length(a) + 1, F.length(b) + 1)["edits"])

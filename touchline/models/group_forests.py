@@ -1,5 +1,10 @@
-"""A separate forest for every group of rows."""
+"""A separate forest for every group of rows.
 
+MLlib fits one model per job, and there may be millions of groups. So the forests grow side by side inside tasks, by
+the same learner whatever a group's size.
+"""
+
+import pickle
 from collections.abc import Sequence
 
 import numpy as np
@@ -7,11 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.models.forest import ForestSettings, fit_forest, with_prediction
-from touchline.models.small_forest import win_chances
-from touchline.operators.blocks import oversized_groups
-from touchline.sources.scratch import materialize, scratch_folder
-from touchline.sources.tables import Table
+from touchline.models.forest import ForestSettings, with_prediction
+from touchline.models.small_forest import grow_trees, win_chances
+from touchline.operators.blocks import BLOCK, block_rows
+from touchline.operators.joins import join_totals
+from touchline.sources.scratch import materialize
+
+MAX_TRAIN_ROWS = 100_000
 
 
 def score_by_group(
@@ -20,48 +27,45 @@ def score_by_group(
     key: str,
     predictors: Sequence[str],
     settings: ForestSettings = ForestSettings(),
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Score each test row with a forest learned only from the training rows of its own non-null `key`.
 
     Returns `row_id`, the key, `target`, `win_chance` and `predicted`; the scores are null where a group has no
-    training rows. Groups that fit in one block, of which there may be millions, are trained side by side inside
-    tasks. Each oversized group is trained by MLlib across the cluster instead.
+    training rows. A group with more than `max_train_rows` of them learns from about that many, chosen by a hash of
+    `row_id`. Every test row is scored, in blocks of bounded size, and no test row affects a forest.
     """
-    columns = ["row_id", key, "target"]
-    rows = train.select(*columns, *predictors, F.lit(True).alias("trains"))
-    rows = rows.unionByName(test.select(*columns, *predictors, F.lit(False).alias("trains"))).dropna(subset=key)
-    schema = rows.select(*columns, F.lit(None).cast("double").alias("win_chance")).schema
+    columns, predictors = ["row_id", key, "target"], list(predictors)
+    train, test = (rows.select(*columns, *predictors).dropna(subset=key) for rows in (train, test))
 
-    def score_small(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row_id")
-        learn, apply = group[group["trains"]], group[~group["trains"]]
-        if learn.empty or apply.empty:
-            return apply[columns].assign(win_chance=np.nan)
-        chances = win_chances(
-            learn[list(predictors)].to_numpy(float),
-            learn["target"].to_numpy(),
-            apply[list(predictors)].to_numpy(float),
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values("row_id")
+        trees = grow_trees(
+            sample[predictors].to_numpy(float),
+            sample["target"].to_numpy(),
             trees=settings.trees,
             max_depth=settings.max_depth,
             min_leaf_rows=settings.min_leaf_rows,
             bins=settings.bins,
             seed=settings.seed,
         )
-        return apply[columns].assign(win_chance=chances)
+        return sample[[key]].head(1).assign(trees=[pickle.dumps(trees)])
 
-    def score_large(group: DataFrame) -> DataFrame:
-        forest = fit_forest(group.where("trains"), predictors, settings)
-        scored = forest.score(group.where(~F.col("trains")))
-        return scored.select(*columns, F.when(F.lit(forest.train_rows > 0), F.col("win_chance")).alias("win_chance"))
+    def score(block: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
+        if block.empty or forest.empty:
+            return block[columns].assign(win_chance=np.nan)
+        chances = win_chances(pickle.loads(forest["trees"].iloc[0]), block[predictors].to_numpy(float))
+        return block[columns].assign(win_chance=chances)
 
-    large_keys = materialize(oversized_groups(rows, [key]), "large-groups")
-    scores = rows.join(large_keys, key, "left_anti").groupBy(key).applyInPandas(score_small, schema)
-    if large_keys.isEmpty():
-        return with_prediction(scores)
+    sample = join_totals(train, train.groupBy(key).agg(F.count("*").alias("_rows")), [key])
+    sample = sample.where(F.pmod(F.xxhash64("row_id"), F.col("_rows")) < max_train_rows)
+    # A group costs far more than its bytes suggest, so adaptive execution must not merge these partitions.
+    sample = sample.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    forests = sample.groupBy(key).applyInPandas(fit, train.select(key, F.lit(b"").alias("trees")).schema)
 
-    # Sorted by key, so that reading one group skips the files of the others.
-    large = materialize(rows.join(large_keys, key, "left_semi").orderBy(key, "row_id"), "large-groups")
-    large_scores = Table(rows.sparkSession, scratch_folder(rows.sparkSession, "large-group-scores"))
-    for (value,) in large_keys.toLocalIterator():
-        large_scores.append(score_large(large.where(F.col(key) == value)))
-    return with_prediction(scores.unionByName(large_scores.read()))
+    blocks = test.groupBy(key).agg(F.ceil(F.count("*") / block_rows(test.sparkSession)).alias("_blocks"))
+    rows = join_totals(test, blocks, [key]).withColumn(BLOCK, F.pmod(F.xxhash64("row_id"), F.col("_blocks")))
+    forests = materialize(join_totals(forests, blocks, [key], "inner"), "forests")
+    copies = forests.withColumn(BLOCK, F.expr("explode(sequence(0L, _blocks - 1))"))
+    schema = test.select(*columns, F.lit(None).cast("double").alias("win_chance")).schema
+    return with_prediction(rows.groupBy(key, BLOCK).cogroup(copies.groupBy(key, BLOCK)).applyInPandas(score, schema))

@@ -1,61 +1,63 @@
-"""A random forest for one small group, in numpy. It grows by the same rules as MLlib's, all trees at once."""
+"""A random forest on one bounded training sample, in numpy. It grows by MLlib's rules, all trees at once."""
 
 from math import isqrt
 
 import numpy as np
 
+# Each predictor's bin edges, and per depth four arrays over that depth's nodes: the share of wins, whether the node
+# splits, on which predictor, and after which bin.
+Trees = tuple[list[np.ndarray], list[tuple[np.ndarray, ...]]]
 
-def win_chances(
-    train: np.ndarray,
-    wins: np.ndarray,
-    test: np.ndarray,
-    *,
-    trees: int,
-    max_depth: int,
-    min_leaf_rows: int,
-    bins: int,
-    seed: int,
-) -> np.ndarray:
-    """For each test row, the share of wins in the leaves it falls into, averaged over the trees.
 
-    Test rows walk down the trees while these grow, so no tree is ever stored.
-    """
+def grow_trees(
+    train: np.ndarray, wins: np.ndarray, *, trees: int, max_depth: int, min_leaf_rows: int, bins: int, seed: int
+) -> Trees:
+    """Grow every tree on a bootstrap sample of the rows."""
     random = np.random.default_rng(seed)
-    train, test = _to_bins(train, test, bins)
+    edges = [_bin_edges(values, bins) for values in train.T]
+    train = _to_bins(train, edges)
     draws = random.multinomial(len(train), np.full(len(train), 1 / len(train)), size=trees)
     node, row = np.nonzero(draws)
-    weight = draws[node, row].astype(float)
-    test_node, test_row = (grid.ravel() for grid in np.indices((trees, len(test))))
-    totals = np.zeros(len(test))
-
-    for depth in range(max_depth + 1):
+    weight, levels = draws[node, row].astype(float), []
+    while len(node):
         won = weight * wins[row]
-        win_share = np.bincount(node, won) / np.bincount(node, weight)
-        if depth == max_depth:
-            return (totals + np.bincount(test_row, win_share[test_node], len(test))) / trees
         splits, predictor, limit = _best_splits(train, node, row, weight, won, min_leaf_rows, bins, random)
-
-        at_leaf = ~splits[test_node]
-        totals += np.bincount(test_row[at_leaf], win_share[test_node[at_leaf]], len(test))
-        if not splits.any():
-            break
-        left_child = 2 * (np.cumsum(splits) - 1)
-        test_node, test_row = test_node[~at_leaf], test_row[~at_leaf]
-        test_node = left_child[test_node] + (test[test_row, predictor[test_node]] > limit[test_node])
+        splits &= len(levels) < max_depth
+        levels.append((np.bincount(node, won) / np.bincount(node, weight), splits, predictor, limit))
         moves_on = splits[node]
         node, row, weight = node[moves_on], row[moves_on], weight[moves_on]
-        node = left_child[node] + (train[row, predictor[node]] > limit[node])
-    return totals / trees
+        node = _children(levels[-1], node, train, row)
+    return edges, levels
+
+
+def win_chances(trees: Trees, test: np.ndarray) -> np.ndarray:
+    """For each row, the share of wins in the leaves it falls into, averaged over the trees."""
+    edges, levels = trees
+    test, totals, roots = _to_bins(test, edges), np.zeros(len(test)), len(levels[0][0])
+    node, row = (grid.ravel() for grid in np.indices((roots, len(test))))
+    for level in levels:
+        win_share, splits = level[:2]
+        at_leaf = ~splits[node]
+        totals += np.bincount(row[at_leaf], win_share[node[at_leaf]], len(test))
+        node, row = node[~at_leaf], row[~at_leaf]
+        node = _children(level, node, test, row)
+    return totals / roots
+
+
+def _children(level: tuple[np.ndarray, ...], node: np.ndarray, binned: np.ndarray, row: np.ndarray) -> np.ndarray:
+    _, splits, predictor, limit = level
+    return 2 * (np.cumsum(splits) - 1)[node] + (binned[row, predictor[node]] > limit[node])
+
+
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """One bin per value if there are few, else quantiles."""
+    distinct = np.unique(values)
+    few = len(distinct) <= bins
+    return distinct[:-1] / 2 + distinct[1:] / 2 if few else np.quantile(values, np.arange(1, bins) / bins)
 
 
-def _to_bins(train: np.ndarray, test: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each value by its bin among the training values: one bin per value if few, else quantiles."""
-    edges = []
-    for values in train.T:
-        distinct = np.unique(values)
-        few = len(distinct) <= bins
-        edges.append(distinct[:-1] / 2 + distinct[1:] / 2 if few else np.quantile(values, np.arange(1, bins) / bins))
-    return tuple(np.column_stack(list(map(np.searchsorted, edges, rows.T))) for rows in (train, test))
+def _to_bins(rows: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack(list(map(np.searchsorted, edges, rows.T)))
 
 
 def _best_splits(

@@ -2,23 +2,28 @@
 
 import datetime
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from touchline.functions.dates import day_of_week, hour_from_text
-from touchline.functions.values import binary_label
+from touchline.functions.values import binary_label, finite
 from touchline.models.forest import assemble_features
 from touchline.operators.categories import CategoryCodes
+from touchline.operators.joins import join_totals
 from touchline.operators.numbering import with_position
-from touchline.plans.form import FORM_COLUMNS, MATCH_ORDER, rows_with_form
-from touchline.sources.catalog import STATS
+from touchline.plans.form import FORM_COLUMNS, FORM_SUFFIX, MATCH_ORDER, rows_with_form
+from touchline.plans.names import with_short_names
 from touchline.sources.scratch import materialize
 
 CUTOFF = datetime.date(2022, 1, 1)
 CODE_COLUMNS = {"venue": "venue_code", "opponent": "opp_code"}
 BASE_PREDICTORS = ("venue_code", "opp_code", "hour", "day_code")
 ALL_PREDICTORS = BASE_PREDICTORS + FORM_COLUMNS
+RIVAL_PREFIX = "rival_"
+BOTH_SIDES_PREDICTORS = ALL_PREDICTORS + tuple(RIVAL_PREFIX + name for name in FORM_COLUMNS)
 
 _CONTEXT_COLUMNS = ("row_id", "date", "comp", "team", "opponent", "result")
 
@@ -47,16 +52,41 @@ def encoded_log(log: DataFrame) -> DataFrame:
 def labelled_rows(log: DataFrame, predictors: Sequence[str], codes: CategoryCodes | None = None) -> DataFrame:
     """The rows that a model can use, with their context, `target` and the predictors.
 
-    If any predictor is a form mean, these are the rows with form; otherwise they are all rows.
+    A predictor is a base predictor, a numeric column of the log, or `<column>_rolling`, the form in such a column. If
+    there is any of the last kind, only the rows that have that form remain. A column is taken as it stands, so one
+    that is measured during the match, such as `gf`, gives the result away.
     """
-    unknown = set(predictors) - set(ALL_PREDICTORS)
-    if unknown:
-        raise ValueError(f"unknown predictors {sorted(unknown)}; choose from {ALL_PREDICTORS}")
-    rows = log.select(*_CONTEXT_COLUMNS, "time", "venue", *STATS)
-    if set(predictors) & set(FORM_COLUMNS):
-        rows = rows_with_form(rows)
+    own = [name for name in predictors if name in log.columns and name not in BASE_PREDICTORS]
+    stats = [name.removesuffix(FORM_SUFFIX) for name in predictors if name not in (*BASE_PREDICTORS, *own)]
+    require_numeric(log, own + stats)
+    rows = log.select(*dict.fromkeys([*_CONTEXT_COLUMNS, "time", "venue", *own, *stats]))
+    if stats:
+        rows = rows_with_form(rows, stats=stats)
     rows = with_base_predictors(with_target(rows), codes or learn_codes(log))
-    return rows.select(*_CONTEXT_COLUMNS, "target", *predictors)
+    return complete_rows(rows.select(*_CONTEXT_COLUMNS, "target", *predictors), own)
+
+
+def require_numeric(rows: DataFrame, names: Sequence[str]) -> None:
+    """Raise unless the rows have a numeric column of each name."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    if unknown := sorted(set(names) - set(numeric)):
+        raise ValueError(f"unknown predictors {unknown}; the numeric columns are {numeric}")
+
+
+def complete_rows(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
+    """The rows in which every predictor is finite."""
+    return reduce(lambda kept, name: kept.where(finite(F.col(name)).isNotNull()), predictors, rows)
+
+
+def with_rival_columns(features: DataFrame, log: DataFrame, aliases: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `rival_row_id` and each `rival_<column>` from the other side's row, and drop the rows that it lacks.
+
+    The rival is the first log row of that day whose team goes by the row's opponent, whether it has features or not.
+    """
+    sides = with_short_names(log.select("row_id", "date", "team"), aliases)
+    rivals = sides.groupBy("date", F.col("new_team").alias("opponent")).agg(F.min("row_id").alias("rival_row_id"))
+    theirs = features.select(*(F.col(name).alias(RIVAL_PREFIX + name) for name in ("row_id", *columns)))
+    return join_totals(features, rivals.join(theirs, "rival_row_id"), ["date", "opponent"], "inner")
 
 
 def training_table(log: DataFrame, predictors: Sequence[str], codes: CategoryCodes | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The whole flow: stored pages, CSV match log, form, forest, and the outcomes of agreed predictions."""
+"""Whole flows: from stored pages or CSV files, through form and forest, to the outcomes of agreed predictions."""
 
 import datetime
 from collections.abc import Sequence
@@ -6,13 +6,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.cells import read_number
+from touchline.models.forest import ForestSettings
 from touchline.operators.numbering import with_position
-from touchline.plans.backtest import backtest, compare_sides
+from touchline.plans.backtest import Agreement, backtest, compare_sides, count_agreements
 from touchline.plans.crawl import CSV_COLUMNS, DEFAULT_SEASONS, build_log, read_log_csv
-from touchline.plans.features import CUTOFF
+from touchline.plans.features import ALL_PREDICTORS, CUTOFF
+from touchline.plans.match_files import load_files
 from touchline.plans.site import Site
 
 
+def files_to_agreement(
+    files: DataFrame | str,
+    aliases: DataFrame,
+    output_dir: str,
+    predictors: Sequence[str] = ALL_PREDICTORS,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+) -> Agreement:
+    """Load ordinary match CSVs, from a table of files or a folder, backtest on them, and count the agreed pairs.
+
+    `row_id` numbers the good records from 0: by `file_id`, or in a folder by path, and then by position in the file.
+    """
+    matches = load_files(aliases.sparkSession, files, output_dir).matches.drop("notes")
+    log = with_position(matches, ["file_name" if isinstance(files, str) else "file_id", "record_no"], "row_id")
+    predictions = backtest(log, output_dir, predictors, cutoff, settings).predictions.drop("result")
+    return count_agreements(log.select("row_id", "file_id").join(predictions, "row_id"), aliases, output_dir)
+
+
 def pages_to_outcomes(
     leagues: DataFrame,
     fetches: DataFrame,
@@ -21,22 +42,35 @@ def pages_to_outcomes(
     seasons: Sequence[int] = DEFAULT_SEASONS,
     cutoff: datetime.date = CUTOFF,
     site: Site = Site(),
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Run both stages. They share nothing but the CSV at `<output_dir>/matches`."""
     build_log(leagues, fetches, output_dir, seasons, site)
-    return csv_to_outcomes(f"{output_dir}/matches", aliases, output_dir, cutoff)
+    return csv_to_outcomes(f"{output_dir}/matches", aliases, output_dir, cutoff, settings)
 
 
-def read_crawled_log(spark: SparkSession, csv_path: str) -> DataFrame:
-    """The log that a crawl published, with a `row_id` in crawl order."""
-    rows = read_log_csv(spark, csv_path).select(*CSV_COLUMNS)
-    return with_position(rows, ["league_id", F.desc("season"), "link_pos", "fixture_pos", "shooting_pos"], "row_id")
+def read_crawled_log(spark: SparkSession, csv_path: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """The log that a crawl published, with a `row_id` in crawl order.
 
+    Further columns named in `numbers` are read as such, and are null where a cell is unreadable or the column absent.
+    """
+    rows = read_log_csv(spark, csv_path)
+    texts = {name: F.col(f"`{name}`") if name in rows.columns else F.lit("") for name in numbers}
+    further = [read_number(text).alias(name) for name, text in texts.items() if name not in CSV_COLUMNS]
+    order = ["league_id", F.desc("season"), "link_pos", "fixture_pos", "shooting_pos"]
+    return with_position(rows.select(*CSV_COLUMNS, *further), order, "row_id")
 
-def csv_to_outcomes(csv_path: str, aliases: DataFrame, output_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
-    """The prediction stage on its own. Returns one row: the counts at each step, and the precision for wins."""
+
+def csv_to_outcomes(
+    csv_path: str,
+    aliases: DataFrame,
+    output_dir: str,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """The prediction stage on a crawl's CSV. Returns one row: the counts at each step, and the precision for wins."""
     log = read_crawled_log(aliases.sparkSession, csv_path)
-    result = backtest(log, output_dir, cutoff=cutoff)
+    result = backtest(log, output_dir, cutoff=cutoff, settings=settings)
     agreed, won = F.col("agreed"), F.col("actual_x") == 1
     pairs = compare_sides(result.predictions, aliases, output_dir).pairs.agg(
         F.struct(

@@ -20,16 +20,28 @@ from touchline.sources.scratch import materialize
 FORM_MATCHES = 3
 MATCH_ORDER = ("date", "row_id")
 HISTORY_COLUMNS = ("team", *MATCH_ORDER, *STATS)
-FORM_COLUMNS = tuple(f"{stat}_rolling" for stat in STATS)
+FORM_SUFFIX = "_rolling"
+FORM_COLUMNS = tuple(stat + FORM_SUFFIX for stat in STATS)
 
 
-def rows_with_form(log: DataFrame, order: Sequence[str] = MATCH_ORDER, matches: int = FORM_MATCHES) -> DataFrame:
-    """The rows whose team's previous `matches` rows have all statistics, with their means in `FORM_COLUMNS`.
+def rows_with_form(
+    log: DataFrame,
+    order: Sequence[str] = MATCH_ORDER,
+    matches: int = FORM_MATCHES,
+    stats: Sequence[str] = STATS,
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """The rows whose team's previous `matches` rows have all the `stats`, which may be any numeric columns.
 
-    Rows that drop out still serve as history. Split by date only afterwards, or the first rows lose theirs.
+    Their means get the given `names`, or else `<stat>_rolling`. Rows that drop out still serve as history. Split by
+    date only afterwards, or the first rows lose theirs.
     """
-    means = {name: (stat, matches) for name, stat in zip(FORM_COLUMNS, STATS)}
-    return with_trailing_means(log.dropna(subset="team"), ["team"], order, means).where(all_present(FORM_COLUMNS))
+    names = names or [stat + FORM_SUFFIX for stat in stats]
+    values = {f"_stat_{index}": F.col(f"`{stat}`") for index, stat in enumerate(stats)}
+    means = {f"{value}_mean": (value, matches) for value in values}
+    rows = with_trailing_means(log.dropna(subset="team").withColumns(values), ["team"], order, means)
+    rows = rows.where(all_present(means)).drop(*values, *names)
+    return rows.withColumnsRenamed(dict(zip(means, names, strict=True)))
 
 
 def form_by_length(
@@ -47,7 +59,7 @@ def form_by_venue_and_rival(log: DataFrame) -> DataFrame:
     results = []
     for prefix, column in (("venue", "venue"), ("rival", "opponent")):
         means = {f"{prefix}_{stat}": (stat, FORM_MATCHES) for stat in GOAL_STATS}
-        rows = with_trailing_means(rows, ["team", column], MATCH_ORDER, means)
+        rows = with_trailing_means(materialize(rows, "form") if results else rows, ["team", column], MATCH_ORDER, means)
         results += [F.when(F.isnotnull(column), F.col(name)).alias(name) for name in means]
     return rows.select("row_id", *results)
 

@@ -1,9 +1,11 @@
 """Queries on teams' form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.grouped import Calculation, apply_in_order
-from touchline.plans import form, updates
+from touchline.plans import crawl, flow, form, standings, updates
 from touchline.plans.form_store import FormStore
 from touchline.plans.momentum import MOMENTUM
 from touchline.queries.sql_parts import FORM, FORM_COLUMN_LIST, HAS_FORM, HAS_MATCH_KEY, MEANS_OF_THREE, TRAILING_MEANS
@@ -108,6 +110,59 @@ def upcoming_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixtures.select("fixture_id", "matches_used", "last_played", *form.FORM_COLUMNS)
 
 
+def chosen_stats_form(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stats: Sequence[str] = ("sot", "poss", "attendance"),
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """Go from the stored pages to each team's form in statistics of your choice, further fixtures columns included.
+
+    One row per crawled match whose team's previous three have all the `stats`. Their means get the given `names`, or
+    else `<stat>_rolling`. `row_id` counts all crawled rows from 0 in crawl order.
+    """
+    output_dir = output_dir or scratch_folder(spark, "crawl")
+    crawl.build_log(*read_tables(spark, data_dir, "leagues", "site_pages"), output_dir)
+    context = ["row_id", "league_id", "season", "team", "date"]
+    further = [stat for stat in dict.fromkeys(stats) if stat not in context]
+    log = flow.read_crawled_log(spark, f"{output_dir}/matches", stats).select(*context, *map("`{}`".format, further))
+    return form.rows_with_form(log, stats=stats, names=names).drop(*(set(further) - set(names)))
+
+
+LEAGUE_STANDING_BEFORE_MATCH_SQL = f"""
+with matches as (
+    from match_log where comp is not null and {HAS_MATCH_KEY}
+    qualify row_id = max(row_id) over (partition by comp, team, date, opponent)
+),
+standings as (
+    select days.comp, days.season, days.date, teams.team, count(result)::int as played,
+        (3 * count(*) filter (result = 'W') + count(*) filter (result = 'D'))::int as points,
+        coalesce(sum(gf - ga) filter (isfinite(gf) and isfinite(ga)), 0) as goal_diff
+    from (select distinct comp, season, date from matches) days
+    join (select distinct comp, season, team from matches) teams using (comp, season)
+    left join matches m on (m.comp, m.season, m.team) = (days.comp, days.season, teams.team)
+        and m.date < days.date and result in ('W', 'D', 'L')
+    group by all
+),
+ranked as (
+    select *, rank() over (partition by comp, season, date order by points desc, goal_diff desc)::int as table_position
+    from standings
+)
+select row_id, comp, season, team, date, played, points, goal_diff, table_position
+from matches join ranked using (comp, season, team, date)
+"""
+
+
+def league_standing_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every match its team's points and league position going into it, as season-long predictors.
+
+    One row per competition, team, date and opponent; of repeats, the last loaded. The table counts the season's
+    earlier days, ranks by points and then goal difference, and lets ties share a position.
+    """
+    return standings.standings_before_matches(read_table(spark, data_dir, "match_log"))
+
+
 def custom_team_form(spark: SparkSession, data_dir: str, calculation: Calculation = MOMENTUM) -> DataFrame:
     """Run a calculation of your own along each team's history; by default, fading goal averages and win streaks.
 

@@ -1,15 +1,19 @@
 """Queries that train, test and apply the forest."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.models.forest import ForestSettings
+from touchline.models.group_forests import MAX_TRAIN_ROWS
 from touchline.operators.metrics import calibration
 from touchline.plans import backtest, calls, flow, forecast, model_study
-from touchline.plans.features import ALL_PREDICTORS, BASE_PREDICTORS, CUTOFF
+from touchline.plans.features import ALL_PREDICTORS, BASE_PREDICTORS, BOTH_SIDES_PREDICTORS, CUTOFF
 from touchline.queries.sql_parts import FORM, SCORES, WIN
 from touchline.sources.catalog import read_table, read_tables
 from touchline.sources.scratch import scratch_folder
+from touchline.sources.tables import Table
 
 FORM_RULE_BACKTEST_SQL = f"with {FORM} " + " union all ".join(
     f"""
@@ -30,7 +34,11 @@ def form_rule_backtest(spark: SparkSession, data_dir: str, cutoff: datetime.date
 
 
 def baseline_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Learn from venue, opponent, hour and weekday before the cutoff, and predict the matches after it.
 
@@ -38,23 +46,53 @@ def baseline_backtest(
     stored under `scores`, and the counts by actual and predicted under `confusion`.
     """
     log = read_table(spark, data_dir, "match_log")
-    result = backtest.backtest(log, output_dir or scratch_folder(spark, "backtest"), BASE_PREDICTORS, cutoff)
+    result = backtest.backtest(log, output_dir or scratch_folder(spark, "backtest"), BASE_PREDICTORS, cutoff, settings)
     return result.predictions.drop("team", "opponent", "result")
 
 
 def form_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+    predictors: Sequence[str] = ALL_PREDICTORS,
 ) -> DataFrame:
     """Run the backtest with each team's form added to the predictors.
 
-    One row per later log row that has form. The reports are stored as for the baseline.
+    One row per later log row that has form. The reports are stored as for the baseline. `predictors` may name any
+    numeric column of the log, and `<column>_rolling` for the form in it.
     """
     log = read_table(spark, data_dir, "match_log")
-    return backtest.backtest(log, output_dir or scratch_folder(spark, "backtest"), ALL_PREDICTORS, cutoff).predictions
+    output_dir = output_dir or scratch_folder(spark, "backtest")
+    return backtest.backtest(log, output_dir, predictors, cutoff, settings).predictions
+
+
+def opponent_form_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+    predictors: Sequence[str] = BOTH_SIDES_PREDICTORS,
+) -> DataFrame:
+    """Run the backtest with the opponent's form added to the predictors as well.
+
+    One row per later log row where both sides have form, with the other side's `rival_row_id`. Any predictor can be
+    taken from the other side by naming it `rival_<predictor>`. The reports are stored as for the baseline.
+    """
+    log, aliases = read_tables(spark, data_dir, "match_log", "team_aliases")
+    output_dir = output_dir or scratch_folder(spark, "backtest")
+    return backtest.backtest_both_sides(log, aliases, output_dir, predictors, cutoff, settings).predictions
 
 
 def agreed_winners_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+    predictors: Sequence[str] = ALL_PREDICTORS,
 ) -> DataFrame:
     """Pair the forest's predictions for the two sides of each match, and mark where they agree on a winner.
 
@@ -62,90 +100,154 @@ def agreed_winners_backtest(
     under `outcomes`.
     """
     output_dir = output_dir or scratch_folder(spark, "backtest")
-    predictions = form_backtest(spark, data_dir, output_dir, cutoff)
+    predictions = form_backtest(spark, data_dir, output_dir, cutoff, settings, predictors)
     return backtest.compare_sides(predictions, read_table(spark, data_dir, "team_aliases"), output_dir).pairs
 
 
+def csv_to_agreed_winners(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+    predictors: Sequence[str] = ALL_PREDICTORS,
+    csv_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole prediction job on ordinary match CSV files, setting bad records aside.
+
+    One row per later record with form, with the number of `pairs` in which it meets the other side and of those in
+    which both agree that it wins. The files come from the table `match_files`, or from the folder `csv_dir`, which may
+    be an export of this library. Precision is stored under `scores`, and the agreed pairs by outcome under `outcomes`.
+    """
+    files, aliases = csv_dir or read_table(spark, data_dir, "match_files"), read_table(spark, data_dir, "team_aliases")
+    output_dir = output_dir or scratch_folder(spark, "flow")
+    return flow.files_to_agreement(files, aliases, output_dir, predictors, cutoff, settings).pairs
+
+
 def pages_to_agreed_winners(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Run everything, from the stored pages through CSV, form and forest to the outcomes of agreed predictions.
 
     Returns one row with the counts at each step. Every step's output is stored under `output_dir`.
     """
     tables = read_tables(spark, data_dir, "leagues", "site_pages", "team_aliases")
-    return flow.pages_to_outcomes(*tables, output_dir or scratch_folder(spark, "flow"), cutoff=cutoff)
+    output_dir = output_dir or scratch_folder(spark, "flow")
+    return flow.pages_to_outcomes(*tables, output_dir, cutoff=cutoff, settings=settings)
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def walk_forward_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Retrain on the first of each month and predict that month, as one would through a season.
 
     One row per log row with form in January to April 2022, first days aside, with the `cutoff` of its forest.
     """
     log = read_table(spark, data_dir, "match_log")
-    return backtest.walk_forward(log, output_dir or scratch_folder(spark, "backtest")).predictions
+    return backtest.walk_forward(log, output_dir or scratch_folder(spark, "backtest"), settings=settings).predictions
 
 
 def per_competition_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
+    max_train_rows: int = MAX_TRAIN_ROWS,
 ) -> DataFrame:
     """Run the form backtest with a separate forest for every competition.
 
     One row per later log row with form and a competition. A competition without a past has no model and no scores.
+    One with more than `max_train_rows` earlier rows learns from a sample of about that many.
     """
     log = read_table(spark, data_dir, "match_log")
-    return backtest.backtest_per_competition(log, output_dir or scratch_folder(spark, "backtest"), cutoff).predictions
+    output_dir = output_dir or scratch_folder(spark, "backtest")
+    return backtest.backtest_per_competition(log, output_dir, cutoff, settings, max_train_rows).predictions
 
 
-def predictor_set_comparison(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def predictor_set_comparison(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Measure what form adds, by testing forests with and without it on the same rows.
 
     One row each for 'base' and 'with_form', with accuracy, precision for wins and the area under the ROC curve.
     """
-    return model_study.compare_predictor_sets(read_table(spark, data_dir, "match_log"), cutoff=cutoff)
+    log = read_table(spark, data_dir, "match_log")
+    return model_study.compare_predictor_sets(log, cutoff=cutoff, settings=settings)
 
 
-def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_tuning(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Choose the forest's size and depth by precision on a validation period before the cutoff.
 
-    One row per combination tried, of which one is `chosen`.
+    One row per combination tried, of which one is `chosen`. The `settings` supply all but the size and the depth.
     """
-    return model_study.tune_forest(read_table(spark, data_dir, "match_log"))
+    return model_study.tune_forest(read_table(spark, data_dir, "match_log"), settings=settings)
 
 
-def predictor_importance(spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF) -> DataFrame:
+def predictor_importance(
+    spark: SparkSession, data_dir: str, cutoff: datetime.date = CUTOFF, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Rank the twelve predictors by how much the trained forest relies on them.
 
     One row per predictor. The importances are shares of the impurity decrease and add up to 1.
     """
-    return model_study.rank_predictors(read_table(spark, data_dir, "match_log"), cutoff)
+    return model_study.rank_predictors(read_table(spark, data_dir, "match_log"), cutoff, settings)
 
 
 def win_chance_calibration(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime.date = CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: datetime.date = CUTOFF,
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Compare the form backtest's win chances with how often such rows won, to see if they can be taken as odds.
 
     One row per band of ten points. In a well calibrated band, `win_share` is close to `mean_chance`.
     """
-    return calibration(form_backtest(spark, data_dir, output_dir, cutoff), "win_chance")
+    return calibration(form_backtest(spark, data_dir, output_dir, cutoff, settings), "win_chance")
 
 
-def score_upcoming_fixtures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_upcoming_fixtures(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train on the whole log, save the model, and predict the unplayed fixtures from the saved copy.
 
     One row per fixture. Without form as of its date, it gets no scores.
     """
     log, fixtures = read_tables(spark, data_dir, "match_log", "upcoming_fixtures")
     output_dir = output_dir or scratch_folder(spark, "forecast")
-    forecast.train_model(log, f"{output_dir}/model")
+    forecast.train_model(log, f"{output_dir}/model", settings=settings)
     return forecast.score_fixtures(fixtures, log, f"{output_dir}/model", f"{output_dir}/predictions")
 
 
-def upcoming_agreed_winners(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upcoming_agreed_winners(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Name the winners of the unplayed matches on which the predictions for both sides agree.
 
     One row per pair of fixtures in which x is predicted to win and y is not, with x's `win_chance`.
     """
     fixtures, aliases = read_tables(spark, data_dir, "upcoming_fixtures", "team_aliases")
-    return forecast.agreed_fixture_winners(fixtures, score_upcoming_fixtures(spark, data_dir, output_dir), aliases)
+    scores = score_upcoming_fixtures(spark, data_dir, output_dir, settings)
+    return forecast.agreed_fixture_winners(fixtures, scores, aliases)
+
+
+def settle_fixture_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Check the predictions for unplayed fixtures against the results that later scrapes brought.
+
+    One row per fixture: 'unscored' without form, 'pending' without a result, or 'settled' and then `correct` or not.
+    Predictions that `output_dir` already holds are settled as they are; otherwise they are made first. Accuracy,
+    precision and the counts by actual and predicted are stored under `settlement`.
+    """
+    output_dir = output_dir or scratch_folder(spark, "forecast")
+    stored = Table(spark, f"{output_dir}/predictions")
+    scores = stored.read() if stored.partitions() else score_upcoming_fixtures(spark, data_dir, output_dir, settings)
+    fixtures, updates = read_tables(spark, data_dir, "upcoming_fixtures", "match_updates")
+    return forecast.settle(fixtures, scores, updates, f"{output_dir}/settlement").predictions

@@ -2,17 +2,24 @@
 
 from collections.abc import Callable
 from inspect import getmodule, isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from touchline.queries import audit, calls, features, form, ingest, models, names, pages, streams
 
-QUERIES: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (pages, ingest, audit, names, form, features, models, calls, streams)
-    for name, function in vars(module).items()
-    if isfunction(function) and getmodule(function) is module and not name.startswith("_")
-}
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if isfunction(function) and getmodule(function) is module and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(pages, ingest, audit, names, form, features, models, calls, streams)
 
 
 def stated_sql(name: str) -> str | None:
