@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.staging import stage
-from touchline.operators.joins import join_totals
+from touchline.llm.staging import broadcast_if_small, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From a stored table of two integer columns: each `node` and its `component`, the least node that it reaches.
+    """From a stored table of two like columns: each `node` and its `component`, the least node that it reaches.
 
     That least node has no row of its own, just like a node without links.
 
@@ -16,15 +15,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     up to the parents of their ends (Liu and Tarjan, 2019). Paths halve in every pass and edges never multiply. No
     neighbours are gathered in one place, so a component may hold any share of the nodes.
     """
+    edges = _downward(links)
+    while not (parents := _parents(edges)).where("unsettled").isEmpty():
+        parents = broadcast_if_small(parents.drop("unsettled"))
+        hooked = edges.join(parents, "node").join(parents.toDF("lower", "above"), "lower", "left")
+        edges = _downward(hooked.selectExpr("if(lower = parent, node, parent) as a", "coalesce(above, lower) as b"))
+        edges = stage(edges, "edges")
+    return parents.select("node", F.col("parent").alias("component"))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link as an edge from its greater `node` to the `lower` one."""
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("lower"))
-    edges = edges.where("node != lower").withColumn("moved", F.lit(True))
-    while not edges.where("moved").isEmpty():
-        parents = edges.groupBy("node").agg(F.min("lower").alias("parent"))
-        hooked = join_totals(edges.drop("moved"), parents, ["node"])
-        hooked = join_totals(hooked, parents.toDF("lower", "above"), ["lower"])
-        to_parent = F.col("lower") == F.col("parent")
-        ends = F.when(to_parent, F.col("node")).otherwise(F.col("parent")), F.coalesce("above", "lower")
-        moved = ~to_parent | F.col("above").isNotNull()
-        edges = hooked.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"), moved.alias("moved"))
-        edges = stage(edges.where("node != lower"), "edges")
-    return stage(edges.select("node", F.col("lower").alias("component")).distinct(), "components")
+    return edges.where("node != lower")
+
+
+def _parents(edges: DataFrame) -> DataFrame:
+    """Each node's least lower neighbour. A node is `unsettled` until that `parent` is its only neighbour."""
+    ends = edges.selectExpr("inline(array(struct(node, lower as other), struct(lower as node, node as other)))")
+    nodes = ends.groupBy("node").agg(F.min("other").alias("parent"), F.max("other").alias("last"))
+    return stage(nodes.where("parent < node").selectExpr("node", "parent", "parent != last as unsettled"), "parents")
