@@ -5,13 +5,14 @@ import pickle
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from touchline.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.touchline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-_ROW_OVERHEAD_BYTES = 48
+_ROW_OVERHEAD_BYTES = 32
 
 
 def stage(rows: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
@@ -41,16 +42,22 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger one is joined by a shuffle, in which adaptive execution splits hot keys. The rows are the same.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(table.columns)).cast("bigint")
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            row_bytes += F.zeroifnull(F.octet_length(name))
-        elif kind.startswith("array"):
-            row_bytes += 8 * F.zeroifnull(F.array_size(name)).cast("bigint")
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _fixed_bytes(table.schema)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType):
+            elements = F.zeroifnull(F.array_size(field.name)).cast("bigint")
+            row_bytes += elements * _fixed_bytes(field.dataType.elementType)
     measured = table.select(F.sum(row_bytes)).first()[0] or 0
     return table.hint("broadcast" if measured <= limit else "merge")
 
 
+def _fixed_bytes(kind: DataType) -> int:
+    """What a value takes in a row, apart from characters and elements."""
+    return 16 + sum(_fixed_bytes(field.dataType) for field in kind) if isinstance(kind, StructType) else 8
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, so that executors need no copy of the package."""
     return spark.sparkContext.broadcast(_WithClass(value))
