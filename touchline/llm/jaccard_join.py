@@ -78,8 +78,12 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The documents that `jaccard_classes` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    kept = stage(_classes(docs, settings).where("key = class_key").select("key"), "kept")
-    return _once(docs.select(document_key().alias("key"), F.struct("*").alias("row")), kept).select("row.*")
+    verdicts = _classes(docs, settings).groupBy("key", F.expr("key = class_key as kept")).count()
+    touched = stage(verdicts.where("not kept or count > 1"), "touched")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(broadcast_if_small(touched.select("key")), "key", "left_anti")
+    repeated = touched.where("kept").select("key")
+    return (kept if repeated.isEmpty() else kept.union(_once(rows, repeated))).select("row.*")
 
 
 def _once(rows: DataFrame, keys: DataFrame) -> DataFrame:
