@@ -4,11 +4,13 @@ Three kinds of passage are compared with the templates: the whole text, for lice
 notices; and runs of sentences that mostly use the templates' bigrams, for licences quoted inside longer texts.
 
 Sets of a and b bigrams can reach a Dice coefficient of at most 2 min(a, b) / (a + b). That bound on the sizes rules out
-most templates before any sets are intersected.
+most templates before any sets are intersected. It also limits how many of a template's bigrams a match can lack, so
+a text that has none of a few more than that is not cut into passages at all. Neither shortcut loses a match.
 """
 
 import json
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from touchline.llm.licence_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 8 << 20
 
 _SENTENCE_END = r"\n|[.!?][ \t\r]"
-_COPYRIGHT_HOLDER = r"^(?:copyright (?:c |\d{4})|c \d{4}).*?(?=all rights reserved|$)"
+_COPYRIGHT_HOLDER = r"^(?:copyright (?:c |\d{4})|c \d{4}).*?(?=\ball rights reserved|$)"
 _FOREIGN = "|"
 
 
@@ -41,6 +43,7 @@ def scan_licences(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     prepared = _prepared(docs.sparkSession, templates)
+    cues = ", ".join(f"'{word}'" for word in sorted({w for entry in prepared for w in _cues(entry["text"], threshold)}))
     known = ", ".join(f"{bigram}L" for bigram in sorted({bigram for entry in prepared for bigram in entry["bigrams"]}))
     listed = F.from_json(F.lit(json.dumps(prepared)), "array<struct<licence: string, bigrams: array<bigint>>>")
 
@@ -50,7 +53,8 @@ def scan_licences(
     familiar = F.expr(f"transform(bigrams, own -> {known_count} >= {share}D * size(own))")
     marked = F.zip_with("sentences", familiar, lambda sentence, like: F.when(like, sentence).otherwise(_FOREIGN))
     rows = (
-        docs.select("doc_id", _sentences(F.col("text")).alias("sentences"))
+        docs.select("doc_id", "text", plain_words(_respelled(F.col("text"))).alias("words"))
+        .withColumn("sentences", _sentences(F.expr(f"if(exists(words, word -> word in ({cues})), text, '')")))
         .withColumn("bigrams", F.transform("sentences", lambda sentence: _bigrams(sentence)))
         .withColumn("marked", marked)
     )
@@ -70,8 +74,18 @@ def _sentences(text: Column) -> Column:
     def normalised(sentence: Column) -> Column:
         return F.regexp_replace(F.concat_ws(" ", plain_words(sentence)), _COPYRIGHT_HOLDER, "")
 
-    respelled = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licenc"), F.lit("licens"))
-    return F.array_remove(F.transform(F.split(respelled, _SENTENCE_END), normalised), "")
+    return F.array_remove(F.transform(F.split(_respelled(text), _SENTENCE_END), normalised), "")
+
+
+def _respelled(text: Column) -> Column:
+    return F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("licenc"), F.lit("licens"))
+
+
+def _cues(template: str, threshold: float) -> list[str]:
+    """Words of which every match must hold one. Long words are rare, so they stand for their bigrams."""
+    longer = [max(bigram, key=len) for bigram in sorted(set(pairwise(template.split(" "))))]
+    least_shared = int(len(longer) * threshold / (2 - threshold))
+    return sorted(longer, key=len, reverse=True)[: len(longer) - least_shared + 1]
 
 
 def _bigrams(passage: Column) -> Column:
@@ -85,13 +99,13 @@ def _bigrams(passage: Column) -> Column:
 
 
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' bigrams, by the very expressions that read the documents."""
+    """The templates' normalised `text` and `bigrams`, by the very expressions that read the documents."""
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates exceed {MAX_TEMPLATE_CHARS} characters")
     pairs = F.from_json(F.lit(json.dumps(templates)), "array<array<string>>")
     listed = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    bigrams = _bigrams(F.concat_ws(" ", _sentences(F.col("pair")[1]))).alias("bigrams")
-    prepared = [row.asDict() for row in listed.select(F.col("pair")[0].alias("licence"), bigrams).collect()]
+    listed = listed.select(F.col("pair")[0], F.concat_ws(" ", _sentences(F.col("pair")[1]))).toDF("licence", "text")
+    prepared = [row.asDict() for row in listed.withColumn("bigrams", _bigrams(F.col("text"))).collect()]
     if not prepared or not all(entry["bigrams"] for entry in prepared):
         raise ValueError("give at least one template, and at least two words in each")
     return prepared
