@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import Doc, least_reachable, odd_docs, prose, reworded
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import plan_of
-from touchline.llm.edit_distance import edit_similar
+from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.line_dedup import block_buckets, dedup_lines, drop_repeated_lines, line_simhashes
 from touchline.llm.staging import BROADCAST_BYTES_SETTING
 
@@ -35,8 +35,8 @@ def test_the_shortcuts_never_change_the_edit_test(spark):
             edited = edited[:place] + "x" * chance.randrange(4) + edited[place + chance.randrange(5) :]
         pairs += [(text, edited), (text, text[30:] + text[:30])]
     expected = similar(pairs)
-    found = spark.createDataFrame(pairs, "a string, b string").select(edit_similar(F.col("a"), F.col("b"), 0.8))
-    assert [close for (close,) in tuples(found)] == expected and 0.2 < sum(expected) / len(pairs) < 0.8
+    found = set(tuples(similar_pairs(spark.createDataFrame(pairs, "text_a string, text_b string"), 0.8)))
+    assert [pair in found for pair in pairs] == expected and 0.2 < sum(expected) / len(pairs) < 0.8
 
 
 def test_lines_meet_if_they_differ_in_one_word_and_not_if_unrelated(stored):

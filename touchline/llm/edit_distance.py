@@ -1,65 +1,54 @@
-"""An exact test of edit similarity that stays cheap on long, nearly equal texts."""
+"""An exact test of edit similarity that stays cheap on long, nearly equal texts, with Spark functions only.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The Levenshtein distance takes quadratic time. But wherever two texts are cut, the distances of their left and right
+parts add up to no less than their own. So a pair is halved again and again, at places where both texts agree, until
+only short pieces differ. If those need few enough edits the pair is similar. Only the others are compared whole.
+"""
 
-from touchline.llm.columns import bind
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_ANCHOR_BYTES = 12
-_MIN_PIECE_BYTES = 32
+_HALVINGS = 10
+_SHORT_PIECE_BYTES = 48
+_ANCHOR_CHARS = 12
 _ROUNDING = 1e-9
-# In UTF-8, the bytes between these two continue a character, so no piece may start with one.
-_FIRST_CONTINUATION_BYTE, _FIRST_LEAD_BYTE = b"\x80", b"\xc0"
 
 
-def edit_similar(a: Column, b: Column, similarity: float) -> Column:
-    """Whether 1 minus the Levenshtein distance over the longer length is at least `similarity`.
+def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The distinct rows in which `text_a` and `text_b` have at least that edit similarity.
 
-    The distance itself takes quadratic time, so it is computed only where neither the difference in length rules the
-    pair out nor a piecewise alignment already proves it close enough.
+    The similarity is 1 minus the Levenshtein distance over the longer length.
     """
-
-    def within(allowed: Column) -> Column:
-        return (
-            F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
-            .when(_piecewise_distance(a.cast("binary"), b.cast("binary"), allowed) <= allowed, True)
-            .otherwise(_distance(a, b, allowed) <= allowed)
-        )
-
-    return bind(F.floor((1 - similarity + _ROUNDING) * F.greatest(F.length(a), F.length(b))).cast("int"), within)
+    length_a, length_b = F.length("text_a"), F.length("text_b")
+    allowed = F.floor((1 - similarity + _ROUNDING) * F.greatest(length_a, length_b)).cast("int")
+    pieces = pairs.where(F.abs(length_a - length_b) <= allowed).selectExpr("*", "text_a as x", "text_b as y")
+    for _ in range(_HALVINGS):
+        pieces = _halved(pieces)
+    bounded = pieces.groupBy(*pairs.columns).agg(F.expr("sum(if(x = y, 0, levenshtein(x, y)))").alias("bound"))
+    whole = F.call_function("levenshtein", F.col("text_a"), F.col("text_b"), allowed) >= 0
+    return bounded.where((F.col("bound") <= allowed) | whole).drop("bound")
 
 
-def _distance(a: Column, b: Column, allowed: Column) -> Column:
-    """The Levenshtein distance, or one more than is allowed as soon as it is sure to exceed that."""
-    limited = F.call_function("levenshtein", a.cast("string"), b.cast("string"), allowed)
-    return bind(limited, lambda edits: F.when(edits >= 0, edits).otherwise(allowed + 1))
+def _halved(pieces: DataFrame) -> DataFrame:
+    """Cut the long, unequal pieces in two: `x` in its middle, and `y` where the characters from there on recur.
 
-
-def _piecewise_distance(a: Column, b: Column, allowed: Column) -> Column:
-    """An upper bound: both texts are cut where a short anchor of `a` recurs in `b`, and the pieces are compared.
-
-    The texts are UTF-8 bytes, which can be cut without counting characters from the start.
+    That is the occurrence closest to the middle of `y`, or if none is near, the middle itself.
     """
-
-    def cut_at(done: Column, in_a: Column, in_b: Column) -> Column:
-        piece_a, piece_b = F.substr(a, done["a"], in_a - done["a"]), F.substr(b, done["b"], in_b - done["b"])
-        left = allowed - done["edits"]
-        edits = F.when((piece_a == piece_b) | (left < 0), 0).otherwise(_distance(piece_a, piece_b, left))
-        return F.struct(in_a.alias("a"), in_b.alias("b"), (done["edits"] + edits).alias("edits"))
-
-    def advance(done: Column, in_a: Column) -> Column:
-        anchor, pending = F.substr(a, in_a, F.lit(_ANCHOR_BYTES)), in_a - done["a"]
-        # Looking only nearby keeps a repetitive text from skipping a whole period.
-        nearby = F.substr(b, done["b"], 2 * pending + _ANCHOR_BYTES).cast("string")
-        skipped = F.octet_length(F.call_function("substring_index", nearby, anchor.cast("string"), F.lit(1)))
-        found = (
-            F.when((anchor >= F.lit(_FIRST_CONTINUATION_BYTE)) & (anchor < F.lit(_FIRST_LEAD_BYTE)), None)
-            .when(F.substr(b, done["b"] + pending, F.lit(_ANCHOR_BYTES)) == anchor, pending)
-            .when(nearby.contains(anchor.cast("string")), skipped)
+    others = [name for name in pieces.columns if name not in ("x", "y")]
+    wanted = f"x != y and octet_length(x) > {_SHORT_PIECE_BYTES}"
+    anchor = f"substr(x, half_x + 1, {_ANCHOR_CHARS})"
+    near = f"least(ahead, behind) <= least(half_y, shiftright(half_y, 4) + {_ANCHOR_CHARS})"
+    halves = """array(
+        struct(substr(x, 1, half_x) as x, substr(y, 1, cut) as y),
+        struct(substr(x, half_x + 1) as x, substr(y, cut + 1) as y)
+    )"""
+    return (
+        pieces.selectExpr("*", *(f"if({wanted}, shiftright(length({side}), 1), null) as half_{side}" for side in "xy"))
+        .selectExpr(
+            "*",
+            f"length(substring_index(substr(y, half_y + 1), {anchor}, 1)) as ahead",
+            f"length(substring_index(substr(y, 1, half_y + {_ANCHOR_CHARS}), {anchor}, -1)) as behind",
         )
-        return bind(found, lambda size: F.when(size.isNull(), done).otherwise(cut_at(done, in_a, done["b"] + size)))
-
-    step = F.greatest(F.lit(_MIN_PIECE_BYTES), (F.sqrt(F.length(a)) / 2).cast("int"))
-    cuts = F.sequence(F.lit(1), F.greatest(F.length(a) - _ANCHOR_BYTES, F.lit(1)), step)
-    start = F.struct(F.lit(1).alias("a"), F.lit(1).alias("b"), F.lit(0).alias("edits"))
-    return F.aggregate(cuts, start, advance, lambda done: cut_at(done, F.length(a) + 1, F.length(b) + 1)["edits"])
+        .selectExpr("*", f"half_y + if({near}, if(ahead <= behind, ahead, -behind), 0) as cut")
+        .selectExpr(*others, f"inline_outer(nvl2(cut, {halves}, array(struct(x, y))))")
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.columns import bind, document_key, plain_words
 from touchline.llm.components import connected_components
-from touchline.llm.edit_distance import edit_similar
+from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.staging import broadcast_if_small, stage
 
 # Votes are counted for all four blocks at once, in the 16-bit lanes of a long.
@@ -179,4 +179,4 @@ def _normalised_texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> Da
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stage(both.where(edit_similar(F.col("text_a"), F.col("text_b"), similarity)).select("a", "b"), "links")
+    return stage(similar_pairs(both, similarity).select("a", "b"), "links")
