@@ -8,8 +8,8 @@
 4. Lines that meet are linked if their edit similarity reaches the threshold.
 5. Of each connected group of lines, the first occurrence stays.
 
-Crowded buckets are never paired up. Their lines are compared with one pivot, and afterwards only across the groups
-that are still apart, which gives exactly the same groups.
+The lines of a bucket are not paired up. They are compared with one pivot, and afterwards only across the groups that
+are still apart, with a growing number of hubs. That gives exactly the groups that all pairs would.
 """
 
 from itertools import combinations
@@ -33,9 +33,8 @@ _HALF_BITS = 10
 # In a line with more distinct words than the lanes can count, a share of them votes, chosen by hash.
 _LANE_CAPACITY = 100_000
 
-# A bucket is crowded if it holds this many lines of a one-in-eight sample. That decides the plan, not the result.
-_SAMPLE_EVERY = 8
-_CROWDED_SAMPLE = 3
+# Each pass over a bucket takes this many times more of its lines as hubs. That decides the work, not the result.
+_HUB_GROWTH = 1024
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_voters: int = 4) -> DataFrame:
@@ -109,14 +108,11 @@ def block_buckets(lines: DataFrame, min_voters: int) -> DataFrame:
 def _with_removals(docs: DataFrame, similarity: float, min_voters: int) -> DataFrame:
     """Each input `row`, as a struct, and the sorted numbers of the lines `removed` from it."""
     occurrences = stage(line_simhashes(docs), "occurrences")
-    groups = _line_groups(docs, occurrences, similarity, min_voters).withColumnRenamed("node", "line")
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc", "line_no")
-    grouped = occurrences.join(broadcast_if_small(groups), "line", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "line"))
-    firsts = grouped.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
-    firsts = firsts.where("size > 1").selectExpr("component", "first.doc as first_doc", "first.line_no as first_no")
-    later = grouped.join(broadcast_if_small(stage(firsts, "firsts")), "component")
-    later = later.where("doc != first_doc or line_no != first_no")
+    lines = _distinct_lines(occurrences)
+    groups = _line_groups(docs, lines, similarity, min_voters)
+    keepers = lines.where("copies > 1").select("line", "first").union(groups.select("node.line", "component"))
+    keepers = keepers.selectExpr("line", "first.doc as first_doc", "first.line_no as first_no")
+    later = occurrences.join(broadcast_if_small(keepers), "line").where("doc != first_doc or line_no != first_no")
     removals = stage(later.groupBy("doc").agg(F.sort_array(F.collect_set("line_no")).alias("removed")), "removals")
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
     rows = rows.join(broadcast_if_small(removals), "doc", "left")
@@ -131,52 +127,65 @@ def _remaining_text() -> Column:
     return F.when(F.size("removed") > 0, bind(F.split("row.text", "\n"), remaining)).otherwise(F.col("row.text"))
 
 
-def _line_groups(docs: DataFrame, occurrences: DataFrame, similarity: float, min_voters: int) -> DataFrame:
-    """The `component` of every distinct line, `node`, that is linked with another."""
-    # Equal lines have equal SimHashes, and any occurrence will do for reading the text again.
-    any_one = [F.first(name).alias(name) for name in ("doc", "line_no", "voters", *_HALVES)]
-    lines = stage(occurrences.groupBy("line").agg(F.count("*").alias("copies"), *any_one), "lines")
+def _distinct_lines(occurrences: DataFrame) -> DataFrame:
+    """A stored row per `line`: its SimHash, its number of `copies`, and the `first` of them, which sorts by rank."""
+    first = F.expr("min(struct(doc_id is null as unnamed, nvl(doc_id, 0) as doc_id, doc, line_no, line)) as first")
+    simhash = [F.first(name).alias(name) for name in ("voters", *_HALVES)]
+    return stage(occurrences.groupBy("line").agg(F.count("*").alias("copies"), first, *simhash), "lines")
+
+
+def _line_groups(docs: DataFrame, lines: DataFrame, similarity: float, min_voters: int) -> DataFrame:
+    """The connected groups: the `first` of each later line as `node`, and that of its whole group as `component`."""
+    members = _bucket_members(lines, min_voters)
+    texts = _normalised_texts(docs, members)
+    members = members.where("line != pivot")
+    groups = connected_components(_links(members.select("line", "pivot"), texts, similarity))
+
+    tried, hubs = 0, _HUB_GROWTH
+    while not (members := members.where(F.col("size") > max(tried, 2))).isEmpty():
+        known = broadcast_if_small(groups)
+        is_hub = F.pmod("line", F.col("size")).between(tried, hubs - 1)
+        bridges = _links(_pairs_across_groups(_regrouped(members, known), is_hub), _regrouped(texts, known), similarity)
+        if not bridges.isEmpty():
+            merged = connected_components(bridges)
+            moved = _regrouped(groups.toDF("own", "first"), broadcast_if_small(merged))
+            groups = stage(merged.union(moved.select("own", "first")), "groups")
+        tried, hubs = hubs, hubs * _HUB_GROWTH
+    return groups
+
+
+def _bucket_members(lines: DataFrame, min_voters: int) -> DataFrame:
+    """The stored lines of every `bucket` that holds several, with its `size` and its most copied line as `pivot`."""
     seats = block_buckets(lines, min_voters)
-    sampled = seats.where(F.col("line") % _SAMPLE_EVERY == 0).groupBy("bucket").count()
-    crowded = broadcast_if_small(stage(sampled.where(F.col("count") >= _CROWDED_SAMPLE).select("bucket"), "crowded"))
-
-    ordinary = seats.join(crowded, "bucket", "left_anti").select("bucket", "line")
-    pairs = ordinary.toDF("bucket", "a").join(ordinary.toDF("bucket", "b").hint("merge"), "bucket").where("a < b")
-    crowd = stage(seats.join(crowded, "bucket", "left_semi").select("bucket", "line", "copies"), "crowd")
-    pivots = stage(crowd.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("pivot")), "pivots")
-    spokes = crowd.join(pivots, "bucket").where("line != pivot")
-    spokes = spokes.select(F.least("line", "pivot").alias("a"), F.greatest("line", "pivot").alias("b"))
-    candidates = stage(pairs.select("a", "b").union(spokes).distinct(), "candidates")
-
-    texts = _normalised_texts(docs, lines, candidates)
-    links = _verified(candidates, texts, similarity)
-    groups = connected_components(links)
-    bridges = _verified(_pairs_across_groups(crowd, groups), texts, similarity)
-    return groups if bridges.isEmpty() else connected_components(groups.union(bridges))
-
-
-def _pairs_across_groups(crowd: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs of lines that share a crowded bucket and are not connected yet. Groups are paired before lines are."""
-    members = crowd.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    members = stage(members.select("bucket", F.coalesce("component", "line").alias("group"), "line"), "members")
-    present = members.select("bucket", "group").distinct()
-    apart = members.toDF("bucket", "own", "a").join(stage(present, "present"), "bucket").where("own < group")
-    pairs = apart.join(members.toDF("bucket", "group", "b"), ["bucket", "group"])
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _normalised_texts(docs: DataFrame, lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The `normalised` text of each `line` that is in one of the pairs, read from one of its occurrences."""
-    paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "paired")
-    wanted = lines.join(broadcast_if_small(paired), "line", "left_semi")
-    wanted = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "line")).alias("wanted"))
-    wanted = stage(wanted.select("doc", "wanted.line_no", "wanted.line"), "wanted")
+    pivot = F.expr("max_by(line, shiftleft(copies, 16) + (line & 65535)) as pivot")
+    shared = stage(seats.groupBy("bucket").agg(F.count("*").alias("size"), pivot).where("size > 1"), "buckets")
+    return stage(seats.drop("copies").join(broadcast_if_small(shared), "bucket"), "members")
+
+
+def _normalised_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The stored `line`, `first` and normalised `text` of each member, read again from that occurrence."""
+    wanted = stage(members.groupBy("first.doc").agg(F.collect_set("first").alias("firsts")), "wanted")
     found = docs.select(document_key().alias("doc"), "text").join(broadcast_if_small(wanted), "doc")
-    found = found.withColumn("lines", F.split("text", "\n")).select("lines", F.inline(F.arrays_zip("line_no", "line")))
-    normalised = F.concat_ws(" ", plain_words(F.col("lines")[F.col("line_no")]))
-    return stage(found.select("line", normalised.alias("normalised")).distinct(), "normalised")
+    found = found.withColumn("lines", F.split("text", "\n")).select("lines", F.explode_outer("firsts").alias("first"))
+    text = F.concat_ws(" ", plain_words(F.col("lines")[F.col("first.line_no")]))
+    return stage(found.select("first.line", "first", text.alias("text")).distinct(), "normalised")
+
+
+def _regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows with each `first` replaced by that of its group."""
+    joined = rows.join(groups.toDF("first", "component"), "first", "left")
+    return joined.withColumn("first", F.coalesce("component", "first")).select(*rows.columns)
+
+
+def _pairs_across_groups(members: DataFrame, is_hub: Column) -> DataFrame:
+    """Each member with the hubs of the other groups in its bucket. Lines of one group never meet in a join."""
+    hubs = members.where(is_hub).selectExpr("bucket", "first as group", "line as hub")
+    apart = members.join(hubs.select("bucket", "group").distinct(), "bucket").where("first != group")
+    return apart.join(hubs, ["bucket", "group"]).select("line", "hub")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stage(similar_pairs(both, similarity).select("a", "b"), "links")
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """For each pair of lines that is similar enough, a stored row with the `first` of both."""
+    pairs = pairs.select(F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")).distinct()
+    both = pairs.join(texts.toDF("a", "first_a", "text_a"), "a").join(texts.toDF("b", "first_b", "text_b"), "b")
+    return stage(similar_pairs(both.drop("a", "b"), similarity).select("first_a", "first_b"), "links")
