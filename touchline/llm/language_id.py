@@ -26,7 +26,7 @@ _SMOOTHING = 0.01
 _MIN_SCRIPT_SHARE = 0.01
 _SLICE_BYTES = 2 << 20
 # Viterbi advances all texts of a batch together. The batch's bytes times the states are held to this.
-_LATTICE_BYTES = 40 << 20
+_LATTICE_BYTES = 20 << 20
 _LABEL = "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"
 
 

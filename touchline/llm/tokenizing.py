@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from touchline.llm.arrays import as_lists, flat_values, offsets_of, text_bytes
 
-_REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_WORDS = 1 << 19
 _REMEMBERED_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 # The first bytes of the characters beyond ASCII that are white space.
