@@ -196,6 +196,6 @@ def _further_cells(crawl: Crawl) -> dict[str, Column]:
     tables = _by_page(crawl.tables, "team_page_id", "fixtures")
     names = tables.select("team_page_id", F.array_except(_lower_headings(), F.lit(list(CSV_COLUMNS))).alias("names"))
     names = names.join(ingested(crawl.batches), "team_page_id", "left_semi").select(F.explode("names"))
-    # The distinct headings are the CSV's schema, which the driver has to know.
+    # The distinct headings are the CSV's schema, so they are needed to plan the write.
     further = sorted(name for (name,) in names.dropna().distinct().collect())
     return {name: F.get("cells", column_position(F.col("names"), name)) for name in further}
