@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -42,6 +43,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, sample_d
     assert Counter(np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "rows_per_id"),
+    [
+        ("language_id", {9000: 0, 9001: 0, 9002: 0, 9004: 1, 9005: 2, 9007: 0}),
+        ("line_dedup", {None: 3, 9000: 1, 9001: 1, 9002: 1, 9004: 1, 9005: 2, 9006: 2}),
+        ("near_duplicates", {None: 3, 9000: 1, 9001: 1, 9002: 1, 9004: 1, 9005: 1, 9006: 2}),
+        ("mix_sources", {9000: 0, 9001: 0, 9002: 0, 9003: 1}),
+        ("packing", {9000: 1, 9001: 1}),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, stored, name, rows_per_id):
+    docs = stored(odd_docs())
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    found = Counter(row.doc_id for row in result.collect())
+    assert {doc_id: found[doc_id] for doc_id in rows_per_id} == rows_per_id
+    assert name == "packing" or result.dtypes == docs.dtypes
+
+
 def test_an_empty_corpus_runs_through(spark, corpus_dir):
     assert tuples(corpus_pipeline.run(spark, corpus_dir([]))) == []
 
