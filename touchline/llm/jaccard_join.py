@@ -78,8 +78,8 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The documents that `jaccard_classes` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    verdicts = _classes(docs, settings).groupBy("key", F.expr("key = class_key as kept")).count()
-    touched = stage(verdicts.where("not kept or count > 1"), "touched")
+    fates = _classes(docs, settings).groupBy("key", F.expr("key = class_key as kept")).count()
+    touched = stage(fates.where("not kept or count > 1"), "touched")
     rows = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_small(touched.select("key")), "key", "left_anti")
     repeated = touched.where("kept").select("key")
@@ -114,7 +114,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     """A stored row per node and `group` in which it has a candidate, with its shared `bands` and their `leaders`."""
     seats = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     leaders = seats.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    shared = join_totals(seats, leaders.where("size > 1").drop("size"), ["bucket"], "inner")
+    shared = seats.join(broadcast_if_small(stage(leaders.where("size > 1").drop("size"), "leaders")), "bucket")
     shared = shared.groupBy("node").agg(F.collect_list(F.struct("band", "leader")).alias("seats"))
     members = shared.join(nodes, "node").select(
         "node",
