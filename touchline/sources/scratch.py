@@ -15,14 +15,19 @@ _run_folders_lock = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster shares for checkpoints. Only a local session may go without one."""
+    """The folder that the cluster shares for checkpoints. Only a local session may go without one.
+
+    It then gets a new temporary folder, which is removed when the application exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    folder = f"file:{tempfile.gettempdir()}/touchline-{uuid4().hex}"
+    Folder(spark, folder).create(temporary=True)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
