@@ -25,6 +25,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_documents(spark, data_dir), "doc_id")
+
+
 def _in_fold(fold: int) -> Column:
     """Whether the document's id falls in that fold. A null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
@@ -32,7 +36,7 @@ def _in_fold(fold: int) -> Column:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model that was trained without the held-out fifth."""
-    docs, held_out = spread(read_documents(spark, data_dir), "doc_id"), _in_fold(1)
+    docs, held_out = _spread_documents(spark, data_dir), _in_fold(1)
     model = train_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
     return score_documents(docs, model).select(
@@ -42,8 +46,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens that all hold the corpus's mix of sources."""
-    docs = spread(read_documents(spark, data_dir), "doc_id")
-    pieces = pack_documents(docs, tokenizer_file or default_tokenizer_file())
+    pieces = pack_documents(_spread_documents(spark, data_dir), tokenizer_file or default_tokenizer_file())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
@@ -57,7 +60,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    return find_personal_data(spread(read_documents(spark, data_dir), "doc_id"), mask=False).select(
+    return find_personal_data(_spread_documents(spark, data_dir), mask=False).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kinds(*COUNTED_KINDS)), 256).alias("base_sha256"),
@@ -67,18 +70,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
-    cleaned = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = dedup_lines(_spread_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 
 
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main licence, if it has one, and every passage that matches a licence."""
-    return scan_licences(read_documents(spark, data_dir))
+    return scan_licences(_spread_documents(spark, data_dir))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 over five-word n-grams."""
-    return jaccard_classes(spread(read_documents(spark, data_dir), "doc_id"))
+    return jaccard_classes(_spread_documents(spark, data_dir))
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str, share: float = 1.5, max_epochs: int = 2) -> DataFrame:
     """The words taken of each document when sources that weigh 3, 1, 2 in turn share 150% of the corpus."""
-    decisions = plan_mixes(read_documents(spark, data_dir), SOURCE_WEIGHTS, [share], max_epochs).decisions(share)
+    decisions = plan_mixes(_spread_documents(spark, data_dir), SOURCE_WEIGHTS, [share], max_epochs).decisions(share)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return decisions.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
