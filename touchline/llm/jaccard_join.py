@@ -37,6 +37,8 @@ from touchline.operators.latest import latest_rows
 
 _BATCH_BYTES = 1 << 19
 _BLOCK_TEXT_BYTES = 4 << 20
+# A text counts as at least this long, which bounds the number of texts in a block.
+_MIN_TEXT_BYTES = 4 << 10
 _NO_LEADER = np.iinfo(np.int64).max
 
 
@@ -102,7 +104,8 @@ def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     signed = stage(signed, "signatures")
     nodes = distinct_nodes(signed, "bytes", "buckets")
     candidates = _candidates(nodes)
-    blocks = block_count(docs.sparkSession, F.count("*"), settings.block_texts, F.sum("bytes") / _BLOCK_TEXT_BYTES)
+    loads = F.sum(F.greatest("bytes", F.lit(_MIN_TEXT_BYTES))) / _BLOCK_TEXT_BYTES
+    blocks = block_count(docs.sparkSession, F.count("*"), settings.block_texts, loads)
     groups = candidates.groupBy("group").agg(blocks.alias("blocks"))
     candidate_texts = _once(texts.drop("id"), candidates.select("key"))
     members = join_totals(candidates, groups, ["group"]).join(candidate_texts.hint("merge"), "key").drop("key", "bytes")
@@ -170,22 +173,31 @@ def _similar_pairs(
     tile: pa.Table, left: np.ndarray, right: np.ndarray, bands: int, settings: JaccardSettings
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The candidate pairs that belong to the tile's group and whose full sets reach the threshold."""
-    group = tile["group"][0].as_py()
-    leaders = np.full((len(tile), bands), _NO_LEADER)
-    leaders[pc.list_parent_indices(tile["bands"]).to_numpy(), flat_values(tile["bands"])] = flat_values(tile["leaders"])
-    sets = _ngram_sets(tile["text"], settings.ngram)
-    sizes = np.array([len(grams) for grams in sets])
-    codes, distinct = pd.factorize(np.concatenate(sets))
-    sets, held = np.split(codes, offsets_of(sizes)[1:-1]), np.zeros(len(distinct), bool)
+    group, same_block = tile["group"][0].as_py(), np.array_equal(left, right)
+    leaders = np.full((bands, len(tile)), _NO_LEADER)
+    leaders[flat_values(tile["bands"]), pc.list_parent_indices(tile["bands"]).to_numpy()] = flat_values(tile["leaders"])
+    sizes, bits = _as_bits(_ngram_sets(tile["text"], settings.ngram))
+    right_leaders, right_sizes, right_bits = (values.take(right, axis=-1) for values in (leaders, sizes, bits))
     for one in left:
-        others = right[right > one] if np.array_equal(left, right) else right
-        least_shared = np.where(leaders[others] == leaders[one], leaders[one], _NO_LEADER).min(axis=1)
-        others = others[least_shared == group]
-        if not len(others):
-            continue
-        held[sets[one]] = True
-        hits = held[np.concatenate([sets[other] for other in others])]
-        held[sets[one]] = False
-        common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int32)
-        similar = others[common / (sizes[one] + sizes[others] - common) >= settings.threshold]
-        yield np.full(len(similar), one), similar
+        own = leaders[:, one]
+        meets = right_leaders == own[:, None]
+        wanted = meets[own == group].any(axis=0) & ~meets[own < group].any(axis=0)
+        if same_block:
+            wanted &= right > one
+        if wanted.any():
+            used = np.flatnonzero(bits[:, one])
+            common = np.bitwise_count(right_bits[used] & bits[used, one, None]).sum(axis=0, dtype=np.int64)
+            similar = right[wanted & (common / (sizes[one] + right_sizes - common) >= settings.threshold)]
+            yield np.full(len(similar), one), similar
+
+
+def _as_bits(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the sets, and for each a column of 64-bit words with a bit per n-gram that several sets hold."""
+    sizes = np.array([len(grams) for grams in sets])
+    codes = pd.factorize(np.concatenate(sets))[0]
+    shared = np.bincount(codes) > 1
+    held = shared[codes]
+    places, owners = (np.cumsum(shared) - 1)[codes[held]], np.repeat(np.arange(len(sets)), sizes)[held]
+    bits = np.zeros((np.count_nonzero(shared) // 64 + 1, len(sets)), np.uint64)
+    np.add.at(bits.ravel(), (places >> 6) * len(sets) + owners, np.uint64(1) << (places & 63).astype(np.uint64))
+    return sizes, bits
