@@ -55,6 +55,14 @@ def test_merging_a_group_unites_its_sketches(stored):
     assert set(found) == expected and len(found) == len(expected)
 
 
+def test_containment_in_a_collection_adds_up_its_texts(stored):
+    first, second, unknown = (prose(seed, 1500) for seed in range(3))
+    docs = with_sketches(stored([Doc(1, f"{first} {second}"), Doc(2, unknown), Doc(3, None), Doc(None, first)]))
+    collection = with_sketches(stored([Doc(7, first), Doc(7, first), Doc(8, second), *odd_docs()]))
+    found = dict(tuples(fingerprints.containment_in_collection(docs, collection)))
+    assert found == {1: pytest.approx(1, abs=0.01), 2: 0, 3: None, None: 1}
+
+
 def test_an_empty_table_and_an_impossible_fraction(stored):
     assert with_sketches(stored([])).isEmpty()
     with pytest.raises(ValueError, match="fraction"):

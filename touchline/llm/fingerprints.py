@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.columns import bind, words
+from touchline.operators.joins import join_totals
 
 DEFAULT_FRACTION = 0.125
 
@@ -72,6 +73,16 @@ def merge_by(sketched: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketched.select(*keys, F.explode_outer("sketch").alias("hash")).dropna(subset="hash").distinct()
 
 
+def containment_in_collection(sketched: DataFrame, collection: DataFrame) -> DataFrame:
+    """Per `doc_id`, the `containment` of its sketch in the merged sketch of a whole collection; null if it is empty.
+
+    Rows that share an id, or lack one, count as one document. Nothing is contained in an empty collection.
+    """
+    known = merge_by(collection, []).withColumn("known", F.lit(True))
+    hashes = join_totals(sketched.select("doc_id", F.explode_outer("sketch").alias("hash")), known, ["hash"])
+    return hashes.groupBy("doc_id").agg(F.try_divide(F.count("known"), F.count("hash")).alias("containment"))
+
+
 def _threshold(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must be above 0 and at most 1")
