@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import Doc, least_reachable, odd_docs, prose, reworded
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import plan_of
+from touchline.llm import line_dedup
 from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.line_dedup import block_buckets, dedup_lines, drop_repeated_lines, line_simhashes
 from touchline.llm.staging import BROADCAST_BYTES_SETTING
@@ -28,6 +29,8 @@ def similar(pairs: list[tuple[str, str]]) -> list[bool]:
 
 def test_the_shortcuts_never_change_the_edit_test(spark):
     chance, pairs = random.Random(1), [("", ""), ("a", ""), ("abcde", "abcdx"), ("ab " * 300, "ab " * 299 + "x")]
+    stretched = "".join(f"{word} " * 40 for word in prose("stretched", 6).split())
+    pairs += [(stretched, stretched.replace(stretched[:2], "x" * size)) for size in range(0, 16, 2)]
     for seed in range(300):
         text = edited = prose(seed, chance.choice([2, 20, 150]), chance.choice(["ab", "abcdeéèж猫犬"]))
         for _ in range(chance.randint(0, len(text) // 9)):
@@ -39,6 +42,13 @@ def test_the_shortcuts_never_change_the_edit_test(spark):
     assert [pair in found for pair in pairs] == expected and 0.2 < sum(expected) / len(pairs) < 0.8
 
 
+def test_a_very_long_pair_is_settled_by_its_pieces(spark):
+    """Compared whole, these lines would take a million million steps."""
+    line = prose("very long", 150_000)
+    pairs = spark.createDataFrame([(line, reworded(line, 1, 30))], "text_a string, text_b string")
+    assert similar_pairs(pairs, 0.8).count() == 1
+
+
 def test_lines_meet_if_they_differ_in_one_word_and_not_if_unrelated(stored):
     lines = [prose(seed, 40) for seed in range(200)] + [prose("longer than the lanes count", 150_000)]
     docs = [Doc(number, f"{line}\n{reworded(line, number)}") for number, line in enumerate(lines)]
@@ -63,7 +73,8 @@ def crowded_docs() -> list[Doc]:
     return docs + docs[3:5] + odd_docs()
 
 
-def test_the_first_of_each_connected_group_stays(stored, crowded_docs, configure):
+def test_the_first_of_each_connected_group_stays(stored, crowded_docs, configure, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_HUB_GROWTH", 16)
     configure({BROADCAST_BYTES_SETTING: 0})
     docs = stored(crowded_docs)
     keyed = tuples(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", "text"), "text"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _HALVINGS = 10
 _SHORT_PIECE_BYTES = 48
+_FEW_SPACES = 4
 _ANCHOR_CHARS = 12
 _ROUNDING = 1e-9
 
@@ -32,23 +33,37 @@ def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
 def _halved(pieces: DataFrame) -> DataFrame:
     """Cut the long, unequal pieces in two: `x` in its middle, and `y` where the characters from there on recur.
 
-    That is the occurrence closest to the middle of `y`, or if none is near, the middle itself.
+    That is the occurrence closest to the middle of `y`, or if none is near, that middle itself.
     """
-    others = [name for name in pieces.columns if name not in ("x", "y")]
-    wanted = f"x != y and octet_length(x) > {_SHORT_PIECE_BYTES}"
-    anchor = f"substr(x, half_x + 1, {_ANCHOR_CHARS})"
-    near = f"least(ahead, behind) <= least(half_y, shiftright(half_y, 4) + {_ANCHOR_CHARS})"
+    anchor = f"substr(x, middle_x + 1, {_ANCHOR_CHARS})"
+    ahead = f"length(substring_index(substr(y, middle_y + 1), {anchor}, 1)) as ahead"
+    behind = f"length(substring_index(substr(y, 1, middle_y + {_ANCHOR_CHARS}), {anchor}, -1)) as behind"
+    near = f"least(ahead, behind) <= least(middle_y, (middle_y >> 4) + {_ANCHOR_CHARS})"
     halves = """array(
-        struct(substr(x, 1, half_x) as x, substr(y, 1, cut) as y),
-        struct(substr(x, half_x + 1) as x, substr(y, cut + 1) as y)
+        struct(substr(x, 1, middle_x) as x, substr(y, 1, cut) as y),
+        struct(substr(x, middle_x + 1) as x, substr(y, cut + 1) as y)
     )"""
+    others = [name for name in pieces.columns if name not in ("x", "y")]
     return (
-        pieces.selectExpr("*", *(f"if({wanted}, shiftright(length({side}), 1), null) as half_{side}" for side in "xy"))
-        .selectExpr(
-            "*",
-            f"length(substring_index(substr(y, half_y + 1), {anchor}, 1)) as ahead",
-            f"length(substring_index(substr(y, 1, half_y + {_ANCHOR_CHARS}), {anchor}, -1)) as behind",
-        )
-        .selectExpr("*", f"half_y + if({near}, if(ahead <= behind, ahead, -behind), 0) as cut")
+        _with_middles(pieces)
+        .selectExpr("*", ahead, behind)
+        .selectExpr("*", f"middle_y + if({near}, if(ahead <= behind, ahead, -behind), 0) as cut")
         .selectExpr(*others, f"inline_outer(nvl2(cut, {halves}, array(struct(x, y))))")
     )
+
+
+def _with_middles(pieces: DataFrame) -> DataFrame:
+    """Add `middle_x` and `middle_y`, which are null for pieces that need no cutting.
+
+    Where there are words they are counted, so that the cuts stay aligned even if one is spelled differently throughout.
+    """
+    wanted = f"x != y and octet_length(x) > {_SHORT_PIECE_BYTES}"
+    spaces = [f"if({wanted}, octet_length({s}) - octet_length(replace({s}, ' ')), null) as spaces_{s}" for s in "xy"]
+    middles = [
+        f"""case least(spaces_x, spaces_y) >= {_FEW_SPACES}
+            when true then length(substring_index({s}, ' ', (spaces_{s} + 1) >> 1))
+            when false then length({s}) >> 1
+        end as middle_{s}"""
+        for s in "xy"
+    ]
+    return pieces.selectExpr("*", *spaces).selectExpr("*", *middles)
