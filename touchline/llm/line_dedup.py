@@ -68,15 +68,15 @@ def line_simhashes(docs: DataFrame) -> DataFrame:
     """
     lines = docs.select("doc_id", document_key().alias("doc"), "text")
     lines = lines.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    lines = lines.withColumn("words", plain_words(F.col("raw"))).withColumn("line", F.xxhash64("words"))
-    lines = lines.withColumns({"words": F.array_distinct("words"), "ballot": F.monotonically_increasing_id()})
+    lines = lines.withColumn("words", F.transform(plain_words(F.col("raw")), lambda word: F.xxhash64(word)))
+    lines = lines.withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
+    lines = lines.withColumn("ballot", F.monotonically_increasing_id())
     place = ["doc_id", "doc", "line_no", "line"]
     cutoff = (F.lit(_LANE_CAPACITY << 32) / F.greatest(F.size("words"), F.lit(1))).cast("bigint")
     votes = (
         lines.withColumn("cutoff", cutoff)
-        .select("ballot", *place, "cutoff", F.explode_outer("words").alias("word"))
-        .withColumn("hash", F.xxhash64("word"))
-        .where(f"word is not null and (cutoff >= {1 << 32} or shiftrightunsigned(hash, 32) < cutoff)")
+        .select("ballot", *place, "cutoff", F.explode_outer("words").alias("hash"))
+        .where(f"hash is not null and (cutoff >= {1 << 32} or shiftrightunsigned(hash, 32) < cutoff)")
         .withColumn("lane", F.expr(f"shiftleft(1L, int(hash & {_BLOCKS - 1}) * {_LANE_BITS})"))
         .withColumns({half: F.xxhash64("hash", F.lit(seed)) for seed, half in enumerate(_HALVES)})
     )
