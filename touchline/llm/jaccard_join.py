@@ -30,7 +30,7 @@ from touchline.llm.arrays import (
     word_hashes,
 )
 from touchline.llm.columns import document_key
-from touchline.llm.staging import broadcast_if_small, stage
+from touchline.llm.staging import broadcast_if_small, limit_arrow_batches, stage
 from touchline.llm.tiles import block_count, distinct_nodes, link_in_tiles, with_classes
 from touchline.operators.joins import join_totals
 from touchline.operators.latest import latest_rows
@@ -94,6 +94,7 @@ def _once(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _classes(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
+    limit_arrow_batches(docs.sparkSession)
     bands, rows = settings.banding()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), document_key().alias("key"), "text")
     sign = partial(_signed, ngram=settings.ngram, bands=bands, rows=rows)

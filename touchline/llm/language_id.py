@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounded_batches, offsets_of, places_within, run_starts
 from touchline.llm.scripts import FEATURE_BITS, LONGEST_NGRAM, SCRIPT_COUNT, Alphabet, Words
-from touchline.llm.staging import broadcast_object
+from touchline.llm.staging import broadcast_object, limit_arrow_batches
 
 UNDETERMINED = "und"
 # A language takes 1 MB of the broadcast model.
@@ -131,6 +131,7 @@ def best_paths(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nda
 
 def _feature_counts(sample: DataFrame, names: list[str], alphabet: Alphabet) -> pa.Table:
     """The `count` of each `slot` and `language`. The slots after the features count letters by script."""
+    limit_arrow_batches(sample.sparkSession)
     shared = broadcast_object(sample.sparkSession, alphabet)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +151,7 @@ def _feature_counts(sample: DataFrame, names: list[str], alphabet: Alphabet) ->
 
 
 def _label(docs: DataFrame, model: LanguageModel, penalty: float) -> Column:
+    limit_arrow_batches(docs.sparkSession)
     shared = broadcast_object(docs.sparkSession, model)
     batch_bytes = _LATTICE_BYTES // max(len(model.languages) + 1, 5)
 

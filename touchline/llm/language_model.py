@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import as_lists, bounded_batches, offsets_of
 from touchline.llm.bloom import LogFrequencyFilter, expected_counts
 from touchline.llm.ngram_counts import BATCH_BYTES, FIELDS, NgramModel, by_shard, ngram_key, ngrams, tokens_of
-from touchline.llm.staging import stage
+from touchline.llm.staging import limit_arrow_batches, stage
 from touchline.operators.joins import stack
 
 # A token is common if it makes up at least one in this many training tokens. There cannot be more of them than this,
@@ -46,6 +46,7 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 2
     Filters that measure up to `broadcast_bytes` are broadcast. Larger ones stay in their shards, and the probes travel
     to them; the scores are the same.
     """
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scorer = _scorer(model)
     filter_bytes = model.shards.select(F.sum(F.octet_length("bits"))).first()[0] or 0

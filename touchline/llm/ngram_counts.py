@@ -7,6 +7,7 @@ Shards are ranges of the n-gram's hash, and their number grows with the corpus,
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from touchline.llm.arrays import (
     word_hashes,
 )
 from touchline.llm.bloom import build_shard, expected_counts, quantise
-from touchline.llm.staging import stage
+from touchline.llm.staging import limit_arrow_batches, stage
 from touchline.operators.joins import stack
 
 # The counts that a filter holds for an n-gram: its own weight and, as a context, the weight of the n-grams that
@@ -32,6 +33,7 @@ from touchline.operators.joins import stack
 FIELDS = ("weight", "extensions", "followers")
 BATCH_BYTES = 2 << 20
 
+_BATCHES_PER_TALLY = 4
 _END_OF_TEXT = np.uint64(0)
 _BEFORE_TEXT = np.uint64(1)
 _SHARD_SCHEMA = pa.schema(
@@ -73,6 +75,7 @@ def train_model(docs: DataFrame, order: int = 3, bits_per_entry: int = 16, shard
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
+    limit_arrow_batches(docs.sparkSession)
     texts = docs.select("text")
     shard_count = (texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0) // shard_bytes + 1
     filters, extended = [], []
@@ -149,7 +152,8 @@ def _build_shards(counts: DataFrame, length: int, shard_count: int, bits_per_ent
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, word, count = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
         extended, exact, stored = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        for batch in batches:
+        while arrived := list(islice(batches, _BATCHES_PER_TALLY)):
+            batch = pa.Table.from_batches(arrived)
             context, word, count = _appended(batch, context=context, word=word, count=count)
             at, count = _tally(ngram_key(context, word), count)
             context, word = context[at], word[at]
@@ -175,7 +179,7 @@ def _build_shards(counts: DataFrame, length: int, shard_count: int, bits_per_ent
     return stage(counts.groupBy("shard").applyInArrow(build, schema), "ngrams")
 
 
-def _appended(batch: pa.RecordBatch, **earlier: np.ndarray) -> list[np.ndarray]:
+def _appended(batch: pa.Table, **earlier: np.ndarray) -> list[np.ndarray]:
     """Each array followed by the values of the batch's column of that name, if it has one."""
     return [
         np.concatenate([values, flat_values(batch[name])]) if name in batch.column_names else values

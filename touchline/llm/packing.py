@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import as_lists, bounded_batches, offsets_of, places_within, run_starts
 from touchline.llm.columns import document_key
-from touchline.llm.staging import broadcast_object, stage
+from touchline.llm.staging import broadcast_object, limit_arrow_batches, stage
 from touchline.llm.tokenizing import BatchTokenizer
 
 ID_BYTES = 4
 
 # Quanta and deficits are integers, in this fraction of a token.
 _FRACTION_BITS = 16
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 # Long documents are stored in rows of this many tokens, which follow each other in their queue.
 _CHUNK_TOKENS = 8192
 _BUCKET_BITS = 12
@@ -102,6 +102,7 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
 
 def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """The stored ids of all documents, in numbered chunks of bounded `size`."""
+    limit_arrow_batches(docs.sparkSession)
     tokenizer = broadcast_object(docs.sparkSession, BatchTokenizer(Path(tokenizer_file).read_text("utf-8")))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

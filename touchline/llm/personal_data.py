@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.anchor_parsers import KINDS, RULES
 from touchline.llm.arrays import bounded_batches
+from touchline.llm.staging import limit_arrow_batches
 
 _BATCH_BYTES = 4 << 20
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -78,5 +79,6 @@ def find_personal_data(docs: DataFrame, mask: bool = True) -> DataFrame:
                 columns["masked_text"] = pa.array(cleaned, pa.string())
             yield pa.record_batch(columns)
 
+    limit_arrow_batches(docs.sparkSession)
     schema = "doc_id bigint, spans array<struct<kind: string, start: int, end: int>>" + ", masked_text string" * mask
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(scan, schema)

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and broadcasts that follow a measurement."""
+"""Intermediate tables in the shared folder, broadcasts that follow a measurement, and small Arrow batches."""
 
 import pickle
 
@@ -13,6 +13,8 @@ BROADCAST_BYTES_SETTING = "spark.touchline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BYTES = 4 << 20
 
 
 def stage(rows: DataFrame, label: str, codec: str = "snappy") -> DataFrame:
@@ -58,6 +60,15 @@ def _fixed_bytes(kind: DataType) -> int:
     return 16 + sum(_fixed_bytes(field.dataType) for field in kind) if isinstance(kind, StructType) else 8
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of 4 MB, unless the session sets a size of its own.
+
+    The JVM and the worker each hold a batch several times over, outside the heap.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, str(_ARROW_BYTES))
+
+
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with its class, so that executors need no copy of the package."""
     return spark.sparkContext.broadcast(_WithClass(value))

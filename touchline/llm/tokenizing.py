@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from touchline.llm.arrays import as_lists, flat_values, offsets_of, text_bytes
 
-_REMEMBERED_WORDS = 1 << 19
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 # The first bytes of the characters beyond ASCII that are white space.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
