@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pyarrow as pa
@@ -49,15 +49,28 @@ def test_a_very_long_pair_is_settled_by_its_pieces(spark):
     assert similar_pairs(pairs, 0.8).count() == 1
 
 
-def test_lines_meet_if_they_differ_in_one_word_and_not_if_unrelated(stored):
-    lines = [prose(seed, 40) for seed in range(200)] + [prose("longer than the lanes count", 150_000)]
-    docs = [Doc(number, f"{line}\n{reworded(line, number)}") for number, line in enumerate(lines)]
-    buckets = block_buckets(line_simhashes(stored(docs)), 4).groupBy("bucket").agg(F.collect_list("doc_id"))
+@pytest.mark.parametrize(("words", "edits"), [(40, 1), (60, 2)])
+def test_lines_meet_if_they_differ_in_two_words_and_not_if_unrelated(stored, words, edits):
+    lines = [prose(seed, words) for seed in range(200)] + [prose("longer than the lanes count", 150_000)]
+    docs = [Doc(number, f"{line}\n{reworded(line, number, edits)}") for number, line in enumerate(lines)]
+    buckets = block_buckets(line_simhashes(stored(docs)), 6).groupBy("bucket").agg(F.collect_list("doc_id"))
     shared = [members for _, members in tuples(buckets) if len(members) > 1]
     assert all(len(set(members)) == 1 for members in shared)
     assert {members[0] for members in shared} == set(range(len(lines)))
 
 
+def test_each_bit_is_the_majority_of_the_words_in_its_block(stored):
+    """A line of one word shows how that word votes."""
+    words = sorted(set(prose("voters", 4000).split()))
+    counts = (2, 7, 12, 100, len(words))
+    docs = [Doc(1, "\n".join(words)), Doc(2, "\n".join(" ".join(words[:count] * 2) for count in counts))]
+    rows = sorted(line_simhashes(stored(docs)).collect())
+    for count, line in zip(counts, rows[len(words) :], strict=True):
+        for half, bit in product(("simhash_low", "simhash_high"), range(60)):
+            votes = [word[half] >> bit & 1 for word in rows[:count] if word.voters >> bit // 10 * 10 & 1]
+            assert line[half] >> bit & 1 == (2 * sum(votes) > len(votes))
+
+
 @pytest.fixture(scope="module")
 def crowded_docs() -> list[Doc]:
     """A hot line, a crowd of variants, the same words backwards, a drifting chain, and long near copies."""
@@ -85,7 +98,7 @@ def test_the_first_of_each_connected_group_stays(stored, crowded_docs, configure
         if (words := regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
     }
     buckets = defaultdict(set)
-    for row in block_buckets(line_simhashes(docs), 4).collect():
+    for row in block_buckets(line_simhashes(docs), 6).collect():
         buckets[row.bucket].add(places[row.doc_id is None, row.doc_id or 0, row.doc, row.line_no])
     pairs = sorted({pair for members in buckets.values() for pair in combinations(sorted(members), 2)})
     groups = least_reachable(places.values(), (pair for pair, close in zip(pairs, similar(pairs)) if close))

@@ -1,10 +1,10 @@
 """Removing repeated and nearly repeated lines from a whole corpus, with Spark functions only.
 
 1. A line is normalised to its lower-case words. Equal lines collapse into one before anything is compared.
-2. Each line gets an 80-bit SimHash in four blocks. The projection is sparse: a distinct word votes in the one block
+2. Each line gets a 120-bit SimHash in six blocks. The projection is sparse: a distinct word votes in the one block
    that its hash selects, so replacing a word can disturb two blocks at most.
-3. Lines are joined on every pair of blocks. By the pigeonhole principle they meet if they differ in one word, or in
-   at most two bits; lines with more edits meet if two blocks happen to stand.
+3. Lines are joined on every pair of blocks. By the pigeonhole principle they meet if they differ in two words, or in
+   at most four bits; lines with more edits meet if two blocks happen to stand.
 4. Lines that meet are linked if their edit similarity reaches the threshold.
 5. Of each connected group of lines, the first occurrence stays.
 
@@ -22,40 +22,43 @@ from touchline.llm.components import connected_components
 from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.staging import broadcast_if_small, stage
 
-# Votes are counted for all four blocks at once, in the 16-bit lanes of a long.
-_BLOCKS = 4
-_LANE_BITS = 16
+# Votes are counted for all six blocks at once, in the 10-bit lanes of a long.
+_BLOCKS = 6
+_LANE_BITS = 10
 _LANE = (1 << _LANE_BITS) - 1
 _EACH_LANE = sum(1 << _LANE_BITS * block for block in range(_BLOCKS))
 # The SimHash is held in two longs, each with ten bits of every block in that block's lane.
 _HALVES = ("simhash_low", "simhash_high")
-_HALF_BITS = 10
-# In a line with more distinct words than the lanes can count, a share of them votes, chosen by hash.
-_LANE_CAPACITY = 100_000
+# In a line with more distinct words than the lanes can count, a share of them votes, chosen by hash. An edit is then
+# less likely to disturb a block, and the line is still verified whole.
+_LANE_CAPACITY = 5000
+# Words of this length are much rarer than shorter ones, and count double as evidence that two lines are related.
+_LONG_WORD_BYTES = 5
 
 # Each pass over a bucket takes this many times more of its lines as hubs. That decides the work, not the result.
 _HUB_GROWTH = 1024
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_voters: int = 4) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_evidence: int = 6) -> DataFrame:
     """The documents with the later occurrences of each group of lines cut from `text`, and their `removed_lines`.
 
     Lines end at line feeds and are numbered from 0. Occurrences rank by `doc_id`, null last, then by a hash of the
     text, then by line number, so repeats within a document go too. Edit similarity is 1 minus the Levenshtein distance
-    over the longer length, on normalised lines of any length. Two blocks are evidence only if both have a voter and
-    `min_voters` words voted in them, so lines of very few words match only when equal after normalising.
+    over the longer length, on normalised lines of any length. Lines meet in two blocks only if both have a voter and
+    together `min_evidence` of them, a long word counting double. So lines of very few words match only when equal
+    after normalising.
 
     Lines without a letter or digit always stay. Null and empty texts are returned unchanged, and a text that loses all
     its lines becomes empty. Rows equal in id and text are one document and get the same result. Other columns pass
     through, but one named `removed_lines` is replaced. An empty table gives no rows.
     """
     cleaned = F.col("row").withField("text", _remaining_text()).withField("removed_lines", F.col("removed"))
-    return _with_removals(docs, similarity, min_voters).select(cleaned.alias("row")).select("row.*")
+    return _with_removals(docs, similarity, min_evidence).select(cleaned.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_voters: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_evidence: int = 6) -> DataFrame:
     """As `dedup_lines`, but with the input's columns only, and without the documents that the cuts leave blank."""
-    rows = _with_removals(docs, similarity, min_voters)
+    rows = _with_removals(docs, similarity, min_evidence)
     remains = F.filter(F.array(_remaining_text()), lambda text: (F.size("removed") == 0) | text.rlike(r"\S"))
     rows = rows.select("row", F.explode(remains).alias("text"))
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
@@ -64,52 +67,63 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, min_voters: in
 def line_simhashes(docs: DataFrame) -> DataFrame:
     """One row per line that has words: `doc_id`, `doc` (the document's key), `line_no`, `line` and its SimHash.
 
-    `line` is a 64-bit hash of the normalised line, and `voters` counts the words of each block in that block's lane.
+    `line` is a 64-bit hash of the normalised line. `voters` and `long_voters` count each block's words in its lane.
     """
-    lines = docs.select("doc_id", document_key().alias("doc"), "text")
-    lines = lines.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-    lines = lines.withColumn("words", F.transform(plain_words(F.col("raw")), lambda word: F.xxhash64(word)))
-    lines = lines.withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
-    lines = lines.withColumn("ballot", F.monotonically_increasing_id())
     place = ["doc_id", "doc", "line_no", "line"]
-    cutoff = (F.lit(_LANE_CAPACITY << 32) / F.greatest(F.size("words"), F.lit(1))).cast("bigint")
-    votes = (
-        lines.withColumn("cutoff", cutoff)
-        .select("ballot", *place, "cutoff", F.explode_outer("words").alias("hash"))
-        .where(f"hash is not null and (cutoff >= {1 << 32} or shiftrightunsigned(hash, 32) < cutoff)")
-        .withColumn("lane", F.expr(f"shiftleft(1L, int(hash & {_BLOCKS - 1}) * {_LANE_BITS})"))
-        .withColumns({half: F.xxhash64("hash", F.lit(seed)) for seed, half in enumerate(_HALVES)})
-    )
-    ayes = [f"sum(shiftright({half}, {bit}) & lane) as {half}_{bit}" for half in _HALVES for bit in range(_HALF_BITS)]
-    counted = votes.groupBy("ballot", *place).agg(F.sum("lane").alias("voters"), *map(F.expr, ayes))
+    ayes = [f"sum(({half} >> {bit}) & lane) as {half}_{bit}" for half in _HALVES for bit in range(_LANE_BITS)]
+    counts = ["sum(lane) as voters", "sum(lane * (hash & 1)) as long_voters", *ayes]
+    counted = _votes(docs).groupBy("ballot", *place).agg(*map(F.expr, counts))
 
-    # Adding the bias sets bit 14 of a lane exactly where the ayes are more than half of the voters.
-    bias = F.expr(f"{0x3FFF * _EACH_LANE} - (shiftright(voters, 1) & {0x7FFF * _EACH_LANE})")
+    # Adding the bias sets the top bit of a lane exactly where the ayes are more than half of the voters.
+    top, below_top = _LANE_BITS - 1, (_LANE >> 1) * _EACH_LANE
+    bias = F.expr(f"{below_top} - ((voters >> 1) & {below_top})")
 
     def majorities(half: str) -> Column:
-        bits = (f"shiftleft(shiftright({half}_{bit} + bias, 14) & {_EACH_LANE}, {bit})" for bit in range(_HALF_BITS))
+        bits = (f"(((({half}_{bit} + bias) >> {top}) & {_EACH_LANE}) << {bit})" for bit in range(_LANE_BITS))
         return F.expr(" | ".join(bits)).alias(half)
 
-    return counted.withColumn("bias", bias).select(*place, "voters", *map(majorities, _HALVES))
+    return counted.withColumn("bias", bias).select(*place, "voters", "long_voters", *map(majorities, _HALVES))
+
 
+def _votes(docs: DataFrame) -> DataFrame:
+    """One row per distinct word of each line, its `ballot`: the `lane` of the word's block, and its bits in each half.
 
-def block_buckets(lines: DataFrame, min_voters: int) -> DataFrame:
+    The lowest bit of a word's `hash` says whether it is long.
+    """
+    hashed = f"transform(words, word -> (xxhash64(word) << 1) | if(octet_length(word) < {_LONG_WORD_BYTES}, 0L, 1L))"
+    return (
+        docs.select("doc_id", document_key().alias("doc"), "text")
+        .select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
+        .withColumn("words", plain_words(F.col("raw")))
+        .withColumn("words", F.expr(hashed))
+        .withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumns({"ballot": F.monotonically_increasing_id(), "size": F.size("words")})
+        .withColumn("hash", F.explode_outer("words"))
+        .where(f"(hash >>> 32) * size < {_LANE_CAPACITY << 32}")
+        .withColumn("lane", F.expr(f"1L << int(((hash >> 1) & 65535) % {_BLOCKS} * {_LANE_BITS})"))
+        .withColumns({half: F.xxhash64("hash", F.lit(seed)) for seed, half in enumerate(_HALVES)})
+    )
+
+
+def block_buckets(lines: DataFrame, min_evidence: int) -> DataFrame:
     """The rows with a `bucket` for each pair of SimHash blocks that enough words voted in, in place of the SimHash."""
-    buckets = []
-    for pair in combinations(range(_BLOCKS), 2):
-        first, second = (f"(shiftright(voters, {_LANE_BITS * block}) & {_LANE})" for block in pair)
-        mask = sum(((1 << _HALF_BITS) - 1) << _LANE_BITS * block for block in pair)
-        bucket = f"xxhash64({mask}L, simhash_low & {mask}L, simhash_high & {mask}L)"
-        buckets.append(f"if(least({first}, {second}) > 0 and {first} + {second} >= {min_voters}, {bucket}, null)")
-    seats = lines.withColumn("bucket", F.expr(f"explode(array({', '.join(buckets)}))"))
-    return seats.dropna(subset="bucket").drop("voters", *_HALVES)
+    shifts = [_LANE_BITS * block for block in range(_BLOCKS)]
+    a, b = (f"((voters >> {shift}) & {_LANE}) + ((long_voters >> {shift}) & {_LANE})" for shift in "ab")
+    pairs = ", ".join(f"struct({first}, {second})" for first, second in combinations(shifts, 2))
+    return (
+        lines.selectExpr("*", f"inline(array({pairs})) as (a, b)")
+        .where(f"{a} > 0 and {b} > 0 and {a} + {b} >= {min_evidence}")
+        .withColumn("mask", F.expr(f"({_LANE}L << a) | ({_LANE}L << b)"))
+        .withColumn("bucket", F.expr("xxhash64(mask, simhash_low & mask, simhash_high & mask)"))
+        .drop("a", "b", "mask", "voters", "long_voters", *_HALVES)
+    )
 
 
-def _with_removals(docs: DataFrame, similarity: float, min_voters: int) -> DataFrame:
+def _with_removals(docs: DataFrame, similarity: float, min_evidence: int) -> DataFrame:
     """Each input `row`, as a struct, and the sorted numbers of the lines `removed` from it."""
     occurrences = stage(line_simhashes(docs), "occurrences")
     lines = _distinct_lines(occurrences)
-    groups = _line_groups(docs, lines, similarity, min_voters)
+    groups = _line_groups(docs, lines, similarity, min_evidence)
     keepers = lines.where("copies > 1").select("line", "first").union(groups.select("node.line", "component"))
     keepers = keepers.selectExpr("line", "first.doc as first_doc", "first.line_no as first_no")
     later = occurrences.join(broadcast_if_small(keepers), "line").where("doc != first_doc or line_no != first_no")
@@ -130,13 +144,13 @@ def _remaining_text() -> Column:
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     """A stored row per `line`: its SimHash, its number of `copies`, and the `first` of them, which sorts by rank."""
     first = F.expr("min(struct(doc_id is null as unnamed, nvl(doc_id, 0) as doc_id, doc, line_no, line)) as first")
-    simhash = [F.first(name).alias(name) for name in ("voters", *_HALVES)]
+    simhash = [F.first(name).alias(name) for name in ("voters", "long_voters", *_HALVES)]
     return stage(occurrences.groupBy("line").agg(F.count("*").alias("copies"), first, *simhash), "lines")
 
 
-def _line_groups(docs: DataFrame, lines: DataFrame, similarity: float, min_voters: int) -> DataFrame:
+def _line_groups(docs: DataFrame, lines: DataFrame, similarity: float, min_evidence: int) -> DataFrame:
     """The connected groups: the `first` of each later line as `node`, and that of its whole group as `component`."""
-    members = _bucket_members(lines, min_voters)
+    members = _bucket_members(lines, min_evidence)
     texts = _normalised_texts(docs, members)
     members = members.where("line != pivot")
     groups = connected_components(_links(members.select("line", "pivot"), texts, similarity))
@@ -154,9 +168,9 @@ def _line_groups(docs: DataFrame, lines: DataFrame, similarity: float, min_voter
     return groups
 
 
-def _bucket_members(lines: DataFrame, min_voters: int) -> DataFrame:
+def _bucket_members(lines: DataFrame, min_evidence: int) -> DataFrame:
     """The stored lines of every `bucket` that holds several, with its `size` and its most copied line as `pivot`."""
-    seats = block_buckets(lines, min_voters)
+    seats = block_buckets(lines, min_evidence)
     pivot = F.expr("max_by(line, shiftleft(copies, 16) + (line & 65535)) as pivot")
     shared = stage(seats.groupBy("bucket").agg(F.count("*").alias("size"), pivot).where("size > 1"), "buckets")
     return stage(seats.drop("copies").join(broadcast_if_small(shared), "bucket"), "members")
