@@ -14,6 +14,7 @@ from touchline.llm.mixing import plan_mixes
 from touchline.llm.packing import default_tokenizer_file, pack_documents
 from touchline.llm.queries import SOURCE_WEIGHTS, read_documents
 from touchline.llm.staging import stage
+from touchline.operators.layout import spread
 
 # One epoch of the mix that takes 150% of the words in at most two: the same proportions, and no document twice.
 MIX_SHARE = 0.75
@@ -74,5 +75,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = stage(apply(spark, spread(docs, "doc_id"), sf_dir), name)
     return docs
