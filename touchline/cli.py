@@ -47,7 +47,8 @@ def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Run a query on a folder of input tables.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in queries.items():
-        command = commands.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=query.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--master", help="the Spark master, if spark-submit does not set it")
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value")
