@@ -3,7 +3,7 @@
 import random
 import re
 from collections import defaultdict
-from itertools import combinations, product
+from itertools import combinations, compress, product
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +17,7 @@ from tests.support.plans import plan_of
 from touchline.llm import line_dedup
 from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.line_dedup import block_buckets, dedup_lines, drop_repeated_lines, line_simhashes
+from touchline.llm.piece_join import pairs_sharing_a_piece
 from touchline.llm.staging import BROADCAST_BYTES_SETTING
 
 
@@ -117,6 +118,49 @@ def test_the_first_of_each_connected_group_stays(stored, crowded_docs, configure
     assert_same_rows(found.select("doc_id", "text", "removed", "removed_lines"), expected)
 
 
+def mistyped(text: str, chance: random.Random, edits: int, letters: str) -> str:
+    for _ in range(edits):
+        place = chance.randrange(len(text) + 1)
+        text = text[:place] + chance.choice(["", *letters]) + text[place + chance.randrange(2) :]
+    return " ".join(text.split()) or letters
+
+
+def test_short_and_unspaced_lines_are_grouped_as_by_all_pairs(stored):
+    """Made-up lines: of 3 to 12 words with up to two words changed, and of few words or none with typos anywhere."""
+    chance, lines = random.Random(3), []
+    for seed in range(200):
+        words = [chance.choice([word, word[:2]]) for word in prose(seed, 3 + seed % 10).split()]
+        lines.append(" ".join(words))
+        for place in chance.sample(range(len(words)), chance.randint(1, 2)):
+            words[place] = chance.choice(["", "of", f"{words[place]}s", f"{words[place]} a"])
+        lines.append(" ".join(" ".join(words).split()))
+    for seed in range(200, 320):
+        unspaced = prose(seed, chance.choice([1, 2, 5, 40]), "abcdeéèж猫犬").replace(" ", "")
+        line = chance.choice([unspaced, prose(seed, 2 + seed % 4)])
+        lines += [line, mistyped(line, chance, chance.randint(1, len(line) // 3), "aж猫")]
+    chance.shuffle(lines)
+    pairs = list(combinations(range(len(lines)), 2))
+    close = similar([(lines[a], lines[b]) for a, b in pairs])
+    firsts = least_reachable(range(len(lines)), compress(pairs, close))
+    assert 200 < sum(number != first for number, first in firsts.items()) < 310
+    found = drop_repeated_lines(stored([Doc(*row) for row in enumerate(lines)]))
+    assert {row.doc_id for row in found.collect()} == set(firsts.values())
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_every_similar_pair_shares_a_piece(spark, similarity):
+    """Made-up strings of few letters, so that pieces recur. One letter takes two UTF-16 units."""
+    chance, letters = random.Random(4), "ab猫\N{CJK UNIFIED IDEOGRAPH-20000}"
+    starts = ["".join(chance.choices(letters, k=length)) for length in range(1, 60)]
+    lines = sorted({mistyped(text, chance, edits, letters) for text in starts for edits in (0, 1, 2, 4, 8, 16)})
+    texts = spark.createDataFrame([(n, n, text) for n, text in enumerate(lines)], "line long, first long, text string")
+    pairs = texts.crossJoin(texts.toDF("other", "group", "b")).where("line < other")
+    pairs = pairs.where(f"levenshtein(text, b) <= (1 - {similarity}) * greatest(length(text), length(b))")
+    expected = set(map(frozenset, tuples(pairs.select("line", "other"))))
+    assert len(expected) > 100 and expected <= set(map(frozenset, tuples(pairs_sharing_a_piece(texts, similarity))))
+    assert pairs_sharing_a_piece(texts.withColumn("first", F.lit(0)), similarity).isEmpty()
+
+
 def test_only_documents_that_the_cuts_leave_blank_are_dropped(stored):
     docs = stored([Doc(1, "Hello\nthere\nhello!"), Doc(2, "THERE\n \nhello"), Doc(3, ""), Doc(4, None), Doc(5, " ")])
     found = drop_repeated_lines(docs)

@@ -5,7 +5,7 @@ parts add up to no less than their own. So a pair is halved again and again, at
 only short pieces differ. If those need few enough edits the pair is similar. Only the others are compared whole.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HALVINGS = 10
@@ -21,7 +21,7 @@ def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
     The similarity is 1 minus the Levenshtein distance over the longer length.
     """
     length_a, length_b = F.length("text_a"), F.length("text_b")
-    allowed = F.floor((1 - similarity + _ROUNDING) * F.greatest(length_a, length_b)).cast("int")
+    allowed = allowed_edits(F.greatest(length_a, length_b), similarity)
     pieces = pairs.where(F.abs(length_a - length_b) <= allowed).selectExpr("*", "text_a as x", "text_b as y")
     for _ in range(_HALVINGS):
         pieces = _halved(pieces)
@@ -30,6 +30,11 @@ def similar_pairs(pairs: DataFrame, similarity: float) -> DataFrame:
     return bounded.where((F.col("bound") <= allowed) | whole).drop("bound")
 
 
+def allowed_edits(length: Column, similarity: float) -> Column:
+    """How many edits may part a text of this length from a similar one that is no longer."""
+    return F.floor((1 - similarity + _ROUNDING) * length).cast("int")
+
+
 def _halved(pieces: DataFrame) -> DataFrame:
     """Cut the long, unequal pieces in two: `x` in its middle, and `y` where the characters from there on recur.
 

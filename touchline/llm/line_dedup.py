@@ -5,8 +5,13 @@
    that its hash selects, so replacing a word can disturb two blocks at most.
 3. Lines are joined on every pair of blocks. By the pigeonhole principle they meet if they differ in two words, or in
    at most four bits; lines with more edits meet if two blocks happen to stand.
-4. Lines that meet are linked if their edit similarity reaches the threshold.
-5. Of each connected group of lines, the first occurrence stays.
+4. A pair of blocks with few voters would crowd unrelated lines together. A line that has one is joined on every four
+   of its six leading words instead, long words first. Lines that differ in two words and share four have such a key
+   in common.
+5. Lines that differ in two words and share fewer have at most five each. All such lines, unspaced ones of any length
+   among them, are also joined on pieces of their characters, which finds every similar pair of them.
+6. Lines that meet are linked if their edit similarity reaches the threshold.
+7. Of each connected group of lines, the first occurrence stays.
 
 The lines of a bucket are not paired up. They are compared with one pivot, and afterwards only across the groups that
 are still apart, with a growing number of hubs. That gives exactly the groups that all pairs would.
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from touchline.llm.columns import bind, document_key, plain_words
 from touchline.llm.components import connected_components
 from touchline.llm.edit_distance import similar_pairs
+from touchline.llm.piece_join import pairs_sharing_a_piece, pivot_pairs
 from touchline.llm.staging import broadcast_if_small, stage
 
 # Votes are counted for all six blocks at once, in the 10-bit lanes of a long.
@@ -27,6 +33,7 @@ _BLOCKS = 6
 _LANE_BITS = 10
 _LANE = (1 << _LANE_BITS) - 1
 _EACH_LANE = sum(1 << _LANE_BITS * block for block in range(_BLOCKS))
+_SHIFTS = [_LANE_BITS * block for block in range(_BLOCKS)]
 # The SimHash is held in two longs, each with ten bits of every block in that block's lane.
 _HALVES = ("simhash_low", "simhash_high")
 # In a line with more distinct words than the lanes can count, a share of them votes, chosen by hash. An edit is then
@@ -34,6 +41,9 @@ _HALVES = ("simhash_low", "simhash_high")
 _LANE_CAPACITY = 5000
 # Words of this length are much rarer than shorter ones, and count double as evidence that two lines are related.
 _LONG_WORD_BYTES = 5
+# If each of two lines has at most two words of its own, the first words that they share are among the leading ones.
+_KEY_WORDS = 4
+_LEADING_WORDS = _KEY_WORDS + 2
 
 # Each pass over a bucket takes this many times more of its lines as hubs. That decides the work, not the result.
 _HUB_GROWTH = 1024
@@ -44,9 +54,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, min_evidence: int = 6)
 
     Lines end at line feeds and are numbered from 0. Occurrences rank by `doc_id`, null last, then by a hash of the
     text, then by line number, so repeats within a document go too. Edit similarity is 1 minus the Levenshtein distance
-    over the longer length, on normalised lines of any length. Lines meet in two blocks only if both have a voter and
-    together `min_evidence` of them, a long word counting double. So lines of very few words match only when equal
-    after normalising.
+    over the longer length, on normalised lines of any length. However short, lines are compared if they differ in up to
+    two words, and lines of up to five distinct words whatever their edits. Lines meet in two blocks if both have a
+    voter and together `min_evidence` of them, a long word counting double, and otherwise by words or characters.
 
     Lines without a letter or digit always stay. Null and empty texts are returned unchanged, and a text that loses all
     its lines becomes empty. Rows equal in id and text are one document and get the same result. Other columns pass
@@ -68,11 +78,14 @@ def line_simhashes(docs: DataFrame) -> DataFrame:
     """One row per line that has words: `doc_id`, `doc` (the document's key), `line_no`, `line` and its SimHash.
 
     `line` is a 64-bit hash of the normalised line. `voters` and `long_voters` count each block's words in its lane.
+    `leading` holds the hashes of up to six distinct words, the first in an order that all lines share.
     """
     place = ["doc_id", "doc", "line_no", "line"]
     ayes = [f"sum(({half} >> {bit}) & lane) as {half}_{bit}" for half in _HALVES for bit in range(_LANE_BITS)]
     counts = ["sum(lane) as voters", "sum(lane * (hash & 1)) as long_voters", *ayes]
-    counted = _votes(docs).groupBy("ballot", *place).agg(*map(F.expr, counts))
+    ranked = F.array(*(F.expr(f"max(if(rank = {rank}, hash, null))") for rank in range(_LEADING_WORDS)))
+    leading = F.slice(ranked, 1, F.max("rank") + 1)
+    counted = _votes(docs).groupBy("ballot", *place).agg(*map(F.expr, counts), leading.alias("leading"))
 
     # Adding the bias sets the top bit of a lane exactly where the ayes are more than half of the voters.
     top, below_top = _LANE_BITS - 1, (_LANE >> 1) * _EACH_LANE
@@ -82,23 +95,27 @@ def line_simhashes(docs: DataFrame) -> DataFrame:
         bits = (f"(((({half}_{bit} + bias) >> {top}) & {_EACH_LANE}) << {bit})" for bit in range(_LANE_BITS))
         return F.expr(" | ".join(bits)).alias(half)
 
-    return counted.withColumn("bias", bias).select(*place, "voters", "long_voters", *map(majorities, _HALVES))
+    simhash = ["voters", "long_voters", *map(majorities, _HALVES)]
+    return counted.withColumn("bias", bias).select(*place, *simhash, "leading")
 
 
 def _votes(docs: DataFrame) -> DataFrame:
     """One row per distinct word of each line, its `ballot`: the `lane` of the word's block, and its bits in each half.
 
-    The lowest bit of a word's `hash` says whether it is long.
+    The lowest bit of a word's `hash` says whether it is long. While the words are sorted for their `rank` that bit is
+    the sign, so long words come first.
     """
-    hashed = f"transform(words, word -> (xxhash64(word) << 1) | if(octet_length(word) < {_LONG_WORD_BYTES}, 0L, 1L))"
+    sign = f"if(octet_length(word) < {_LONG_WORD_BYTES}, 0L, 1L << 63)"
+    hashed = f"transform(words, word -> (xxhash64(word) & {(1 << 63) - 1}) | {sign})"
     return (
         docs.select("doc_id", document_key().alias("doc"), "text")
         .select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
         .withColumn("words", plain_words(F.col("raw")))
         .withColumn("words", F.expr(hashed))
-        .withColumns({"line": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumns({"line": F.xxhash64("words"), "words": F.sort_array(F.array_distinct("words"))})
         .withColumns({"ballot": F.monotonically_increasing_id(), "size": F.size("words")})
-        .withColumn("hash", F.explode_outer("words"))
+        .select("*", F.posexplode_outer("words").alias("rank", "word"))
+        .withColumn("hash", F.expr("(word << 1) | (word >>> 63)"))
         .where(f"(hash >>> 32) * size < {_LANE_CAPACITY << 32}")
         .withColumn("lane", F.expr(f"1L << int(((hash >> 1) & 65535) % {_BLOCKS} * {_LANE_BITS})"))
         .withColumns({half: F.xxhash64("hash", F.lit(seed)) for seed, half in enumerate(_HALVES)})
@@ -106,22 +123,44 @@ def _votes(docs: DataFrame) -> DataFrame:
 
 
 def block_buckets(lines: DataFrame, min_evidence: int) -> DataFrame:
-    """The rows with a `bucket` for each pair of SimHash blocks that enough words voted in, in place of the SimHash."""
-    shifts = [_LANE_BITS * block for block in range(_BLOCKS)]
-    a, b = (f"((voters >> {shift}) & {_LANE}) + ((long_voters >> {shift}) & {_LANE})" for shift in "ab")
-    pairs = ", ".join(f"struct({first}, {second})" for first, second in combinations(shifts, 2))
-    return (
+    """The rows with a `bucket` for each pair of SimHash blocks that enough words voted in, in place of the SimHash.
+
+    In place of its other pairs, a line has a bucket for every four of its leading words.
+    """
+    a, b = map(_evidence, "ab")
+    pairs = ", ".join(f"struct({first}, {second})" for first, second in combinations(_SHIFTS, 2))
+    by_blocks = (
         lines.selectExpr("*", f"inline(array({pairs})) as (a, b)")
         .where(f"{a} > 0 and {b} > 0 and {a} + {b} >= {min_evidence}")
         .withColumn("mask", F.expr(f"({_LANE}L << a) | ({_LANE}L << b)"))
         .withColumn("bucket", F.expr("xxhash64(mask, simhash_low & mask, simhash_high & mask)"))
-        .drop("a", "b", "mask", "voters", "long_voters", *_HALVES)
+        .drop("a", "b", "mask")
     )
+    keys = [
+        F.when(F.size("leading") > ranks[-1], F.xxhash64(*(F.get("leading", rank) for rank in ranks)))
+        for ranks in combinations(range(_LEADING_WORDS), _KEY_WORDS)
+    ]
+    by_words = lines.where(_lacks_evidence(min_evidence)).withColumn("bucket", F.explode(F.array(*keys)))
+    return by_blocks.union(by_words.dropna(subset="bucket")).drop("voters", "long_voters", *_HALVES, "leading")
+
+
+def _evidence(shift: int | str) -> str:
+    """The voters of the block whose lane lies at that shift, long ones counting double."""
+    return f"((voters >> {shift}) & {_LANE}) + ((long_voters >> {shift}) & {_LANE})"
+
+
+def _lacks_evidence(min_evidence: int) -> Column:
+    """Whether any pair of blocks has too few voters, as always in a line with fewer words than blocks."""
+    blocks = [F.expr(_evidence(shift)) for shift in _SHIFTS]
+    return (F.least(*blocks) == 0) | (F.least(*(a + b for a, b in combinations(blocks, 2))) < min_evidence)
 
 
 def _with_removals(docs: DataFrame, similarity: float, min_evidence: int) -> DataFrame:
     """Each input `row`, as a struct, and the sorted numbers of the lines `removed` from it."""
-    occurrences = stage(line_simhashes(docs), "occurrences")
+    if not 0 < similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    needed = F.when(_lacks_evidence(min_evidence), F.col("leading"))
+    occurrences = stage(line_simhashes(docs).withColumn("leading", needed), "occurrences")
     lines = _distinct_lines(occurrences)
     groups = _line_groups(docs, lines, similarity, min_evidence)
     keepers = lines.where("copies > 1").select("line", "first").union(groups.select("node.line", "component"))
@@ -144,28 +183,39 @@ def _remaining_text() -> Column:
 def _distinct_lines(occurrences: DataFrame) -> DataFrame:
     """A stored row per `line`: its SimHash, its number of `copies`, and the `first` of them, which sorts by rank."""
     first = F.expr("min(struct(doc_id is null as unnamed, nvl(doc_id, 0) as doc_id, doc, line_no, line)) as first")
-    simhash = [F.first(name).alias(name) for name in ("voters", "long_voters", *_HALVES)]
+    simhash = [F.first(name).alias(name) for name in ("voters", "long_voters", *_HALVES, "leading")]
     return stage(occurrences.groupBy("line").agg(F.count("*").alias("copies"), first, *simhash), "lines")
 
 
 def _line_groups(docs: DataFrame, lines: DataFrame, similarity: float, min_evidence: int) -> DataFrame:
     """The connected groups: the `first` of each later line as `node`, and that of its whole group as `component`."""
     members = _bucket_members(lines, min_evidence)
-    texts = _normalised_texts(docs, members)
+    brief = lines.where(F.array_size("leading") < _LEADING_WORDS).select("line", "first")
+    texts = _normalised_texts(docs, members.select("line", "first").union(brief))
+    brief = stage(texts.join(brief, "line", "semi"), "brief")
     members = members.where("line != pivot")
-    groups = connected_components(_links(members.select("line", "pivot"), texts, similarity))
+    with_pivots = members.select("line", "pivot").union(pivot_pairs(brief, similarity))
+    groups = connected_components(_links(with_pivots, texts, similarity))
 
     tried, hubs = 0, _HUB_GROWTH
     while not (members := members.where(F.col("size") > max(tried, 2))).isEmpty():
         known = broadcast_if_small(groups)
         is_hub = F.pmod("line", F.col("size")).between(tried, hubs - 1)
         bridges = _links(_pairs_across_groups(_regrouped(members, known), is_hub), _regrouped(texts, known), similarity)
-        if not bridges.isEmpty():
-            merged = connected_components(bridges)
-            moved = _regrouped(groups.toDF("own", "first"), broadcast_if_small(merged))
-            groups = stage(merged.union(moved.select("own", "first")), "groups")
+        groups = _bridged(groups, bridges)
         tried, hubs = hubs, hubs * _HUB_GROWTH
-    return groups
+
+    brief = stage(_regrouped(brief, groups.hint("merge")), "regrouped")
+    return _bridged(groups, _links(pairs_sharing_a_piece(brief, similarity), brief, similarity))
+
+
+def _bridged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The groups after merging those whose firsts the bridges link."""
+    if bridges.isEmpty():
+        return groups
+    merged = connected_components(bridges)
+    moved = _regrouped(groups.toDF("own", "first"), broadcast_if_small(merged))
+    return stage(merged.union(moved.select("own", "first")), "groups")
 
 
 def _bucket_members(lines: DataFrame, min_evidence: int) -> DataFrame:
