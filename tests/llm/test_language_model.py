@@ -44,9 +44,10 @@ def exact_scores(train: list[Doc], docs: list[Doc]) -> list[tuple]:
         if len(gram) == 1:
             return (rounded(counts[gram]) + 0.5) / stored_total
         mass, escape = rounded(extensions[gram[:-1]]), rounded(followers[gram[:-1]])
-        if gram[0] == BEFORE or not mass:
+        if gram[0] == BEFORE or not escape:
             return probability(gram[1:])
-        return (rounded(max(counts[gram] - 1, 0)) + escape * probability(gram[1:])) / (mass + escape)
+        discounted = rounded(counts[gram] - 1) + 0.25 if counts[gram] else 0
+        return (discounted + 0.75 * escape * probability(gram[1:])) / (mass + escape)
 
     return [
         (
@@ -81,6 +82,14 @@ def test_a_roomy_filter_scores_as_exact_tables_do(stored, sample_docs, monkeypat
     assert_same_rows(found, exact_scores(train, docs), tolerance=1e-5)
 
 
+@pytest.mark.parametrize(("order", "seen", "unseen"), [(2, "a b", "a d"), (3, "e x f", "e x h")])
+def test_an_ngram_seen_once_scores_above_an_unseen_one(stored, order, seen, unseen):
+    train = [Doc(*row) for row in enumerate(["a b", "c d", "e x f", "g x h"])]
+    model = train_model(stored(train), order, bits_per_entry=4096)
+    scores = dict(tuples(score_documents(stored([Doc(1, seen), Doc(2, unseen)]), model).select("doc_id", "score")))
+    assert scores[1] > scores[2] + 0.1
+
+
 def test_probing_at_the_shards_equals_broadcasting(stored, sample_docs):
     docs = stored(sample_docs[:60] + odd_docs())
     model = train_model(docs, shard_bytes=100_000)

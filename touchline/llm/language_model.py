@@ -2,10 +2,11 @@
 
 Smoothing is interpolated absolute discounting, and every term comes from membership probes:
 
-    P(word | context) = (weight(context word) + followers(context) * P(word | shorter context))
+    P(word | context) = (max(count(context word) - D, 0) + D * followers(context) * P(word | shorter context))
                         / (extensions(context) + followers(context))
 
-It ends in the token's count plus one half. Probabilities sum to 1 up to the error of quantising.
+The discount D is below 1, so an n-gram that was seen once scores above an unseen one.
+It all ends in the token's count plus one half. Probabilities sum to 1 up to the error of quantising.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +33,7 @@ Probe = Callable[[int, np.ndarray], np.ndarray]
 Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
 
 _PRIOR = 0.5
+_DISCOUNT = 0.75
 _SCORED = "doc_id bigint, n_tokens bigint, score double, common_logs double, rare array<bigint>"
 
 
@@ -108,10 +110,14 @@ def _probabilities(levels_by_length: Iterator[np.ndarray], offsets: np.ndarray,
         if length > 2:
             followers[offsets[:-1]] = 0
         seen = np.flatnonzero(followers)
-        # No n-gram outweighs its suffix or its context, which removes most false positives.
-        weight = expected_counts(np.minimum(levels[0], np.minimum(shorter[0], extensions))[seen])
-        escape = expected_counts(followers[seen])
-        probabilities[seen] = (weight + escape * probabilities[seen]) / (expected_counts(extensions[seen]) + escape)
+        # No n-gram outweighs its suffix or its context, which removes most false positives. All weights but a single
+        # token's are stored one level up.
+        suffix = shorter[0] if length > 2 else shorter[0] + (shorter[0] > 0)
+        level = np.minimum(levels[0], np.minimum(suffix, extensions))[seen]
+        discounted = np.where(level > 0, expected_counts(np.maximum(level, 1) - 1) + 1 - _DISCOUNT, 0)
+        distinct = expected_counts(followers[seen])
+        occurrences = expected_counts(extensions[seen] - 1) + distinct
+        probabilities[seen] = (discounted + _DISCOUNT * distinct * probabilities[seen]) / occurrences
         shorter = levels
     return probabilities
 

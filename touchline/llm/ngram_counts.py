@@ -70,8 +70,8 @@ def train_model(docs: DataFrame, order: int = 3, bits_per_entry: int = 16, shard
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end mark per text. A null text
     is empty, repeated rows count each time, and other columns are ignored. No rows give a model that knows no token.
 
-    The weight of a token is its count. That of a longer n-gram is its count less an absolute discount of 1, so one
-    that was seen once needs no entry; it still counts among the followers of its context.
+    The weight of a token is its count. That of a longer n-gram is its count less 1, and is stored one level up, as
+    are the extensions of a context. So every n-gram has an entry, and level 1 tells one seen once from an unseen one.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
@@ -165,13 +165,15 @@ def _build_shards(counts: DataFrame, length: int, shard_count: int, bits_per_ent
         fields = np.zeros((len(FIELDS), len(keys)))
         _, own, theirs = np.intersect1d(keys, extended.view(np.uint64), assume_unique=True, return_indices=True)
         fields[0], fields[1, own], fields[2, own] = weight, stored[theirs], count[own] - exact[theirs]
-        kept = weight > 0
-        levels = quantise(fields[:, kept])
-        bits = build_shard(keys[kept], levels, bits_per_entry).tobytes()
+        levels = quantise(fields)
+        stored = expected_counts(levels[0])
+        levels[0] += length > 1
+        levels[1, own] += 1
+        bits = build_shard(keys, levels, bits_per_entry).tobytes()
         yield pa.RecordBatch.from_pylist([{"shard": group[0].as_py(), "bits": bits}], _SHARD_SCHEMA)
 
-        onward = (context if length > 1 else keys.view(np.int64))[kept]
-        at, exact, stored = _tally(onward, weight[kept], expected_counts(levels[0]))
+        onward = context if length > 1 else keys.view(np.int64)
+        at, exact, stored = _tally(onward, weight, stored)
         rows = by_shard(onward[at], shard_count, key=onward[at], exact=exact, stored=stored)
         yield pa.RecordBatch.from_pydict({**rows, "bits": pa.nulls(len(rows["shard"]), pa.binary())}, _SHARD_SCHEMA)
 
