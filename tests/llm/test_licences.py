@@ -40,8 +40,30 @@ def test_size_bounds_lose_no_match(stored):
     best = [max((dice(text, wording), licence) for licence, wording in templates) for text in texts]
     expected = [(n, name, score) if score >= 0.8 else (n, None, None) for n, (score, name) in enumerate(best)]
     assert 20 < sum(name is None for _, name, _ in expected) < 280
-    found = scan_licences(stored([Doc(*row) for row in enumerate(texts)]), templates)
-    assert_same_rows(found.drop("matches"), expected)
+    found = scan_licences(stored([Doc(*row) for row in enumerate(texts)]), templates).collect()
+    assert sorted(row.doc_id for row in found) == list(range(len(texts)))
+    for row in found:
+        text, (_, name, score) = texts[row.doc_id].strip(), expected[row.doc_id]
+        wanted = [(name, score, text)] if name else []
+        quoted = [(other, 1.0, part) for other, part in templates if f" {part} " in f" {text} "]
+        wanted += [match for match in quoted if match[:2] != (name, score)]
+        assert_same_rows([(match.licence, match.dice, match.passage) for match in row.matches], wanted)
+        main = max(row.matches, default=None)
+        assert (row.licence, row.dice) == ((main.licence, main.dice) if main else (None, None))
+
+
+def test_a_template_is_found_inside_a_longer_sentence(stored):
+    cases = [(licence, f"{prose(1, 30)} {wording.rstrip('.')} {prose(2, 30)}") for licence, wording in TEMPLATES]
+    cases += [
+        ("MIT", "This project is licensed under the MIT License."),
+        ("MIT", "This software is released under the MIT License."),
+        ("ISC", "Everything that you see here is licensed under\nthe ISC Licence unless a file says otherwise."),
+        ("MIT", "Copyright 2020 Example Ltd, released under the MIT License"),
+        (None, "We sell small rights reserved for the members of the club."),
+        (None, "Please note that this work is licensed under the Example License."),
+    ]
+    found = scan_licences(stored([Doc(number, text) for number, (_, text) in enumerate(cases)]))
+    assert_same_rows(found.drop("matches"), [(n, licence, licence and 1.0) for n, (licence, _) in enumerate(cases)])
 
 
 def test_odd_rows_several_licences_and_ties(stored):

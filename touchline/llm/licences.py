@@ -2,6 +2,7 @@
 
 Three kinds of passage are compared with the templates: the whole text, for licence files; single sentences, for
 notices; and runs of sentences that mostly use the templates' bigrams, for licences quoted inside longer texts.
+A template that stands word for word anywhere in a text is a passage too, however long the sentence around it.
 
 Sets of a and b bigrams can reach a Dice coefficient of at most 2 min(a, b) / (a + b). That bound on the sizes rules out
 most templates before any sets are intersected. It also limits how many of a template's bigrams a match can lack, so
@@ -9,6 +10,7 @@ a text that has none of a few more than that is not cut into passages at all. Ne
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -34,7 +36,7 @@ def scan_licences(
     `templates` pairs licence names with wordings. Case, punctuation, layout, the spelling "licence" and the names in
     copyright lines are ignored. Each passage matches its closest template, if that reaches the threshold; ties go to
     the name that sorts last. `matches` lists (shared, dice, licence, passage), with the most `shared` bigrams first,
-    and the first is the main one.
+    and the first is the main one. A template inside a longer exact match of its licence is not listed again.
 
     Null and empty texts, like any without a match, have no matches and a null licence. Texts of any length are read
     whole. Every row stands alone and nothing is shuffled, so ids may be null or repeated and the table may be empty.
@@ -54,7 +56,8 @@ def scan_licences(
     marked = F.zip_with("sentences", familiar, lambda sentence, like: F.when(like, sentence).otherwise(_FOREIGN))
     rows = (
         docs.select("doc_id", "text", plain_words(_respelled(F.col("text"))).alias("words"))
-        .withColumn("sentences", _sentences(F.expr(f"if(exists(words, word -> word in ({cues})), text, '')")))
+        .withColumn("cued", F.expr(f"exists(words, word -> word in ({cues}))"))
+        .withColumn("sentences", _sentences(F.expr("if(cued, text, '')")))
         .withColumn("bigrams", F.transform("sentences", lambda sentence: _bigrams(sentence)))
         .withColumn("marked", marked)
     )
@@ -62,12 +65,47 @@ def scan_licences(
     passages = F.concat(F.array(F.concat_ws(" ", "sentences")), F.col("marked"), runs)
     passages = F.array_distinct(F.filter(passages, lambda passage: passage.contains(" ")))
     closest = F.transform(passages, lambda passage: _closest_template(passage, listed, threshold))
-    matches = F.sort_array(F.filter(closest, lambda match: match["dice"] >= threshold), asc=False)
+    quoted = _quoted_templates(F.expr("if(cued, concat_ws(' ', '', words, ''), '')"), prepared)
+    rows = rows.select(
+        "doc_id",
+        F.filter(closest, lambda match: match["dice"] >= threshold).alias("close"),
+        F.transform(quoted, lambda passage: _closest_template(passage, listed, threshold)).alias("quoted"),
+    )
+    further = F.filter("quoted", lambda match: ~_is_covered(match, F.concat("close", "quoted")))
+    matches = F.sort_array(F.array_union("close", further), asc=False)
     main = F.get("matches", 0)
     rows = rows.select("doc_id", matches.alias("matches"))
     return rows.select("doc_id", main["licence"].alias("licence"), main["dice"].alias("dice"), "matches")
 
 
+def _quoted_templates(padded: Column, prepared: list[dict]) -> Column:
+    """The templates' texts that stand among these words, which have a space on either side.
+
+    Many templates open with the same two words, so those are looked for first.
+    """
+    openings = defaultdict(list)
+    for text in sorted({entry["text"] for entry in prepared}):
+        openings[" ".join(text.split(" ")[:2])].append(f" {text} ")
+    families = json.dumps([{"opening": f" {opening} ", "texts": texts} for opening, texts in openings.items()])
+    families = F.from_json(F.lit(families), "array<struct<opening: string, texts: array<string>>>")
+
+    def among(words: Column) -> Column:
+        candidates = F.flatten(F.filter(families, lambda family: words.contains(family["opening"]))["texts"])
+        return F.transform(F.filter(candidates, lambda text: words.contains(text)), lambda text: F.trim(text))
+
+    return bind(padded, among)
+
+
+def _is_covered(match: Column, matches: Column) -> Column:
+    """Whether its passage lies inside a longer one that matches the same licence as closely."""
+
+    def covers(other: Column) -> Column:
+        longer = other["passage"].contains(match["passage"]) & (other["passage"] != match["passage"])
+        return longer & (other["licence"] == match["licence"]) & (other["dice"] >= match["dice"])
+
+    return F.exists(matches, covers)
+
+
 def _sentences(text: Column) -> Column:
     """The text's non-empty sentences and lines, each as plain words with single spaces."""
 
