@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import Doc, least_reachable, odd_docs, prose, reworded
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.plans import plan_of
+from tests.support.plans import plan_of, shuffled_columns, steps_of
 from touchline.llm import line_dedup
 from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.line_dedup import block_buckets, dedup_lines, drop_repeated_lines, line_simhashes
@@ -161,6 +161,16 @@ def test_every_similar_pair_shares_a_piece(spark, similarity):
     assert pairs_sharing_a_piece(texts.withColumn("first", F.lit(0)), similarity).isEmpty()
 
 
+def test_without_broadcasts_buckets_travel_light_and_documents_are_not_sorted(stored, configure, written_plans):
+    configure({BROADCAST_BYTES_SETTING: 0})
+    line = prose("travelling", 40)
+    found = dedup_lines(stored([Doc(1, line), Doc(2, reworded(line, 1))]))
+    seating = [plan for plan in written_plans if "simhash_low" in plan and "bucket" in shuffled_columns(plan)]
+    assert seating and not any("first" in shuffled_columns(plan) for plan in seating)
+    assert "Sort" not in steps_of(found)
+    assert_same_rows(found.select("doc_id", "text"), [(1, line), (2, "")])
+
+
 def test_only_documents_that_the_cuts_leave_blank_are_dropped(stored):
     docs = stored([Doc(1, "Hello\nthere\nhello!"), Doc(2, "THERE\n \nhello"), Doc(3, ""), Doc(4, None), Doc(5, " ")])
     found = drop_repeated_lines(docs)
