@@ -161,6 +161,15 @@ def test_every_similar_pair_shares_a_piece(spark, similarity):
     assert pairs_sharing_a_piece(texts.withColumn("first", F.lit(0)), similarity).isEmpty()
 
 
+def test_lines_that_share_a_piece_by_chance_are_not_handed_on(spark):
+    """Made-up lines that all begin alike, of which only the first and the last are similar."""
+    chance = random.Random(6)
+    lines = ["about " + "".join(chance.choices("abcdefghijklmnop", k=20)) for _ in range(200)]
+    rows = [(n, n, text) for n, text in enumerate([*lines, lines[0] + "s"])]
+    texts = spark.createDataFrame(rows, "line long, first long, text string")
+    assert set(tuples(pairs_sharing_a_piece(texts, 0.8))) == {(0, 200)}
+
+
 def test_without_broadcasts_buckets_travel_light_and_documents_are_not_sorted(stored, configure, written_plans):
     configure({BROADCAST_BYTES_SETTING: 0})
     line = prose("travelling", 40)
