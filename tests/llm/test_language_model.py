@@ -6,11 +6,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import Doc, odd_docs, split_words
 from tests.support.compare import assert_same_rows, tuples
-from touchline.llm import language_model
+from touchline.llm import language_model, ngram_counts
 from touchline.llm.bloom import LogFrequencyFilter, build_shard, quantise
 from touchline.llm.language_model import score_documents
 from touchline.llm.ngram_counts import train_model
@@ -96,6 +97,32 @@ def test_probing_at_the_shards_equals_broadcasting(stored, sample_docs):
     assert_same_rows(score_documents(docs, model, broadcast_bytes=0), score_documents(docs, model))
 
 
+def test_filters_are_not_broadcast_if_their_copies_outweigh_the_texts(spark, stored, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    model = train_model(stored([Doc(1, "a b c")]), order=1)
+    size = sum(len(row.bits) for row in model.shards.collect())
+    assert not language_model._worth_broadcasting(stored([Doc(1, "a")]), model, size)
+    assert language_model._worth_broadcasting(stored([Doc(1, "a" * 4 * size)]), model, size)
+    assert language_model._worth_broadcasting(stored([Doc(1, "a")]), model, 4 * size)
+
+
+def test_the_questions_of_all_bundles_to_a_shard_are_probed_at_once(monkeypatch):
+    words = build_shard(np.arange(500, dtype=np.uint64), np.tile(np.uint8([[3], [2], [1]]), 500), 4096)
+    rows = {"order": [1] * 501, "shard": [0] * 501, "bits": [words.tobytes()] + [None] * 500}
+    rows |= {"bundle": [None, *range(500)], "keys": [None, *([key, key + 500] for key in range(500))]}
+    probes, levels = [], LogFrequencyFilter.levels
+    monkeypatch.setattr(LogFrequencyFilter, "levels", lambda *given: probes.append(given) or levels(*given))
+    answers = pa.Table.from_batches(language_model._answer([pa.record_batch(rows)]))
+    assert answers["levels"].to_pylist() == [bytes([3, 2, 1, 0, 0, 0])] * 500 and len(probes) == 1
+
+
+def test_ngrams_seen_once_send_nothing_to_their_contexts(stored, monkeypatch):
+    tables, stage = [], ngram_counts.stage
+    monkeypatch.setattr(ngram_counts, "stage", lambda *given, **_: tables.append(stage(*given)) or tables[-1])
+    train_model(stored([Doc(1, "a b c d e f"), Doc(2, "x b c d y")]))
+    assert [table.selectExpr("explode(key)").count() for table in tables] == [1, 2, 9]
+
+
 def test_the_query_holds_out_a_fifth_and_prefers_real_word_order(spark, corpus_dir, sample_docs):
     held_out = [doc for doc in sample_docs if zlib.crc32(str(doc.doc_id).encode()) % 5 == 1]
     new_ids = (number for number in range(5000, 9000) if zlib.crc32(str(number).encode()) % 5 == 1)

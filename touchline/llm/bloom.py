@@ -14,7 +14,11 @@ from touchline.llm.arrays import GOLDEN, mix, places_within, scale_hash
 MAX_LEVEL = 62
 
 # All bits of an entry lie in one 64-bit word, so that a probe is one memory access.
-_BITS_SET = 5
+# Six bits of its hash choose each of the five, and this table sets two of them at once.
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
+# Keys are hashed in stretches, which keeps the temporary arrays small.
+_STRETCH = 1 << 13
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -34,9 +38,10 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np
     The filter is sized by its entries, so its error rate is the same for any corpus: 0.5% at 16 bits.
     """
     words = np.zeros(int(levels.sum(dtype=np.int64)) * bits_per_entry // 64 + 1, np.uint64)
-    for field, own in enumerate(levels):
-        hashes = _entry_hashes(np.repeat(keys, own), field, places_within(own))
-        np.bitwise_or.at(words, scale_hash(hashes, len(words)), _bit_masks(hashes))
+    for start in range(0, len(keys), _STRETCH):
+        for field, own in enumerate(levels[:, start : start + _STRETCH]):
+            hashes = _entry_hashes(np.repeat(keys[start : start + _STRETCH], own), field, places_within(own))
+            np.bitwise_or.at(words, scale_hash(hashes, len(words)), _bit_masks(hashes))
     return words
 
 
@@ -52,12 +57,17 @@ class LogFrequencyFilter:
         shards = scale_hash(keys, len(self.offsets) - 1)
         starts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
         levels = np.zeros((fields, len(keys)), np.uint8)
+
+        def present(asked: np.ndarray, field: int, level: int) -> np.ndarray:
+            hashes = _entry_hashes(keys[asked], field, np.array([level]))
+            masks = _bit_masks(hashes)
+            return asked[self.words[starts[asked] + scale_hash(hashes, sizes[asked])] & masks == masks]
+
         for field in range(fields):
             asked = np.flatnonzero(levels[field - 1]) if field else np.arange(len(keys))
             for level in range(MAX_LEVEL):
-                hashes = _entry_hashes(keys[asked], field, np.array([level]))
-                masks = _bit_masks(hashes)
-                asked = asked[self.words[starts[asked] + scale_hash(hashes, sizes[asked])] & masks == masks]
+                stretches = np.array_split(asked, len(asked) // _STRETCH + 1)
+                asked = np.concatenate([present(stretch, field, level) for stretch in stretches])
                 if not len(asked):
                     break
                 levels[field, asked] = level + 1
@@ -69,7 +79,8 @@ def _entry_hashes(keys: np.ndarray, field: int, levels: np.ndarray) -> np.ndarra
 
 
 def _bit_masks(hashes: np.ndarray) -> np.ndarray:
-    masks = np.zeros_like(hashes)
-    for bit in range(_BITS_SET):
-        masks |= np.uint64(1) << ((hashes >> 6 * bit) & 63)
+    bits = hashes.view(np.int64)
+    masks = _TWO_BITS[bits & 4095]
+    for shift in (12, 18):
+        masks |= _TWO_BITS[(bits >> shift) & 4095]
     return masks

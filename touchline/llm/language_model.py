@@ -10,19 +10,23 @@ It all ends in the token's count plus one half. Probabilities sum to 1 up to the
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import as_lists, bounded_batches, offsets_of
+from touchline.llm.arrays import as_lists, bounded_batches, flat_values, offsets_of, run_starts, scale_hash
 from touchline.llm.bloom import LogFrequencyFilter, expected_counts
 from touchline.llm.ngram_counts import BATCH_BYTES, FIELDS, NgramModel, by_shard, ngram_key, ngrams, tokens_of
 from touchline.llm.staging import limit_arrow_batches, stage
 from touchline.operators.joins import stack
+from touchline.sources.scratch import temporary_table
 
 # A token is common if it makes up at least one in this many training tokens. There cannot be more of them than this,
 # so their exact counts are broadcast; those of all other tokens are joined.
@@ -34,6 +38,10 @@ Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
 
 _PRIOR = 0.5
 _DISCOUNT = 0.75
+# The probes of a text are several times its size, and the filters about as large as the training texts. To bound
+# the disk space of a step, the texts go to the shards in waves, and a wave asks a share of the shards in each turn.
+_WAVES = 4
+_TURNS = 3
 _SCORED = "doc_id bigint, n_tokens bigint, score double, common_logs double, rare array<bigint>"
 
 
@@ -45,15 +53,14 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 2
     alone. Every row is scored by itself, so ids may be null or repeated. Other columns are ignored, and an empty table
     gives no rows.
 
-    Filters that measure up to `broadcast_bytes` are broadcast. Larger ones stay in their shards, and the probes travel
-    to them; the scores are the same.
+    Filters that measure up to `broadcast_bytes` are broadcast, unless a copy for every core would outweigh both that
+    and the texts. Otherwise they stay in their shards, and the probes travel to them; the scores are the same.
     """
     limit_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     scorer = _scorer(model)
-    filter_bytes = model.shards.select(F.sum(F.octet_length("bits"))).first()[0] or 0
-    score = _score_by_broadcast if filter_bytes <= broadcast_bytes else _score_at_shards
-    scored = stage(score(texts, model, scorer).withColumn("row", F.monotonically_increasing_id()), "scored")
+    score = _score_by_broadcast if _worth_broadcasting(texts, model, broadcast_bytes) else _score_at_shards
+    scored = score(texts, model, scorer)
 
     rare = scored.select("row", F.explode("rare").alias("key")).join(model.vocabulary.hint("merge"), "key")
     gain = F.sum(F.log10(F.col("count") / _PRIOR + 1))
@@ -70,6 +77,15 @@ def score_documents(docs: DataFrame, model: NgramModel, broadcast_bytes: int = 2
     )
 
 
+def _worth_broadcasting(texts: DataFrame, model: NgramModel, broadcast_bytes: int) -> bool:
+    """Every executor keeps a broadcast on its disk, and every Python worker a copy of its own in memory."""
+    filter_bytes = model.shards.select(F.sum(F.octet_length("bits"))).first()[0] or 0
+    if filter_bytes > broadcast_bytes:
+        return False
+    copies = filter_bytes * texts.sparkSession.sparkContext.defaultParallelism
+    return copies <= broadcast_bytes or copies <= (texts.select(F.sum(F.octet_length("text"))).first()[0] or 0)
+
+
 def _scorer(model: NgramModel) -> Scorer:
     """The function that scores a batch of texts. It also sums the base score's common part and lists the rest."""
     common = model.vocabulary.where(F.col("count") >= model.tokens / MAX_COMMON_TOKENS).toArrow()
@@ -132,7 +148,12 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: Scorer) ->
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (scorer(batch, probe) for batch in bounded_batches(batches, BATCH_BYTES))
 
-    return texts.mapInArrow(score, _SCORED)
+    return _stored_scores(texts.mapInArrow(score, _SCORED))
+
+
+def _stored_scores(scored: DataFrame, wave: int = 0, tasks: int = 1) -> DataFrame:
+    """Store the scores, each under a `row` number that no other wave uses."""
+    return stage(scored.withColumn("row", F.monotonically_increasing_id() * _WAVES + wave), "scored", tasks=tasks)
 
 
 def _broadcast_filter(model: NgramModel, length: int) -> Broadcast:
@@ -144,7 +165,10 @@ def _broadcast_filter(model: NgramModel, length: int) -> Broadcast:
 
 
 def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Scorer) -> DataFrame:
-    """Bundle the texts, send each bundle's distinct keys to their shards, and score it from the answers."""
+    """Bundle the texts, send each bundle's distinct keys to their shards, and score it from the answers.
+
+    Only one wave's bundles and one turn's probes are on disk at a time.
+    """
     order, shard_count = model.order, model.shard_count
 
     def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,52 +179,74 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Scorer) -> Dat
         for row in (row for batch in batches for row in batch.to_struct_array()):
             yield row, pa.record_batch({"doc_id": row["doc_id"].values, "text": row["text"].values})
 
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterable[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
         for row, batch in unbundled(batches):
-            for length, keys in enumerate(map(np.unique, _keys(batch, order)[0]), 1):
+            for length, keys in enumerate(_keys(batch, order)[0], 1):
+                keys = np.sort(keys[scale_hash(keys, shard_count) % _TURNS == turn])
+                keys = keys[run_starts(keys)]
                 asked = by_shard(keys, shard_count, keys=keys.view(np.int64))
                 tags = {"bundle": row["bundle"], "order": pa.scalar(length, pa.int32())}
                 yield pa.record_batch({name: pa.repeat(tag, len(asked["shard"])) for name, tag in tags.items()} | asked)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, batch in unbundled(batches):
-            yield scorer(batch, _answered_probe(row["answers"].as_py()))
-
-    bundles = texts.mapInArrow(bundle, "doc_id array<bigint>, text array<string>")
-    bundles = stage(bundles.withColumn("bundle", F.monotonically_increasing_id()), "bundles")
-    questions = bundles.mapInArrow(ask, "bundle bigint, order int, shard bigint, keys array<bigint>")
-    answers = (
-        stack([model.shards, questions])
-        .repartition("order", "shard")
-        .sortWithinPartitions("order", "shard", F.asc_nulls_first("bundle"))
-        .mapInArrow(_answer, "bundle bigint, order int, shard bigint, levels binary")
-        .groupBy("bundle")
-        .agg(F.sort_array(F.collect_list(F.struct("order", "shard", "levels"))).alias("answers"))
-    )
-    return bundles.join(answers.hint("merge"), "bundle").mapInArrow(score, _SCORED)
+            yield scorer(batch, _answered_probe(row["answers"].values))
+
+    def answered(bundles: DataFrame, turn: int) -> DataFrame:
+        schema = "bundle bigint, order int, shard bigint, keys array<bigint>"
+        questions = bundles.mapInArrow(partial(ask, turn=turn), schema)
+        answers = (
+            stack([model.shards.where(F.col("shard") % _TURNS == turn), questions])
+            .repartition("order", "shard")
+            .sortWithinPartitions("order", "shard", F.asc_nulls_first("bundle"))
+            .mapInArrow(_answer, "bundle bigint, order int, shard bigint, levels binary")
+        )
+        return stage(answers, "answers", tasks=shard_count // _TURNS)
+
+    def score_wave(wave: int) -> DataFrame:
+        own = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_WAVES)) == wave)
+        bundled = own.mapInArrow(bundle, "doc_id array<bigint>, text array<string>")
+        with temporary_table(bundled.withColumn("bundle", F.monotonically_increasing_id()), "bundles") as bundles:
+            answers = stack(answered(bundles, turn) for turn in range(min(_TURNS, shard_count)))
+            in_order = F.sort_array(F.collect_list(F.struct("order", "shard", "levels")))
+            answers = answers.groupBy("bundle").agg(in_order.alias("answers"))
+            scored = bundles.join(answers.hint("merge"), "bundle").mapInArrow(score, _SCORED)
+            return _stored_scores(scored, wave, shard_count // _WAVES)
+
+    return stack(map(score_wave, range(_WAVES)))
 
 
 def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Probe sorted rows, in which each shard's bits come before the questions to it. A shard without bits is empty."""
+    """Probe sorted rows, in which each shard's bits come before the questions to it. A shard without bits is empty.
+
+    There is a row for every bundle and shard, so the rows of a shard are probed together and never one by one.
+    """
     held = {}
     for batch in batches:
-        levels = []
-        for row in batch.to_struct_array():
-            shard = row["order"].as_py(), row["shard"].as_py()
-            if row["bits"].is_valid:
-                held = {shard: np.frombuffer(row["bits"].as_py(), np.uint64)}
-                continue
-            words, keys = held.get(shard, np.zeros(1, np.uint64)), row["keys"].values.to_numpy().view(np.uint64)
-            levels.append(LogFrequencyFilter(words, offsets_of([len(words)])).levels(keys, len(FIELDS)).T.tobytes())
-        asked = batch.select(["bundle", "order", "shard"]).filter(batch["bundle"].is_valid())
-        yield asked.append_column("levels", pa.array(levels, pa.binary()))
-
-
-def _answered_probe(answers: list[dict]) -> Probe:
+        orders, shards = batch["order"].to_numpy(), batch["shard"].to_numpy()
+        for start, stop in pairwise([*np.union1d(run_starts(orders), run_starts(shards)), len(batch)]):
+            rows, shard = batch.slice(start, stop - start), (orders[start], shards[start])
+            if rows["bits"][0].is_valid:
+                held, rows = {shard: np.frombuffer(rows["bits"][0].as_py(), np.uint64)}, rows.slice(1)
+            if len(rows):
+                levels = _levels(held.get(shard, np.zeros(1, np.uint64)), rows["keys"])
+                yield rows.select(["bundle", "order", "shard"]).append_column("levels", levels)
+
+
+def _levels(words: np.ndarray, keys: pa.ListArray) -> pa.BinaryArray:
+    """For each list of keys, their levels in one shard: a byte per key and field."""
+    codes, distinct = pd.factorize(flat_values(keys).view(np.uint64))
+    levels = LogFrequencyFilter(words, offsets_of([len(words)])).levels(distinct, len(FIELDS)).take(codes, axis=1)
+    offsets = offsets_of(pc.list_value_length(keys).to_numpy() * len(FIELDS)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, *map(pa.py_buffer, (offsets, levels.T.tobytes()))])
+
+
+def _answered_probe(answers: pa.StructArray) -> Probe:
     """Shards are ranges of the key, so their answers in order line up with the sorted distinct keys."""
 
     def probe(length: int, keys: np.ndarray) -> np.ndarray:
-        levels = np.frombuffer(b"".join(answer["levels"] for answer in answers if answer["order"] == length), np.uint8)
-        return levels.reshape(-1, len(FIELDS))[np.unique(keys, return_inverse=True)[1]].T
+        own = answers.field("levels").filter(pc.equal(answers.field("order"), length))
+        levels = np.frombuffer(b"".join(own.to_pylist()), np.uint8)
+        return levels.reshape(-1, len(FIELDS)).take(np.unique(keys, return_inverse=True)[1], axis=0).T
 
     return probe

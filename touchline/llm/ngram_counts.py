@@ -84,7 +84,7 @@ def train_model(docs: DataFrame, order: int = 3, bits_per_entry: int = 16, shard
             partial(_count_batches, length=length, shard_count=shard_count),
             "shard bigint, context array<bigint>, word array<int>, count array<int>",
         )
-        built = _build_shards(stack([counted, *extended]), length, shard_count, bits_per_entry)
+        built = _build_shards(stack([counted, *extended]), length, order, shard_count, bits_per_entry)
         filters.append(built.dropna(subset="bits").select(F.lit(length).alias("order"), "shard", "bits"))
         extended = [built.where(F.col("key").isNotNull()).drop("bits")]
     vocabulary = extended[0].select(F.inline(F.arrays_zip("key", "exact", "stored")))
@@ -142,11 +142,12 @@ def _count_batches(batches: Iterable[pa.RecordBatch], length: int, shard_count:
         yield pa.record_batch(by_shard(keys[at], shard_count, context=context, word=word, count=count))
 
 
-def _build_shards(counts: DataFrame, length: int, shard_count: int, bits_per_entry: int) -> DataFrame:
+def _build_shards(counts: DataFrame, length: int, order: int, shard_count: int, bits_per_entry: int) -> DataFrame:
     """Sum the counts of each shard, and store its filter as a row with `bits`.
 
     Further rows hold the `exact` and the `stored` weights by `key`: summed by context and addressed to the context's
-    shard, as input for the next shorter n-grams, or for single tokens as they are.
+    shard, as input for the next shorter n-grams, or for single tokens as they are. Most n-grams are seen once and
+    weigh 0. They need no such row, because below the full `order` any n-gram is a context unless it ends a text.
     """
 
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,21 +165,25 @@ def _build_shards(counts: DataFrame, length: int, shard_count: int, bits_per_ent
         keys, weight = ngram_key(context, word), count - (length > 1)
         fields = np.zeros((len(FIELDS), len(keys)))
         _, own, theirs = np.intersect1d(keys, extended.view(np.uint64), assume_unique=True, return_indices=True)
-        fields[0], fields[1, own], fields[2, own] = weight, stored[theirs], count[own] - exact[theirs]
+        is_context = ((word != _END_OF_TEXT) | (length == 1)) & (length < order)
+        is_context[own] = True
+        fields[0], fields[1, own], fields[2] = weight, stored[theirs], count * is_context
+        fields[2, own] -= exact[theirs]
         levels = quantise(fields)
         stored = expected_counts(levels[0])
         levels[0] += length > 1
-        levels[1, own] += 1
+        levels[1] += is_context
         bits = build_shard(keys, levels, bits_per_entry).tobytes()
         yield pa.RecordBatch.from_pylist([{"shard": group[0].as_py(), "bits": bits}], _SHARD_SCHEMA)
 
-        onward = context if length > 1 else keys.view(np.int64)
-        at, exact, stored = _tally(onward, weight, stored)
+        weighty = np.flatnonzero(weight)
+        onward = (context if length > 1 else keys.view(np.int64))[weighty]
+        at, exact, stored = _tally(onward, weight[weighty], stored[weighty])
         rows = by_shard(onward[at], shard_count, key=onward[at], exact=exact, stored=stored)
         yield pa.RecordBatch.from_pydict({**rows, "bits": pa.nulls(len(rows["shard"]), pa.binary())}, _SHARD_SCHEMA)
 
     schema = "shard bigint, bits binary, key array<bigint>, exact array<bigint>, stored array<double>"
-    return stage(counts.groupBy("shard").applyInArrow(build, schema), "ngrams")
+    return stage(counts.groupBy("shard").applyInArrow(build, schema), "ngrams", tasks=shard_count)
 
 
 def _appended(batch: pa.Table, **earlier: np.ndarray) -> list[np.ndarray]:

@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system layer, so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -54,5 +56,15 @@ class Folder:
         if temporary:
             self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new folder of a random name inside this one, give its name, and remove it after the block."""
+        name = uuid4().hex
+        self._system.mkdirs(self._child(name))
+        try:
+            yield name
+        finally:
+            self._system.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -54,6 +54,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `materialize`, but the table's disk space is given back after the block."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    with Folder(spark, folder).temporary_child() as name:
+        rows.write.parquet(f"{folder}/{name}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/{name}/rows")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """A reliable checkpoint in the shared folder: lighter than `materialize` for the small state of a loop."""
     context = rows.sparkSession.sparkContext
