@@ -1,14 +1,29 @@
 """What the jobs keep in memory and on disk, with limits so low that a few made-up rows count as many."""
 
+import re
 import time
 
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from tests.support.compare import assert_same_rows, run_sql
 from touchline.models.forest import fit_forest
+from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.operators.layout import TASK_ROWS_SETTING, small_tasks
+from touchline.queries import ingest
 from touchline.session import concurrently
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+def shuffle_widths(*plans: str) -> list[int]:
+    """The number of partitions of each shuffle by hash."""
+    return [int(width) for width in re.findall(r"(?m)^Arguments: hashpartitioning\(.*, (\d+)\), ", "".join(plans))]
+
+
 def test_tasks_follow_the_rows_only_within_the_block(spark, configure):
     configure({TASK_ROWS_SETTING: 10})
     before = spark.conf.getAll
@@ -29,3 +44,9 @@ def test_large_forests_are_fitted_one_at_a_time(spark, configure, monkeypatch):
     monkeypatch.setattr(RandomForestClassifier, "fit", fit)
     concurrently(spark, lambda _: fit_forest(rows, ["x"]), range(3))
     assert events == ["start", "end"] * 3
+
+
+def test_many_updates_shuffle_the_stored_matches_once(spark, awkward_dir, no_broadcasts, configure, written_plans):
+    configure({BLOCK_ROWS_SETTING: 10})
+    assert_same_rows(ingest.upsert_match_log(spark, awkward_dir), run_sql(awkward_dir, ingest.UPSERT_MATCH_LOG_SQL))
+    assert len(shuffle_widths(written_plans[-1])) == 1

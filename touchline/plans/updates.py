@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import quarter_number
 from touchline.functions.values import all_present
+from touchline.operators.blocks import block_rows
 from touchline.operators.joins import stack
 from touchline.operators.latest import latest_rows
+from touchline.operators.layout import small_tasks
 from touchline.sources.catalog import MATCH_COLUMNS, MATCH_KEY, MATCH_SCHEMA
 from touchline.sources.tables import Table
 
@@ -50,14 +52,17 @@ class MatchStore:
         """Start afresh from the log."""
         versions = log_versions(log)
         self.quarantine.replace(versions.where(~all_present(MATCH_KEY)))
-        self.matches.replace(current_matches(versions))
+        with small_tasks(log):
+            self.matches.replace(current_matches(versions))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply scrapes. Repeating them, or applying them in another order, gives the same tables."""
         versions = update_versions(updates)
         keyless = versions.where(~all_present(MATCH_KEY)).distinct()
         self.quarantine.append(keyless.join(self.quarantine.read(), ["origin", "origin_id"], "left_anti"))
-        self.matches.merge(versions.where(all_present(MATCH_KEY)), MATCH_KEY, current_matches)
+        keyed = versions.where(all_present(MATCH_KEY))
+        with small_tasks(self.matches.read()):
+            self.matches.merge(keyed, MATCH_KEY, current_matches, block_rows(updates.sparkSession))
 
 
 def _tagged(rows: DataFrame, origin: str, id_column: str) -> DataFrame:

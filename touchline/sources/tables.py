@@ -61,15 +61,28 @@ class Table:
         kept = {part: folders[absorbed:] for part, folders in state["folders"].items()}
         self._commit(rows, state | {"folders": kept}, batch_id)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        few_changes: int = 50_000,
+    ) -> None:
         """Rewrite only the partitions that the changes touch, with `combine` of the changes and their keys' rows.
 
-        When the changed keys are few enough to broadcast, all other rows are copied without being shuffled.
+        The keys of up to `few_changes` rows are broadcast, and all other rows are copied without being shuffled. With
+        more, all rows are shuffled once through `combine`, which must leave those of an unchanged key as they are.
         """
-        if partitions := self.partitions_of(changes):
-            stored, changed = self.read(partitions), changes.select(*keys).distinct()
+        if not (partitions := self.partitions_of(changes)):
+            return
+        stored = self.read(partitions)
+        if changes.count() > few_changes:
+            merged = combine(stored.unionByName(changes))
+        else:
+            changed = changes.select(*keys).distinct().hint("broadcast")
             contested = stored.join(changed, list(keys), "left_semi").unionByName(changes)
-            self.replace(stored.join(changed, list(keys), "left_anti").unionByName(combine(contested)), partitions)
+            merged = stored.join(changed, list(keys), "left_anti").unionByName(combine(contested))
+        self.replace(merged, partitions)
 
     def _state(self) -> dict:
         return self._commits.latest() or {"schema": None, "batch_id": -1, "folders": {}}
