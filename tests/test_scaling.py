@@ -7,10 +7,11 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.plans import plan_of
 from touchline.models.forest import fit_forest
 from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.operators.layout import TASK_ROWS_SETTING, small_tasks
-from touchline.queries import ingest
+from touchline.queries import form, ingest
 from touchline.session import concurrently
 
 
@@ -50,3 +51,9 @@ def test_many_updates_shuffle_the_stored_matches_once(spark, awkward_dir, no_bro
     configure({BLOCK_ROWS_SETTING: 10})
     assert_same_rows(ingest.upsert_match_log(spark, awkward_dir), run_sql(awkward_dir, ingest.UPSERT_MATCH_LOG_SQL))
     assert len(shuffle_widths(written_plans[-1])) == 1
+
+
+def test_positions_are_not_joined_back_to_the_standings(spark, awkward_dir, no_broadcasts, written_plans):
+    found = form.league_standing_before_match(spark, awkward_dir)
+    assert len(shuffle_widths(*written_plans, plan_of(found))) <= 9
+    assert_same_rows(found, run_sql(awkward_dir, form.LEAGUE_STANDING_BEFORE_MATCH_SQL))

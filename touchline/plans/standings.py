@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.values import all_present, finite
 from touchline.operators.joins import join_totals, stack
 from touchline.operators.latest import latest_rows
+from touchline.operators.layout import small_tasks
 from touchline.sources.catalog import MATCH_KEY
 from touchline.sources.scratch import materialize
 
@@ -25,11 +26,11 @@ def standings_before_matches(log: DataFrame) -> DataFrame:
     """
     match = ["comp", *MATCH_KEY]
     rows = log.select("row_id", "season", *match, "result", "gf", "ga").where(all_present(match))
-    matches = materialize(latest_rows(rows, match, ["row_id"]), "league-matches")
-    spells = materialize(_spells(matches), "spells")
-    placed = join_totals(spells, _positions(spells), [*_LEAGUE, "date", *_RANK])
-    standings = join_totals(matches, placed, [*_TEAM, "date"])
-    return standings.select("row_id", *_TEAM, "date", "played", *_RANK, "table_position")
+    with small_tasks(log):
+        matches = materialize(latest_rows(rows, match, ["row_id"]), "league-matches")
+        spells = materialize(_spells(matches), "spells")
+        standings = join_totals(matches, _placed(spells), [*_TEAM, "date"])
+        return materialize(standings.select("row_id", *_TEAM, "date", "played", *_RANK, "table_position"), "standings")
 
 
 def _spells(matches: DataFrame) -> DataFrame:
@@ -54,12 +55,16 @@ def _spells(matches: DataFrame) -> DataFrame:
     return days.select(*_TEAM, "date", F.lag("date").over(in_order).alias("after"), *totals)
 
 
-def _positions(spells: DataFrame) -> DataFrame:
-    """The position of every standing on every match day. Teams are counted by standing, and never paired."""
-    calendars = spells.groupBy(*_LEAGUE).agg(F.collect_set("date").alias("days"))
-    covered = F.expr("explode(filter(days, day -> day <= date and (after is null or day > after)))")
-    standings = join_totals(spells, calendars, _LEAGUE).select(*_LEAGUE, covered.alias("date"), *_RANK)
-    above = Window.partitionBy(*_LEAGUE, "date").orderBy(*map(F.desc, _RANK))
-    position = F.sum("count").over(above) - F.col("count") + 1
-    counted = standings.groupBy(*standings.columns).count()
-    return counted.select(*standings.columns, position.cast("int").alias("table_position"))
+def _placed(spells: DataFrame) -> DataFrame:
+    """Each spell with its `table_position` on its `date`. Teams are ranked, and never paired.
+
+    On the league's other match days that it covers, a spell takes part by its standing alone, without a name.
+    """
+    calendars = spells.where(F.col("date") < datetime.date.max).groupBy(*_LEAGUE)
+    calendars = calendars.agg(F.collect_set("date").alias("days"))
+    idle = "filter(nvl(days, array()), day -> day < date and (after is null or day > after))"
+    rows = join_totals(spells, calendars, _LEAGUE).withColumn("day", F.expr(f"explode(array_append({idle}, date))"))
+    named = [F.when(F.col("day") == F.col("date"), F.col(name)).alias(name) for name in ("team", "played")]
+    rows = rows.select(*_LEAGUE, F.col("day").alias("date"), *named, *_RANK)
+    best_first = Window.partitionBy(*_LEAGUE, "date").orderBy(*map(F.desc, _RANK))
+    return rows.withColumn("table_position", F.rank().over(best_first)).dropna(subset="team")
