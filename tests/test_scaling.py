@@ -13,6 +13,7 @@ from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.operators.layout import TASK_ROWS_SETTING, small_tasks
 from touchline.queries import form, ingest
 from touchline.session import concurrently
+from touchline.streaming.predictions import LogLookup
 
 
 @pytest.fixture
@@ -57,3 +58,10 @@ def test_positions_are_not_joined_back_to_the_standings(spark, awkward_dir, no_b
     found = form.league_standing_before_match(spark, awkward_dir)
     assert len(shuffle_widths(*written_plans, plan_of(found))) <= 9
     assert_same_rows(found, run_sql(awkward_dir, form.LEAGUE_STANDING_BEFORE_MATCH_SQL))
+
+
+def test_a_lookup_hands_on_only_the_rows_near_the_calls(spark, tmp_path):
+    lookup = LogLookup(str(tmp_path), spark.range(10_000).toDF("row_id"))
+    called = spark.range(7, 200_000, 9000).toDF("row_id")
+    found = {row.row_id for row in lookup.rows_for(called).collect()}
+    assert {7, 9007} <= found and len(found) <= 128
