@@ -65,3 +65,9 @@ def test_a_lookup_hands_on_only_the_rows_near_the_calls(spark, tmp_path):
     called = spark.range(7, 200_000, 9000).toDF("row_id")
     found = {row.row_id for row in lookup.rows_for(called).collect()}
     assert {7, 9007} <= found and len(found) <= 128
+
+
+def test_a_refresh_of_many_teams_joins_the_table_once(spark, awkward_dir, no_broadcasts, monkeypatch, written_plans):
+    monkeypatch.setattr("touchline.plans.form_store.block_rows", lambda _: 1)
+    assert_same_rows(form.refresh_team_form(spark, awkward_dir), run_sql(awkward_dir, form.REFRESH_TEAM_FORM_SQL))
+    assert re.findall(r"Join type: (\w+)", "".join(written_plans)) == ["FullOuter"]

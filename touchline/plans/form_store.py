@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import quarter_number
+from touchline.operators.blocks import block_rows
+from touchline.operators.layout import small_tasks
 from touchline.plans.form import FORM_COLUMNS, rows_with_form
 from touchline.sources.catalog import MATCH_KEY, STATS
 from touchline.sources.scratch import materialize
@@ -28,19 +30,24 @@ class FormStore:
     def refresh(self, matches: DataFrame, updates: DataFrame) -> DataFrame:
         """Catch up with `matches`, into which `updates` were merged, and return what changed.
 
-        Only the teams with updates are recomputed, and only quarters with changes rewritten. `change_kind` is
-        'added', 'changed' or 'removed', and the means are the new ones. A second call finds nothing to do.
+        While the teams with updates are few enough to broadcast, only they are recomputed; picking out more would
+        cost more shuffles than it saves. Only quarters with changes are rewritten. `change_kind` is 'added', 'changed'
+        or 'removed', and the means are the new ones. A second call finds nothing to do.
         """
         teams = materialize(updates.select(*MATCH_KEY).dropna().select("team").distinct(), "teams")
-        before = self.table.read().join(teams, "team", "left_semi")
-        after = _match_form(matches.join(teams, "team", "left_semi"))
-        changes = materialize(_differences(before, after), "form-changes")
+        few = teams.count() <= block_rows(teams.sparkSession)
+        before = self.table.read()
+        if few:
+            before, matches = (rows.join(F.broadcast(teams), "team", "left_semi") for rows in (before, matches))
+        compared = materialize(_compared(before, _match_form(matches)), "form-changes")
 
-        touched = self.table.partitions_of(changes)
+        touched = self.table.partitions_of(compared.where("differs"))
         if touched:
-            kept = self.table.read(touched).join(changes, list(MATCH_KEY), "left_anti")
-            self.table.replace(kept.unionByName(changes.drop("change_kind").dropna()), touched)
-        return changes.dropna(subset="change_kind")
+            rows = compared.drop("differs", "change_kind").dropna().where(quarter_number(F.col("date")).isin(touched))
+            if few:
+                rows = rows.unionByName(self.table.read(touched).join(F.broadcast(teams), "team", "left_anti"))
+            self.table.replace(rows, touched)
+        return compared.dropna(subset="change_kind").drop("differs")
 
 
 def _match_form(matches: DataFrame) -> DataFrame:
@@ -48,11 +55,12 @@ def _match_form(matches: DataFrame) -> DataFrame:
     return rows_with_form(history, order=["date", "opponent"]).select(*MATCH_KEY, *FORM_COLUMNS)
 
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every match of either table, with whether it `differs` at all, its `change_kind` and its new means."""
     old, new = F.col("old"), F.col("new")
     both = before.select(*MATCH_KEY, F.struct(*FORM_COLUMNS).alias("old")).join(
         after.select(*MATCH_KEY, F.struct(*FORM_COLUMNS).alias("new")), list(MATCH_KEY), "full"
     )
     largest_move = F.greatest(*(F.abs(new[name] - old[name]) for name in FORM_COLUMNS))
     kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(largest_move > NOISE, "changed")
-    return both.where(~old.eqNullSafe(new)).select(*MATCH_KEY, kind.alias("change_kind"), "new.*")
+    return both.select(*MATCH_KEY, (~old.eqNullSafe(new)).alias("differs"), kind.alias("change_kind"), "new.*")
