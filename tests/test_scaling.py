@@ -11,7 +11,7 @@ from tests.support.plans import plan_of
 from touchline.models.forest import fit_forest
 from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.operators.layout import TASK_ROWS_SETTING, small_tasks
-from touchline.queries import form, ingest
+from touchline.queries import calls, form, ingest
 from touchline.session import concurrently
 from touchline.streaming.predictions import LogLookup
 
@@ -71,3 +71,9 @@ def test_a_refresh_of_many_teams_joins_the_table_once(spark, awkward_dir, no_bro
     monkeypatch.setattr("touchline.plans.form_store.block_rows", lambda _: 1)
     assert_same_rows(form.refresh_team_form(spark, awkward_dir), run_sql(awkward_dir, form.REFRESH_TEAM_FORM_SQL))
     assert re.findall(r"Join type: (\w+)", "".join(written_plans)) == ["FullOuter"]
+
+
+def test_calls_meet_the_log_in_tasks_sized_by_its_rows(spark, awkward_dir, no_broadcasts, configure, written_plans):
+    configure({TASK_ROWS_SETTING: 40})
+    assert_same_rows(calls.paired_calls(spark, awkward_dir), run_sql(awkward_dir, calls.PAIRED_CALLS_SQL))
+    assert min(shuffle_widths(*written_plans)) > 8
