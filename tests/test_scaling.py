@@ -77,3 +77,9 @@ def test_calls_meet_the_log_in_tasks_sized_by_its_rows(spark, awkward_dir, no_br
     configure({TASK_ROWS_SETTING: 40})
     assert_same_rows(calls.paired_calls(spark, awkward_dir), run_sql(awkward_dir, calls.PAIRED_CALLS_SQL))
     assert min(shuffle_widths(*written_plans)) > 8
+
+
+def test_a_calculation_sorts_its_groups_in_tasks_sized_by_rows(spark, awkward_dir, configure):
+    configure({TASK_ROWS_SETTING: 2})
+    [width] = shuffle_widths(plan_of(form.custom_team_form(spark, awkward_dir)))
+    assert width > spark.read.parquet(f"{awkward_dir}/match_log.parquet").count() // 2

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.values import all_present
 from touchline.operators.blocks import BLOCK, BORROWED, cut_into_blocks, split_by_group_size
+from touchline.operators.layout import small_tasks, tasks_by_rows
 from touchline.operators.numbering import sort_columns
 from touchline.sources.scratch import materialize
 
@@ -49,14 +50,19 @@ def apply_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], c
     whole, oversized = rows.where(all_present(keys)), None
     if calculation.summarise and calculation.combine:
         whole, oversized = split_by_group_size(whole, keys)
-    result = _map_groups(whole, keys, order, lambda group: calculation.run(group, None), calculation.schema)
-    return result if oversized is None else result.unionByName(_apply_in_blocks(oversized, keys, order, calculation))
+    tasks = tasks_by_rows(rows)
+    result = _map_groups(whole, keys, order, lambda group: calculation.run(group, None), calculation.schema, tasks)
+    if oversized is None:
+        return result
+    with small_tasks(rows):
+        return result.unionByName(_apply_in_blocks(oversized, keys, order, calculation))
 
 
 def _apply_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], calculation: Calculation) -> DataFrame:
     """A parallel prefix scan: summarise each block, accumulate the summaries, then run each block."""
     block_keys = [*keys, BLOCK]
     blocks = cut_into_blocks(rows, keys, order).drop(BORROWED)
+    tasks = tasks_by_rows(blocks)
     schema = blocks.select(*keys, F.col(BLOCK).alias("_stretch"), F.lit(None).cast("binary").alias("_summary")).schema
 
     def summarise(block: pd.DataFrame) -> pd.DataFrame:
@@ -66,10 +72,10 @@ def _apply_in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     def run(block: pd.DataFrame) -> pd.DataFrame:
         return calculation.run(block.drop(columns=[BLOCK, "_earlier"]), pickle.loads(block["_earlier"].iloc[0]))
 
-    summaries = materialize(_map_groups(blocks, block_keys, order, summarise, schema), "summaries")
+    summaries = materialize(_map_groups(blocks, block_keys, order, summarise, schema, tasks), "summaries")
     earlier = apply_in_order(summaries, keys, ["_stretch"], _accumulation(calculation.combine, schema))
     blocks = blocks.join(earlier.toDF(*block_keys, "_earlier"), block_keys)
-    return _map_groups(blocks, block_keys, order, run, calculation.schema)
+    return _map_groups(blocks, block_keys, order, run, calculation.schema, tasks)
 
 
 def _accumulation(combine: Callable[[Any, Any], Any], schema: StructType) -> Calculation:
@@ -94,8 +100,13 @@ def _map_groups(
     order: Sequence[str],
     function: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str | StructType,
+    tasks: int,
 ) -> DataFrame:
-    """Like `applyInPandas` on ordered groups, but many small groups share one Arrow batch each way."""
+    """Like `applyInPandas` on ordered groups, but many small groups share one Arrow batch each way.
+
+    The groups are dealt out over at least that many `tasks`, because each task sorts its share in memory.
+    """
+    rows = rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
     columns = sort_columns(order)
     opens_group = F.row_number().over(Window.partitionBy(*keys).orderBy(*columns)) == 1
 
