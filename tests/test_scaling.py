@@ -11,7 +11,7 @@ from tests.support.plans import plan_of
 from touchline.models.forest import fit_forest
 from touchline.operators.blocks import BLOCK_ROWS_SETTING
 from touchline.operators.layout import TASK_ROWS_SETTING, small_tasks
-from touchline.queries import calls, form, ingest
+from touchline.queries import calls, form, ingest, streams
 from touchline.session import concurrently
 from touchline.streaming.predictions import LogLookup
 
@@ -83,3 +83,9 @@ def test_a_calculation_sorts_its_groups_in_tasks_sized_by_rows(spark, awkward_di
     configure({TASK_ROWS_SETTING: 2})
     [width] = shuffle_widths(plan_of(form.custom_team_form(spark, awkward_dir)))
     assert width > spark.read.parquet(f"{awkward_dir}/match_log.parquet").count() // 2
+
+
+def test_a_replay_runs_in_tasks_sized_by_its_rows(spark, awkward_dir, configure, written_plans):
+    configure({TASK_ROWS_SETTING: 40})
+    assert_same_rows(streams.stream_team_form(spark, awkward_dir), run_sql(awkward_dir, streams.STREAM_TEAM_FORM_SQL))
+    assert min(shuffle_widths(*written_plans)) > 8
