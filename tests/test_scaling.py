@@ -89,3 +89,10 @@ def test_a_replay_runs_in_tasks_sized_by_its_rows(spark, awkward_dir, configure,
     configure({TASK_ROWS_SETTING: 40})
     assert_same_rows(streams.stream_team_form(spark, awkward_dir), run_sql(awkward_dir, streams.STREAM_TEAM_FORM_SQL))
     assert min(shuffle_widths(*written_plans)) > 8
+
+
+def test_repeats_are_removed_from_the_lost_fixtures_only(spark, awkward_dir, no_broadcasts, written_plans):
+    found = ingest.lost_fixture_rows(spark, awkward_dir)
+    plan = "".join([*written_plans, plan_of(found)])
+    assert plan.index("HashAggregate") < plan.index("LeftAnti")
+    assert_same_rows(found, run_sql(awkward_dir, ingest.LOST_FIXTURE_ROWS_SQL))

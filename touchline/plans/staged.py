@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import stack
+from touchline.operators.layout import small_tasks
 from touchline.plans.page_tables import with_typed_cells
 from touchline.sources.catalog import MATCH_COLUMNS, SHOOTING_STATS
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import store
 
 logger = logging.getLogger(__name__)
@@ -64,9 +66,11 @@ def ingest_staged_rows(fixtures: DataFrame, shooting: DataFrame, leagues: DataFr
 
 def unmatched_fixtures(fixtures: DataFrame, shooting: DataFrame, leagues: DataFrame) -> DataFrame:
     """The staged league matches with a result that the join drops, because no shooting row has their date text."""
-    played = fixtures.where(F.col("result").isin("W", "D", "L")).distinct()
-    played = played.join(leagues, ["league_id", "comp"], "left_semi")
-    lost = _with_day_key(played).join(_with_day_key(shooting), ["batch_id", "_day"], "left_anti")
+    played = fixtures.where(F.col("result").isin("W", "D", "L"))
+    lost = _with_day_key(played).join(_with_day_key(shooting), ["batch_id", "_day"], "left_anti").drop("_day")
+    # Few rows are lost, so repeats and other competitions are removed from those and not from all.
+    with small_tasks(fixtures):
+        lost = materialize(lost.join(leagues, ["league_id", "comp"], "left_semi").distinct(), "lost")
     return lost.select("batch_id", "row_pos", "season", "team", F.col("date").alias("date_text"), "opponent", "result")
 
 
