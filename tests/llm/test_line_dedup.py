@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import Doc, least_reachable, odd_docs, prose, reworded
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.plans import plan_of, shuffled_columns, steps_of
-from touchline.llm import line_dedup
+from touchline.llm import edit_distance, line_dedup
 from touchline.llm.edit_distance import similar_pairs
 from touchline.llm.line_dedup import block_buckets, dedup_lines, drop_repeated_lines, line_simhashes
 from touchline.llm.piece_join import pairs_sharing_a_piece
@@ -50,6 +50,29 @@ def test_a_very_long_pair_is_settled_by_its_pieces(spark):
     assert similar_pairs(pairs, 0.8).count() == 1
 
 
+def test_shared_starts_and_ends_are_left_out_of_a_whole_comparison(spark):
+    pairs = [("é猫 one ж", "é猫 two ж"), ("aaaa", "aaaaaa"), ("x", "y"), ("", ""), ("ab" * 5000 + "c", "ab" * 5000)]
+    found = spark.createDataFrame(pairs, "text_a string, text_b string").select(edit_distance._differing_parts())
+    assert [row[0] for row in found.collect()] == [["one", "two"], ["", "aa"], ["x", "y"], ["", ""], ["c", ""]]
+
+
+def test_words_vote_six_to_a_row_and_the_first_row_leads(stored):
+    words = [f"{'long' * (number % 2)}w{number}" for number in range(13)]
+    docs = stored([Doc(1, " ".join(words * 2)), Doc(2, "---"), Doc(3, "\n".join(words))])
+    assert line_dedup._votes(docs).where("doc_id < 3").count() == 3
+    whole, *single = sorted(line_simhashes(docs).collect())
+    assert set(whole.leading) == {word for row in single[1::2] for word in row.leading} and len(whole.leading) == 6
+
+
+def test_buckets_travel_in_lists_and_crowded_ones_as_counts(stored, crowded_docs, monkeypatch, written_plans):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_SCOUT", 2)
+    lines = line_dedup._distinct_lines(line_simhashes(stored(crowded_docs)))
+    expected = tuples(block_buckets(lines, 6).groupBy("bucket").count().where("count > 1"))
+    assert min(size for _, size in expected) == 2 and max(size for _, size in expected) > 60
+    assert_same_rows(line_dedup._shared_buckets(lines, 6, 3), expected)
+    assert "partial_collect_list" in written_plans[-1]
+
+
 @pytest.mark.parametrize(("words", "edits"), [(40, 1), (60, 2)])
 def test_lines_meet_if_they_differ_in_two_words_and_not_if_unrelated(stored, words, edits):
     lines = [prose(seed, words) for seed in range(200)] + [prose("longer than the lanes count", 150_000)]
