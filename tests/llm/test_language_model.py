@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,6 +13,7 @@ import pytest
 from tests.llm.corpora import Doc, odd_docs, split_words
 from tests.support.compare import assert_same_rows, tuples
 from touchline.llm import language_model, ngram_counts
+from touchline.llm.arrays import bytes_as_lists, lists_as_bytes, sort_hashes
 from touchline.llm.bloom import LogFrequencyFilter, build_shard, quantise
 from touchline.llm.language_model import score_documents
 from touchline.llm.ngram_counts import train_model
@@ -97,6 +99,30 @@ def test_probing_at_the_shards_equals_broadcasting(stored, sample_docs):
     assert_same_rows(score_documents(docs, model, broadcast_bytes=0), score_documents(docs, model))
 
 
+def test_probing_reads_no_text_again_and_only_the_filters_that_it_asks(stored, written_plans):
+    docs = stored([Doc(1, "a b c a b"), Doc(2, " ".join(map(str, range(70_000)))), Doc(3, None)])
+    model = train_model(docs, shard_bytes=150_000)
+    found = score_documents(docs, model, broadcast_bytes=0)
+    scans = [re.findall(r"ReadSchema: (.*)", plan) for plan in written_plans if "levels" in plan]
+    assert scans and not any("text" in schema for schemas in scans for schema in schemas)
+    assert max(sum("bits" in schema for schema in schemas) for schemas in scans) == 1
+    assert_same_rows(found, score_documents(docs, model))
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too():
+    chance = np.random.default_rng(1)
+    hashes = chance.integers(0, 2**64, 50, dtype=np.uint64).repeat(20) ^ chance.integers(0, 9, 1000, dtype=np.uint64)
+    ordered, places = sort_hashes(hashes)
+    assert (places == np.argsort(hashes, kind="stable")).all() and (ordered == np.sort(hashes)).all()
+
+
+def test_lists_survive_travelling_as_bytes():
+    packed = lists_as_bytes(pa.array([[9], [1, -2], [], [3]], pa.list_(pa.int64())).slice(1))
+    assert bytes_as_lists(packed.slice(1), np.int64).to_pylist() == [[], [3]]
+    with_null = pa.concat_arrays([pa.nulls(1, pa.binary()), packed])
+    assert bytes_as_lists(with_null, np.int64).to_pylist() == [[], [1, -2], [], [3]]
+
+
 def test_filters_are_not_broadcast_if_their_copies_outweigh_the_texts(spark, stored, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
     model = train_model(stored([Doc(1, "a b c")]), order=1)

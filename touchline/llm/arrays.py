@@ -48,6 +48,41 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy()
 
 
+def lists_as_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of numbers as one binary value. Spark copies those whole, but converts lists number by number."""
+    values = lists.values.to_numpy()
+    offsets = pc.multiply_checked(lists.offsets, pa.scalar(values.itemsize, pa.int32())).to_numpy()
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def bytes_as_lists(packed: pa.BinaryArray, dtype: np.dtype) -> pa.ListArray:
+    """Undo `lists_as_bytes`. A null becomes an empty list."""
+    packed = packed.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = packed.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+    values = np.frombuffer(data[offsets[0] : offsets[-1]], dtype)
+    return as_lists(values, (offsets - offsets[0]) // values.itemsize)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and the place that each came from.
+
+    Sorting numbers is several times faster than `argsort`, so the places ride in the lowest bits. The few hashes that
+    differ only there are then put right by a second sort, which is linear on nearly sorted values.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    tagged &= low_bits
+    places = tagged.view(np.int64)
+    ordered = hashes.take(places)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered.take(mended), places.take(mended)
+    return ordered, places
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""
     values = (values ^ (values >> 30)) * _MIXERS[0]

@@ -5,11 +5,12 @@ up to its own. A count is read by probing level after level until one is missing
 each further level of error needs another false positive.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.llm.arrays import GOLDEN, mix, places_within, scale_hash
+from touchline.llm.arrays import GOLDEN, mix, scale_hash
 
 MAX_LEVEL = 62
 
@@ -23,13 +24,16 @@ _STRETCH = 1 << 13
 
 def quantise(counts: np.ndarray) -> np.ndarray:
     """The level of each count: 0 for 0, 1 for 1, 2 for 2 and 3, and so on."""
-    return np.frexp(np.rint(counts))[1].astype(np.uint8)
+    levels = (counts > 0.5).astype(np.uint8, order="C")
+    several = np.flatnonzero(counts > 1)
+    levels.ravel()[several] = np.frexp(np.rint(counts.take(several)))[1]
+    return levels
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
     """The count that each level stands for: the geometric mean of its least and its greatest."""
     least = np.exp2(np.arange(MAX_LEVEL + 1) - 1)
-    return np.sqrt(least * (2 * least - 1))[levels]
+    return np.sqrt(least * (2 * least - 1)).take(levels)
 
 
 def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
@@ -38,10 +42,15 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np
     The filter is sized by its entries, so its error rate is the same for any corpus: 0.5% at 16 bits.
     """
     words = np.zeros(int(levels.sum(dtype=np.int64)) * bits_per_entry // 64 + 1, np.uint64)
-    for start in range(0, len(keys), _STRETCH):
-        for field, own in enumerate(levels[:, start : start + _STRETCH]):
-            hashes = _entry_hashes(np.repeat(keys[start : start + _STRETCH], own), field, places_within(own))
-            np.bitwise_or.at(words, scale_hash(hashes, len(words)), _bit_masks(hashes))
+    for field, own in enumerate(levels):
+        entered = keys
+        for level in range(own.max(initial=0)):
+            higher = np.flatnonzero(own > level)
+            if len(higher) < len(own):
+                entered, own = entered.take(higher), own.take(higher)
+            for stretch in _stretches(len(entered)):
+                hashes = _entry_hashes(entered[stretch], field, level)
+                _set_bits(words, scale_hash(hashes, len(words)), _bit_masks(hashes))
     return words
 
 
@@ -54,33 +63,48 @@ class LogFrequencyFilter:
 
     def levels(self, keys: np.ndarray, fields: int) -> np.ndarray:
         """The levels of the keys, a row per field. Later fields are probed only where the one before is present."""
-        shards = scale_hash(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], np.diff(self.offsets)[shards]
         levels = np.zeros((fields, len(keys)), np.uint8)
-
-        def present(asked: np.ndarray, field: int, level: int) -> np.ndarray:
-            hashes = _entry_hashes(keys[asked], field, np.array([level]))
-            masks = _bit_masks(hashes)
-            return asked[self.words[starts[asked] + scale_hash(hashes, sizes[asked])] & masks == masks]
-
-        for field in range(fields):
-            asked = np.flatnonzero(levels[field - 1]) if field else np.arange(len(keys))
+        known = np.arange(len(keys)), keys
+        for field, own in enumerate(levels):
+            places, asked = known
             for level in range(MAX_LEVEL):
-                stretches = np.array_split(asked, len(asked) // _STRETCH + 1)
-                asked = np.concatenate([present(stretch, field, level) for stretch in stretches])
-                if not len(asked):
+                found = np.flatnonzero(self._holds(asked, field, level))
+                places, asked = places.take(found), asked.take(found)
+                if level == 0:
+                    known = places, asked
+                if not len(found):
                     break
-                levels[field, asked] = level + 1
+                own[places] = level + 1
         return levels
 
+    def _holds(self, keys: np.ndarray, field: int, level: int) -> np.ndarray:
+        held, sizes = np.empty(len(keys), bool), np.diff(self.offsets)
+        for stretch in _stretches(len(keys)):
+            shards = scale_hash(keys[stretch], len(sizes)) if len(sizes) > 1 else 0
+            hashes = _entry_hashes(keys[stretch], field, level)
+            masks = _bit_masks(hashes)
+            held[stretch] = self.words.take(self.offsets[shards] + scale_hash(hashes, sizes[shards])) & masks == masks
+        return held
+
 
-def _entry_hashes(keys: np.ndarray, field: int, levels: np.ndarray) -> np.ndarray:
-    return mix(keys + (levels + field * MAX_LEVEL + 1).astype(np.uint64) * GOLDEN)
+def _stretches(count: int) -> Iterator[slice]:
+    return (slice(start, start + _STRETCH) for start in range(0, count, _STRETCH))
+
+
+def _entry_hashes(keys: np.ndarray, field: int, level: int) -> np.ndarray:
+    return mix(keys + np.uint64((level + field * MAX_LEVEL + 1) * int(GOLDEN) % (1 << 64)))
 
 
 def _bit_masks(hashes: np.ndarray) -> np.ndarray:
     bits = hashes.view(np.int64)
-    masks = _TWO_BITS[bits & 4095]
+    masks = _TWO_BITS.take(bits & 4095)
     for shift in (12, 18):
-        masks |= _TWO_BITS[(bits >> shift) & 4095]
+        masks |= _TWO_BITS.take((bits >> shift) & 4095)
     return masks
+
+
+def _set_bits(words: np.ndarray, places: np.ndarray, masks: np.ndarray) -> None:
+    """An assignment keeps one of the masks for a word. Only the few others need the slow `bitwise_or.at`."""
+    words[places] = words.take(places) | masks
+    lost = np.flatnonzero(words.take(places) & masks != masks)
+    np.bitwise_or.at(words, places[lost], masks[lost])

@@ -11,7 +11,7 @@ It all ends in the token's count plus one half. Probabilities sum to 1 up to the
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import as_lists, bounded_batches, flat_values, offsets_of, run_starts, scale_hash
+from touchline.llm.arrays import as_lists, bounded_batches, flat_values, mix, offsets_of, run_starts, sort_hashes
 from touchline.llm.bloom import LogFrequencyFilter, expected_counts
-from touchline.llm.ngram_counts import BATCH_BYTES, FIELDS, NgramModel, by_shard, ngram_key, ngrams, tokens_of
+from touchline.llm.ngram_counts import BATCH_BYTES, FIELDS, NgramModel, ngrams, packed_by_shard, tokens_of, unpacked
 from touchline.llm.staging import limit_arrow_batches, stage
 from touchline.operators.joins import stack
 from touchline.sources.scratch import temporary_table
@@ -32,16 +32,18 @@ from touchline.sources.scratch import temporary_table
 # so their exact counts are broadcast; those of all other tokens are joined.
 MAX_COMMON_TOKENS = 1 << 22
 
-# Takes an n-gram length and the key at each token. Returns their levels, a row per field.
+# Takes an n-gram length and keys. Returns their levels, a row per field.
 Probe = Callable[[int, np.ndarray], np.ndarray]
-Scorer = Callable[[pa.RecordBatch, Probe], pa.RecordBatch]
+# Texts as the hashes of their distinct tokens, each token's place among those, and each text's offset among the tokens.
+CodedTexts = tuple[np.ndarray, np.ndarray, np.ndarray]
+Scorer = Callable[[pa.Array, CodedTexts, Probe], pa.RecordBatch]
 
 _PRIOR = 0.5
 _DISCOUNT = 0.75
 # The probes of a text are several times its size, and the filters about as large as the training texts. To bound
-# the disk space of a step, the texts go to the shards in waves, and a wave asks a share of the shards in each turn.
+# the disk space of a step, the texts go to the shards in waves, and a wave asks for one n-gram length at a time.
 _WAVES = 4
-_TURNS = 3
+_BUNDLE = "doc_id array<bigint>, words binary, codes binary, offsets binary"
 _SCORED = "doc_id bigint, n_tokens bigint, score double, common_logs double, rare array<bigint>"
 
 
@@ -93,28 +95,46 @@ def _scorer(model: NgramModel) -> Scorer:
     shared_gains = model.vocabulary.sparkSession.sparkContext.broadcast(gains)
     order, total = model.order, model.stored_tokens + _PRIOR * (model.distinct_tokens + 1)
 
-    def score(batch: pa.RecordBatch, probe: Probe) -> pa.RecordBatch:
-        keys, offsets = _keys(batch, order)
-        probabilities = _probabilities((probe(length, own) for length, own in enumerate(keys, 1)), offsets, total)
-        tokens = keys[0].view(np.int64)
-        found = shared_gains.value.index.get_indexer(tokens)
-        rare = np.flatnonzero(found < 0)
+    def score(doc_ids: pa.Array, texts: CodedTexts, probe: Probe) -> pa.RecordBatch:
+        words, codes, offsets = texts
+        keys, longer = mix(words), islice(ngrams(words.take(codes), offsets, order), 1, None)
+        levels = (probe(length, own) for length, (own, _, _) in enumerate(longer, 2))
+        probabilities = _probabilities(chain([probe(1, keys).take(codes, axis=1)], levels), offsets, total)
+        found = shared_gains.value.index.get_indexer(keys.view(np.int64))
+        rare = np.flatnonzero((found < 0).take(codes))
         return pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                "doc_id": doc_ids,
                 "n_tokens": np.diff(offsets),
                 "score": np.add.reduceat(np.log10(probabilities), offsets[:-1]),
-                "common_logs": np.add.reduceat(np.append(shared_gains.value, 0.0)[found], offsets[:-1]),
-                "rare": as_lists(tokens[rare], np.searchsorted(rare, offsets)),
+                "common_logs": np.add.reduceat(np.append(shared_gains.value, 0.0)[found].take(codes), offsets[:-1]),
+                "rare": as_lists(keys.view(np.int64).take(codes[rare]), np.searchsorted(rare, offsets)),
             }
         )
 
     return score
 
 
-def _keys(batch: pa.RecordBatch, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    tokens, offsets = tokens_of(batch["text"])
-    return [ngram_key(*gram) for gram in ngrams(tokens, offsets, order)], offsets
+def _coded(texts: pa.Array) -> CodedTexts:
+    tokens, offsets = tokens_of(texts)
+    codes, words = pd.factorize(tokens)
+    return words, codes.astype(np.min_scalar_type(len(words))), offsets
+
+
+def _unbundled(row: pa.StructScalar) -> CodedTexts:
+    words, codes, offsets = (row[name].as_py() for name in ("words", "codes", "offsets"))
+    words = np.frombuffer(words, np.uint64)
+    return words, np.frombuffer(codes, np.min_scalar_type(len(words))), np.frombuffer(offsets, np.int64)
+
+
+def _distinct_keys(texts: CodedTexts, length: int) -> np.ndarray:
+    """The keys of the texts' n-grams of that length, sorted."""
+    words, codes, offsets = texts
+    if length == 1:
+        return np.sort(mix(words))
+    *_, (keys, _, _) = ngrams(words.take(codes), offsets, length)
+    keys.sort()
+    return keys.take(run_starts(keys))
 
 
 def _probabilities(levels_by_length: Iterator[np.ndarray], offsets: np.ndarray, total: float) -> np.ndarray:
@@ -146,7 +166,8 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: Scorer) ->
         return LogFrequencyFilter(*filters[length - 1].value).levels(distinct, len(FIELDS)).take(codes, axis=1)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (scorer(batch, probe) for batch in bounded_batches(batches, BATCH_BYTES))
+        for batch in bounded_batches(batches, BATCH_BYTES):
+            yield scorer(batch["doc_id"], _coded(batch["text"]), probe)
 
     return _stored_scores(texts.mapInArrow(score, _SCORED))
 
@@ -167,47 +188,50 @@ def _broadcast_filter(model: NgramModel, length: int) -> Broadcast:
 def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Scorer) -> DataFrame:
     """Bundle the texts, send each bundle's distinct keys to their shards, and score it from the answers.
 
-    Only one wave's bundles and one turn's probes are on disk at a time.
+    A bundle holds tokens, so a text is split only once. Only one wave's bundles and the probes for one length are on
+    disk at a time.
     """
     order, shard_count = model.order, model.shard_count
 
     def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, BATCH_BYTES):
-            yield pa.record_batch({name: as_lists(batch[name], [0, len(batch)]) for name in batch.column_names})
+            words, codes, offsets = (pa.array([part.tobytes()], pa.binary()) for part in _coded(batch["text"]))
+            doc_ids = as_lists(batch["doc_id"], [0, len(batch)])
+            yield pa.record_batch({"doc_id": doc_ids, "words": words, "codes": codes, "offsets": offsets})
+
+    def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+        return (row for batch in batches for row in batch.to_struct_array())
 
-    def unbundled(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            yield row, pa.record_batch({"doc_id": row["doc_id"].values, "text": row["text"].values})
+    def ask(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            keys = _distinct_keys(_unbundled(row), length)
+            asked = packed_by_shard(keys, shard_count, keys=keys)
+            tags = {"bundle": row["bundle"], "order": pa.scalar(length, pa.int32())}
+            yield pa.record_batch({name: pa.repeat(tag, len(asked["shard"])) for name, tag in tags.items()} | asked)
 
-    def ask(batches: Iterable[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
-        for row, batch in unbundled(batches):
-            for length, keys in enumerate(_keys(batch, order)[0], 1):
-                keys = np.sort(keys[scale_hash(keys, shard_count) % _TURNS == turn])
-                keys = keys[run_starts(keys)]
-                asked = by_shard(keys, shard_count, keys=keys.view(np.int64))
-                tags = {"bundle": row["bundle"], "order": pa.scalar(length, pa.int32())}
-                yield pa.record_batch({name: pa.repeat(tag, len(asked["shard"])) for name, tag in tags.items()} | asked)
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer((unpacked(batch, keys=np.int64) for batch in batches), order)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, batch in unbundled(batches):
-            yield scorer(batch, _answered_probe(row["answers"].values))
+        for row in rows_of(batches):
+            yield scorer(row["doc_id"].values, _unbundled(row), _answered_probe(row["answers"].values))
 
-    def answered(bundles: DataFrame, turn: int) -> DataFrame:
-        schema = "bundle bigint, order int, shard bigint, keys array<bigint>"
-        questions = bundles.mapInArrow(partial(ask, turn=turn), schema)
+    def answered(bundles: DataFrame, length: int) -> DataFrame:
+        schema = "bundle bigint, order int, shard bigint, keys binary"
+        questions = bundles.mapInArrow(partial(ask, length=length), schema)
         answers = (
-            stack([model.shards.where(F.col("shard") % _TURNS == turn), questions])
+            stack([model.shards.where(F.col("order") == length), questions])
             .repartition("order", "shard")
             .sortWithinPartitions("order", "shard", F.asc_nulls_first("bundle"))
-            .mapInArrow(_answer, "bundle bigint, order int, shard bigint, levels binary")
+            .mapInArrow(answer, "bundle bigint, order int, shard bigint, levels binary")
         )
-        return stage(answers, "answers", tasks=shard_count // _TURNS)
+        return stage(answers, "answers", tasks=shard_count // _WAVES)
 
     def score_wave(wave: int) -> DataFrame:
         own = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_WAVES)) == wave)
-        bundled = own.mapInArrow(bundle, "doc_id array<bigint>, text array<string>")
+        bundled = own.mapInArrow(bundle, _BUNDLE)
         with temporary_table(bundled.withColumn("bundle", F.monotonically_increasing_id()), "bundles") as bundles:
-            answers = stack(answered(bundles, turn) for turn in range(min(_TURNS, shard_count)))
+            answers = stack(answered(bundles, length) for length in range(1, order + 1))
             in_order = F.sort_array(F.collect_list(F.struct("order", "shard", "levels")))
             answers = answers.groupBy("bundle").agg(in_order.alias("answers"))
             scored = bundles.join(answers.hint("merge"), "bundle").mapInArrow(score, _SCORED)
@@ -216,10 +240,11 @@ def _score_at_shards(texts: DataFrame, model: NgramModel, scorer: Scorer) -> Dat
     return stack(map(score_wave, range(_WAVES)))
 
 
-def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterable[pa.RecordBatch], longest: int | None = None) -> Iterator[pa.RecordBatch]:
     """Probe sorted rows, in which each shard's bits come before the questions to it. A shard without bits is empty.
 
     There is a row for every bundle and shard, so the rows of a shard are probed together and never one by one.
+    N-grams of the `longest` order are no contexts, so only their weights are read.
     """
     held = {}
     for batch in batches:
@@ -229,16 +254,27 @@ def _answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if rows["bits"][0].is_valid:
                 held, rows = {shard: np.frombuffer(rows["bits"][0].as_py(), np.uint64)}, rows.slice(1)
             if len(rows):
-                levels = _levels(held.get(shard, np.zeros(1, np.uint64)), rows["keys"])
+                fields = 1 if orders[start] == longest else len(FIELDS)
+                levels = _levels(held.get(shard, np.zeros(1, np.uint64)), rows["keys"], fields)
                 yield rows.select(["bundle", "order", "shard"]).append_column("levels", levels)
 
 
-def _levels(words: np.ndarray, keys: pa.ListArray) -> pa.BinaryArray:
+def _levels(words: np.ndarray, keys: pa.ListArray, fields: int) -> pa.BinaryArray:
     """For each list of keys, their levels in one shard: a byte per key and field."""
-    codes, distinct = pd.factorize(flat_values(keys).view(np.uint64))
-    levels = LogFrequencyFilter(words, offsets_of([len(words)])).levels(distinct, len(FIELDS)).take(codes, axis=1)
-    offsets = offsets_of(pc.list_value_length(keys).to_numpy() * len(FIELDS)).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(keys), [None, *map(pa.py_buffer, (offsets, levels.T.tobytes()))])
+    codes, distinct = _ranked(flat_values(keys).view(np.uint64))
+    levels = LogFrequencyFilter(words, offsets_of([len(words)])).levels(distinct, fields).take(codes, axis=1)
+    offsets = offsets_of(pc.list_value_length(keys).to_numpy() * fields).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(keys), [None, *map(pa.py_buffer, (offsets, np.stack(levels, 1)))])
+
+
+def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place among the sorted distinct keys, and those keys."""
+    ordered, places = sort_hashes(keys)
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[places] = np.cumsum(is_new) - 1
+    return ranks, ordered.compress(is_new)
 
 
 def _answered_probe(answers: pa.StructArray) -> Probe:
@@ -247,6 +283,7 @@ def _answered_probe(answers: pa.StructArray) -> Probe:
     def probe(length: int, keys: np.ndarray) -> np.ndarray:
         own = answers.field("levels").filter(pc.equal(answers.field("order"), length))
         levels = np.frombuffer(b"".join(own.to_pylist()), np.uint8)
-        return levels.reshape(-1, len(FIELDS)).take(np.unique(keys, return_inverse=True)[1], axis=0).T
+        ranks, distinct = _ranked(keys)
+        return np.ascontiguousarray(levels.reshape(len(distinct), -1).T).take(ranks, axis=1)
 
     return probe

@@ -18,10 +18,13 @@ from touchline.llm.arrays import (
     GOLDEN,
     as_lists,
     bounded_batches,
+    bytes_as_lists,
     flat_values,
+    lists_as_bytes,
     mix,
     run_starts,
     scale_hash,
+    sort_hashes,
     word_hashes,
 )
 from touchline.llm.bloom import build_shard, expected_counts, quantise
@@ -33,9 +36,11 @@ from touchline.operators.joins import stack
 FIELDS = ("weight", "extensions", "followers")
 BATCH_BYTES = 2 << 20
 
-_BATCHES_PER_TALLY = 4
+# Each tally sorts all that came before it again. This many batches hold a shard of the usual size.
+_BATCHES_PER_TALLY = 8
 _END_OF_TEXT = np.uint64(0)
 _BEFORE_TEXT = np.uint64(1)
+_COUNTED_TYPES = {"context": np.int64, "word": np.int32, "count": np.int32}
 _SHARD_SCHEMA = pa.schema(
     {
         "shard": pa.int64(),
@@ -82,7 +87,7 @@ def train_model(docs: DataFrame, order: int = 3, bits_per_entry: int = 16, shard
     for length in range(order, 0, -1):
         counted = texts.mapInArrow(
             partial(_count_batches, length=length, shard_count=shard_count),
-            "shard bigint, context array<bigint>, word array<int>, count array<int>",
+            "shard bigint, context binary, word binary, count binary",
         )
         built = _build_shards(stack([counted, *extended]), length, order, shard_count, bits_per_entry)
         filters.append(built.dropna(subset="bits").select(F.lit(length).alias("order"), "shard", "bits"))
@@ -99,18 +104,20 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, offsets[1:], _END_OF_TEXT), offsets + np.arange(len(offsets))
 
 
-def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1, the n-gram that ends at each token, as the `ngram_key` of its context and its word.
+def ngrams(tokens: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from 1, the n-gram that ends at each token: its `ngram_key`, that of its context, and its word.
 
     A text's first token has the end mark as its context of one token, and no longer one.
     """
-    context, word = tokens, np.zeros(len(tokens), np.uint32)
-    for length in range(1, order + 1):
-        if length > 1:
-            context, word = np.roll(ngram_key(context, word), 1), tokens.astype(np.uint32)
+    keys = mix(tokens)
+    yield keys, tokens, np.zeros(len(tokens), np.uint32)
+    word = tokens.astype(np.uint32)
+    for length in range(2, order + 1):
+        context = np.roll(keys, 1)
         if length > 2:
             context[offsets[:-1]] = _BEFORE_TEXT
-        yield context, word
+        keys = ngram_key(context, word)
+        yield keys, context, word
 
 
 def ngram_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -120,9 +127,9 @@ def ngram_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _tally(keys: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     """A position of each distinct key, in the order of the keys, and then each amount summed by key."""
-    order = np.argsort(keys.view(np.uint64))
-    starts = run_starts(keys[order])
-    return [order[starts], *(np.add.reduceat(amount[order], starts) for amount in amounts)]
+    ordered, order = sort_hashes(keys.view(np.uint64))
+    starts = run_starts(ordered)
+    return [order.take(starts), *(np.add.reduceat(amount.take(order), starts) for amount in amounts)]
 
 
 def by_shard(keys: np.ndarray, shard_count: int, /, **columns: np.ndarray) -> dict[str, pa.Array]:
@@ -133,13 +140,27 @@ def by_shard(keys: np.ndarray, shard_count: int, /, **columns: np.ndarray) -> di
     return {"shard": pa.array(shards[starts]), **{name: as_lists(values, offsets) for name, values in columns.items()}}
 
 
+def packed_by_shard(keys: np.ndarray, shard_count: int, /, **columns: np.ndarray) -> dict[str, pa.Array]:
+    """As `by_shard`, with each list as one binary value, for columns that Spark only has to carry."""
+    rows = by_shard(keys, shard_count, **columns)
+    return rows | {name: lists_as_bytes(rows[name]) for name in columns}
+
+
+def unpacked(batch: pa.RecordBatch, /, **types: np.dtype) -> pa.RecordBatch:
+    """The batch with the named columns of `packed_by_shard` as lists of those types."""
+    columns = dict(zip(batch.column_names, batch.columns))
+    return pa.record_batch(columns | {name: bytes_as_lists(columns[name], dtype) for name, dtype in types.items()})
+
+
 def _count_batches(batches: Iterable[pa.RecordBatch], length: int, shard_count: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches, BATCH_BYTES):
-        *_, (context, word) = ngrams(*tokens_of(batch["text"]), length)
-        keys = ngram_key(context, word)
-        at, count = _tally(keys, np.ones(len(keys), np.int32))
-        context, word, count = context[at].view(np.int64), word[at].view(np.int32), count.astype(np.int32)
-        yield pa.record_batch(by_shard(keys[at], shard_count, context=context, word=word, count=count))
+        *_, (keys, context, word) = ngrams(*tokens_of(batch["text"]), length)
+        keys, places = sort_hashes(keys)
+        starts = run_starts(keys)
+        at, count = places.take(starts), np.diff(starts, append=len(keys)).astype(np.int32)
+        yield pa.record_batch(
+            packed_by_shard(keys.take(starts), shard_count, context=context.take(at), word=word.take(at), count=count)
+        )
 
 
 def _build_shards(counts: DataFrame, length: int, order: int, shard_count: int, bits_per_entry: int) -> DataFrame:
@@ -153,12 +174,13 @@ def _build_shards(counts: DataFrame, length: int, order: int, shard_count: int,
     def build(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context, word, count = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int64)
         extended, exact, stored = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-        while arrived := list(islice(batches, _BATCHES_PER_TALLY)):
+        while arrived := [unpacked(batch, **_COUNTED_TYPES) for batch in islice(batches, _BATCHES_PER_TALLY)]:
             batch = pa.Table.from_batches(arrived)
             context, word, count = _appended(batch, context=context, word=word, count=count)
-            at, count = _tally(ngram_key(context, word), count)
-            context, word = context[at], word[at]
             extended, exact, stored = _appended(batch, key=extended, exact=exact, stored=stored)
+            del arrived, batch
+            at, count = _tally(ngram_key(context, word), count)
+            context, word = context.take(at), word.take(at)
             at, exact, stored = _tally(extended, exact, stored)
             extended = extended[at]
 
